@@ -1,6 +1,8 @@
 """Tables that remember when each key first occurred, however late that event arrives."""
 
 from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +24,15 @@ class EarliestTable:
     def __init__(self, spark: SparkSession, path: str, ddl: str, key: Sequence[str], column: str):
         self._key = list(key)
         self._column = column
-        self._table = DayTable(spark, path, f"{ddl}, inserted_by string, updated_by string, date date")
+        bookkeeping = "inserted_by string, updated_by string, date date"
+        self._table = DayTable(spark, path, f"{ddl}, {bookkeeping}")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merge(self, load: str, candidates: DataFrame) -> None:
+    def merge(self, candidates: DataFrame, load: str) -> None:
         """Merge ``candidates``, which hold each key once. A repeated ``load`` is skipped."""
-        self._table.upsert_once(load, self._key, lambda scratch: self._changes(load, candidates, scratch))
+        self._table.upsert_once(load, self._key, partial(self._changes, load, candidates))
 
     def _changes(self, load: str, candidates: DataFrame, scratch: Scratch) -> DataFrame:
         # Once written, a small load is known to be small, and then filters the stored table
@@ -64,9 +67,9 @@ class FirstSeenTable:
         ddl = "user_id bigint, source string, start_date date"
         self._table = EarliestTable(spark, path, ddl, PAIR, "start_date")
 
-    def merge(self, load: str, feed: DataFrame) -> None:
+    def merge(self, feed: DataFrame, load: str | None = None) -> None:
         """Take in the feed events of one load. Events seen before change nothing."""
-        self._table.merge(load, first_seen(feed))
+        self._table.merge(first_seen(feed), load or uuid4().hex)
 
     def start_dates(self) -> DataFrame:
         """The same rows as ``first_seen`` over all loads; a date filter skips whole partitions."""

@@ -6,10 +6,9 @@ They write to ``output_dir``, or to a fresh working folder if none is given.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybrief.defaults import PINNED_REPORT_DATE
-from daybrief.functions.dates import midnight, time_literal, window_bounds
+from daybrief.functions.dates import midnight, window_bounds
 from daybrief.incremental.daily_metrics import DailyMetricsTable
 from daybrief.incremental.earliest import FirstSeenTable
 from daybrief.incremental.user_days import UserDayTable
@@ -28,9 +27,8 @@ def daily_metrics_upsert(
     feed = read_feed(spark, data_dir, need=["loaded_at"])
     runs = read_table(spark, data_dir, REPORT_RUNS)
     table = DailyMetricsTable(spark, output_dir or new_folder(spark, "daily-metrics"))
-    earlier = F.col("started_at") < time_literal(midnight(as_of))
-    table.merge(feed, runs.where(earlier))
-    table.merge(feed, runs.where(~earlier))
+    for part in split_loads(runs, midnight(as_of), column="started_at"):
+        table.merge(feed, part)
     return table.read()
 
 
@@ -44,8 +42,8 @@ def first_seen_upsert(
     since, _ = window_bounds(as_of)
     history, arrivals = split_loads(read_feed(spark, data_dir, need=["loaded_at"]), midnight(since))
     table = FirstSeenTable(spark, output_dir or new_folder(spark, "first-seen"))
-    table.merge(f"before-{since}", history)
-    table.merge(f"since-{since}", arrivals)
+    table.merge(history, f"before-{since}")
+    table.merge(arrivals, f"since-{since}")
     return table.changes_by(f"since-{since}")
 
 

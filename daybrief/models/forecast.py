@@ -12,9 +12,8 @@ from daybrief.operators.user_days import app_user_days
 HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 
-# The present level is taken from this many days, and only this share of the trend is carried on.
+# The present level is taken from this many days.
 _LEVEL_DAYS = 10
-_TREND_DAMPING = 0.5
 
 _METRICS = ("feed_dau", "messenger_dau", "views", "likes", "messages")
 
@@ -33,14 +32,17 @@ def forecast_week(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFra
     has_begun = F.max("actual").over(series.orderBy("offset")) > 0
 
     factor = F.median(ratio(past, F.avg(past).over(same_week))).over(same_weekday)
-    slope = F.median((past - F.lag(past, 7).over(series.orderBy("offset"))) / 7).over(series)
+    change = past - F.lag(past, 7).over(series.orderBy("offset"))
+    # The trend counts only as far as the week-on-week changes agree on its direction.
+    slope = (F.median("change").over(series) / 7) * F.avg(F.signum("change")).over(series) ** 2
     adjusted = ratio(past, "factor") - F.col("slope") * offset
     level = F.median(F.when(offset >= -_LEVEL_DAYS, adjusted)).over(series)
     forecast = (F.col("level") + F.col("slope") * offset) * F.col("factor")
     return (
         _daily_series(feed, messages, cutoff)
         .withColumn("past", F.when((offset < 0) & has_begun, F.col("actual")))
-        .withColumn("slope", _TREND_DAMPING * F.zeroifnull(slope))
+        .withColumn("change", change)
+        .withColumn("slope", F.zeroifnull(slope))
         .withColumn("factor", F.coalesce(factor, F.lit(1.0)))
         .withColumn("level", F.zeroifnull(level))
         .where(offset >= 0)

@@ -27,7 +27,8 @@ def segment_users(
         .agg(*totals("views", "likes", "messages"), F.count("*").alias("active_days"))
     )
     users = materialize(users, new_folder(feed.sparkSession, "user-totals"))
-    if users.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if not any(users.agg(*(F.min(name) < F.max(name) for name in _MEASURES)).first()):
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*map(F.log1p, _MEASURES))))

@@ -21,5 +21,8 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The self-contained SQL for ``name``, over views named after the input tables."""
-    text = _statement_files()[name].read_text(encoding="utf-8")
+    return expand(_statement_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)

@@ -8,9 +8,4 @@ def get_session(name: str = "daybrief") -> SparkSession:
 
     No result depends on these settings, so the library works on any existing session too.
     """
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()

@@ -83,9 +83,11 @@ def loaded_by(rows: DataFrame, moment: datetime) -> DataFrame:
     return rows.where(F.col("loaded_at") <= time_literal(moment))
 
 
-def split_loads(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+def split_loads(
+    rows: DataFrame, moment: datetime, column: str = "loaded_at"
+) -> tuple[DataFrame, DataFrame]:
     """The rows that arrived strictly before ``moment``, and the rest."""
-    earlier = F.col("loaded_at") < time_literal(moment)
+    earlier = F.col(column) < time_literal(moment)
     return rows.where(earlier), rows.where(~earlier)
 
 

@@ -46,7 +46,10 @@ class LiveSlidingActivity(LiveJob):
         return with_ctr(counts).withColumns(keys).drop("window")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.windows.upsert_once(load, ["window_start", "platform"], lambda _staging: batch)
+        with Scratch(self.spark, load) as scratch:
+            # Reading the batch is what commits the state, so even a repeated one must be read.
+            updated = scratch.keep(batch)
+            self.windows.upsert_once(load, ["window_start", "platform"], lambda _staging: updated)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("week")

@@ -151,7 +151,7 @@ class LiveNewUsers(LiveJob):
         return feed_events(rows).select("user_id", "source", "date")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.first_seen.merge(load, batch)
+        self.first_seen.merge(batch, load)
 
     def result(self) -> DataFrame:
         return count_arrivals(self.first_seen.start_dates())

@@ -57,10 +57,11 @@ class LivePostMilestones(LiveJob):
         return post_events(feed_events(rows)).where(is_view()).select("post_id", "user_id", "time")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.viewers.merge(load, batch.groupBy("post_id", "user_id").agg(F.min("time").alias("time")))
+        first_views = batch.groupBy("post_id", "user_id").agg(F.min("time").alias("time"))
+        self.viewers.merge(first_views, load)
         viewers = self.viewers.read()
         changed = viewers.where(F.col("updated_by") == load).select("post_id").distinct()
-        self.milestones.merge(load, milestones_reached(lookup(viewers, changed, "post_id")))
+        self.milestones.merge(milestones_reached(lookup(viewers, changed, "post_id")), load)
 
     def result(self) -> DataFrame:
         return self.milestones.read().select("post_id", "milestone", "reached_at")

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from daybrief import plain_sql
+
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
 _LINES = {"line_id": _ID, "payload": _TEXT, "loaded_at": _TIME}
 
@@ -75,6 +77,11 @@ def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Spark names each anew, so a rewrite always shows."""
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -82,6 +89,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def exact(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the library's own as ``{{name}}``."""
+    return tuples(run_sql(data_dir, plain_sql.expand(statement)))
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order in which they come."""
     if isinstance(result, DataFrame):

@@ -4,28 +4,16 @@ import pytest
 
 from daybrief import plain_sql
 from daybrief.catalog import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql.has_statement(name)}
 
-every_query = pytest.mark.parametrize("name", QUERIES)
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(spark, any_dir, name):
+    assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, plain_sql.statement(name))
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
 
-
-@every_query
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@every_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_awkward_data_gives_every_query_something_to_return(awkward_dir, name):
+    assert run_sql(awkward_dir, plain_sql.statement(name)).num_rows > 0
