@@ -1,15 +1,16 @@
 """How large the audience is, by service, segment and span of time. All counts are exact."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.defaults import ROLLING_SPANS, WINDOW_DAYS
 from daybrief.functions.bits import bit
-from daybrief.functions.labels import SERVICES, segment_columns
+from daybrief.functions.labels import OTHER, PLATFORMS, SERVICES, SOURCES, label_index
 from daybrief.functions.numbers import percent, ratio
-from daybrief.functions.rows import fan_out, record
+from daybrief.functions.rows import fan_out, record, stack
 from daybrief.operators.daily import action_counts, totals, trailing_days, with_ctr, with_shares
 from daybrief.operators.user_days import (
     app_user_days,
@@ -19,6 +20,7 @@ from daybrief.operators.user_days import (
 )
 
 ALL = "all"
+_PLATFORMS, _CHANNELS = (*PLATFORMS, OTHER), (*SOURCES, OTHER)
 
 
 def audience_split(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -130,21 +132,28 @@ def period_metrics(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def segment_metrics(feed: DataFrame) -> DataFrame:
     """Daily feed metrics by platform and channel, with "all" subtotals over either or both.
 
-    Events are reduced to one row per segment and user, or post, before the subtotals multiply them.
+    A cube of distinct counts would shuffle each user and post once per subtotal. Instead each is
+    reduced to the set of segments it appeared in that day, equal sets are counted, and a result
+    row adds up the sets that touch it.
     """
-    segment = ["date", "platform", "channel"]
-    events = feed.withColumns(segment_columns())
-    users = (
-        _with_subtotals(events.groupBy(*segment, "user_id").agg(*action_counts()))
-        .groupBy(*segment)
-        .agg(F.count_distinct("user_id").alias("dau"), *totals("views", "likes"))
-    )
-    posts = (
-        _with_subtotals(events.select(*segment, "post_id").distinct())
-        .groupBy(*segment)
-        .agg(F.count_distinct("post_id").alias("posts"))
+    segment = bit(len(_CHANNELS) * label_index("os", PLATFORMS) + label_index("source", SOURCES))
+    events = feed.withColumn("segments", segment)
+
+    def count_sets(column: str, name: str) -> DataFrame:
+        sets = events.groupBy("date", column).agg(F.bit_or("segments").alias("segments"))
+        return sets.groupBy("date", "segments").agg(F.count(column).alias(name))
+
+    return with_ctr(
+        stack(
+            count_sets("user_id", "dau"),
+            count_sets("post_id", "posts"),
+            events.groupBy("date", "segments").agg(*action_counts()),
+        )
+        .select("*", _segment_rows())
+        .where(F.col("segments").bitwiseAND(F.col("covers")) != 0)
+        .groupBy("date", "platform", "channel")
+        .agg(*totals("dau", "posts", "views", "likes"))
     )
-    return with_ctr(users.join(posts, segment).select(*segment, "dau", "posts", "views", "likes"))
 
 
 def platform_switches(feed: DataFrame) -> DataFrame:
@@ -166,7 +175,12 @@ def _periods() -> Column:
     return fan_out(*starts)
 
 
-def _with_subtotals(rows: DataFrame) -> DataFrame:
-    for dimension in ("platform", "channel"):
-        rows = rows.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
-    return rows
+def _segment_rows() -> Column:
+    """The sixteen segments and subtotals, each with the set of segments that it ``covers``."""
+
+    def covers(platform: str, channel: str) -> int:
+        segments = enumerate(product(_PLATFORMS, _CHANNELS))
+        return sum(1 << n for n, (p, c) in segments if platform in (p, ALL) and channel in (c, ALL))
+
+    rows = product((*_PLATFORMS, ALL), (*_CHANNELS, ALL))
+    return fan_out(*(record(platform=p, channel=c, covers=covers(p, c)) for p, c in rows))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from daybrief.functions.labels import OTHER, SOURCES, is_like, is_view, matches
 from daybrief.functions.numbers import ratio
 from daybrief.functions.rows import fan_out, record
-from daybrief.operators.daily import totals
+from daybrief.operators.daily import first_time, totals
 from daybrief.operators.skew import HotKeys
-from daybrief.operators.user_days import activity, app_user_days
+from daybrief.operators.user_days import activity, user_days_with_os
 
 ACTIVATION_DAYS = 7
 
@@ -24,9 +24,9 @@ def app_new_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.min("date").alias("date"),
-            _first_time(F.col("in_feed")).alias("first_feed"),
-            _first_time(~F.col("in_feed")).alias("first_message"),
-            *(_first_time(matches("source", source)).alias(source) for source in SOURCES),
+            first_time(F.col("in_feed")).alias("first_feed"),
+            first_time(~F.col("in_feed")).alias("first_message"),
+            *(first_time(matches("source", source)).alias(source) for source in SOURCES),
         )
     )
     first_feed = F.col("first_feed")
@@ -94,7 +94,7 @@ def activation_funnel(
     events = activity(feed, messages)
     deadline = F.date_add("start_date", days).cast("timestamp_ntz")
     newcomers = events.groupBy("user_id").agg(
-        F.min("date").alias("start_date"), _first_time(is_view()).alias("first_view")
+        F.min("date").alias("start_date"), first_time(is_view()).alias("first_view")
     )
     viewed = newcomers.groupBy("start_date").agg(
         F.count("*").alias("users"), F.count_if(F.col("first_view") < deadline).alias("viewed")
@@ -117,7 +117,7 @@ def activation_funnel(
         .where((F.col("time") >= F.col("first_view")) & (F.col("time") < deadline))
         .groupBy("user_id", "start_date")
         .agg(
-            _first_time(F.col("is_like")).alias("first_like"),
+            first_time(F.col("is_like")).alias("first_like"),
             F.max(F.when(~F.col("is_like"), F.col("time"))).alias("last_message"),
         )
         .groupBy("start_date")
@@ -134,7 +134,7 @@ def user_summaries(feed: DataFrame, messages: DataFrame) -> DataFrame:
     # Consecutive days share the date that lies as many days back as they are into the history.
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("date"))
     lifetimes = (
-        app_user_days(feed, messages)
+        user_days_with_os(feed, messages)
         .withColumn("streak", F.date_sub("date", position))
         .groupBy("user_id", "streak")
         .agg(
@@ -169,10 +169,6 @@ def user_summaries(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _first_time(condition: Column) -> Column:
-    return F.min(F.when(condition, F.col("time")))
-
-
 def _with_empty_weeks(weekly: DataFrame) -> DataFrame:
     """Fill the gaps of a table that has one row per week with rows of zeros."""
     week = F.col("week_start")

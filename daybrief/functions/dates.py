@@ -52,6 +52,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def local_midnight(day: date, zone: str) -> Column:
+    """The event time at which ``day`` begins in ``zone``."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), time_literal(midnight(day)))
+
+
 def duration(*, hours: int = 0, minutes: int = 0) -> Column:
     return F.make_dt_interval(hours=F.lit(hours), mins=F.lit(minutes))
 

@@ -36,6 +36,12 @@ def label_or_other(column: Column | str, labels: Sequence[str]) -> Column:
     return F.when(value.isin(*labels), value).otherwise(OTHER)
 
 
+def label_index(column: Column | str, labels: Sequence[str]) -> Column:
+    """The value's position in ``labels``; anything else comes after the last."""
+    positions = (F.when(matches(column, label), index) for index, label in enumerate(labels))
+    return F.coalesce(*positions, F.lit(len(labels)))
+
+
 def segment_columns() -> dict[str, Column]:
     """A feed row's ``platform`` and acquisition ``channel``, with three values each."""
     return {
@@ -53,6 +59,7 @@ def greatest_label(column: Column | str, labels: Sequence[str]) -> Column:
     """
     value = as_column(column)
     ordered = sorted(labels)
-    place = F.max(sum((value >= label).cast("int") + (value > label).cast("int") for label in ordered))
+    steps = ((value >= label).cast("int") + (value > label).cast("int") for label in ordered)
+    place = F.max(sum(steps))
     winners = [F.when(place == 2 * index + 1, label) for index, label in enumerate(ordered)]
     return F.coalesce(*winners, F.lit(OTHER))

@@ -1,8 +1,8 @@
-"""Turning one row into a fixed handful of labelled rows."""
+"""Reshaping: one row into a fixed handful of labelled rows, and several frames into one."""
 
-from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,5 +16,6 @@ def fan_out(*records: Column) -> Column:
     return F.inline(F.array(*records))
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def stack(*frames: DataFrame) -> DataFrame:
+    """All the frames' rows; a column that one of them lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

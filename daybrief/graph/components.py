@@ -1,13 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020).
 
-In each pass every node joins whichever of itself and its neighbours comes first in a fresh random
-order, and the network shrinks to the links between those groups. A constant share of the nodes
-disappears per pass whatever the network's shape, so even a long chain takes few passes.
+In each pass every node points to whichever of its neighbours comes first in a fresh random order,
+nodes whose pointers lead to the same place form a group, and the network shrinks to the links
+between groups. A share of the nodes disappears per pass whatever the network's shape, so even a
+long chain takes few passes, and a star takes one.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.graph.contacts import both_ways, merge_nodes, name_groups, regroup
@@ -22,8 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = scratch.keep(both_ways(links))
         levels = []
         for seed in count():
-            levels.append(scratch.keep(_first_neighbours(links, seed)))
-            merged = merge_nodes(links, levels[-1], HotKeys.find(links, "src"))
+            hubs = HotKeys.find(links, "src")
+            levels.append(scratch.keep(_local_groups(links, hubs, seed)))
+            merged = merge_nodes(links, levels[-1], hubs)
             links = scratch.keep(merged.where(F.col("src") != F.col("dst")))
             if links.isEmpty():
                 break
@@ -36,9 +38,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(members, new_folder(spark, "components"))
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    leader = F.when(own < other, F.col("src")).otherwise(F.col("dst"))
-    return links.groupBy(F.col("src").alias("node")).agg(
-        F.min_by(leader, F.least(own, other)).alias("group")
-    )
+def _local_groups(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Name each node's group after the first of the two nodes that its pointers lead through."""
+
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    pointers = links.groupBy("src").agg(F.min_by("dst", place("dst")))
+    paths = hubs.join(pointers.toDF("node", "near"), pointers.toDF("near", "far"), "near")
+    group = F.when(place("near") < place("far"), F.col("near")).otherwise(F.col("far"))
+    return paths.select("node", group.alias("group"))

@@ -5,7 +5,9 @@ scale the answer. It is enough to solve ``mass = 1 + damping * inflow(mass)`` an
 once at the end, which spares every step a global sum.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.rows import fan_out, record
@@ -19,44 +21,29 @@ TOLERANCE = 0.001
 _STEPS_PER_PASS = 8
 
 
-def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """Each user's received messages and score. Scores average 1.
+def influence(
+    links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Each user's received messages and score.
 
-    Every single score is within ``tolerance`` of its limit, relatively: when no user gains more
-    than that in a step, all later steps together add at most that fraction to anyone's mass.
+    Scores average 1, and every single one is within the fraction ``tolerance`` of its limit.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
+    if not (0 <= damping < 1 and tolerance >= 1e-9):
+        raise ValueError("damping must lie in [0, 1) and tolerance must be at least 1e-9")
     spark = links.sparkSession
     with Scratch(spark, "influence") as scratch:
         links = scratch.keep(links)
         hubs = HotKeys.find(links, "src")
         users = scratch.keep(_message_totals(links))
-        flows = scratch.keep(
-            hubs.join(links, users.select(F.col("node").alias("src"), "sent"), "src").select(
-                "src", "dst", (damping * F.col("weight") / F.col("sent")).alias("share")
-            )
-        )
+        senders = users.select(F.col("node").alias("src"), "sent")
+        share = (damping * F.col("weight") / F.col("sent")).alias("share")
+        flows = scratch.keep(hubs.join(links, senders, "src").select("src", "dst", share))
 
-        def step(state: DataFrame) -> DataFrame:
-            senders = state.select(F.col("node").alias("src"), "mass")
-            passed = hubs.join(flows, senders, "src").select(
-                F.col("dst").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
-            )
-            return passed.unionByName(base).groupBy("node").agg(*totals("mass"))
-
-        state = base = users.select("node", F.lit(1.0).alias("mass"))
-        while True:
-            start = state.select("node", F.col("mass").alias("earlier"))
-            for _ in range(_STEPS_PER_PASS):
-                state = step(state)
-            state = scratch.keep(state)
-            progress = state.join(start, "node").agg(
-                F.max(F.col("mass") - F.col("earlier")), F.avg("mass")
-            )
-            gain, mean = progress.first()
-            if gain is None or gain <= tolerance:
-                break
+        state = users.select("node", F.lit(1.0).alias("mass"), F.lit(1.0).alias("gain"))
+        error = math.inf
+        while error > tolerance / (1 + tolerance):
+            state = scratch.keep(_advance(state, flows, hubs))
+            error, mean = state.agg(_error_bound(damping), F.avg("mass")).first()
 
         scores = users.join(state, "node").select(
             F.col("node").alias("user_id"), "received", (F.col("mass") / mean).alias("score")
@@ -64,6 +51,37 @@ def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOL
         return materialize(scores, new_folder(spark, "influence"))
 
 
+def _advance(state: DataFrame, flows: DataFrame, hubs: HotKeys) -> DataFrame:
+    """One pass: each node's new mass, and its gain in this pass and in the one before."""
+    own = state.select(F.col("node").alias("src"), F.lit(1.0).alias("mass"))
+    passed_on = (F.col("dst").alias("src"), (F.col("mass") * F.col("share")).alias("mass"))
+    masses = state.select(F.col("node").alias("src"), "mass")
+    for _ in range(_STEPS_PER_PASS):
+        inflow = hubs.join(flows, masses, "src").select(*passed_on)
+        masses = inflow.unionByName(own).groupBy("src").agg(*totals("mass"))
+    return state.join(masses.toDF("node", "new_mass"), "node").select(
+        "node",
+        F.col("new_mass").alias("mass"),
+        (F.col("new_mass") - F.col("mass")).alias("gain"),
+        F.col("gain").alias("earlier_gain"),
+    )
+
+
+def _error_bound(damping: float) -> Column:
+    """The largest fraction of their final mass that any node can still be missing.
+
+    Passing mass on preserves inequalities. So if each node's gain is at most ``decay`` times its
+    earlier gain plus some ``slack``, the same holds in every later pass, and summing that series
+    bounds all that is still to come. Unlike a limit on the gains themselves, this does not make
+    the job run longer just because the network has larger hubs.
+    """
+    decay = damping**_STEPS_PER_PASS
+    expected, gain = decay * F.col("earlier_gain"), F.col("gain")
+    slack = F.greatest(F.max(gain - expected), F.lit(0.0))
+    tail = F.max((expected / (1 - decay) - gain) / F.col("mass"))
+    return F.zeroifnull(tail + slack / (1 - decay))
+
+
 def _message_totals(links: DataFrame) -> DataFrame:
     weight = F.col("weight")
     ends = fan_out(

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.operators.user_days import activity, app_user_days
+from daybrief.operators.user_days import activity, user_days_with_os
 from daybrief.sources.events import split_loads
-from daybrief.storage.tables import DayTable, days_in, on_days
+from daybrief.storage.tables import DayTable, days_in
 
 _COLUMNS = (
     "date date, user_id bigint, feed_rows bigint, messages bigint, "
@@ -34,9 +34,9 @@ class UserDayTable:
         be repeated, or overlap the previous one, without counting anything twice.
         """
         _, arrivals = split_loads(activity(feed, messages), since)
-        touched = on_days(days_in(arrivals))
+        touched = F.col("date").isin(days_in(arrivals))
         self._write(feed.where(touched), messages.where(touched), refreshed=True)
 
     def _write(self, feed: DataFrame, messages: DataFrame, refreshed: bool) -> None:
-        user_days = app_user_days(feed, messages)
+        user_days = user_days_with_os(feed, messages)
         self._table.replace_days(user_days.withColumn("refreshed", F.lit(refreshed)))

@@ -13,10 +13,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybrief.functions.labels import ADS, is_view, matches
+from daybrief.functions.labels import ADS, matches
 from daybrief.functions.numbers import percent
 from daybrief.operators.daily import totals
-from daybrief.operators.user_days import activity, service_counts
+from daybrief.operators.user_days import app_user_days
 from daybrief.storage.scratch import materialize, new_folder
 
 BASELINE_DAYS = 14
@@ -41,13 +41,7 @@ def cohort_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     first_in_feed = F.min(F.when(F.col("feed_rows") > 0, F.col("date"))).over(user)
     first_by_ads = F.min(F.when(F.col("by_ads"), F.col("date"))).over(user)
     return (
-        activity(feed, messages)
-        .groupBy("user_id", "date")
-        .agg(
-            *service_counts(),
-            F.count_if(is_view()).alias("views"),
-            F.bool_or(matches("source", ADS)).alias("by_ads"),
-        )
+        app_user_days(feed, messages, F.bool_or(matches("source", ADS)).alias("by_ads"))
         .withColumn("cohort", F.when(first_by_ads == first_in_feed, F.min("date").over(user)))
         .groupBy("cohort", "date")
         .agg(F.count("*").alias("active_users"), *totals("views", "messages"))

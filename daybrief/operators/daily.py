@@ -34,6 +34,11 @@ def totals(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def first_time(condition: Column) -> Column:
+    """The earliest time among a group's events that meet ``condition``; null if none does."""
+    return F.min(F.when(condition, F.col("time")))
+
+
 def with_ctr(counts: DataFrame) -> DataFrame:
     """Add the click-through rate: likes per view, unrounded, null without views."""
     return counts.withColumn("ctr", ratio("likes", "views"))

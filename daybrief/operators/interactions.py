@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.functions.labels import is_like, is_view
 from daybrief.operators.daily import action_counts
 
 
@@ -12,16 +11,8 @@ def post_events(feed: DataFrame) -> DataFrame:
 
 
 def user_posts(feed: DataFrame) -> DataFrame:
-    """One row per user and post they acted on, with how often and when they viewed and liked it."""
-    return (
-        post_events(feed)
-        .groupBy("user_id", "post_id")
-        .agg(
-            *action_counts(),
-            F.min(F.when(is_view(), F.col("time"))).alias("first_view"),
-            F.min(F.when(is_like(), F.col("time"))).alias("first_like"),
-        )
-    )
+    """One row per user and post that they acted on, with their views and likes of it."""
+    return post_events(feed).groupBy("user_id", "post_id").agg(*action_counts())
 
 
 def direct_messages(messages: DataFrame) -> DataFrame:

@@ -1 +1 @@
-SELECT date, user_id, max(os) AS os FROM {{feed_events}} GROUP BY ALL
+SELECT date, user_id, max(os) AS os, count(*) AS events FROM {{feed_events}} GROUP BY ALL

@@ -1,7 +1,8 @@
-"""Order-dependent calculations over timelines that may be too long for one task.
+"""Order-dependent calculations over timelines, some of which may be too long for one task.
 
-A long timeline is cut into clock hours. Each hour is handled on its own, and what it needs to
-know about earlier hours comes from a table with one summary row per key and hour.
+Ordinary timelines take one shuffle and a window. Those of hot keys are cut into clock hours: each
+hour is handled on its own, and what it needs to know about earlier hours comes from a table with
+one summary row per key and hour.
 """
 
 from collections.abc import Sequence
@@ -10,41 +11,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.dates import slot_start
+from daybrief.operators.daily import totals
 from daybrief.operators.skew import HotKeys
 
 _SLOT_MINUTES = 60
 
 
 def running_count(events: DataFrame, key: str, counted: Column) -> DataFrame:
-    """One row per key and distinct ``time``, counting the events for which ``counted`` holds.
+    """Each key's timeline in steps, counting the events for which ``counted`` holds.
 
-    ``count`` covers that instant, ``running`` everything up to and including it, and ``total``
-    the key's whole timeline. ``first_time`` is the key's earliest event, counted or not.
+    A step is an event, or several at one ``time``. ``count`` covers the step, ``running`` all up
+    to and including it and ``total`` the whole timeline, which begins at ``first_time``.
     """
-    slotted = events.withColumn("slot", slot_start("time", _SLOT_MINUTES))
-    count = F.count_if(counted).alias("count")
+    steps = events.select(key, "time", counted.cast("long").alias("count"))
+    hot = HotKeys.find(steps, key)
+    ordinary = steps.where(~hot.include(key)).withColumns(_running_columns(key))
+    if not hot.values:
+        return ordinary
 
-    timeline = Window.partitionBy(key)
+    slotted = _in_slots(steps.where(hot.include(key)))
     slots = (
         slotted.groupBy(key, "slot")
-        .agg(count, F.min("time").alias("first_time"))
-        .select(
-            key,
-            "slot",
-            (F.sum("count").over(timeline.orderBy("slot")) - F.col("count")).alias("earlier"),
-            F.sum("count").over(timeline).alias("total"),
-            F.min("first_time").over(timeline).alias("first_time"),
-        )
+        .agg(F.min("time").alias("time"), *totals("count"))
+        .withColumns(_running_columns(key))
+        .withColumn("running", F.col("running") - F.col("count"))
+        .drop("time", "count")
     )
-
     within_slot = F.sum("count").over(Window.partitionBy(key, "slot").orderBy("time"))
-    return (
+    long_timelines = (
         slotted.groupBy(key, "slot", "time")
-        .agg(count)
+        .agg(*totals("count"))
         .join(slots, [key, "slot"])
-        .withColumn("running", F.col("earlier") + within_slot)
-        .select(key, "time", "count", "running", "total", "first_time")
+        .withColumn("running", F.col("running") + within_slot)
     )
+    return ordinary.unionByName(long_timelines.drop("slot"))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], tiebreak: str, value: Column) -> DataFrame:
@@ -53,10 +53,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], tiebreak: str, value: Co
     Rows are ordered by ``time`` and then ``tiebreak``, and ``value`` must not decrease along
     that order. Identical rows may come back folded into the first of them; ``copies`` says how
     many rows each result stands for.
-
-    Ordinary timelines take one shuffle. Only those whose first key is hot are cut into hours.
     """
     order = ["time", tiebreak]
+    # A timeline can only be long if its first key is hot, which is much cheaper to find out.
     hot = HotKeys.find(rows, keys[0])
     ordinary = rows.where(~hot.include(keys[0])).withColumns(
         {"copies": F.lit(1).cast("long"), "previous": _before(value, keys, order)}
@@ -65,7 +64,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], tiebreak: str, value: Co
         return ordinary
 
     slot_keys = [*keys, "slot"]
-    slotted = rows.where(hot.include(keys[0])).withColumn("slot", slot_start("time", _SLOT_MINUTES))
+    slotted = _in_slots(rows.where(hot.include(keys[0])))
     carried = (
         slotted.groupBy(*slot_keys)
         .agg(F.max(value).alias("last"))
@@ -80,6 +79,21 @@ def with_previous(rows: DataFrame, keys: Sequence[str], tiebreak: str, value: Co
     return ordinary.unionByName(long_timelines.drop("slot", "carried"))
 
 
+def _in_slots(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", slot_start("time", _SLOT_MINUTES))
+
+
+def _running_columns(key: str) -> dict[str, Column]:
+    in_order = Window.partitionBy(key).orderBy("time")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        "running": F.sum("count").over(so_far),
+        "total": F.sum("count").over(whole),
+        "first_time": F.min("time").over(whole),
+    }
+
+
 def _before(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.max(value).over(earlier)

@@ -17,7 +17,7 @@ from daybrief.functions.labels import (
     PLATFORMS,
     greatest_label,
 )
-from daybrief.operators.daily import action_counts, label_counts
+from daybrief.operators.daily import action_counts, first_time, label_counts, totals
 
 
 def activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -43,19 +43,29 @@ def sender_days(messages: DataFrame) -> DataFrame:
     return messages.groupBy("date", "user_id").agg(F.count("*").alias("messages"), _platform())
 
 
-def app_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """User-days over both services. Aggregating their union takes one shuffle and no join."""
-    in_feed = F.col("in_feed")
+def app_user_days(feed: DataFrame, messages: DataFrame, *more: Column) -> DataFrame:
+    """User-days over both services, with any ``more`` aggregates over ``activity``.
+
+    Aggregating the union of the two tables takes one shuffle and no join.
+    """
+    events = activity(feed, messages)
+    return events.groupBy("date", "user_id").agg(*service_counts(), *action_counts(), *more)
+
+
+def user_days_with_os(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """``app_user_days`` with the user's bytewise greatest ``os`` in each service.
+
+    Spark sorts its input to take the maximum of a string, so events are first folded by hash.
+    """
     return (
         activity(feed, messages)
+        .groupBy("date", "user_id", "os")
+        .agg(*service_counts(), *action_counts())
         .groupBy("date", "user_id")
         .agg(
-            *service_counts(),
-            *action_counts(),
-            F.max(F.when(in_feed, F.col("os"))).alias("feed_os"),
-            F.max(F.when(~in_feed, F.col("os"))).alias("messenger_os"),
-            F.min(F.when(in_feed, F.col("time"))).alias("first_feed_time"),
-            F.min(F.when(~in_feed, F.col("time"))).alias("first_message_time"),
+            *totals("feed_rows", "messages", "views", "likes"),
+            F.max(F.when(F.col("feed_rows") > 0, F.col("os"))).alias("feed_os"),
+            F.max(F.when(F.col("messages") > 0, F.col("os"))).alias("messenger_os"),
         )
     )
 
@@ -73,8 +83,13 @@ def service_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def user_day_attribute(events: DataFrame, column: str = "os") -> DataFrame:
-    """One value of ``column`` per user-day: the bytewise greatest that is not null."""
-    return events.groupBy("date", "user_id").agg(F.max(column).alias(column))
+    """Each user-day's bytewise greatest non-null value of ``column``, and its number of events."""
+    return (
+        events.groupBy("date", "user_id", column)
+        .agg(F.count("*").alias("events"))
+        .groupBy("date", "user_id")
+        .agg(F.max(column).alias(column), *totals("events"))
+    )
 
 
 def platform_counts() -> list[Column]:
@@ -84,20 +99,27 @@ def platform_counts() -> list[Column]:
 
 def platform_split(events: DataFrame) -> DataFrame:
     """Users per day on each platform, for either service's events."""
-    return events.groupBy("date", "user_id").agg(_platform()).groupBy("date").agg(*platform_counts())
+    user_days = events.groupBy("date", "user_id").agg(_platform())
+    return user_days.groupBy("date").agg(*platform_counts())
 
 
 def same_day_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The user-days with events in both services, and which service the user opened first."""
-    feed_time, message_time = F.col("first_feed_time"), F.col("first_message_time")
-    first = F.when(feed_time < message_time, FEED).when(message_time < feed_time, MESSENGER)
+    read, wrote = first_time(F.col("in_feed")), first_time(~F.col("in_feed"))
+    first = F.when(read < wrote, FEED).when(wrote < read, MESSENGER).otherwise("tie")
     return (
-        app_user_days(feed, messages)
+        app_user_days(feed, messages, first.alias("first_service"))
         .where(uses_both_services())
-        .select("date", "user_id", "feed_rows", "messages", first.otherwise("tie").alias("first_service"))
+        .drop("views", "likes")
     )
 
 
+def daily_overlap(feed: DataFrame, messages: DataFrame, name: str) -> DataFrame:
+    """The number of users of both services, on each day that has any."""
+    both = app_user_days(feed, messages).where(uses_both_services())
+    return both.groupBy("date").agg(F.count("*").alias(name))
+
+
 def uses_both_services() -> Column:
     return (F.col("feed_rows") > 0) & (F.col("messages") > 0)
 

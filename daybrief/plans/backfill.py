@@ -8,7 +8,7 @@ from daybrief.functions.dates import window_dates
 from daybrief.operators.daily import daily_messages, engagement, join_daily
 from daybrief.plans.runs import APP_REPORT, missed_reports
 from daybrief.storage.scratch import materialize, new_folder
-from daybrief.storage.tables import days_in, on_days, replace_partitions
+from daybrief.storage.tables import days_in, replace_partitions
 
 
 def missed_tables(
@@ -20,7 +20,7 @@ def missed_tables(
     however many reports share it.
     """
     wanted = missed_reports(runs).withColumn("date", F.explode(window_dates("as_of", days)))
-    is_needed = on_days(days_in(wanted))
+    is_needed = F.col("date").isin(days_in(wanted))
     daily = join_daily(
         engagement(feed.where(is_needed)), daily_messages(messages.where(is_needed)), how="left"
     )

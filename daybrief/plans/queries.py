@@ -5,13 +5,13 @@ Those that publish write to ``output_dir``, or to a fresh working folder if none
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.defaults import PINNED_REPORT_DATE, WINDOW_DAYS
 from daybrief.functions.dates import report_time
+from daybrief.functions.rows import stack
 from daybrief.operators.daily import engagement
 from daybrief.plans import bundles, charts, digests, jobs, reports, runs
 from daybrief.plans.archive import ReportArchive
@@ -241,7 +241,7 @@ def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
     named = (rows.select(F.lit(layout).alias("layout"), "*") for layout, rows in tables.items())
-    return reduce(lambda done, rows: done.unionByName(rows, allowMissingColumns=True), named)
+    return stack(*named)
 
 
 def _preview(bundle: DataFrame, report: str, as_of: date) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.defaults import WINDOW_DAYS
-from daybrief.functions.dates import event_date
+from daybrief.functions.dates import local_midnight, window_bounds
 from daybrief.functions.labels import FEED, MESSENGER
 from daybrief.functions.rows import fan_out, record
 from daybrief.operators.acquisition import acquisition, count_arrivals, first_seen
@@ -22,12 +22,7 @@ from daybrief.operators.daily import (
     with_shares,
 )
 from daybrief.operators.growth import series_growth
-from daybrief.operators.user_days import (
-    feed_user_days,
-    platform_counts,
-    same_day_overlap,
-    sender_days,
-)
+from daybrief.operators.user_days import daily_overlap, feed_user_days, platform_counts, sender_days
 
 _ARRIVAL_COUNTS = ["new_users", "ads_traffic", "organic_traffic"]
 
@@ -84,8 +79,8 @@ def cross_service_users(
     feed: DataFrame, messages: DataFrame, as_of: date, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """How many users used both services, for each day of the window on which any did."""
-    both = same_day_overlap(trailing_days(feed, as_of, days), trailing_days(messages, as_of, days))
-    return newest_first(both.groupBy("date").agg(F.count("*").alias("active_users")))
+    feed, messages = trailing_days(feed, as_of, days), trailing_days(messages, as_of, days)
+    return newest_first(daily_overlap(feed, messages, "active_users"))
 
 
 def headline_growth(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -104,11 +99,22 @@ def local_feed_daily(
     # No zone is a whole day away from UTC, so one extra day on each side covers them all.
     nearby = trailing_days(feed, as_of + timedelta(1), days + 2)
     local_days = (
-        record(zone=zone, date=event_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), "time")))
-        for zone in dict.fromkeys(zones)
+        record(zone=zone, date=_local_date(zone, as_of, days)) for zone in dict.fromkeys(zones)
     )
     local = nearby.select("user_id", "action", fan_out(*local_days))
-    return engagement(trailing_days(local, as_of, days), by=["zone", "date"])
+    return engagement(local.where(F.col("date").isNotNull()), by=["zone", "date"])
+
+
+def _local_date(zone: str, as_of: date, days: int) -> Column:
+    """The window day that an event falls on in ``zone``, or null.
+
+    Comparing times with the window's few midnights is far cheaper than converting each of them.
+    """
+    first_day, _ = window_bounds(as_of, days)
+    local_date = F.when(F.col("time") < local_midnight(first_day, zone), None)
+    for day in (first_day + timedelta(offset) for offset in range(days)):
+        local_date = local_date.when(F.col("time") < local_midnight(day + timedelta(1), zone), day)
+    return local_date
 
 
 def _feed_table(feed: DataFrame, arrivals: DataFrame, how: str) -> DataFrame:

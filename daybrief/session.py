@@ -1,11 +1,20 @@
 """The Spark session used by the command line."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# No result depends on these, so the library works on any existing session too.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column doubles the time to build a report's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and live jobs repeat more distinct stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def get_session(name: str = "daybrief") -> SparkSession:
-    """Return a session; master, memory and parallelism are left to the cluster's settings.
 
-    No result depends on these settings, so the library works on any existing session too.
-    """
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+def get_session(name: str = "daybrief", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session; master, memory and parallelism are the cluster's unless given."""
+    chosen = {**_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

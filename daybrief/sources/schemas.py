@@ -53,7 +53,7 @@ class TableSchema:
                 if column not in self.optional or column in need or own_name != column:
                     problems.append(f"column '{own_name}' is missing")
             elif actual == declared or actual in _ALSO_ACCEPTED.get(declared, ()):
-                selected.append(_convert(F.col(f"`{own_name}`"), actual, declared).alias(column))
+                selected.append(_converted(rows, own_name, actual, declared).alias(column))
             else:
                 problems.append(f"column '{own_name}' is {actual}, expected {declared}")
         if problems:
@@ -61,9 +61,12 @@ class TableSchema:
         return rows.select(*selected)
 
 
-def _convert(value: Column, actual: str, declared: str) -> Column:
-    if (actual, declared) == ("timestamp", "timestamp_ntz"):
-        # A cast would give the session zone's wall clock; event times are UTC.
+def _converted(rows: DataFrame, column: str, actual: str, declared: str) -> Column:
+    value = F.col(f"`{column}`")
+    if actual == declared:
+        return value
+    if actual == "timestamp" and rows.sparkSession.conf.get("spark.sql.session.timeZone") != "UTC":
+        # A cast lets date filters reach the files, but would give the session zone's wall clock.
         epoch = time_literal(datetime(1970, 1, 1))
         return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
     return value.cast(declared)

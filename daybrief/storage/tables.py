@@ -16,12 +16,21 @@ REMOVED = "removed"
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the partitions that ``rows`` fall in and leave all others untouched.
+    """Replace the partitions that ``rows`` fall in and leave all others untouched."""
+    _write_partitions(rows, path, partition_by, "overwrite")
 
-    Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-    """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+def _write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode)
+    # Small files cost by their number, not their size, so they must not queue up in one task.
+    conf, setting = rows.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    usual = conf.get(setting)
+    conf.set(setting, "1b")
+    try:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    finally:
+        conf.set(setting, usual)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -41,13 +50,6 @@ def days_in(rows: DataFrame, column: str = "date") -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def on_days(days: Sequence[date]) -> Column:
-    """Select events by day. The added range also prunes files that are not partitioned by day."""
-    if not days:
-        return F.lit(False)
-    return F.col("date").isin(*days) & F.col("date").between(min(days), max(days))
-
-
 def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
     """The condition that joins two aliased frames on ``key``, with null as a value of its own."""
     return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
@@ -73,8 +75,7 @@ class DayTable:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.day_column)
-        balanced.write.partitionBy(self.day_column).mode("append").parquet(self.path)
+        _write_partitions(rows.select(*self.schema.names), self.path, [self.day_column], "append")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days they fall on."""
