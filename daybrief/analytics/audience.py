@@ -91,12 +91,12 @@ def period_metrics(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The headline metrics per week (from Monday) and per calendar month."""
     period = ["period", "period_start"]
     # One bit per day of the period records which days a user, and then anyone, was active on.
-    day_bit = bit(F.datediff("date", "period_start"))
+    day_bits = F.bit_or(bit(F.datediff("date", "period_start"))).alias("day_bits")
     audience = (
         app_user_days(feed, messages)
         .select("*", _periods())
         .groupBy(*period, "user_id")
-        .agg(*totals("feed_rows", "views", "likes", "messages"), F.bit_or(day_bit).alias("day_bits"))
+        .agg(*totals("feed_rows", "views", "likes", "messages"), day_bits)
         .groupBy(*period)
         .agg(
             F.bit_count(F.bit_or("day_bits")).cast("long").alias("days"),

@@ -77,7 +77,10 @@ def ctr_change_drivers(feed: DataFrame) -> DataFrame:
         segments.withColumn("next_date", F.min("date").over(later_days))
         .select("platform", "channel", roles)
         .groupBy("date", "platform", "channel")
-        .agg(F.max("prev_date").alias("prev_date"), *totals("weight", "rate", "old_weight", "old_rate"))
+        .agg(
+            F.max("prev_date").alias("prev_date"),
+            *totals("weight", "rate", "old_weight", "old_rate"),
+        )
         .select(
             "date",
             "platform",
@@ -108,9 +111,8 @@ def hourly_anomalies(feed: DataFrame) -> DataFrame:
         .select("date", "hour", "os", F.zeroifnull(F.try_element_at("counts", cell)).alias("users"))
     )
 
-    past_week = (
-        Window.partitionBy("os", "hour").orderBy(F.unix_date("date")).rangeBetween(-BASELINE_DAYS, -1)
-    )
+    same_hour = Window.partitionBy("os", "hour").orderBy(F.unix_date("date"))
+    past_week = same_hour.rangeBetween(-BASELINE_DAYS, -1)
     deviation = F.col("users") - F.col("baseline")
     limit = ANOMALY_DEVIATIONS * F.greatest("spread", F.lit(1))
     flag = F.when(deviation > limit, "high").when(deviation < -limit, "low").otherwise("normal")

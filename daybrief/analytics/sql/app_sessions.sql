@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS opens
     FROM {{app_events}}
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM paused

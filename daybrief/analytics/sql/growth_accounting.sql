@@ -10,7 +10,8 @@ WITH visits AS (
     JOIN (SELECT min(week) AS joined, list(week) AS weeks FROM visits GROUP BY user_id)
         ON joined <= week_start
 )
-SELECT week_start, count(*) FILTER (is_active) AS active_users, count(*) FILTER (is_new) AS new_users,
+SELECT week_start, count(*) FILTER (is_active) AS active_users,
+       count(*) FILTER (is_new) AS new_users,
        count(*) FILTER (is_active AND was_active) AS retained_users,
        count(*) FILTER (is_active AND NOT was_active AND NOT is_new) AS returned_users,
        count(*) FILTER (was_active AND NOT is_active) AS lost_users

@@ -1,7 +1,9 @@
 WITH users AS (
     SELECT date, user_id, count(*) AS events FROM {{feed_events}} GROUP BY ALL
 ), medians AS (
-    SELECT date, list_sort(list(events))[(count(*) + 1) // 2] AS median_rows FROM users GROUP BY date
+    SELECT date, list_sort(list(events))[(count(*) + 1) // 2] AS median_rows
+    FROM users
+    GROUP BY date
 ), judged AS (
     SELECT *, events > 10 * median_rows AS heavy
     FROM {{feed_events}}

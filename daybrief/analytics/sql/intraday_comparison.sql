@@ -4,7 +4,8 @@ WITH slots AS (
     FROM {{app_events}}
     GROUP BY ALL
 )
-SELECT now.*, coalesce(day.users, 0) AS users_day_before, coalesce(week.users, 0) AS users_week_before
+SELECT now.*, coalesce(day.users, 0) AS users_day_before,
+       coalesce(week.users, 0) AS users_week_before
 FROM slots AS now
 LEFT JOIN slots AS day
     ON day.service = now.service AND day.slot_start = now.slot_start - INTERVAL 1 DAY

@@ -8,4 +8,5 @@ SELECT liked.*, viewed.time AS view_time,
        (epoch_us(like_time) - epoch_us(viewed.time)) // 1000000 AS delay_seconds
 FROM liked
 ASOF LEFT JOIN (SELECT * FROM feed WHERE action = 'view') AS viewed
-    ON viewed.user_id = liked.user_id AND viewed.post_id = liked.post_id AND viewed.time <= like_time
+    ON viewed.user_id = liked.user_id AND viewed.post_id = liked.post_id
+        AND viewed.time <= like_time

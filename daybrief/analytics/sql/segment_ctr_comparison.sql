@@ -13,7 +13,8 @@ WITH rates AS (
 )
 SELECT dimension, a.users AS users_a, b.users AS users_b, a.mean AS mean_a, b.mean AS mean_b,
        (a.mean - b.mean) / nullif(sqrt(a.error + b.error), 0) AS t_statistic,
-       (a.error + b.error) ^ 2 / nullif(a.error ^ 2 / (a.users - 1) + b.error ^ 2 / (b.users - 1), 0)
+       (a.error + b.error) ^ 2
+           / nullif(a.error ^ 2 / (a.users - 1) + b.error ^ 2 / (b.users - 1), 0)
            AS degrees_of_freedom
 FROM sides AS a
 JOIN sides AS b USING (dimension)

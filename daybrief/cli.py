@@ -149,10 +149,11 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    feed_report, app_report = command("feed-report", _feed_report), command("app-report", _app_report)
+    feed_report = command("feed-report", _feed_report)
+    app_report = command("app-report", _app_report)
     app_report.add_argument("--first-seen", help="a first-seen table to use instead of all history")
     for sub in (feed_report, app_report):
-        sub.add_argument("--as-of", type=date.fromisoformat, help="the report date (default: today)")
+        sub.add_argument("--as-of", type=date.fromisoformat, help="report date (default: today)")
     for sub in (feed_report, app_report, command("backfill", _backfill)):
         sub.add_argument("--days", type=int, default=WINDOW_DAYS, help="the length of the window")
 
@@ -166,7 +167,7 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_LIVE_JOBS)
-    stream.add_argument("--interval", help='keep running, e.g. "5 minutes" (default: catch up once)')
+    stream.add_argument("--interval", help='keep running, e.g. "5 minutes" (default: run once)')
     stream.add_argument("--max-files", type=int, help="the most input files per batch")
 
     query = command("query", _query, needs_output=False)

@@ -12,7 +12,9 @@ PANEL_SHARE = 0.1
 PANEL_SEED = 1
 
 
-def panel_events(events: DataFrame, share: float = PANEL_SHARE, seed: int = PANEL_SEED) -> DataFrame:
+def panel_events(
+    events: DataFrame, share: float = PANEL_SHARE, seed: int = PANEL_SEED
+) -> DataFrame:
     """All events of the panel's users.
 
     Membership depends on nothing but the id and the seed, so it needs no shuffle, agrees between

@@ -101,7 +101,7 @@ def heavy_hitters(feed: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """
     if not 0.001 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.001 and 1, got {min_share}")
-    ids = fan_out(record(kind="user", id=F.col("user_id")), record(kind="post", id=F.col("post_id")))
+    ids = fan_out(*(record(kind=kind, id=F.col(f"{kind}_id")) for kind in ("user", "post")))
     tracked, most = F.lit(_TRACKED_IDS), F.lit(int(2 / min_share))
     # Sketches are merged in two steps, so that no task has to merge those of all others.
     partial = (

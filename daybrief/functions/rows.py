@@ -1,5 +1,6 @@
 """Reshaping: one row into a fixed handful of labelled rows, and several frames into one."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,3 +20,8 @@ def fan_out(*records: Column) -> Column:
 def stack(*frames: DataFrame) -> DataFrame:
     """All the frames' rows; a column that one of them lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def stack_by(column: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
+    """``stack``, with a first column that tells which frame each row came from."""
+    return stack(*(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items()))

@@ -25,6 +25,8 @@ _MOVING_SHARE = 0.6
 
 def communities(links: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
     """Each user's community, their sent messages and how many of those stayed inside it."""
+    if not sweeps:
+        raise ValueError("sweeps must name at least one level")
     spark = links.sparkSession
     seeds = count()
     with Scratch(spark, "communities") as scratch:
@@ -41,10 +43,12 @@ def communities(links: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
         return materialize(users.fillna(0), new_folder(spark, "communities"))
 
 
-def _optimise(network: DataFrame, hubs: HotKeys, seeds: Sequence[int], scratch: Scratch) -> DataFrame:
+def _optimise(
+    network: DataFrame, hubs: HotKeys, seeds: Sequence[int], scratch: Scratch
+) -> DataFrame:
     """Start with every node alone, sweep once per seed and return the nodes' groups."""
-    nodes = network.groupBy("src").agg(F.sum("weight").alias("strength"))
-    groups = scratch.keep(nodes.select(F.col("src").alias("node"), F.col("src").alias("group"), "strength"))
+    nodes = network.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    groups = scratch.keep(nodes.withColumn("group", F.col("node")))
     total = groups.agg(F.sum("strength")).first()[0] or 1
 
     # A loop of no weight puts each node's present group among its options.
@@ -57,9 +61,12 @@ def _optimise(network: DataFrame, hubs: HotKeys, seeds: Sequence[int], scratch:
     return groups
 
 
-def _sweep(options: DataFrame, groups: DataFrame, hubs: HotKeys, total: int, seed: int) -> DataFrame:
+def _sweep(
+    options: DataFrame, groups: DataFrame, hubs: HotKeys, total: int, seed: int
+) -> DataFrame:
+    """Let some nodes move to the group where they add the most modularity; a tie means stay."""
     volumes = groups.groupBy("group").agg(F.sum("strength").alias("volume"))
-    neighbours = lookup(groups, volumes, "group").select(F.col("node").alias("dst"), "group", "volume")
+    neighbours = lookup(groups.select(F.col("node").alias("dst"), "group"), volumes, "group")
     offers = (
         hubs.join(options, neighbours, "dst")
         .groupBy(F.col("src").alias("node"), "strength", "group", "volume")

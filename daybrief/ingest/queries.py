@@ -4,9 +4,9 @@ Those that store tables write to ``output_dir``, or to a fresh working folder if
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybrief.functions.labels import FEED, MESSENGER
+from daybrief.functions.rows import stack_by
 from daybrief.ingest.audit import audit_events
 from daybrief.ingest.conform import store_by_day
 from daybrief.ingest.duplicates import distinct_events, inflation
@@ -36,11 +36,8 @@ def conform_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     schemas = {FEED: FEED_ACTIONS, MESSENGER: MESSAGE_ACTIONS}
     # Both tables are checked before either is written.
     tables = {service: read_table(spark, data_dir, schema) for service, schema in schemas.items()}
-    feed, messenger = (
-        store_by_day(rows, schemas[service], output_dir).select(F.lit(service).alias("service"), "*")
-        for service, rows in tables.items()
-    )
-    return feed.unionByName(messenger)
+    written = {name: store_by_day(rows, schemas[name], output_dir) for name, rows in tables.items()}
+    return stack_by("service", written)
 
 
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

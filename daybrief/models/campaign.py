@@ -20,11 +20,12 @@ from daybrief.operators.user_days import app_user_days
 from daybrief.storage.scratch import materialize, new_folder
 
 BASELINE_DAYS = 14
+_MIN_BASELINE_DAYS = 7
 
-# A campaign day has ad arrivals this many standard deviations above the usual, which is judged
-# from at least this many earlier days.
+# On a campaign day, ad arrivals exceed the usual by this many standard deviations of a count and
+# also by this share, since in a large app even an ordinary weekend is far beyond chance.
 _SURGE_DEVIATIONS = 3.0
-_MIN_BASELINE_DAYS = 7
+_SURGE_SHARE = 0.5
 
 _METRICS = ["active_users", "views", "messages"]
 
@@ -62,6 +63,7 @@ def find_campaign(cohorts: DataFrame) -> Campaign | None:
         .where(F.size(earlier) >= _MIN_BASELINE_DAYS)
         .withColumn("excess", F.col("arrivals") - usual)
         .where(F.col("excess") >= _SURGE_DEVIATIONS * F.sqrt(F.greatest(usual, F.lit(1))))
+        .where(F.col("excess") >= _SURGE_SHARE * usual)
     )
     largest = (
         surges.withColumn("run", F.date_sub("date", F.row_number().over(Window.orderBy("date"))))
@@ -70,7 +72,7 @@ def find_campaign(cohorts: DataFrame) -> Campaign | None:
         .orderBy(F.desc("excess"), "start")
         .first()
     )
-    return largest and Campaign(largest.start, largest.end)
+    return Campaign(largest.start, largest.end) if largest else None
 
 
 def campaign_effect(

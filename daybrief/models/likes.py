@@ -44,7 +44,8 @@ def like_probabilities(feed: DataFrame, cutoff: date) -> DataFrame:
     hot = {side: HotKeys.find(pairs, side) for side in _SIDES}
 
     features = [F.col(f"{side}_{trait}") for side in _SIDES for trait in ("edge", "is_new")]
-    probability = fit_logistic(_week_from(pairs, cutoff - week, hot), features, _liked_before(cutoff))
+    examples = _week_from(pairs, cutoff - week, hot)
+    probability = fit_logistic(examples, features, _liked_before(cutoff))
     return _week_from(pairs, cutoff, hot).select(*_SIDES, "liked", probability.alias("probability"))
 
 
@@ -61,7 +62,7 @@ def _week_from(pairs: DataFrame, start: date, hot: dict[str, HotKeys]) -> DataFr
     for side in _SIDES:
         name = f"{side}_edge"
         week = hot[side].join(week, known.groupBy(side).agg(edge.alias(name)), side, "left")
-        week = week.withColumns({f"{side}_is_new": F.isnull(name).cast("int"), name: F.zeroifnull(name)})
+        week = week.withColumn(f"{side}_is_new", F.isnull(name).cast("int")).fillna(0, [name])
     return week
 
 

@@ -92,7 +92,7 @@ def _rank_candidates(pairs: DataFrame, appeal: DataFrame, scratch: Scratch) -> D
         .select("taste", "post_id", "likers", (F.col("momentum") * F.col("factor")).alias("score"))
     )
     best_first = [F.desc("score"), F.desc("likers"), F.asc("post_id")]
-    return with_position(scored, "taste", best_first, scratch).select("taste", "position", "post_id")
+    return with_position(scored, "taste", best_first, scratch).drop("likers", "score")
 
 
 def _by_taste(column: str) -> Column:

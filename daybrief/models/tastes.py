@@ -25,8 +25,10 @@ _PRECISION = 1e6
 def learn_tastes(
     pairs: DataFrame, hot_users: HotKeys, hot_posts: HotKeys, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """``pairs`` (user_id, post_id, date, attention) with each user's ``taste``, and the posts'
-    ``appeal`` to each taste, where 1 is neutral.
+    """Learn from ``pairs`` of user and post, each with its ``date`` and ``attention``.
+
+    Returns the pairs with their user's ``taste``, and the posts with an array of their ``appeal``
+    to each taste, where 1 is neutral.
     """
     grouped = pairs.withColumn("taste", hashed_choice(TASTES, 1, "user_id"))
     for _ in range(PASSES):
@@ -44,8 +46,8 @@ def _audiences(grouped: DataFrame, scratch: Scratch) -> DataFrame:
     Chance is the tastes' shares among the posts of the same day. Otherwise the groups would
     learn when people were active, not what they like.
     """
-    attention = F.col("attention")
-    got = (F.sum(F.when(F.col("taste") == taste, attention).otherwise(0)) for taste in range(TASTES))
+    attention, own_taste = F.col("attention"), F.col("taste")
+    got = (F.sum(F.when(own_taste == taste, attention).otherwise(0)) for taste in range(TASTES))
     posts = scratch.keep(
         grouped.groupBy("post_id").agg(
             F.min("date").alias("date"), F.sum(attention).alias("total"), F.array(*got).alias("got")

@@ -12,7 +12,9 @@ from daybrief.storage.scratch import Scratch
 _BLOCK = 64
 
 
-def with_position(rows: DataFrame, group: str, order: Sequence[Column], scratch: Scratch) -> DataFrame:
+def with_position(
+    rows: DataFrame, group: str, order: Sequence[Column], scratch: Scratch
+) -> DataFrame:
     """Add each row's 0-based ``position`` within its group, for a few very large groups.
 
     Rows are sorted into ranges, numbered within each, and shifted by the sizes of earlier ranges.
@@ -46,9 +48,8 @@ def first_free_positions(taken: DataFrame, owner: Sequence[str], count: int) ->
         record(block=block, mask=mask), record(block=block + 1, mask=0), record(block=0, mask=0)
     )
     blocks = (
-        taken.select(
-            *owner, F.floor(position / _BLOCK).alias("block"), bits.bit(position % _BLOCK).alias("mask")
-        )
+        taken.withColumn("block", F.floor(position / _BLOCK))
+        .withColumn("mask", bits.bit(position % _BLOCK))
         .select(*owner, neighbours)
         .groupBy(*owner, "block")
         .agg(F.bit_or(mask).alias("mask"))
@@ -58,7 +59,8 @@ def first_free_positions(taken: DataFrame, owner: Sequence[str], count: int) ->
     # Spark applies this top-k within each task before it shuffles by owner.
     in_order = Window.partitionBy(*owner).orderBy("block")
     leading = blocks.withColumn("nth", F.row_number().over(in_order)).where(F.col("nth") <= count)
-    free_bits = F.filter(F.sequence(F.lit(0), F.lit(_BLOCK - 1)), lambda at: F.getbit(mask, at) == 0)
+    offsets = F.sequence(F.lit(0), F.lit(_BLOCK - 1))
+    free_bits = F.filter(offsets, lambda offset: F.getbit(mask, offset) == 0)
     return (
         leading.withColumn("found", F.sum("free").over(in_order) - F.col("free"))
         .where(F.col("found") < count)

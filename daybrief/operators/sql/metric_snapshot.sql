@@ -5,7 +5,8 @@ WITH series AS (
 )
 SELECT date, lag(date) OVER days AS prev_date, metric,
        round_even(exact * 10000, 0) / 10000 AS value,
-       round_even(100 * (100 * (exact / nullif(lag(exact) OVER days, 0) - 1)), 0) / 100 AS growth_pct
+       round_even(100 * (100 * (exact / nullif(lag(exact) OVER days, 0) - 1)), 0) / 100
+           AS growth_pct
 FROM series
 WINDOW days AS (PARTITION BY metric ORDER BY date)
 QUALIFY date = max(date) OVER ()

@@ -3,7 +3,7 @@
 Those that publish write to ``output_dir``, or to a fresh working folder if none is given.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybrief.defaults import PINNED_REPORT_DATE, WINDOW_DAYS
 from daybrief.functions.dates import report_time
-from daybrief.functions.rows import stack
+from daybrief.functions.rows import stack_by
 from daybrief.operators.daily import engagement
 from daybrief.plans import bundles, charts, digests, jobs, reports, runs
 from daybrief.plans.archive import ReportArchive
@@ -123,7 +123,7 @@ def metric_digest(
         "feed": feed_digest(*window),
         "messenger": messenger_digest(*window),
     }
-    return _by_layout(texts).select("layout", "date", "prev_date", "text")
+    return stack_by("layout", texts).select("layout", "date", "prev_date", "text")
 
 
 def format_template(
@@ -158,7 +158,7 @@ def chart_annotations(
         "feed": feed_chart_series(*window),
         "messenger": messenger_chart_series(*window),
     }
-    return _by_layout(figures)
+    return stack_by("layout", figures)
 
 
 def chart_series(
@@ -239,11 +239,6 @@ def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.restatements(feed, read_table(spark, data_dir, REPORT_RUNS))
 
 
-def _by_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(layout).alias("layout"), "*") for layout, rows in tables.items())
-    return stack(*named)
-
-
 def _preview(bundle: DataFrame, report: str, as_of: date) -> DataFrame:
     stamps = (F.lit(as_of).alias("as_of"), F.lit(report).alias("report"))
     return bundle.drop("headline").select(*stamps, "*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybrief.defaults import WINDOW_DAYS
 from daybrief.functions.dates import local_midnight, window_bounds
 from daybrief.functions.labels import FEED, MESSENGER
-from daybrief.functions.rows import fan_out, record
+from daybrief.functions.rows import fan_out, record, stack_by
 from daybrief.operators.acquisition import acquisition, count_arrivals, first_seen
 from daybrief.operators.daily import (
     daily_distinct,
@@ -87,9 +87,7 @@ def headline_growth(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Day-over-day and week-over-week growth of both services' headline metrics, for all days."""
     feed_growth = series_growth(engagement(feed), ["dau", "views", "likes", "ctr"])
     messenger_growth = series_growth(messenger_history(messages), ["dau", "messages"])
-    return feed_growth.select(F.lit(FEED).alias("service"), "*").unionByName(
-        messenger_growth.withColumn("service", F.lit(MESSENGER))
-    )
+    return stack_by("service", {FEED: feed_growth, MESSENGER: messenger_growth})
 
 
 def local_feed_daily(

@@ -4,10 +4,14 @@ WITH days AS (
     SELECT date, prior.date AS prev_date, dau, posts, likes, views,
            round_even(days.ctr * 10000, 0) / 10000 AS ctr, new_users,
            round_even(100 * (100 * (dau / prior.dau - 1)), 0) / 100 AS dau_growth_pct,
-           round_even(100 * (100 * (posts / nullif(prior.posts, 0) - 1)), 0) / 100 AS posts_growth_pct,
-           round_even(100 * (100 * (likes / nullif(prior.likes, 0) - 1)), 0) / 100 AS likes_growth_pct,
-           round_even(100 * (100 * (views / nullif(prior.views, 0) - 1)), 0) / 100 AS views_growth_pct,
-           round_even(100 * (100 * (days.ctr / nullif(prior.ctr, 0) - 1)), 0) / 100 AS ctr_growth_pct,
+           round_even(100 * (100 * (posts / nullif(prior.posts, 0) - 1)), 0) / 100
+               AS posts_growth_pct,
+           round_even(100 * (100 * (likes / nullif(prior.likes, 0) - 1)), 0) / 100
+               AS likes_growth_pct,
+           round_even(100 * (100 * (views / nullif(prior.views, 0) - 1)), 0) / 100
+               AS views_growth_pct,
+           round_even(100 * (100 * (days.ctr / nullif(prior.ctr, 0) - 1)), 0) / 100
+               AS ctr_growth_pct,
            round_even(100 * (100 * (new_users / prior.new_users - 1)), 0) / 100
                AS new_users_growth_pct,
            ios_users_p, android_users_p, ads_traffic_p, organic_traffic_p

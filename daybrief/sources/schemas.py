@@ -44,11 +44,11 @@ class TableSchema:
         ``columns`` maps declared names to the input's own where they differ, and ``need`` lists
         optional columns that the caller cannot do without. All problems are reported at once.
         """
-        found = {name.lower(): kind for name, kind in rows.dtypes}
+        found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
         selected, problems = [], []
         for column, declared in self.types.items():
             own_name = (columns or {}).get(column, column)
-            actual = found.get(own_name.lower())
+            own_name, actual = found.get(own_name.lower(), (own_name, None))
             if actual is None:
                 if column not in self.optional or column in need or own_name != column:
                     problems.append(f"column '{own_name}' is missing")

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybrief.session import temporary_settings
 from daybrief.storage import files
 from daybrief.storage.scratch import Scratch
 
 # The column that flags a row as leaving the table, in the changes passed to a ``DayTable``.
 REMOVED = "removed"
 
+# Small files cost by their number, not their size, so they must not queue up in one task.
+_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall in and leave all others untouched."""
@@ -23,14 +27,8 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
 def _write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode(mode)
-    # Small files cost by their number, not their size, so they must not queue up in one task.
-    conf, setting = rows.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    usual = conf.get(setting)
-    conf.set(setting, "1b")
-    try:
+    with temporary_settings(rows.sparkSession, _WRITE_IN_PARALLEL):
         writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-    finally:
-        conf.set(setting, usual)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -46,7 +44,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def days_in(rows: DataFrame, column: str = "date") -> list[date]:
-    """The distinct days of ``rows``: a list bounded by the calendar, however many rows there are."""
+    """The distinct days of ``rows``: a list that the calendar bounds, not the data."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
@@ -95,7 +93,9 @@ class DayTable:
         if self._is_applied(load):
             return
         with Scratch(self.spark, load, parent=f"{self.path}/_staged") as scratch:
-            self._swap_in(load, scratch.keep(contents(scratch), "contents"))
+            staged = scratch.keep(contents(scratch), "contents")
+            files.mark(self.spark, f"{scratch.folder}/ready")
+            self._swap_in(load, staged)
 
     def upsert_once(
         self, load: str, key: Sequence[str], changes: Callable[[Scratch], DataFrame]
@@ -127,10 +127,9 @@ class DayTable:
 
     def _finish_interrupted_loads(self) -> None:
         for name in files.children(self.spark, f"{self.path}/_staged"):
-            load = name.rpartition("-")[0]
-            contents = f"{self.path}/_staged/{name}/contents"
-            if not self._is_applied(load) and files.exists(self.spark, f"{contents}/_SUCCESS"):
-                self._swap_in(load, self.spark.read.parquet(contents))
+            load, folder = name.rpartition("-")[0], f"{self.path}/_staged/{name}"
+            if not self._is_applied(load) and files.exists(self.spark, f"{folder}/ready"):
+                self._swap_in(load, self.spark.read.parquet(f"{folder}/contents"))
 
     def _is_applied(self, load: str) -> bool:
         return files.exists(self.spark, f"{self.path}/_applied/{load}")

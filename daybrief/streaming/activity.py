@@ -26,11 +26,13 @@ class LiveSlidingActivity(LiveJob):
 
     inputs = (FEED_ACTIONS,)
     output_mode = "update"
+    # Every state partition writes files in every batch, and only partial totals reach them.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        ddl = f"window_start timestamp_ntz, platform string, {_COUNT_COLUMNS}, ctr double, week date"
-        self.windows = DayTable(spark, f"{folder}/windows", ddl, day_column="week")
+        ddl = f"window_start timestamp_ntz, platform string, {_COUNT_COLUMNS}, ctr double"
+        self.windows = DayTable(spark, f"{folder}/windows", f"{ddl}, week date", day_column="week")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         counts = (
@@ -95,7 +97,8 @@ class LiveFeedSessions(LiveJob):
             self.sessions.read()
             .where(F.col("date") >= first_day)
             .join(reach, "user_id")
-            .where((F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until")))
+            .where(F.col("session_end") >= F.col("since"))
+            .where(F.col("session_start") <= F.col("until"))
             .select(*spans.columns)
         )
         joined = join_spans(spans.unionByName(superseded), self._gap_minutes)

@@ -1,11 +1,13 @@
 """What all live jobs share: reading an inbox, checkpointing and resuming."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybrief.session import temporary_settings
 from daybrief.sources.events import table_path
 from daybrief.sources.schemas import TableSchema
 
@@ -14,7 +16,8 @@ def read_stream(
     spark: SparkSession, inbox: str, schema: TableSchema, max_files: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in a table's folder, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema.ddl)
+    # By default Spark skips files that are a week older than the newest, as a backlog can be.
+    reader = spark.readStream.schema(schema.ddl).option("maxFileAge", "3650d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(table_path(inbox, schema))
@@ -33,6 +36,7 @@ class LiveJob(ABC):
 
     inputs: ClassVar[tuple[TableSchema, ...]]
     output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,16 +60,17 @@ class LiveJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run on any sources: every ``interval``, or by default until nothing new is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
             .trigger(**trigger)
-            .start()
         )
+        with temporary_settings(self.spark, self.settings):
+            return writer.start()
 
     def follow(self, inbox: str, interval: str | None = None, max_files: int | None = None) -> None:
-        """Process the files in ``inbox`` that earlier runs have not, and wait for the job to end."""
+        """Process the files in ``inbox`` that earlier runs have not, and wait until done."""
         streams = (read_stream(self.spark, inbox, schema, max_files) for schema in self.inputs)
         self.start(*streams, interval=interval).awaitTermination()

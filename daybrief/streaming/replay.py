@@ -1,31 +1,37 @@
-"""Running a live job over stored history, in the order in which the rows first arrived."""
+"""Running a live job over stored history, to start it off or to check it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.sources.events import read_table, split_loads, table_path
 from daybrief.storage.scratch import Scratch
-from daybrief.streaming.live_job import LiveJob
+from daybrief.streaming.live_job import LiveJob, read_stream
 
-DELIVERIES = 3
+BATCHES = 3
 
 
-def replay(job: LiveJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a new job the tables of ``data_dir`` in equal parts and return its final result.
+def replay(job: LiveJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Feed a new job the tables of ``data_dir`` in about ``batches`` parts; return its result.
 
-    The job stops after each delivery and resumes from its checkpoint for the next, as it would
-    under a scheduler.
+    Tables with enough files are streamed where they lie. Smaller ones are cut up by time of
+    arrival, and the job stops after each part and resumes for the next, as under a scheduler.
     """
-    if deliveries < 2:
-        raise ValueError("a replay needs two deliveries or more; use follow() to read in one go")
-    parts = {
-        schema.name: _by_arrival(read_table(job.spark, data_dir, schema), deliveries)
-        for schema in job.inputs
-    }
+    if batches < 2:
+        raise ValueError("a replay needs two batches or more; use follow() to read in one go")
+    tables = [read_table(job.spark, data_dir, schema) for schema in job.inputs]
+    file_counts = [len(table.inputFiles()) for table in tables]
+
+    if min(file_counts) >= batches:
+        streams = (
+            read_stream(job.spark, data_dir, schema, max_files=round(count / batches))
+            for schema, count in zip(job.inputs, file_counts, strict=True)
+        )
+        job.start(*streams).awaitTermination()
+        return job.result()
+
     with Scratch(job.spark, "inbox") as inbox:
-        for delivery in range(deliveries):
-            for schema in job.inputs:
-                rows = parts[schema.name][delivery]
+        for delivery in zip(*(_by_arrival(table, batches) for table in tables), strict=True):
+            for schema, rows in zip(job.inputs, delivery, strict=True):
                 rows.write.mode("append").parquet(table_path(inbox.folder, schema))
             job.follow(inbox.folder)
     return job.result()

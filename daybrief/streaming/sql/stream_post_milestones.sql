@@ -4,6 +4,7 @@ WITH viewers AS (
     WHERE action = 'view' AND post_id IS NOT NULL
     GROUP BY post_id, user_id
 )
-SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY reached_at) AS milestone, reached_at
+SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY reached_at) AS milestone,
+       reached_at
 FROM viewers
 QUALIFY regexp_full_match(milestone::TEXT, '10+')

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
+    SELECT time_bucket(INTERVAL 15 MINUTE, time) - to_minutes(unnest([0, 15, 30, 45]))
+               AS window_start,
            platform, action
     FROM {{append_columns}}
 )

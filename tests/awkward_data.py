@@ -127,7 +127,8 @@ def _lines(rng: random.Random, rows: list[tuple], encode) -> list[tuple]:
     for number, row in enumerate(rows):
         payload = encode(rng, row)
         if rng.random() < 0.1:
-            payload = rng.choice([None, "", "null", "[]", f"[{payload}]", payload[:-1], payload[:9]])
+            spoiled = [None, "", "null", "[]", f"[{payload}]", payload[:-1], payload[:9]]
+            payload = rng.choice(spoiled)
         lines.append((number, payload, row[-1]))
     return lines + rng.sample(lines, 30)
 

@@ -1,26 +1,30 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from daybrief.session import get_session, temporary_settings
 from tests.awkward_data import awkward_tables
 from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    builder = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # Far from UTC and with daylight saving, so that any dependence on the zone shows.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
+    session = get_session(
+        "daybrief tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            # Tests run many short jobs, which the quick compiler serves best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+            # Far from UTC and with daylight saving, so that any dependence on the zone shows.
+            "spark.sql.session.timeZone": "America/St_Johns",
+        },
     )
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -55,19 +59,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    previous = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(temporary_settings(spark, values))
 
 
 @pytest.fixture

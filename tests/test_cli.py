@@ -49,7 +49,8 @@ def test_table_commands(spark, awkward_dir, tmp_path):
         "posts": "FROM {{daily_posts}}",
     }
     for table, statement in statements.items():
-        assert spark.read.parquet(str(tmp_path / table)).count() == len(exact(awkward_dir, statement))
+        stored = spark.read.parquet(str(tmp_path / table))
+        assert stored.count() == len(exact(awkward_dir, statement))
 
 
 def test_stream_resumes_where_it_stopped(spark, tmp_path):

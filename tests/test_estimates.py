@@ -16,7 +16,7 @@ from tests.support import assert_rows, day, exact, feed_row, tuples, write_folde
 
 
 def users(spark, low: int, high: int, date: str):
-    return spark.range(low, high).select(F.col("id").alias("user_id"), F.lit(day(date)).alias("date"))
+    return spark.range(low, high).toDF("user_id").withColumn("date", F.lit(day(date)))
 
 
 def test_active_users(spark, any_dir):
@@ -73,7 +73,8 @@ def test_arrival_delay(spark, any_dir):
 def test_heavy_hitters(spark, any_dir):
     statement = """
         SELECT kind, id, count(*)
-        FROM (SELECT unnest(['user', 'post']) kind, unnest([user_id, post_id]) id FROM {{feed_events}})
+        FROM (SELECT unnest(['user', 'post']) kind, unnest([user_id, post_id]) id
+              FROM {{feed_events}})
         WHERE id IS NOT NULL GROUP BY ALL
     """
     truth = {row[:2]: row[2] for row in exact(any_dir, statement)}

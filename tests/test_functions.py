@@ -1,7 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings

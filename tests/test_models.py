@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.dates import midnight
 from daybrief.models import queries
-from daybrief.models.campaign import Campaign
+from daybrief.models.campaign import Campaign, find_campaign
 from daybrief.models.churn import churn_risk
 from daybrief.models.forecast import forecast_week
 from daybrief.models.likes import like_probabilities
@@ -37,7 +37,8 @@ DAILY_METRICS = """
     SELECT unnest(['feed_dau', 'views', 'likes']), date, unnest([dau, views, likes])
     FROM {{daily_engagement}}
     UNION ALL
-    SELECT unnest(['messenger_dau', 'messages']), date, unnest([dau, messages]) FROM {{daily_senders}}
+    SELECT unnest(['messenger_dau', 'messages']), date, unnest([dau, messages])
+    FROM {{daily_senders}}
 """
 POST_AUDIENCES = """
     SELECT post_id, count(*), count(*) FILTER (liked)
@@ -120,7 +121,8 @@ def test_forecast_follows_the_weekly_rhythm_and_ignores_one_odd_day(spark, tmp_p
 def test_later_events_do_not_change_predictions(spark, sample_dir, model, columns):
     events = read_services(spark, sample_dir)
     past = (rows.where(F.col("date") < CUTOFF).repartition(3) for rows in events)
-    assert_rows(model(*past, CUTOFF).select(columns), tuples(model(*events, CUTOFF).select(columns)))
+    expected = tuples(model(*events, CUTOFF).select(columns))
+    assert_rows(model(*past, CUTOFF).select(columns), expected)
 
 
 def test_later_likes_do_not_change_like_scores(spark, sample_dir):
@@ -131,7 +133,9 @@ def test_later_likes_do_not_change_like_scores(spark, sample_dir):
 
 
 def test_segments_list_every_user_with_exact_counts(spark, any_dir):
-    statement = "SELECT user_id, views, likes, messages, active_days FROM {{user_engagement_summary}}"
+    statement = """
+        SELECT user_id, views, likes, messages, active_days FROM {{user_engagement_summary}}
+    """
     rows = tuples(queries.user_segments(spark, any_dir))
     assert sorted(row[:5] for row in rows) == sorted(exact(any_dir, statement))
     assert all(0 <= row[5] <= 4 for row in rows)
@@ -161,7 +165,8 @@ def fixed_point_prior(posts) -> tuple[float, float]:
     """The beta-binomial maximum by Minka's slow but simple iteration over exact sums."""
     viewers, likers = np.array(posts).T
     steps = np.arange(viewers.max())
-    liked, passed, viewed = ((n[:, None] > steps).sum(0) for n in (likers, viewers - likers, viewers))
+    counts = likers, viewers - likers, viewers
+    liked, passed, viewed = ((count[:, None] > steps).sum(axis=0) for count in counts)
     a = b = 1.0
     for _ in range(30_000):
         whole = (viewed / (a + b + steps)).sum()
@@ -298,3 +303,10 @@ def test_sample_campaign_stands_out_from_the_noise(spark, large_sample_dir):
     effect = queries.campaign_impact(spark, large_sample_dir)
     opening = effect.where(F.col("date") == F.col("campaign_start")).collect()
     assert len(opening) == 3 and all(row.added > 5 * row.standard_error for row in opening)
+
+
+def test_busy_weekends_of_a_large_app_are_no_campaign(spark):
+    days = [date(2024, 1, number) for number in range(1, 29)]
+    rows = [(day, day, 1_200_000 if day.weekday() >= 5 else 1_000_000) for day in days]
+    cohorts = spark.createDataFrame(rows, "cohort date, date date, active_users bigint")
+    assert find_campaign(cohorts) is None

@@ -53,7 +53,8 @@ def test_feed_report_reads_narrow_columns_and_never_sorts_or_expands_events(spar
 
 
 def test_window_filter_reaches_every_scan_but_that_of_history(spark, sample_dir):
-    filters = re.findall(r"PushedFilters: \[(.*?)\]", final_plan(plans.app_bundle(spark, sample_dir)))
+    text = final_plan(plans.app_bundle(spark, sample_dir))
+    filters = re.findall(r"PushedFilters: \[(.*?)\]", text)
     assert all("LessThan(time,2024-01-31T00:00)" in pushed for pushed in filters)
     assert sum("GreaterThanOrEqual(time,2024-01-24T00:00)" not in pushed for pushed in filters) == 1
 
@@ -78,7 +79,8 @@ def test_service_overlap_needs_no_join(spark, sample_dir):
 
 
 def test_top_posts_are_cut_down_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan(analytics.top_posts_daily(spark, sample_dir)))
+    text = plan(analytics.top_posts_daily(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", text)
 
 
 def test_like_attribution_without_hot_users_takes_one_shuffle(spark, sample_dir):

@@ -45,7 +45,8 @@ def march(day: int) -> date:
 
 @pytest.fixture(scope="module")
 def week(tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("week"), feed_actions=FEED, message_actions=MESSAGES)
+    folder = tmp_path_factory.mktemp("week")
+    return write_folder(folder, feed_actions=FEED, message_actions=MESSAGES)
 
 
 def test_feed_daily_is_newest_first(spark, week):
@@ -131,7 +132,8 @@ def test_digest_of_a_single_day_has_no_growth(spark, week):
 def test_digest_can_be_reworded_and_written_for_every_day(spark, week):
     layout = replace(digests.BASIC_DIGEST, template="{likes}/{views} = {ctr}")
     days = digests.digest(queries.feed_daily(spark, week, AS_OF, 4), layout, latest_only=False)
-    assert sorted(row.text for row in days.collect()) == ["1/0 = n/a", "1/2 = 0.5000", "1/3 = 0.3333"]
+    texts = sorted(row.text for row in days.collect())
+    assert texts == ["1/0 = n/a", "1/2 = 0.5000", "1/3 = 0.3333"]
 
 
 def test_only_bars_are_labelled(spark, week):

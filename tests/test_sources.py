@@ -29,8 +29,10 @@ def test_optional_columns_are_required_only_on_demand(spark):
         message_events(rows, need=["receiver_id"])
 
 
-def test_foreign_names_narrow_ids_and_zoned_times_are_converted(spark):
-    rows = spark.sql("SELECT 7 AS `sender.id`, TIMESTAMP '2024-03-10 02:30:00Z' AS sent, 'iOS' AS OS")
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_foreign_names_narrow_ids_and_zoned_times_are_converted(spark, settings, zone):
+    settings({"spark.sql.session.timeZone": zone})
+    rows = spark.sql("SELECT 7 `sender.id`, TIMESTAMP '2024-03-10 02:30:00Z' sent, 'iOS' OS")
     events = message_events(rows, {"user_id": "sender.id", "time": "sent"})
     assert dict(events.dtypes)["user_id"] == "bigint"
     assert tuples(events) == [(7, datetime(2024, 3, 10, 2, 30), "iOS", date(2024, 3, 10))]

@@ -1,15 +1,18 @@
 """Live jobs end up with the batch answer, whatever the order of arrival and wherever they die."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybrief import plain_sql
+from daybrief.ingest.queries import conform_events
 from daybrief.storage.tables import DayTable
 from daybrief.streaming import activity, daily
 from daybrief.streaming.ingest import LiveFeedIngest
 from daybrief.streaming.milestones import LivePostMilestones
+from daybrief.streaming.replay import replay
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -79,6 +82,27 @@ def test_shuffled_arrival_with_a_crash_in_the_middle(spark, tmp_path, monkeypatc
     assert_matches_sql(JOBS[name](spark, folder).result(), whole, plain_sql.statement(name))
 
 
+def test_tables_of_many_files_are_replayed_in_place(spark, awkward_dir, tmp_path):
+    by_day, folder = str(tmp_path / "by_day"), tmp_path / "job"
+    conform_events(spark, awkward_dir, by_day)
+    result = replay(daily.LiveCrossServiceUsers(spark, str(folder)), by_day)
+    assert_matches_sql(result, awkward_dir, plain_sql.statement("stream_cross_service_users"))
+    assert by_day in (folder / "checkpoint" / "sources" / "0" / "2").read_text()
+
+
+def test_backlog_file_is_read_however_old_it_is(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", daily.LiveNewUsers(spark, str(tmp_path / "job"))
+    deliver(inbox, "feed_actions", [feed_row(1, "2024-01-01")])
+    job.follow(str(inbox))
+
+    deliver(inbox, "feed_actions", [feed_row(2, "2024-01-01")])
+    backlog = inbox / "feed_actions.parquet" / "1.parquet"
+    a_year_ago = backlog.stat().st_mtime - 365 * 86400
+    os.utime(backlog, (a_year_ago, a_year_ago))
+    job.follow(str(inbox))
+    assert job.result().first().new_users == 2
+
+
 def test_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
     before, between, after = at("2024-01-01 23:30"), at("2024-01-02 00:00"), at("2024-01-02 00:30")
     deliveries = [feed_row(1, before), feed_row(1, after)], [feed_row(1, between, "like")]
@@ -116,7 +140,8 @@ def test_late_views_bring_milestones_forward(spark, tmp_path):
     trickle = [feed_row(user, f"2024-01-15 {user:02}:00") for user in range(10)]
     earlier_view = [feed_row(9, "2024-01-14")]
     crowd = [feed_row(user, "2024-01-01") for user in range(100)]
-    assert results_after_each(spark, LivePostMilestones, tmp_path, trickle, earlier_view, crowd) == [
+    deliveries = trickle, earlier_view, crowd
+    assert results_after_each(spark, LivePostMilestones, tmp_path, *deliveries) == [
         [(1, 10, at("2024-01-15 09:00"))],
         [(1, 10, at("2024-01-15 08:00"))],
         [(1, 10, at("2024-01-01")), (1, 100, at("2024-01-01"))],
