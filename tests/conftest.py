@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many short jobs, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -65,15 +63,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Send small inputs down the paths that large, skewed ones take."""
-    settings(
-        {
-            "spark.daybrief.hotKeyRows": "5",
-            "spark.daybrief.broadcastRows": "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

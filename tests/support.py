@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 
 from daybrief import plain_sql
 
+# The settings that send small inputs down the paths that large, skewed ones take.
+AS_IF_LARGE = {
+    "spark.daybrief.hotKeyRows": "5",
+    "spark.daybrief.broadcastRows": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
 _LINES = {"line_id": _ID, "payload": _TEXT, "loaded_at": _TIME}
 

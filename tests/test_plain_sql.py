@@ -1,19 +1,52 @@
 """Every named query that plain SQL can state returns the same columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybrief import plain_sql
 from daybrief.catalog import named_queries
-from tests.support import assert_matches_sql, run_sql
+from daybrief.session import temporary_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql.has_statement(name)}
 
+# Each kind of data folder, and the settings that it is processed under.
+SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
+
+
+def compare(spark, name: str, kind: str, data_dir: str) -> None:
+    with temporary_settings(spark, SETTINGS[kind]):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
+
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, running side by side: small Spark jobs spend most of their time idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["kind"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    folders = {kind: request.getfixturevalue(f"{kind}_dir") for _, kind in cases}
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, kind): pool.submit(compare, spark.newSession(), name, kind, folders[kind])
+        for name, kind in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("kind", SETTINGS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, plain_sql.statement(name))
+def test_query_matches_its_statement(comparisons, name, kind):
+    comparisons[name, kind].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_awkward_data_gives_every_query_something_to_return(awkward_dir, name):
     assert run_sql(awkward_dir, plain_sql.statement(name)).num_rows > 0
+
+
+def test_new_sessions_keep_the_awkward_time_zone(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/St_Johns"
