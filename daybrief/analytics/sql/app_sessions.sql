@@ -3,7 +3,7 @@ WITH paused AS (
            time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS opens
     FROM {{app_events}}
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM paused
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM paused
 )
 SELECT user_id, min(time) AS session_start, max(time) AS session_end,
        count(*) FILTER (service = 'feed') AS feed_rows,

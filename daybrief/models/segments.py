@@ -27,12 +27,12 @@ def segment_users(
         .agg(*totals("views", "likes", "messages"), F.count("*").alias("active_days"))
     )
     users = materialize(users, new_folder(feed.sparkSession, "user-totals"))
-    # Spark's k-means fails unless there are at least two different points.
-    if not any(users.agg(*(F.min(name) < F.max(name) for name in _MEASURES)).first()):
+    if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
     activity = [center.sum() for center in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

@@ -156,9 +156,12 @@ def test_segments_are_tight_settled_and_profiled(spark, sample_root, tmp_path, s
     )
 
 
-def test_fewer_users_than_segments(spark, tmp_path):
-    folder = write_folder(tmp_path, feed_actions=[feed_row(user, "2024-01-01") for user in (1, 2)])
-    assert [row.segment for row in queries.user_segments(spark, folder).collect()] == [0, 0]
+@pytest.mark.parametrize("views", [(1, 1), (1, 2), (1, 2, 2, 3)])
+def test_fewer_kinds_of_user_than_segments(spark, tmp_path, views):
+    rows = [feed_row(user, "2024-01-01") for user, count in enumerate(views) for _ in range(count)]
+    folder = write_folder(tmp_path, feed_actions=rows)
+    users = sorted(queries.user_segments(spark, folder).collect())
+    assert [user.segment for user in users] == [count - 1 for count in views]
 
 
 def fixed_point_prior(posts) -> tuple[float, float]:
