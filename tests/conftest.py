@@ -6,7 +6,7 @@ import pytest
 
 from daybrief.session import get_session, temporary_settings
 from tests.awkward_data import awkward_tables
-from tests.support import write_folder
+from tests.support import AS_IF_LARGE, write_folder
 
 
 @pytest.fixture(scope="session")
