@@ -9,6 +9,7 @@ from daybrief.defaults import WINDOW_DAYS
 from daybrief.functions.dates import window_dates
 from daybrief.operators.daily import engagement
 from daybrief.plans.runs import FEED_REPORT, succeeded, visible_to_run
+from daybrief.storage.scratch import Scratch
 from daybrief.storage.tables import DayTable, days_in
 
 _METRICS = ("dau", "views", "likes", "ctr")
@@ -42,12 +43,12 @@ class DailyMetricsTable:
         days = days_in(last_runs)
         if not days:
             return
-        # The broadcast holds one row per calendar day.
         covered = feed.where(F.col("date").between(days[0], days[-1]))
+        # The broadcast holds one row per calendar day.
         seen = covered.join(F.broadcast(last_runs), "date").where(visible_to_run())
         fresh = engagement(seen, by=["date", "started_at", "run_id"])
 
-        def contents(_scratch) -> DataFrame:
+        def contents(_staging: Scratch) -> DataFrame:
             stored = self._table.read({day.replace(day=1) for day in days}).drop("month")
             merged = _latest_per_day(stored.unionByName(fresh), *_METRICS)
             return merged.withColumn("month", F.trunc("date", "month"))

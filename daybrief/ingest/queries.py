@@ -14,6 +14,7 @@ from daybrief.ingest.loading import LineLoader
 from daybrief.ingest.parsing import FEED_JSON, MESSAGE_TSV, LineFormat
 from daybrief.sources.events import read_feed, read_table, table_path
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+from daybrief.storage import files
 from daybrief.storage.scratch import new_folder
 from daybrief.storage.tables import DayTable
 
@@ -32,7 +33,7 @@ def load_message_lines(
 
 def conform_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both event tables by day and account for every row, stored or quarantined."""
-    output_dir = output_dir or new_folder(spark, "events")
+    output_dir = _other_folder(spark, data_dir, output_dir, "events")
     schemas = {FEED: FEED_ACTIONS, MESSENGER: MESSAGE_ACTIONS}
     # Both tables are checked before either is written.
     tables = {service: read_table(spark, data_dir, schema) for service, schema in schemas.items()}
@@ -51,12 +52,19 @@ def duplicate_impact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the feed without redeliveries and compare each day's numbers before and after."""
-    path = table_path(output_dir or new_folder(spark, "distinct-events"), FEED_ACTIONS)
+    path = table_path(_other_folder(spark, data_dir, output_dir, "distinct-events"), FEED_ACTIONS)
     table = DayTable(spark, path, f"{FEED_ACTIONS.ddl}, copies bigint, date date")
     table.replace_days(distinct_events(read_feed(spark, data_dir, need=["loaded_at"])))
     return inflation(table.read())
 
 
+def _other_folder(spark: SparkSession, data_dir: str, output_dir: str | None, label: str) -> str:
+    """Where to write tables that have the same names as those they are made from."""
+    if output_dir and files.same_place(spark, output_dir, data_dir):
+        raise ValueError("the output folder must differ from the input, which it would replace")
+    return output_dir or new_folder(spark, label)
+
+
 def _load(
     spark: SparkSession, data_dir: str, output_dir: str | None, export: LineFormat
 ) -> DataFrame:

@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    resolved = (resolve(spark, spelling) for spelling in (path, other))
+    return len({system.makeQualified(location).toString() for system, location in resolved}) == 1
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = resolve(spark, folder)

@@ -54,7 +54,10 @@ def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
 
 
 class DayTable:
-    """A table with one partition per day, written by one job at a time."""
+    """A table with one partition per day, written by one job at a time.
+
+    A small table can use the first day of each week or month as its ``day_column``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, day_column: str = "date"):
         self.spark = spark

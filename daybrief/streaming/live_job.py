@@ -31,7 +31,8 @@ class LiveJob(ABC):
     rather than on the executors, where it could never be evicted.
 
     After a stop, Spark hands over the unfinished batch again under the same name. ``apply``
-    must therefore leave the same tables however often, and however far, it ran before.
+    must therefore leave the same tables however often, and however far, it ran before. The
+    tables remember those names, so to start over use a new folder, not just a new checkpoint.
     """
 
     inputs: ClassVar[tuple[TableSchema, ...]]

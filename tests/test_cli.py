@@ -68,6 +68,7 @@ def test_stream_resumes_where_it_stopped(spark, tmp_path):
         ("feed-report --input {tmp}/none --output {tmp}/out", "does not exist"),
         ("feed-report --input {data} --output {tmp}/out --days 0", "at least one day"),
         ("app-report --input {data} --output {tmp}/out --first-seen {tmp}/none", "no first-seen"),
+        ("conform --input {data} --output file:{data}/", "must differ from the input"),
         ("query daily_posts --input {data} --as-of 2024-01-01", "takes no --as-of"),
     ],
 )
