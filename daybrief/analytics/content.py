@@ -8,6 +8,7 @@ from daybrief.functions.labels import ACTIONS, is_like, is_view
 from daybrief.functions.numbers import nearest_rank
 from daybrief.operators.daily import action_counts, totals, with_ctr
 from daybrief.operators.interactions import post_events, user_posts
+from daybrief.operators.skew import HotKeys
 from daybrief.operators.timelines import running_count, with_previous
 
 TOP_POSTS = 10
@@ -43,7 +44,7 @@ def post_lifecycle(feed: DataFrame) -> DataFrame:
     in_first_day = F.col("time") < F.col("first_time") + duration(hours=24)
     past_half = (F.col("count") > 0) & (F.col("running") >= nearest_rank("total", 50))
     pace = (
-        running_count(post_events(feed), "post_id", is_view())
+        running_count(post_events(feed), "post_id", is_view(), HotKeys.find(feed, "post_id"))
         .groupBy("post_id")
         .agg(
             F.min("time").alias("first_time"),

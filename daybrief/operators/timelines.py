@@ -17,14 +17,13 @@ from daybrief.operators.skew import HotKeys
 _SLOT_MINUTES = 60
 
 
-def running_count(events: DataFrame, key: str, counted: Column) -> DataFrame:
+def running_count(events: DataFrame, key: str, counted: Column, hot: HotKeys) -> DataFrame:
     """Each key's timeline in steps, counting the events for which ``counted`` holds.
 
     A step is an event, or several at one ``time``. ``count`` covers the step, ``running`` all up
     to and including it and ``total`` the whole timeline, which begins at ``first_time``.
     """
     steps = events.select(key, "time", counted.cast("long").alias("count"))
-    hot = HotKeys.find(steps, key)
     ordinary = steps.where(~hot.include(key)).withColumns(_running_columns(key))
     if not hot.values:
         return ordinary

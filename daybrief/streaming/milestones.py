@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybrief.functions.labels import is_view
 from daybrief.incremental.earliest import EarliestTable
 from daybrief.operators.interactions import post_events
-from daybrief.operators.skew import lookup
+from daybrief.operators.skew import HotKeys
 from daybrief.operators.timelines import running_count
 from daybrief.sources.events import feed_events
 from daybrief.sources.schemas import FEED_ACTIONS
@@ -16,12 +16,12 @@ from daybrief.streaming.live_job import LiveJob
 _MILESTONES = [10**power for power in range(1, 19)]
 
 
-def milestones_reached(first_views: DataFrame) -> DataFrame:
+def milestones_reached(first_views: DataFrame, hot_posts: HotKeys) -> DataFrame:
     """When each post got its 10th, 100th, ... viewer, from one row per post and viewer."""
     after, before = F.col("running"), F.col("running") - F.col("count")
     passed = F.filter(F.lit(_MILESTONES), lambda milestone: milestone.between(before + 1, after))
     return (
-        running_count(first_views, "post_id", F.lit(True))
+        running_count(first_views, "post_id", F.lit(True), hot_posts)
         .where(F.length(after.cast("string")) > F.length(before.cast("string")))
         .select("post_id", F.explode(passed).alias("milestone"), F.col("time").alias("reached_at"))
     )
@@ -61,7 +61,8 @@ class LivePostMilestones(LiveJob):
         self.viewers.merge(first_views, load)
         viewers = self.viewers.read()
         changed = viewers.where(F.col("updated_by") == load).select("post_id").distinct()
-        self.milestones.merge(milestones_reached(lookup(viewers, changed, "post_id")), load)
+        hot = HotKeys.find(viewers, "post_id")
+        self.milestones.merge(milestones_reached(hot.join(viewers, changed, "post_id"), hot), load)
 
     def result(self) -> DataFrame:
         return self.milestones.read().select("post_id", "milestone", "reached_at")

@@ -70,11 +70,15 @@ def message_row(user, time, receiver=0, os="iOS", loaded=None) -> tuple:
     return user, receiver, at(time), os, at(loaded or time or "2024-01-01")
 
 
-def write_file(path: Path, table: str, rows: Iterable[Sequence]) -> None:
+def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     columns = TABLES[table]
     records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(columns))
+
+
+def write_file(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), path)
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from daybrief import plain_sql
 from daybrief.incremental.daily_metrics import DailyMetricsTable
 from daybrief.incremental.earliest import FirstSeenTable
+from daybrief.incremental.queries import first_seen_upsert
 from daybrief.incremental.user_days import UserDayTable
 from daybrief.sources.events import feed_events, read_feed, read_services, read_table, split_loads
 from daybrief.sources.schemas import FEED_ACTIONS, REPORT_RUNS
@@ -42,6 +43,12 @@ def test_first_seen_moves_pairs_back_and_rewrites_only_their_days(spark, tmp_pat
     assert settled and settled == data_files(tmp_path / "date=2024-01-01")
 
 
+def test_second_load_begins_exactly_at_midnight(spark, tmp_path):
+    rows = [feed_row(1, "2024-01-23 23:59:59.999999"), feed_row(2, "2024-01-24 00:00")]
+    table = first_seen_upsert(spark, write_folder(tmp_path, feed_actions=rows))
+    assert_rows(table.select("user_id", "change"), [(1, "kept"), (2, "inserted")])
+
+
 def test_refresh_rewrites_touched_days_only_and_can_be_repeated(spark, tmp_path):
     folder = write_folder(
         tmp_path / "in",

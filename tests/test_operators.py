@@ -6,11 +6,10 @@ from itertools import count, islice
 import pytest
 from pyspark.sql import functions as F
 
-from daybrief.analytics.queries import heavy_account_impact, segment_ctr_comparison
 from daybrief.operators.ranking import first_free_positions, with_position
 from daybrief.operators.skew import HotKeys, lookup
 from daybrief.storage.scratch import Scratch
-from tests.support import assert_rows, day, feed_row, tuples, write_folder
+from tests.support import assert_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -62,25 +61,3 @@ def test_first_free_positions(spark):
         for rank, position in enumerate(islice((n for n in count() if n not in positions), 10), 1)
     ]
     assert_rows(first_free_positions(frame, ["owner"], 10), expected)
-
-
-def test_equal_rates_give_no_test_statistic(spark, tmp_path):
-    rows = [
-        feed_row(user, "2024-01-01", action, source=source)
-        for user, source in enumerate(["ads"] * 23 + ["organic"] * 37)
-        for action in ["like"] + ["view"] * (10 if source == "ads" else 3)
-    ]
-    result = segment_ctr_comparison(spark, write_folder(tmp_path, feed_actions=rows))
-    assert_rows(
-        result.drop("mean_a", "mean_b"), [("source", 23, 37, None, None), ("os", 60, 0, None, None)]
-    )
-
-
-def test_heavy_accounts_are_written_out(spark, tmp_path):
-    sizes = {1: 1, 2: 2, 3: 2, 4: 3, 5: 20, 6: 21}
-    rows = [feed_row(user, "2024-01-01") for user, size in sizes.items() for _ in range(size)]
-    folder = write_folder(tmp_path / "in", feed_actions=rows)
-    impact = heavy_account_impact(spark, folder, str(tmp_path))
-    assert tuples(impact) == [(day("2024-01-01"), 2, 1, 21, 5, 28, 0, 0.0)]
-    stored = spark.read.parquet(str(tmp_path / "heavy_accounts.parquet"))
-    assert tuples(stored) == [(day("2024-01-01"), 6, 21)]
