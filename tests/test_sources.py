@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from uuid import uuid4
 
@@ -56,6 +57,17 @@ def test_event_log_takes_other_labels_and_names_a_missing_column(spark, tmp_path
         queries.event_log_feed_daily(spark, folder, time_column="happened")
 
 
+@contextmanager
+def jvm_zone(spark, zone: str):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        yield
+    finally:
+        zones.setDefault(usual)
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     """An in-process database with a visit every half hour across a change of clocks."""
@@ -63,10 +75,12 @@ def warehouse(spark, tmp_path_factory):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
     connection = Connection(f"jdbc:derby:memory:test_{uuid4().hex};create=true")
     rows = [(step, datetime(2024, 3, 8) + timedelta(minutes=30 * step)) for step in range(240)]
-    spark.createDataFrame(rows, "USER_ID int, SEEN_AT timestamp_ntz").write.jdbc(
-        connection.url, "visits"
-    )
-    return connection, rows
+    as_text = [(user, str(moment)) for user, moment in rows]
+    writer = spark.createDataFrame(as_text, "USER_ID int, SEEN_AT string").write
+    # Derby cannot store an hour that the zone of its JVM skips.
+    with jvm_zone(spark, "UTC"):
+        writer.option("createTableColumnTypes", "SEEN_AT TIMESTAMP").jdbc(connection.url, "visits")
+        yield connection, rows
 
 
 @pytest.mark.parametrize("slices", [None, 1, 7, 96])
@@ -80,6 +94,15 @@ def test_window_read_loses_and_doubles_nothing(spark, warehouse, slices):
     assert_rows(window, [row for row in rows if row[1].day in (9, 10)])
 
 
+def test_times_are_not_shifted_by_the_zone_of_the_jvm(spark, warehouse):
+    connection, rows = warehouse
+    with jvm_zone(spark, "Asia/Kolkata"):
+        window = read_window(
+            spark, connection, "SELECT * FROM visits", VISITS, date(2024, 3, 10), 1, "seen_at"
+        )
+        assert_rows(window, [row for row in rows if row[1].day == 9])
+
+
 def test_query_runs_in_the_database(spark, warehouse):
     result = read_sql(spark, warehouse[0], "SELECT count(*) AS n, min(seen_at) AS t FROM visits")
     assert tuples(result) == [(240, datetime(2024, 3, 8))]
