@@ -20,24 +20,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each user with the smallest id and the number of the users that links connect them to."""
     spark = links.sparkSession
     with Scratch(spark, "components") as scratch:
-        links = scratch.keep(both_ways(links))
-        levels = []
-        for seed in count():
-            hubs = HotKeys.find(links, "src")
-            levels.append(scratch.keep(_local_groups(links, hubs, seed)))
-            merged = merge_nodes(links, levels[-1], hubs)
-            links = scratch.keep(merged.where(F.col("src") != F.col("dst")))
-            if links.isEmpty():
-                break
-
-        # Resolving from the smallest level outwards joins the table of all users only once.
-        groups = levels.pop()
-        for level in reversed(levels):
-            groups = regroup(level, groups)
-        members = name_groups(scratch.keep(groups), "component")
+        members = name_groups(linked_groups(links, scratch), "component")
         return materialize(members, new_folder(spark, "components"))
 
 
+def linked_groups(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` of the links with a ``group`` that it shares with all that it can reach."""
+    links = scratch.keep(both_ways(links))
+    levels = []
+    for seed in count():
+        hubs = HotKeys.find(links, "src")
+        levels.append(scratch.keep(_local_groups(links, hubs, seed)))
+        merged = merge_nodes(links, levels[-1], hubs)
+        links = scratch.keep(merged.where(F.col("src") != F.col("dst")))
+        if links.isEmpty():
+            break
+
+    # Resolving from the smallest level outwards joins the table of all nodes only once.
+    groups = levels.pop()
+    for level in reversed(levels):
+        groups = scratch.keep(regroup(level, groups))
+    return groups
+
+
 def _local_groups(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Name each node's group after the first of the two nodes that its pointers lead through."""
 
