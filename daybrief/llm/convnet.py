@@ -1,10 +1,11 @@
 """A small convolutional text classifier in NumPy, after Kim (EMNLP 2014).
 
 A word's vector is the sum of its hashed rows in an embedding table. Filters of several widths
-slide over a text, each keeps its greatest rectified response, and a linear layer gives the logit.
+slide over a text, each keeps its few greatest rectified responses, and a linear layer gives the
+logit. Keeping more than one (k-max pooling) lets the network tell a stray word from a tirade.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,6 +17,7 @@ _RATE = 0.1
 _EMBEDDING_RATE = 0.004
 # The likelihood-ratio statistic from which a row's lean towards one label is believed.
 _SIGNIFICANT = 18.0
+_USUAL_WORDS = 300
 
 
 @dataclass(frozen=True)
@@ -24,11 +26,16 @@ class Architecture:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks: int = 3
 
 
 @dataclass
 class ConvNet:
-    """All filters share one matrix, in which ``mask`` keeps a narrow one from seeing further."""
+    """All filters share one matrix, in which ``mask`` keeps a narrow one from seeing further.
+
+    ``weights`` has a row per filter and a column per peak. ``bias`` has a constant and a slope by
+    the log of the length, as a long text has higher peaks by mere chance.
+    """
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -44,18 +51,19 @@ class ConvNet:
         mask = np.arange(reach.max()) < reach[:, None]
         filters = random.normal(0, 0.1, mask.shape) * mask
         filters[:, 0] += 0.5
-        weights = np.full(len(reach), 2 / len(reach))
-        parts = (filters, mask, np.zeros(len(reach)), weights, np.zeros(1))
+        weights = np.full((len(reach), shape.peaks), 1 / len(reach))
+        parts = (filters, mask, np.zeros(len(reach)), weights, np.zeros(2))
         table = random.standard_normal((shape.buckets, shape.dimensions), np.float32) / 100
         return cls(table, *(part.astype(np.float32) for part in parts))
 
     def logits(self, rows: np.ndarray, texts: Sequence[np.ndarray]) -> np.ndarray:
         """``rows`` has the table rows of each word, and a text is an array of words."""
         vectors = self._vectors(rows)
-        pooled = np.zeros((len(texts), len(self.weights)), np.float32)
+        pooled = np.zeros((len(texts), *self.weights.shape), np.float32)
         for number, words in enumerate(texts):
             pooled[number] = self._pool(words, lambda block: vectors.take(block, axis=0))[0]
-        return (pooled @ self.weights + self.bias).astype(np.float64)
+        lengths = np.fromiter(map(len, texts), float, len(texts))
+        return (pooled * self.weights).sum(axis=(1, 2)) + self.bias @ _length_terms(lengths)
 
     def gradients(self, rows: np.ndarray, label: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The log loss's gradients for one text, given as the table rows of its words in order.
@@ -64,38 +72,57 @@ class ConvNet:
         biases, the weights and the bias.
         """
         pooled, places = self._pool(rows, self._vectors)
-        error = sigmoid(pooled @ self.weights + self.bias) - label
+        terms = _length_terms(np.array(len(rows)))
+        error = sigmoid((pooled * self.weights).sum() + self.bias @ terms) - label
         response = error * self.weights * (pooled > 0)
 
         dimensions = self.embeddings.shape[1]
-        seen = places[:, None] + np.arange(self.filters.shape[1] // dimensions)
+        seen = places[..., None] + np.arange(self.filters.shape[1] // dimensions)
         is_word = seen < len(rows)
         touched = rows[seen[is_word]]
         inputs = np.zeros((*seen.shape, dimensions), np.float32)
         inputs[is_word] = self._vectors(touched)
-        of_words = (response[:, None] * self.filters).reshape(inputs.shape)[is_word]
-        of_filters = response[:, None] * inputs.reshape(self.filters.shape) * self.mask
+        of_words = (response[..., None] * self.filters[:, None]).reshape(inputs.shape)[is_word]
+        of_filters = np.einsum("fp,fpwd->fwd", response, inputs).reshape(self.mask.shape)
+        of_filters *= self.mask
         of_rows = np.repeat(of_words, rows.shape[1], axis=0)
-        return touched.ravel(), [of_rows, of_filters, response, error * pooled, error]
+        of_output = [error * pooled, error * terms]
+        return touched.ravel(), [of_rows, of_filters, response.sum(axis=1), *of_output]
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         return self.embeddings.take(rows.T, axis=0).sum(axis=0)
 
-    def _pool(self, words: np.ndarray, vectors_of) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest rectified response and its place, taken block by block."""
-        width = self.filters.shape[1] // self.embeddings.shape[1]
-        best, places = np.zeros_like(self.weights), np.zeros(len(self.weights), np.int64)
-        for start in range(0, len(words), _BLOCK_WORDS):
+    def _pool(self, words: np.ndarray, vectors_of: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's greatest rectified responses, highest first, and their places."""
+        width, peaks = self.filters.shape[1] // self.embeddings.shape[1], self.weights.shape[1]
+        heights, places = [], []
+        for start in range(0, max(len(words), 1), _BLOCK_WORDS):
             vectors = vectors_of(words[start : start + _BLOCK_WORDS + width - 1])
-            windows = np.zeros((len(vectors), width, vectors.shape[1]), np.float32)
+            windows = np.zeros((max(len(vectors), 1), width, vectors.shape[1]), np.float32)
             for step in range(min(width, len(vectors))):
                 windows[: len(vectors) - step, step] = vectors[step:]
-            responses = self.filters @ windows.reshape(len(vectors), -1)[:_BLOCK_WORDS].T
-            peaks = responses.argmax(axis=1)
-            heights = responses[np.arange(len(peaks)), peaks] + self.filter_bias
-            places = np.where(heights > best, start + peaks, places)
-            best = np.maximum(best, heights)
-        return best, places
+            responses = self.filters @ windows.reshape(len(windows), -1)[:_BLOCK_WORDS].T
+            highest, columns = _take_peaks(responses, peaks)
+            heights.append(highest)
+            places.append(start + columns)
+        if len(heights) > 1:
+            highest, chosen = _take_peaks(np.hstack(heights), peaks)
+            columns = np.take_along_axis(np.hstack(places), chosen, axis=1)
+        return np.maximum(highest + self.filter_bias[:, None], 0), columns
+
+
+def _length_terms(lengths: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones_like(lengths), np.log1p(lengths / _USUAL_WORDS)])
+
+
+def _take_peaks(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Remove each row's greatest values, and return them with their columns."""
+    rows = np.arange(len(values))
+    heights, columns = np.empty((len(rows), count), np.float32), np.empty((len(rows), count), int)
+    for rank in range(count):
+        best = columns[:, rank] = values.argmax(axis=1)
+        heights[:, rank], values[rows, best] = values[rows, best], -np.inf
+    return heights, columns
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -113,7 +140,7 @@ def train(
     random = np.random.default_rng(0)
     net = ConvNet.untrained(shape, random)
     net.embeddings[:, 0] += _evidence(rows, texts, labels, shape.buckets)
-    net.bias += np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+    net.bias[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
 
     dense = (net.filters, net.filter_bias, net.weights, net.bias)
     squares = [np.full_like(part, 0.1) for part in dense]
@@ -121,7 +148,8 @@ def train(
     for _ in range(epochs):
         order = random.permutation(len(texts))
         for start in range(0, len(order), _BATCH):
-            batch = [net.gradients(rows[texts[i]], labels[i]) for i in order[start : start + _BATCH]]
+            chosen = order[start : start + _BATCH]
+            batch = [net.gradients(rows[texts[number]], labels[number]) for number in chosen]
             touched = np.concatenate([table_rows for table_rows, _ in batch])
             of_rows, *of_dense = zip(*(gradients for _, gradients in batch), strict=True)
             for part, square, gradient in zip(dense, squares, map(sum, of_dense), strict=True):
@@ -139,13 +167,15 @@ def _evidence(
 ) -> np.ndarray:
     """How much each table row speaks for label 1, as the start of one embedding dimension.
 
-    Max pooling passes gradients to one place per filter. From a purely random start it would
+    Max pooling passes gradients to a few places only. From a purely random start it would
     hardly ever hit on the two or three telling words among a text's hundreds.
     """
-    counts = np.zeros((2, buckets), np.float32)
+    uses = np.zeros((2, len(rows)))
     for words, label in zip(texts, labels, strict=True):
-        counts[label, rows[words]] += 1
-    shares = ((np.bincount(labels, minlength=2) + 0.5) / (len(labels) + 1))[:, None]
+        uses[label, words] += 1
+    uses = uses.repeat(rows.shape[1], axis=1)
+    counts = np.stack([np.bincount(rows.ravel(), by_word, buckets) for by_word in uses])
+    shares = (counts.sum(axis=1, keepdims=True) + 0.5) / (counts.sum() + 1)
     smoothed = counts + shares
     lift = np.log(smoothed / (smoothed.sum(axis=0) * shares))
     statistic = 2 * (counts * lift).sum(axis=0)
