@@ -29,7 +29,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         shared = spark.sparkContext.broadcast(Vocabulary(ranks))
-        self._encode = column_function(spark, lambda texts: shared.value.encode(texts), "array<int>")
+        self._encode = column_function(spark, lambda text: shared.value.encode(text), "array<int>")
         self._decode = column_function(spark, lambda ids: shared.value.decode(ids), "binary")
 
     @classmethod

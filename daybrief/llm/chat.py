@@ -26,10 +26,7 @@ def fit_speaker_model(labelled: DataFrame) -> SpeakerModel:
     """
 
     def list_events(transcripts: pa.Array, openings: pa.Array) -> pa.Array:
-        roles = (
-            {turn["line"]: turn["role"] for turn in turns or () if turn and turn["line"] is not None}
-            for turns in openings.to_pylist()
-        )
+        roles = map(_roles_by_line, openings.to_pylist())
         return pa.array(map(events, transcripts.to_pylist(), roles), _EVENTS)
 
     listed = column_function(
@@ -55,7 +52,7 @@ def parse_turns(spark: SparkSession, transcript: str, model: SpeakerModel | None
 
 
 def render_turns(turns: Column | str) -> Column:
-    """Turns as ChatML. Delimiters inside a turn are defused by a space, so none can forge a turn."""
+    """Turns as ChatML. A delimiter inside a turn is defused by a space, so it forges nothing."""
 
     def render(turn: Column) -> Column:
         content = F.regexp_replace(turn["content"], r"<\|(?=im_(?:start|end)\|>)", "< |")
@@ -71,3 +68,8 @@ def format_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None
     """
     turns = parse_turns(transcripts.sparkSession, "transcript", model)
     return transcripts.withColumn("turns", turns).withColumn("chat", render_turns("turns"))
+
+
+def _roles_by_line(openings: list[dict | None] | None) -> dict[int, str]:
+    known = (opening for opening in openings or () if opening and opening["line"] is not None)
+    return {opening["line"]: opening["role"] for opening in known}

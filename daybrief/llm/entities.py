@@ -61,7 +61,8 @@ _PATTERNS = (
     (
         "ipv6",
         rf"{_HEXTET}:{_HEXTET}:",
-        rf"(?<![\w:])(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{2,6}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}\b",
+        rf"(?<![\w:])(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{2,6}}:(?:{_HEXTET}:){{0,4}})"
+        rf"{_HEXTET}\b",
     ),
     ("ipv4", r"[0-9]\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}\b(?!\.[0-9])"),
     (

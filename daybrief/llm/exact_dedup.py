@@ -35,7 +35,8 @@ def mark_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
         _compare_neighbours(docs.select("doc_id", "text"), keep)
         .select("doc_id", "range", "position", "opens", "edge", F.sha2("content", 256).alias("sha"))
         .withColumn("run", F.max(F.when(F.col("opens"), position)).over(in_order))
-        .withColumns({"best": F.min_by("doc_id", position).over(run), "size": F.count("*").over(run)})
+        .withColumn("best", F.min_by("doc_id", position).over(run))
+        .withColumn("size", F.count("*").over(run))
     )
     rows = keep_result(rows, "exact-duplicates")
 

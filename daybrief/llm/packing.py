@@ -128,7 +128,7 @@ def _seats(gaps: DataFrame, longest: int, most_seats: int) -> DataFrame:
 
 
 def _match(waiting: DataFrame, seats: DataFrame, entries: int) -> DataFrame:
-    """The sweep: pieces with the ``sequence_id`` and ``gap`` they won, if any, and each gap once."""
+    """The sweep: pieces with the ``sequence_id`` and ``gap`` they won, and each gap once."""
     is_piece = F.col("piece_id").isNotNull()
     tie = F.shiftrightunsigned(F.xxhash64("piece_id", "sequence_id"), 64 - _TIE_BITS)
     rows = waiting.unionByName(seats, allowMissingColumns=True).withColumns(

@@ -30,7 +30,7 @@ def cut_into_pieces(
 
     A document is its text's ids and then ``end_id``, so a null or empty text is that id alone.
     Only a document longer than ``capacity`` is cut. All its pieces are full but the first, which
-    leaves every later token as much context as possible. The names of special tokens are plain text.
+    leaves its ending a whole sequence of context. The names of special tokens are plain text.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text("utf-8")))
@@ -103,7 +103,7 @@ class Encoder:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether nothing but the usual split pattern stands between a text and the merging of bytes."""
+    """Whether only the usual split pattern stands between a text and the merging of its bytes."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         splitter.get("type") == "ByteLevel"

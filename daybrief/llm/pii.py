@@ -94,7 +94,7 @@ def _rewrite_rows(docs: DataFrame, key: bytes) -> DataFrame:
             .groupBy("number")
             .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
         )
-        rewritten = affected.join(edits, "number").select("row", rewrite(text, "edits").alias("new"))
+        rewritten = affected.join(edits, "number").withColumn("new", rewrite(text, "edits"))
         row = F.col("row").withField("text", F.col("new.text"))
         changed = keep_result(rewritten.select(row.alias("row"), "new.entities"), "pseudonymised")
     return changed.union(rows.where(is_clean).select("row", F.array()))

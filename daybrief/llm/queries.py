@@ -28,7 +28,9 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.withColumn("n_entities", F.size("entities").cast("long"))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     codec = BytePairCodec.from_file(spark, tokenizer_file(settings.RANKS_FILE, tokenizer_dir))
     encoded = read_table(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
@@ -55,7 +57,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "language")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each piece of each document, with a checksum of its ids and its place in a sequence."""
     pieces = cut_into_pieces(
         read_table(spark, data_dir),
@@ -63,7 +67,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         settings.SEQUENCE_TOKENS,
         settings.END_OF_DOCUMENT,
     )
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), settings.SEQUENCE_TOKENS)
+    checksums = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(checksums, settings.SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def plan_shards(records: DataFrame, shards: int, slots: int = SLOTS) -> SlotMap:
 
 
 def rebalance(records: DataFrame, current: SlotMap, shards: int | None = None) -> SlotMap:
-    """The next version of a map: shards shed slots down to their share, and light ones take them."""
+    """The next version of a map: shards shed slots down to their share, for light ones to take."""
     shards = current.shards if shards is None else shards
     if not 1 <= shards <= len(current.shard_of_slot):
         raise ValueError(f"shards is from 1 to {len(current.shard_of_slot)}, got {shards}")

@@ -117,7 +117,7 @@ def _with_representatives(
     """Each row's identity and fingerprint, and the smallest identity in its component."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
+        return pa.array(map(fingerprint, texts.to_pylist(), repeat(shingle_words)), pa.int64())
 
     sketch = column_function(docs.sparkSession, fingerprints, "long")
     rows = scratch.keep(

@@ -76,7 +76,8 @@ class SpeakerModel:
         rows = _rows(transcript)
         lines = observe(rows)
         states = self.best_path([line.features for line in lines])
-        openers = [(line, state) for line, state in zip(lines, states, strict=True) if state % 2 == 0]
+        decoded = zip(lines, states, strict=True)
+        openers = [(line, state) for line, state in decoded if state % 2 == 0]
         ends = [*(line.number for line, _ in openers), len(rows)][1:]
         return [
             (ROLES[state // 2], "\n".join(rows[line.number : end])[line.marker_end :].strip())
@@ -130,7 +131,7 @@ def observe(rows: Sequence[str]) -> list[Line]:
         marker = _IN_CODE if in_code else markers[name]
         marker_end = label_end if marker < _OTHER_LABEL else 0
         content = rows[number][marker_end:].rstrip()
-        gap = _AT_TOP if previous is None else _AFTER_TEXT if previous == number - 1 else _AFTER_BLANK
+        gap = {None: _AT_TOP, number - 1: _AFTER_TEXT}.get(previous, _AFTER_BLANK)
         features = (
             (marker * _CUES[1] + gap) * _CUES[2] + is_marked,
             min(len(content).bit_length(), _LENGTHS - 1),

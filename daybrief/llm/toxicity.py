@@ -53,7 +53,7 @@ def fit_toxicity(
 
     The sample is drawn by hash and holds at most ``max_examples`` distinct texts and ``max_bytes``.
     One in eight is kept back to set the thresholds. Null ids and labels are ignored, and a text
-    with both labels is toxic. If only one label occurs, there is a warning and the scores lean to it.
+    with both labels is toxic. If only one label occurs, all scores lean to it, with a warning.
     """
     shape = shape or convnet.Architecture()
     sample = _labelled_sample(docs, labels, max_examples, max_bytes)

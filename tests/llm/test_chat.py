@@ -67,7 +67,8 @@ def test_fitting_recovers_held_out_roles_from_line_features_alone(spark):
             for text, openings in map(conversation, range(1000, 1100))
         )
 
-    odd = [(None, None), ("a\nb", [(0, None), (None, "user"), (1, "tool"), None]), ("", [(5, "user")])]
+    odd_openings = [(0, None), (None, "user"), (1, "tool"), None]
+    odd = [(None, None), ("a\nb", odd_openings), ("", [(5, "user")])]
     labelled = spark.createDataFrame([*map(conversation, range(200)), *odd], LABELLED)
     assert accuracy(PRIOR) < 10 and accuracy(fit_speaker_model(labelled)) > 97
 

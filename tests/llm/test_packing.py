@@ -80,8 +80,8 @@ def test_query_cuts_and_packs_every_token(spark, tmp_path, sample_dir):
 
 @pytest.mark.parametrize("kind", LENGTHS)
 def test_packing_is_as_tight_as_sequential_best_fit(spark, kind):
-    rows = spark.createDataFrame(pa.table({"length": LENGTHS[kind]})).withColumn("size", F.lit("own"))
-    pieces = pack(rows, 128).collect()
+    rows = spark.createDataFrame(pa.table({"length": LENGTHS[kind]}))
+    pieces = pack(rows.withColumn("size", F.lit("own")), 128).collect()
     assert Counter(piece[:2] for piece in pieces) == Counter((n, "own") for n in LENGTHS[kind])
     assert_tightly_packed(pieces, 128)
 

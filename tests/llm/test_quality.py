@@ -63,7 +63,8 @@ def test_each_rule_catches_its_own_case(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
-    labels = dict(tuples(pq.read_table(f"{sample_dir}/labels.parquet", columns=["doc_id", "quality"])))
+    table = pq.read_table(f"{sample_dir}/labels.parquet", columns=["doc_id", "quality"])
+    labels = dict(tuples(table))
     verdicts = queries.quality_verdicts(spark, sample_dir).where("n_words >= 50").collect()
     assert all(row.kept == labels[row.doc_id] for row in verdicts if row.doc_id in labels)
 

@@ -38,7 +38,8 @@ def components(nodes, links) -> dict[int, frozenset]:
 
 def close_components(values, distance: int) -> dict[int, frozenset]:
     pairs = combinations(set(values), 2)
-    return components(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return components(values, close)
 
 
 @pytest.fixture(scope="module")

@@ -37,7 +37,8 @@ def test_planted_passages_match_brute_force(spark, as_if_large, options):
         (number, f"{prose(1000 + number, number)}\n{passage}\t{prose(2000 + number, 40)}")
         for number, passage in enumerate([*shared.values()] * 2 + [shared[120]] * 40)
     ]
-    rows += [(500, f"{prose(5, 50)} between {prose(5, 50)}"), (501, shared[120].upper()), *odd_rows()]
+    rows += [(500, f"{prose(5, 50)} between {prose(5, 50)}"), (501, shared[120].upper())]
+    rows += odd_rows()
     assert cleaned(spark, rows, **options) == brute_force(rows, 35)
 
 
