@@ -36,7 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates in their texts and ``n_chars``, if they have it, up to date."""
+    """All documents, with surrogates in their texts and any ``n_chars`` brought up to date."""
     replaced = pseudonymise(docs, settings.surrogate_key(spark))
     if "n_chars" not in docs.columns:
         return replaced
