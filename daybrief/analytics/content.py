@@ -7,12 +7,14 @@ from daybrief.functions.dates import duration, seconds_between
 from daybrief.functions.labels import ACTIONS, is_like, is_view
 from daybrief.functions.numbers import nearest_rank
 from daybrief.operators.daily import action_counts, totals, with_ctr
-from daybrief.operators.interactions import post_events, user_posts
-from daybrief.operators.skew import HotKeys
-from daybrief.operators.timelines import running_count, with_previous
+from daybrief.operators.interactions import post_events
+from daybrief.operators.timelines import in_slots, summarize_with_previous
+from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 TOP_POSTS = 10
 
+_WITHIN_THE_HOUR = ("half_slot", "short_of_half", "deadline_slot", "deadline")
+
 
 def top_posts(feed: DataFrame) -> DataFrame:
     """Each day's ten most viewed posts; a tie goes to the smaller id.
@@ -40,35 +42,40 @@ def top_posts(feed: DataFrame) -> DataFrame:
 
 
 def post_lifecycle(feed: DataFrame) -> DataFrame:
-    """Each post's totals, its views in the first 24 hours and when it had half of its views."""
-    in_first_day = F.col("time") < F.col("first_time") + duration(hours=24)
-    past_half = (F.col("count") > 0) & (F.col("running") >= nearest_rank("total", 50))
-    pace = (
-        running_count(post_events(feed), "post_id", is_view(), HotKeys.find(feed, "post_id"))
-        .groupBy("post_id")
-        .agg(
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.sum("count").alias("views"),
-            F.sum(F.when(in_first_day, F.col("count"))).alias("first_day_views"),
-            F.min(F.when(past_half, F.col("time"))).alias("half_views_time"),
+    """Each post's totals, its views in the first 24 hours and when it had half of its views.
+
+    One scan sums the feed by post and hour. A second looks into just two hours of each post,
+    those with its middle view and with the end of its first day, so no post is sorted whole.
+    """
+    spark, events = feed.sparkSession, in_slots(post_events(feed))
+    with Scratch(spark, "lifecycles") as scratch:
+        posts = scratch.keep(_lifecycles_by_the_hour(events))
+        slots = F.array_distinct(F.array("half_slot", "deadline_slot"))
+        wanted = posts.select("post_id", F.explode(slots).alias("slot"), *_WITHIN_THE_HOUR)
+
+        slot, time = F.col("slot"), F.col("time")
+        running = F.sum("count").over(Window.partitionBy("post_id", slot).orderBy(time))
+        is_early = (slot == F.col("deadline_slot")) & (time < F.col("deadline"))
+        is_half = (slot == F.col("half_slot")) & (F.col("running") >= F.col("short_of_half"))
+        details = (
+            events.where(is_view())
+            .groupBy("post_id", slot, time)
+            .count()
+            .join(wanted, ["post_id", "slot"])
+            .withColumn("running", running)
+            .groupBy("post_id")
+            .agg(
+                F.sum(F.when(is_early, F.col("count"))).alias("last_hour_views"),
+                F.min(F.when(is_half, time)).alias("half_views_time"),
+            )
         )
-    )
-    audience = (
-        user_posts(feed)
-        .groupBy("post_id")
-        .agg(F.count_if(F.col("views") > 0).alias("viewers"), *totals("likes"))
-    )
-    return pace.join(audience, "post_id").select(
-        "post_id",
-        "first_time",
-        "last_time",
-        "views",
-        "viewers",
-        "likes",
-        "first_day_views",
-        "half_views_time",
-    )
+        first_day_views = F.col("whole_hours_views") + F.zeroifnull("last_hour_views")
+        lifecycles = posts.join(details, "post_id", "left").select(
+            *("post_id", "first_time", "last_time", "views", "viewers", "likes"),
+            first_day_views.alias("first_day_views"),
+            "half_views_time",
+        )
+        return materialize(lifecycles, new_folder(spark, "lifecycles"))
 
 
 def attribute_likes(feed: DataFrame) -> DataFrame:
@@ -81,11 +88,51 @@ def attribute_likes(feed: DataFrame) -> DataFrame:
         .where(F.col("action").isin(*ACTIONS))
         .select("user_id", "post_id", "time", is_like().alias("is_like"))
     )
+
+    def per_like(timelines: DataFrame) -> DataFrame:
+        return (
+            timelines.where("is_like")
+            .groupBy("user_id", "post_id", F.col("time").alias("like_time"))
+            .agg(*totals("copies"), F.max("previous").alias("view_time"))
+            .withColumn("delay_seconds", seconds_between("view_time", "like_time").cast("long"))
+        )
+
     view_time = F.when(~F.col("is_like"), F.col("time"))
+    return summarize_with_previous(moments, ["user_id", "post_id"], "is_like", view_time, per_like)
+
+
+def _lifecycles_by_the_hour(events: DataFrame) -> DataFrame:
+    """Each post's totals, and what whole hours can tell about its first day and middle view."""
+    slot, views, running = F.col("slot"), F.col("views"), F.col("running")
+    extent = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    # A post's viewers are counted in the same scan, in an extra row without a slot.
+    hours = (
+        events.withColumns({"first_time": F.col("time"), "last_time": F.col("time")})
+        .groupingSets([("post_id", "slot"), ("post_id", "user_id")], "post_id", "slot", "user_id")
+        .agg(*extent, *action_counts())
+        .groupBy("post_id", slot)
+        .agg(*extent, *totals("views", "likes"), F.count_if(views > 0).alias("viewers"))
+    )
+    in_order = Window.partitionBy("post_id").orderBy(F.asc_nulls_first(slot))
+    half = nearest_rank(F.first(views).over(in_order), 50)
+    is_middle = (running >= F.col("half")) & (running - views < F.col("half"))
+    counts = ("views", "viewers", "likes")
     return (
-        with_previous(moments, ["user_id", "post_id"], tiebreak="is_like", value=view_time)
-        .where("is_like")
-        .groupBy("user_id", "post_id", F.col("time").alias("like_time"))
-        .agg(*totals("copies"), F.max("previous").alias("view_time"))
-        .withColumn("delay_seconds", seconds_between("view_time", "like_time").cast("long"))
+        hours.withColumns(
+            {
+                "running": F.sum(F.when(slot.isNotNull(), views)).over(in_order),
+                "half": half,
+                "deadline_slot": F.min(slot).over(in_order) + duration(hours=24),
+            }
+        )
+        .groupBy("post_id")
+        .agg(
+            F.max(F.when(is_middle, slot)).alias("half_slot"),
+            F.max(F.when(is_middle, F.col("half") - running + views)).alias("short_of_half"),
+            F.sum(F.when(slot < F.col("deadline_slot"), views)).alias("whole_hours_views"),
+            F.max("deadline_slot").alias("deadline_slot"),
+            *extent,
+            *(F.max(F.when(slot.isNull(), F.col(name))).alias(name) for name in counts),
+        )
+        .withColumn("deadline", F.col("first_time") + duration(hours=24))
     )

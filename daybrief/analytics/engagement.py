@@ -12,7 +12,7 @@ from daybrief.operators.daily import action_counts
 from daybrief.operators.interactions import direct_messages
 from daybrief.operators.quantiles import with_quantiles
 from daybrief.operators.sessions import sessionize
-from daybrief.operators.timelines import with_previous
+from daybrief.operators.timelines import summarize_with_previous
 from daybrief.operators.user_days import activity, app_user_days, service_counts
 
 _PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
@@ -97,17 +97,18 @@ def conversations(messages: DataFrame) -> DataFrame:
     )
     by_b, copies = F.col("by_b"), F.col("copies")
     wait = F.when(F.col("previous.by_b") != by_b, seconds_between("previous.time", "time"))
-    return (
-        with_previous(lines, ["user_a", "user_b"], tiebreak="by_b", value=F.struct("time", "by_b"))
-        .groupBy("user_a", "user_b")
-        .agg(
+
+    def per_pair(timelines: DataFrame) -> DataFrame:
+        return timelines.groupBy("user_a", "user_b").agg(
             F.sum(F.when(by_b, 0).otherwise(copies)).alias("sent_by_a"),
             F.sum(F.when(by_b, copies).otherwise(0)).alias("sent_by_b"),
             F.count(wait).alias("replies"),
             ratio(F.sum(wait).cast("double"), F.count(wait)).alias("mean_reply_seconds"),
             F.max("time").alias("last_time"),
         )
-    )
+
+    line = F.struct("time", "by_b")
+    return summarize_with_previous(lines, ["user_a", "user_b"], "by_b", line, per_pair)
 
 
 def _rate_summary(column: str, label: str) -> Column:

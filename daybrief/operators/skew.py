@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when some keys hold much of the data."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,39 +12,58 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = ("spark.daybrief.hotKeyRows", "200000")
 BROADCAST_ROWS = ("spark.daybrief.broadcastRows", "200000")
 
-# A key outside the thousand largest holds under a thousandth of the rows, which is about what
-# each salt receives of a key that holds a third.
-_MOST_HOT_KEYS = 1000
-_SALTS = 256
+SALTS = "_salts"
+
+_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that have too many rows for one task.
+    """All keys with too many rows for one task, each with as many salts as it fills tasks.
 
-    They only choose how rows are routed. Results are the same whichever values are listed.
+    Keys are listed by their cell in a hash table of fixed size, which bounds the broadcast however
+    many are hot. A key that shares a cell is merely split more than it needs: salts only choose
+    how rows are routed, and results are the same whatever they are.
     """
 
-    values: tuple = ()
+    cells: DataFrame | None
+    key_type: str
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> Self:
-        threshold = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+        spark, key_type = rows.sparkSession, rows.select(key).dtypes[0][1]
+        target = int(spark.conf.get(*HOT_KEY_ROWS))
         counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-        largest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), key)
-        return cls(tuple(row[0] for row in largest.take(_MOST_HOT_KEYS)))
-
-    def include(self, key: str) -> Column:
-        return F.col(key).isin(*self.values).eqNullSafe(True)
+        cells = (
+            counts.where(F.col("count") > target)
+            .groupBy(_cell(key, key_type).alias("_cell"))
+            .agg(F.ceil(F.max("count") / target).alias(SALTS))
+            .toArrow()
+        )
+        return cls(spark.createDataFrame(cells) if cells.num_rows else None, key_type)
+
+    def __bool__(self) -> bool:
+        return self.cells is not None
+
+    def with_salts(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the column ``SALTS``, which is 1 for an ordinary key."""
+        if not self:
+            return rows.withColumn(SALTS, F.lit(1))
+        keyed = rows.withColumn("_cell", _cell(key, self.key_type))
+        return keyed.join(F.broadcast(self.cells), "_cell", "left").drop("_cell").fillna(1, SALTS)
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Inner or left join of ``rows`` to a ``table`` with one row per key, salting hot keys.
+        """Inner or left join of ``rows`` to a ``table`` with few rows per key, salting hot keys.
 
         Identical rows get the same salt, so fold copies together first.
         """
-        if not self.values:
+        if not self:
             return rows.join(table, key, how)
-        return _salted_join(rows, table, [key], how, self.include(key))
+        # The salt is a hash rather than a random draw, so a retried task routes its rows alike.
+        own, every = F.pmod(F.hash(*rows.columns), SALTS), F.sequence(F.lit(0), F.col(SALTS) - 1)
+        spread = self.with_salts(rows, key).withColumn("_salt", own)
+        copied = self.with_salts(table, key).withColumn("_salt", F.explode(every))
+        return spread.drop(SALTS).join(copied.drop(SALTS), [key, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -55,19 +74,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 def join_small(events: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join on a key with few values, such as the date, to a table of fixed-width rows.
 
-    The table is counted and broadcast if it really is small. Otherwise every key is salted, as
+    The table is counted and broadcast if it really is small. Otherwise the keys are salted, as
     a plain shuffle would send each day's events to one task.
     """
     if small.count() <= int(small.sparkSession.conf.get(*BROADCAST_ROWS)):
         return events.join(F.broadcast(small), list(on))
-    return _salted_join(events, small, on, "inner", F.lit(True))
+    keyed = (rows.dropna(subset=on).withColumn("_key", F.struct(*on)) for rows in (events, small))
+    return lookup(next(keyed), next(keyed).drop(*on), "_key").drop("_key")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, is_hot: Column
-) -> DataFrame:
-    salts = F.when(is_hot, _SALTS).otherwise(1)
-    # The salt is a hash rather than a random draw, so a retried task routes its rows the same way.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+def _cell(key: str, key_type: str) -> Column:
+    """Equal values of different types hash differently, so both sides of a join are cast first."""
+    return F.pmod(F.xxhash64(F.col(key).cast(key_type)), F.lit(_CELLS))

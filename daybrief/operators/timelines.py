@@ -5,14 +5,15 @@ hour is handled on its own, and what it needs to know about earlier hours comes
 one summary row per key and hour.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.dates import slot_start
 from daybrief.operators.daily import totals
-from daybrief.operators.skew import HotKeys
+from daybrief.operators.skew import SALTS, HotKeys
+from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 _SLOT_MINUTES = 60
 
@@ -24,11 +25,10 @@ def running_count(events: DataFrame, key: str, counted: Column, hot: HotKeys) ->
     to and including it and ``total`` the whole timeline, which begins at ``first_time``.
     """
     steps = events.select(key, "time", counted.cast("long").alias("count"))
-    ordinary = steps.where(~hot.include(key)).withColumns(_running_columns(key))
-    if not hot.values:
-        return ordinary
+    if not hot:
+        return steps.withColumns(_running_columns(key))
 
-    slotted = _in_slots(steps.where(hot.include(key)))
+    ordinary, slotted = _split(hot.with_salts(steps, key))
     slots = (
         slotted.groupBy(key, "slot")
         .agg(F.min("time").alias("time"), *totals("count"))
@@ -43,43 +43,55 @@ def running_count(events: DataFrame, key: str, counted: Column, hot: HotKeys) ->
         .join(slots, [key, "slot"])
         .withColumn("running", F.col("running") + within_slot)
     )
-    return ordinary.unionByName(long_timelines.drop("slot"))
+    return ordinary.withColumns(_running_columns(key)).unionByName(long_timelines.drop("slot"))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], tiebreak: str, value: Column) -> DataFrame:
-    """Add ``previous``: the last non-null ``value`` among the earlier rows with the same keys.
+def summarize_with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    tiebreak: str,
+    value: Column,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``summarize`` the rows, given ``previous``: the last non-null ``value`` with the same keys.
 
     Rows are ordered by ``time`` and then ``tiebreak``, and ``value`` must not decrease along
-    that order. Identical rows may come back folded into the first of them; ``copies`` says how
-    many rows each result stands for.
+    that order. Identical rows may be folded into the first of them; ``copies`` says how many
+    rows each stands for. The source of ``rows`` is read twice, with hot keys or without.
     """
-    order = ["time", tiebreak]
+    spark, order, slot_keys = rows.sparkSession, ["time", tiebreak], [*keys, "slot"]
+    in_one_window = {"copies": F.lit(1).cast("long"), "previous": _before(value, keys, order)}
     # A timeline can only be long if its first key is hot, which is much cheaper to find out.
     hot = HotKeys.find(rows, keys[0])
-    ordinary = rows.where(~hot.include(keys[0])).withColumns(
-        {"copies": F.lit(1).cast("long"), "previous": _before(value, keys, order)}
-    )
-    if not hot.values:
-        return ordinary
-
-    slot_keys = [*keys, "slot"]
-    slotted = _in_slots(rows.where(hot.include(keys[0])))
-    carried = (
-        slotted.groupBy(*slot_keys)
-        .agg(F.max(value).alias("last"))
-        .select(*slot_keys, _before(F.col("last"), keys, ["slot"]).alias("carried"))
-    )
-    long_timelines = (
-        slotted.groupBy(*slotted.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(carried, slot_keys)
-        .withColumn("previous", F.coalesce(_before(value, slot_keys, order), "carried"))
-    )
-    return ordinary.unionByName(long_timelines.drop("slot", "carried"))
+    if not hot:
+        return summarize(rows.withColumns(in_one_window))
+
+    with Scratch(spark, "timelines") as scratch:
+        ordinary, slotted = _split(scratch.keep(hot.with_salts(rows, keys[0])))
+        carried = (
+            slotted.groupBy(*slot_keys)
+            .agg(F.max(value).alias("last"))
+            .select(*slot_keys, _before(F.col("last"), keys, ["slot"]).alias("carried"))
+        )
+        long_timelines = (
+            slotted.groupBy(*slotted.columns)
+            .agg(F.count("*").alias("copies"))
+            .join(carried, slot_keys)
+            .withColumn("previous", F.coalesce(_before(value, slot_keys, order), "carried"))
+            .drop("slot", "carried")
+        )
+        summary = summarize(ordinary.withColumns(in_one_window).unionByName(long_timelines))
+        return materialize(summary, new_folder(spark, "timeline-summary"))
+
+
+def in_slots(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", slot_start("time", _SLOT_MINUTES))
 
 
-def _in_slots(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("slot", slot_start("time", _SLOT_MINUTES))
+def _split(salted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of hot keys with their slots."""
+    is_hot = F.col(SALTS) > 1
+    return salted.where(~is_hot).drop(SALTS), in_slots(salted.where(is_hot).drop(SALTS))
 
 
 def _running_columns(key: str) -> dict[str, Column]:

@@ -7,20 +7,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief.operators.ranking import first_free_positions, with_position
-from daybrief.operators.skew import HotKeys, lookup
+from daybrief.operators.skew import SALTS, HotKeys, lookup
 from daybrief.storage.scratch import Scratch
 from tests.support import assert_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+def split_keys(rows) -> dict[int, int]:
+    salted = HotKeys.find(rows, "key").with_salts(rows, "key")
+    return dict(tuples(salted.where(F.col(SALTS) > 1).select("key", SALTS)))
+
+
+def test_every_hot_key_is_split_by_its_own_size(spark):
+    key = F.when(F.col("id") < 9000, F.col("id") % 1500).otherwise(-1)
+    rows = spark.range(12_000).withColumn("key", key)
+    assert split_keys(rows) == dict.fromkeys(range(1500), 2) | {-1: 600}
+    narrower = spark.range(-1, 1500).select(F.col("id").cast("int").alias("key"))
+    assert lookup(rows, narrower, "key").count() == 12_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_one(spark, how):
     row = F.col("id")
     key = F.when(row % 3 == 0, 7).when(row % 10 == 1, 99).when(row % 10 != 2, row)
     rows = spark.range(600).withColumn("key", key)
     table = spark.range(50).select(row.alias("key"), (row * 2).alias("double"))
-    assert HotKeys.find(rows, "key").values == (7, 99)
+    assert split_keys(rows) == {7: 41, 99: 8}
     assert_rows(lookup(rows, table, "key", how), tuples(rows.join(table, "key", how)))
 
 

@@ -9,6 +9,7 @@ from daybrief.analytics import queries as analytics
 from daybrief.catalog import named_queries
 from daybrief.ingest.queries import conform_events
 from daybrief.plans import queries as plans
+from tests.support import feed_row, message_row, records_read, write_folder
 
 DECLARATIVE = {
     name: query
@@ -85,3 +86,15 @@ def test_top_posts_are_cut_down_before_the_shuffle(spark, sample_dir):
 
 def test_like_attribution_without_hot_users_takes_one_shuffle(spark, sample_dir):
     assert plan(analytics.like_attribution(spark, sample_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "query", [analytics.post_lifecycle, analytics.like_attribution, analytics.reply_times]
+)
+def test_timelines_with_hot_keys_read_raw_events_twice(spark, as_if_large, tmp_path, query):
+    """Most rows lack a user, so they are in the raw tables but in no intermediate one."""
+    users = [1] * 20 + [None] * 9980
+    feed = [feed_row(user, "2024-01-01") for user in users]
+    messages = [message_row(user, "2024-01-01") for user in users]
+    folder = write_folder(tmp_path, feed_actions=feed, message_actions=messages)
+    assert records_read(spark, lambda: query(spark, folder).collect()) // len(users) == 2
