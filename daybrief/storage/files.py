@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of the files under a folder that match a glob pattern."""
+    literal = re.sub(r"([][*?{}\\])", r"\\\1", folder)
+    system, location = resolve(spark, f"{literal}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with a file anywhere under it."""
+    system, location = resolve(spark, path)
+    return system.exists(location) and system.listFiles(location, True).hasNext()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, a marker is never seen half written."""
     system, location = resolve(spark, path)

@@ -19,6 +19,13 @@ REMOVED = "removed"
 _WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
+def check_name(name: str, kind: str) -> str:
+    """Names become parts of paths, so they must not lead out of their folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+        raise ValueError(f"a {kind} name takes letters, digits, '_', '.' and '-', got {name!r}")
+    return name
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall in and leave all others untouched."""
     _write_partitions(rows, path, partition_by, "overwrite")
@@ -75,6 +82,10 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def loads(self) -> list[str]:
+        """The names of the loads that were applied in full."""
+        return files.children(self.spark, f"{self.path}/_applied")
+
     def append(self, rows: DataFrame) -> None:
         _write_partitions(rows.select(*self.schema.names), self.path, [self.day_column], "append")
 
@@ -90,8 +101,7 @@ class DayTable:
         therefore staged in full first, and the next call finishes an interrupted swap from that
         copy. Rows flagged ``removed`` are not stored; they empty a day that has no other row.
         """
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load):
-            raise ValueError(f"a load name takes letters, digits, '_', '.' and '-', got {load!r}")
+        check_name(load, "load")
         self._finish_interrupted_loads()
         if self._is_applied(load):
             return

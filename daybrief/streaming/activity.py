@@ -1,5 +1,7 @@
 """Live views of the feed within the day: the last hour's traffic, and reading sessions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from daybrief.operators.sessions import activity_spans, join_spans
 from daybrief.sources.events import feed_events
 from daybrief.sources.schemas import FEED_ACTIONS
 from daybrief.storage.scratch import Scratch
-from daybrief.storage.tables import REMOVED, DayTable
+from daybrief.storage.tables import REMOVED, DayTable, days_in
 from daybrief.streaming.live_job import LiveJob
 
 _COUNT_COLUMNS = "actions bigint, views bigint, likes bigint"
 
+# The partition of the few sessions that cross more than one midnight.
+_LONG_SESSIONS = date.max
+
 
 class LiveSlidingActivity(LiveJob):
     """Feed traffic per platform in hour-long windows that start every quarter of an hour.
@@ -61,7 +66,8 @@ class LiveFeedSessions(LiveJob):
     """Reading sessions, stored under the day they end on.
 
     A batch is folded into spans, which are joined with the stored sessions within their reach
-    and replace them. A late event that falls between two sessions thereby makes them one.
+    and replace them. A late event that falls between two sessions thereby makes them one. Only
+    the days around the spans are read, and the long sessions, which could reach back to any day.
     """
 
     inputs = (FEED_ACTIONS,)
@@ -88,21 +94,22 @@ class LiveFeedSessions(LiveJob):
         spans = staging.keep(activity_spans(batch, counts, self._gap_minutes))
 
         gap = duration(minutes=self._gap_minutes)
+        start, end = F.col("session_start"), F.col("session_end")
         reach = spans.groupBy("user_id").agg(
-            (F.min("session_start") - gap).alias("since"),
-            (F.max("session_end") + gap).alias("until"),
+            (F.min(start) - gap).alias("since"), (F.max(end) + gap).alias("until")
         )
-        first_day = spans.agg(event_date(F.min("session_start") - gap)).first()[0]
+        first_day, last_day = (event_date(edge) for edge in (start - gap, end + gap))
+        end_days = spans.select(F.explode(F.sequence(first_day, last_day + 1)).alias("date"))
         superseded = (
-            self.sessions.read()
-            .where(F.col("date") >= first_day)
+            self.sessions.read([*days_in(end_days), _LONG_SESSIONS])
             .join(reach, "user_id")
-            .where(F.col("session_end") >= F.col("since"))
-            .where(F.col("session_start") <= F.col("until"))
+            .where((end >= F.col("since")) & (start <= F.col("until")))
             .select(*spans.columns)
         )
         joined = join_spans(spans.unionByName(superseded), self._gap_minutes)
         changes = joined.unionByName(
             superseded.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
         )
-        return changes.withColumn("date", event_date("session_end"))
+        is_long = event_date(end) > event_date(start) + 1
+        partition = F.when(is_long, _LONG_SESSIONS).otherwise(event_date(end))
+        return changes.withColumn("date", partition)

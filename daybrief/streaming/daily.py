@@ -8,150 +8,188 @@ from pyspark.sql import functions as F
 
 from daybrief.defaults import WINDOW_DAYS
 from daybrief.functions.dates import report_deadline
+from daybrief.functions.hashing import hashed_choice
 from daybrief.functions.labels import PLATFORMS, label_or_other
-from daybrief.incremental.earliest import FirstSeenTable
-from daybrief.operators.acquisition import count_arrivals
+from daybrief.operators.acquisition import PAIR, count_arrivals, first_seen
 from daybrief.operators.daily import action_counts, totals, with_ctr
 from daybrief.operators.user_days import activity, service_counts, uses_both_services
 from daybrief.plans.reports import count_senders
 from daybrief.sources.events import feed_events, message_events
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+from daybrief.storage.keyed_log import KeyedLog
 from daybrief.storage.scratch import Scratch
-from daybrief.storage.tables import DayTable, days_in
+from daybrief.storage.tables import REMOVED, DayTable, days_in, replace_partitions
 from daybrief.streaming.live_job import LiveJob
 
+_USER_DAY = ("user_id", "date")
+_CELLS_PER_DAY = 1 << 10
+_USER_CELLS = 1 << 16
 
-class UserDayJob(LiveJob):
-    """Folds each batch into a table of user-days, then restates the days that the batch touched."""
 
-    measure_columns: ClassVar[str]
-    summary_columns: ClassVar[str]
+class DailyCountsJob(LiveJob):
+    """Keeps daily counts to which each ``key`` contributes on its own.
+
+    A batch looks up only its own keys, and corrects the summary by the difference between what
+    they count for now and what they counted for before.
+    """
+
+    key: ClassVar[tuple[str, ...]] = _USER_DAY
+    state_columns: ClassVar[str]
+    counts: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.user_days = DayTable(
-            spark, f"{folder}/user_days", f"date date, user_id bigint, {self.measure_columns}"
+        self.state = KeyedLog(
+            spark, f"{folder}/state", self.state_columns, self.cell(), self.combine
         )
-        self.summary = DayTable(spark, f"{folder}/summary", f"date date, {self.summary_columns}")
+        ddl = ", ".join(["date date", *(f"{name} bigint" for name in self.counts), "month date"])
+        self.summary = DayTable(spark, f"{folder}/summary", ddl, day_column="month")
 
     @abstractmethod
-    def measures(self) -> list[Column]:
-        """The aggregates that turn events into user-days."""
+    def fold(self, events: DataFrame) -> DataFrame:
+        """The state that a batch alone would leave."""
 
     @abstractmethod
-    def combined(self) -> list[Column]:
-        """The aggregates that merge the stored and the new part of a user-day."""
+    def combine(self, parts: DataFrame) -> DataFrame:
+        """Merge the parts of the state that different batches brought."""
 
     @abstractmethod
-    def summarize(self, user_days: DataFrame) -> DataFrame:
-        """The summary rows of whole days."""
+    def summarize(self, state: DataFrame) -> DataFrame:
+        """What some keys add to the ``counts`` of each ``date``."""
+
+    def cell(self) -> Column:
+        """Days lie together in the state, so a batch of today's events reads no other day."""
+        day = F.unix_date("date").cast("long")
+        return day * _CELLS_PER_DAY + hashed_choice(_CELLS_PER_DAY, 0, "user_id")
 
     def apply(self, batch: DataFrame, load: str) -> None:
+        # The state is written last, so an unfinished batch finds it as it did the first time.
+        if self.state.ends_with(load):
+            return
         with Scratch(self.spark, load) as scratch:
-            arrived = scratch.keep(batch.groupBy("date", "user_id").agg(*self.measures()))
-            days = days_in(arrived)
-
-            def merged(_staging: Scratch) -> DataFrame:
-                parts = self.user_days.read(days).unionByName(arrived)
-                return parts.groupBy("date", "user_id").agg(*self.combined())
-
-            self.user_days.rewrite_once(load, merged)
-        self.summary.replace_days(self.summarize(self.user_days.read(days)))
+            arrived = scratch.keep(self.fold(batch))
+            before = scratch.keep(self.state.lookup(arrived, self.key))
+            self.publish(before, self.combine(before.unionByName(arrived)), load)
+            self.state.add(load, arrived)
+
+    def publish(self, before: DataFrame, after: DataFrame, load: str) -> None:
+        def corrected(staging: Scratch) -> DataFrame:
+            undone = self.summarize(before).withColumns({n: -F.col(n) for n in self.counts})
+            changes = self.summarize(after).unionByName(undone)
+            changes = staging.keep(changes.withColumn("month", F.trunc("date", "month")))
+            parts = self.summary.read(days_in(changes, "month")).unionByName(changes)
+            summed = parts.groupBy("date", "month").agg(*totals(*self.counts))
+            return summed.withColumn(REMOVED, F.col(self.counts[0]) == 0)
+
+        self.summary.rewrite_once(load, corrected)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self.summary.read().drop("month")
 
 
-class LiveFeedDaily(UserDayJob):
+class LiveFeedDaily(DailyCountsJob):
     """The feed's daily engagement. A day closes once the last report that covers it is due.
 
     Lateness is judged by each row's own ``loaded_at``, so batch boundaries cannot change it.
     """
 
     inputs = (FEED_ACTIONS,)
-    measure_columns = "views bigint, likes bigint"
-    summary_columns = "dau bigint, views bigint, likes bigint, ctr double"
+    state_columns = "user_id bigint, date date, views bigint, likes bigint"
+    counts = ("dau", "views", "likes")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         feed = feed_events(rows, need=["loaded_at"])
         in_time = F.col("loaded_at") <= report_deadline("date", WINDOW_DAYS)
-        return feed.where(in_time).select("date", "user_id", "action")
+        return feed.where(in_time).select(*_USER_DAY, "action")
 
-    def measures(self) -> list[Column]:
-        return action_counts()
+    def fold(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(*_USER_DAY).agg(*action_counts())
 
-    def combined(self) -> list[Column]:
-        return totals("views", "likes")
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_USER_DAY).agg(*totals("views", "likes"))
 
-    def summarize(self, user_days: DataFrame) -> DataFrame:
-        return with_ctr(user_days.groupBy("date").agg(F.count("*").alias("dau"), *self.combined()))
+    def summarize(self, state: DataFrame) -> DataFrame:
+        return state.groupBy("date").agg(F.count("*").alias("dau"), *totals("views", "likes"))
+
+    def result(self) -> DataFrame:
+        return with_ctr(super().result())
 
 
-class LiveMessengerDaily(UserDayJob):
+class LiveMessengerDaily(DailyCountsJob):
     """The messenger's daily senders, volume and platform mix.
 
     A sender's greatest ``os`` so far is stored, so a second platform moves them, not adds them.
     """
 
     inputs = (MESSAGE_ACTIONS,)
-    measure_columns = "messages bigint, os string"
-    summary_columns = "dau bigint, messages bigint, ios_users bigint, android_users bigint"
+    state_columns = "user_id bigint, date date, messages bigint, os string"
+    counts = ("dau", "messages", "ios_users", "android_users")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return message_events(rows).select("date", "user_id", "os")
+        return message_events(rows).select(*_USER_DAY, "os")
 
-    def measures(self) -> list[Column]:
-        return [F.count("*").alias("messages"), F.max("os").alias("os")]
+    def fold(self, events: DataFrame) -> DataFrame:
+        # The greatest string takes a sort, so the events are folded by hash first.
+        return self.combine(events.groupBy(*_USER_DAY, "os").agg(F.count("*").alias("messages")))
 
-    def combined(self) -> list[Column]:
-        return [*totals("messages"), F.max("os").alias("os")]
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_USER_DAY).agg(*totals("messages"), F.max("os").alias("os"))
 
-    def summarize(self, user_days: DataFrame) -> DataFrame:
-        return count_senders(user_days.withColumn("platform", label_or_other("os", PLATFORMS)))
+    def summarize(self, state: DataFrame) -> DataFrame:
+        return count_senders(state.withColumn("platform", label_or_other("os", PLATFORMS)))
 
 
-class LiveCrossServiceUsers(UserDayJob):
-    """Users of both services per day; the summary table lists each such user-day once.
+class LiveCrossServiceUsers(DailyCountsJob):
+    """Users of both services per day. The ``matches`` table lists each such user-day once.
 
     The streams are merged rather than joined: a join would have to buffer every event of a day
     and would pair each of a user's feed events with each of their messages.
     """
 
     inputs = (FEED_ACTIONS, MESSAGE_ACTIONS)
-    measure_columns = "feed_rows bigint, messages bigint"
-    summary_columns = "user_id bigint"
+    state_columns = "user_id bigint, date date, feed_rows bigint, messages bigint"
+    counts = ("active_users",)
 
     def prepare(self, feed_rows: DataFrame, message_rows: DataFrame) -> DataFrame:
         events = activity(feed_events(feed_rows), message_events(message_rows))
-        return events.select("date", "user_id", "in_feed")
+        return events.select(*_USER_DAY, "in_feed")
 
-    def measures(self) -> list[Column]:
-        return service_counts()
+    def fold(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(*_USER_DAY).agg(*service_counts())
 
-    def combined(self) -> list[Column]:
-        return totals("feed_rows", "messages")
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_USER_DAY).agg(*totals("feed_rows", "messages"))
 
-    def summarize(self, user_days: DataFrame) -> DataFrame:
-        return user_days.where(uses_both_services())
+    def summarize(self, state: DataFrame) -> DataFrame:
+        return state.groupBy("date").agg(F.count_if(uses_both_services()).alias("active_users"))
 
-    def result(self) -> DataFrame:
-        return self.summary.read().groupBy("date").agg(F.count("*").alias("active_users"))
+    def publish(self, before: DataFrame, after: DataFrame, load: str) -> None:
+        old, new = (state.where(uses_both_services()) for state in (before, after))
+        matches = new.join(old, list(_USER_DAY), "left_anti")
+        matches = matches.select(*_USER_DAY, F.lit(load).alias("load"))
+        replace_partitions(matches, f"{self.folder}/matches", "load")
+        super().publish(before, after, load)
 
 
-class LiveNewUsers(LiveJob):
+class LiveNewUsers(DailyCountsJob):
     """New users by source. A late event that predates a user's first moves them to its day."""
 
     inputs = (FEED_ACTIONS,)
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.first_seen = FirstSeenTable(spark, f"{folder}/first_seen")
+    key = ("user_id",)
+    state_columns = "user_id bigint, source string, start_date date"
+    counts = ("new_users", "ads_traffic", "organic_traffic")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return feed_events(rows).select("user_id", "source", "date")
+        return feed_events(rows).select(*PAIR, "date")
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        self.first_seen.merge(batch, load)
+    def fold(self, events: DataFrame) -> DataFrame:
+        return first_seen(events)
 
-    def result(self) -> DataFrame:
-        return count_arrivals(self.first_seen.start_dates())
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*PAIR).agg(F.min("start_date").alias("start_date"))
+
+    def summarize(self, state: DataFrame) -> DataFrame:
+        return count_arrivals(state)
+
+    def cell(self) -> Column:
+        return hashed_choice(_USER_CELLS, 0, "user_id")

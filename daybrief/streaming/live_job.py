@@ -27,7 +27,7 @@ class LiveJob(ABC):
     """A streaming job whose tables and checkpoint live together in ``folder``.
 
     Events come weeks late and device clocks run ahead, so no job sets a watermark, which would
-    silently drop rows. What a job must remember per user is kept in day-partitioned tables
+    silently drop rows. What a job must remember per user is kept in tables on shared storage
     rather than on the executors, where it could never be evicted.
 
     After a stop, Spark hands over the unfinished batch again under the same name. ``apply``

@@ -1,20 +1,26 @@
 """Announcing posts as their audience passes each power of ten."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.functions.hashing import hashed_choice
 from daybrief.functions.labels import is_view
 from daybrief.incremental.earliest import EarliestTable
 from daybrief.operators.interactions import post_events
-from daybrief.operators.skew import HotKeys
+from daybrief.operators.skew import HotKeys, lookup
 from daybrief.operators.timelines import running_count
 from daybrief.sources.events import feed_events
 from daybrief.sources.schemas import FEED_ACTIONS
+from daybrief.storage.keyed_log import KeyedLog
+from daybrief.storage.scratch import Scratch
 from daybrief.streaming.live_job import LiveJob
 
 # Every power of ten that a bigint can hold, from ten up.
 _MILESTONES = [10**power for power in range(1, 19)]
 
+_VIEWER = ["post_id", "user_id"]
+_POST_CELLS = 1 << 16
+
 
 def milestones_reached(first_views: DataFrame, hot_posts: HotKeys) -> DataFrame:
     """When each post got its 10th, 100th, ... viewer, from one row per post and viewer."""
@@ -22,29 +28,27 @@ def milestones_reached(first_views: DataFrame, hot_posts: HotKeys) -> DataFrame:
     passed = F.filter(F.lit(_MILESTONES), lambda milestone: milestone.between(before + 1, after))
     return (
         running_count(first_views, "post_id", F.lit(True), hot_posts)
-        .where(F.length(after.cast("string")) > F.length(before.cast("string")))
+        .where(_passes_milestone(before, after))
         .select("post_id", F.explode(passed).alias("milestone"), F.col("time").alias("reached_at"))
     )
 
 
 class LivePostMilestones(LiveJob):
-    """Keeps each viewer's first view of each post, and the milestones that follow from them.
+    """Keeps each viewer's first view of each post, each post's audience, and the milestones.
 
-    More events can only bring either forward, so both are tables of earliest times. A batch
-    recounts just the posts that it gave a new or an earlier viewer.
+    A batch looks up its own viewers and adds the new ones to their posts' counts. A post's whole
+    audience is read again only if it passes a milestone, or a late view precedes its last one.
     """
 
     inputs = (FEED_ACTIONS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.viewers = EarliestTable(
-            spark,
-            f"{folder}/viewers",
-            "post_id bigint, user_id bigint, time timestamp_ntz",
-            key=["post_id", "user_id"],
-            column="time",
-        )
+        cell = hashed_choice(_POST_CELLS, 0, "post_id")
+        viewer = "user_id bigint, post_id bigint, time timestamp_ntz"
+        audience = "post_id bigint, viewers bigint, last_reached timestamp_ntz"
+        self.viewers = KeyedLog(spark, f"{folder}/viewers", viewer, cell, _first_views)
+        self.audiences = KeyedLog(spark, f"{folder}/audiences", audience, cell, _latest_audiences)
         self.milestones = EarliestTable(
             spark,
             f"{folder}/milestones",
@@ -54,15 +58,64 @@ class LivePostMilestones(LiveJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return post_events(feed_events(rows)).where(is_view()).select("post_id", "user_id", "time")
+        return post_events(feed_events(rows)).where(is_view()).select(*_VIEWER, "time")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        first_views = batch.groupBy("post_id", "user_id").agg(F.min("time").alias("time"))
-        self.viewers.merge(first_views, load)
-        viewers = self.viewers.read()
-        changed = viewers.where(F.col("updated_by") == load).select("post_id").distinct()
-        hot = HotKeys.find(viewers, "post_id")
-        self.milestones.merge(milestones_reached(hot.join(viewers, changed, "post_id"), hot), load)
+        # The viewers are written last, so an unfinished batch finds the same changes again.
+        if self.viewers.ends_with(load):
+            return
+        with Scratch(self.spark, load) as scratch:
+            changes = scratch.keep(self._new_or_earlier(scratch.keep(_first_views(batch))))
+            posts = scratch.keep(self._grown_audiences(changes))
+            due = posts.where("due").select("post_id")
+            if not due.isEmpty():
+                parts = self.viewers.near(due).unionByName(changes.drop("is_new"))
+                views = scratch.keep(_first_views(lookup(parts, due, "post_id")))
+                reached = scratch.keep(milestones_reached(views, HotKeys.find(views, "post_id")))
+                self.milestones.merge(reached, load)
+                last = reached.groupBy("post_id").agg(F.max("reached_at").alias("recounted"))
+                posts = posts.join(last, "post_id", "left").withColumn(
+                    "last_reached", F.coalesce("recounted", "last_reached")
+                )
+            self.audiences.add(load, posts.select("post_id", "viewers", "last_reached"))
+            self.viewers.add(load, changes.drop("is_new"))
 
     def result(self) -> DataFrame:
         return self.milestones.read().select("post_id", "milestone", "reached_at")
+
+    def _new_or_earlier(self, arrived: DataFrame) -> DataFrame:
+        known = self.viewers.lookup(arrived, _VIEWER).withColumnRenamed("time", "known")
+        is_new = F.col("known").isNull()
+        return (
+            arrived.join(known, _VIEWER, "left")
+            .where(is_new | (F.col("time") < F.col("known")))
+            .select(*_VIEWER, "time", is_new.alias("is_new"))
+        )
+
+    def _grown_audiences(self, changes: DataFrame) -> DataFrame:
+        """The changed posts with their new number of viewers, and whether a recount is ``due``."""
+        gains = changes.groupBy("post_id").agg(
+            F.count_if("is_new").alias("gained"), F.min("time").alias("earliest")
+        )
+        before = F.zeroifnull("viewers")
+        after = before + F.col("gained")
+        due = _passes_milestone(before, after) | (F.col("earliest") < F.col("last_reached"))
+        return gains.join(self.audiences.lookup(gains, ["post_id"]), "post_id", "left").select(
+            "post_id", after.alias("viewers"), "last_reached", due.alias("due")
+        )
+
+
+def _passes_milestone(before: Column, after: Column) -> Column:
+    return F.length(after.cast("string")) > F.length(before.cast("string"))
+
+
+def _first_views(views: DataFrame) -> DataFrame:
+    return views.groupBy(*_VIEWER).agg(F.min("time").alias("time"))
+
+
+def _latest_audiences(versions: DataFrame) -> DataFrame:
+    """An audience only grows, and at a given size its last milestone only moves forward."""
+    latest = F.min_by("last_reached", F.struct(-F.col("viewers"), "last_reached"))
+    return versions.groupBy("post_id").agg(
+        F.max("viewers").alias("viewers"), latest.alias("last_reached")
+    )

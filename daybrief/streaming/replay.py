@@ -5,30 +5,21 @@ from pyspark.sql import functions as F
 
 from daybrief.sources.events import read_table, split_loads, table_path
 from daybrief.storage.scratch import Scratch
-from daybrief.streaming.live_job import LiveJob, read_stream
+from daybrief.streaming.live_job import LiveJob
 
 BATCHES = 3
 
 
 def replay(job: LiveJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Feed a new job the tables of ``data_dir`` in about ``batches`` parts; return its result.
+    """Feed a new job the tables of ``data_dir`` in ``batches`` parts; return its result.
 
-    Tables with enough files are streamed where they lie. Smaller ones are cut up by time of
-    arrival, and the job stops after each part and resumes for the next, as under a scheduler.
+    The rows are delivered by time of arrival, however their files are laid out. The job stops
+    after each part and resumes from its checkpoint for the next, as under a scheduler. To stream
+    files where they lie, use ``LiveJob.follow``.
     """
     if batches < 2:
         raise ValueError("a replay needs two batches or more; use follow() to read in one go")
     tables = [read_table(job.spark, data_dir, schema) for schema in job.inputs]
-    file_counts = [len(table.inputFiles()) for table in tables]
-
-    if min(file_counts) >= batches:
-        streams = (
-            read_stream(job.spark, data_dir, schema, max_files=round(count / batches))
-            for schema, count in zip(job.inputs, file_counts, strict=True)
-        )
-        job.start(*streams).awaitTermination()
-        return job.result()
-
     with Scratch(job.spark, "inbox") as inbox:
         for delivery in zip(*(_by_arrival(table, batches) for table in tables), strict=True):
             for schema, rows in zip(job.inputs, delivery, strict=True):

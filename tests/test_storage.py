@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from daybrief.storage import files
+from daybrief.storage.keyed_log import KeyedLog
 from daybrief.storage.scratch import Scratch, new_folder, shared_folder
 from daybrief.storage.tables import DayTable
 from tests.support import assert_rows, data_files
@@ -74,6 +76,29 @@ def test_load_name_cannot_leave_the_table(table):
         add_ten(table, "../elsewhere")
 
 
+def test_keyed_log_compacts_and_survives_dying_before_each_commit(spark, tmp_path, monkeypatch):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    def die(_spark, _path):
+        raise OSError("job died")
+
+    log = KeyedLog(spark, str(tmp_path), "id bigint, amount bigint", F.col("id") % 100, summed)
+    sizes = [300, 5, 5, 0, 40, 200]
+    for number, size in enumerate(sizes):
+        rows = spark.range(size).withColumn("amount", F.lit(1).cast("long"))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="job died"):
+            patch.setattr(files, "mark", die)
+            log.add(f"load-{number}", rows)
+        log.add(f"load-{number}", rows)
+        log.add(f"load-{number}", rows)
+
+    expected = [(key, sum(key < size for size in sizes)) for key in range(300)]
+    assert_rows(log.read(), expected)
+    assert_rows(log.lookup(spark.range(0, 400, 2), ["id"]), expected[::2])
+    assert len(list(tmp_path.iterdir())) < len(sizes)
+
+
 def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):
     (tmp_path / "neighbour").touch()
     with Scratch(spark, "work", parent=str(tmp_path)) as scratch:

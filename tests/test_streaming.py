@@ -1,16 +1,17 @@
 """Live jobs end up with the batch answer, whatever the order of arrival and wherever they die."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybrief import plain_sql
-from daybrief.ingest.queries import conform_events
 from daybrief.storage.tables import DayTable
 from daybrief.streaming import activity, daily
 from daybrief.streaming.ingest import LiveFeedIngest
+from daybrief.streaming.live_job import LiveJob
 from daybrief.streaming.milestones import LivePostMilestones
 from daybrief.streaming.replay import replay
 from tests.awkward_data import awkward_tables
@@ -20,6 +21,7 @@ from tests.support import (
     day,
     feed_row,
     message_row,
+    records_read,
     tuples,
     write_file,
     write_folder,
@@ -82,12 +84,34 @@ def test_shuffled_arrival_with_a_crash_in_the_middle(spark, tmp_path, monkeypatc
     assert_matches_sql(JOBS[name](spark, folder).result(), whole, plain_sql.statement(name))
 
 
-def test_tables_of_many_files_are_replayed_in_place(spark, awkward_dir, tmp_path):
-    by_day, folder = str(tmp_path / "by_day"), tmp_path / "job"
-    conform_events(spark, awkward_dir, by_day)
-    result = replay(daily.LiveCrossServiceUsers(spark, str(folder)), by_day)
-    assert_matches_sql(result, awkward_dir, plain_sql.statement("stream_cross_service_users"))
-    assert by_day in (folder / "checkpoint" / "sources" / "0" / "2").read_text()
+@pytest.mark.parametrize("files", [1, 5])
+def test_replay_stops_and_resumes_whatever_the_layout(spark, tmp_path, monkeypatch, files):
+    rows, starts, start = awkward_tables()["feed_actions"], [], LiveJob.start
+    for part in range(files):
+        deliver(tmp_path / "in", "feed_actions", rows[part::files])
+
+    def counted_start(job, *streams, **options):
+        starts.append((tmp_path / "job" / "checkpoint").exists())
+        return start(job, *streams, **options)
+
+    monkeypatch.setattr(LiveJob, "start", counted_start)
+    result = replay(daily.LiveFeedDaily(spark, str(tmp_path / "job")), str(tmp_path / "in"))
+    assert starts == [False, True, True]
+    whole = write_folder(tmp_path / "whole", feed_actions=rows)
+    assert_matches_sql(result, whole, plain_sql.statement("stream_feed_daily"))
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [LivePostMilestones, daily.LiveNewUsers, daily.LiveFeedDaily, activity.LiveFeedSessions],
+)
+def test_one_late_event_reads_a_small_share_of_the_state(spark, tmp_path, job_type):
+    users, inbox, job = 20_000, tmp_path / "inbox", job_type(spark, str(tmp_path / "job"))
+    days = [at("2024-01-01") + timedelta(number) for number in range(50)]
+    deliver(inbox, "feed_actions", [feed_row(n, days[n % 50], post=n % 400) for n in range(users)])
+    job.follow(str(inbox))
+    deliver(inbox, "feed_actions", [feed_row(7, "2023-12-31", post=7, loaded="2024-01-05")])
+    assert 0 < records_read(spark, lambda: job.follow(str(inbox))) < users / 8
 
 
 def test_backlog_file_is_read_however_old_it_is(spark, tmp_path):
