@@ -1,60 +1,91 @@
 """Bootstrap intervals for click-through rate.
 
-One user's events are not independent of each other, so whole users are resampled. Drawing a
-billion users a thousand times over is unaffordable and unnecessary: random buckets of users are
-just as independent as the users in them, and their totals give the ratio the same variance
-(Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). So a large day's users
-are all hashed into a fixed number of buckets, while on a small day each user is their own.
+One user's events are not independent of each other, so each replicate draws n of a day's n users
+with replacement. It does so exactly, in two stages. First each user enters a Poisson number of
+times, at a rate just under one; that is a uniform draw of random size, and is summed before any
+shuffle. The few draws that are then missing from n, on the order of its root, are made one by one.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.functions.hashing import hashed_choice
+from daybrief.functions.hashing import uniform_hash
 from daybrief.functions.numbers import ratio
 from daybrief.operators.daily import totals
+from daybrief.operators.ranking import with_position
 from daybrief.operators.user_days import feed_user_days
+from daybrief.storage.scratch import Scratch, materialize, new_folder
 
-BUCKETS = 2048
 REPLICATES = 1000
 
+# The first stage aims this many standard deviations short of n. Should it still overshoot, the
+# replicate is discarded, which leaves the others exact.
+_MARGIN = 4
+
+# A Poisson count of rate one exceeds this less often than a double can tell.
+_LARGEST_WEIGHT = 17
+
 
 def ctr_intervals(
-    feed: DataFrame,
-    confidence: float = 0.95,
-    replicates: int = REPLICATES,
-    buckets: int = BUCKETS,
-    seed: int = 1,
+    feed: DataFrame, confidence: float = 0.95, replicates: int = REPLICATES, seed: int = 1
 ) -> DataFrame:
     """Each day's exact click-through rate with a percentile interval; days without views drop."""
-    user_days = feed_user_days(feed)
-    days = (
-        user_days.groupBy("date")
-        .agg(F.count("*").alias("users"), ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
-        .where(F.col("ctr").isNotNull())
-    )
-    bucket = F.when(F.col("users") <= buckets, F.col("user_id")).otherwise(
-        hashed_choice(buckets, seed, "user_id")
-    )
-    # The broadcast holds one row per calendar day, and a day's list at most ``buckets`` entries.
-    pools = (
-        user_days.join(F.broadcast(days), "date")
-        .groupBy(*days.columns, bucket.alias("bucket"))
-        .agg(*totals("views", "likes"))
-        .groupBy(*days.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("views", "likes"))).alias("pool"))
-    )
+    spark, tail = feed.sparkSession, (1 - confidence) / 2
+    with Scratch(spark, "bootstrap") as scratch:
+        users = feed_user_days(feed).select("date", "user_id", "views", "likes")
+        users = with_position(users, "date", [F.asc("user_id")], scratch)
+        days = scratch.keep(
+            users.groupBy("date")
+            .agg(F.count("*").alias("users"), ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
+            .where(F.col("ctr").isNotNull())
+        )
+        bulk = scratch.keep(_poisson_stage(users, days, replicates, seed))
+        intervals = (
+            bulk.drop("missing")
+            .unionByName(_single_draws(users, bulk, seed))
+            .groupBy("date", "users", "replicate")
+            .agg(ratio(F.sum("likes"), F.sum("views")).alias("resampled"))
+            .groupBy("date")
+            .agg(
+                F.percentile_approx("resampled", tail).alias("ci_low"),
+                F.percentile_approx("resampled", 1 - tail).alias("ci_high"),
+            )
+        )
+        return materialize(days.join(intervals, "date"), new_folder(spark, "ctr-intervals"))
+
 
-    drawn = F.col("pool")[hashed_choice(F.size("pool"), seed, "date", "replicate", "draw")]
-    tail = (1 - confidence) / 2
+def _poisson_stage(users: DataFrame, days: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """The views and likes that each replicate has so far, and its number of ``missing`` draws."""
+    rate = F.greatest(1 - _MARGIN / F.sqrt("users"), F.lit(0.0))
+    chances = (F.exp(-rate) * rate**k / math.factorial(k) for k in range(_LARGEST_WEIGHT))
+    limits = {f"up_to_{k}": chance for k, chance in enumerate(accumulate(chances))}
+    weight = F.col("weight")
+    # The broadcast holds one row per calendar day.
     return (
-        pools.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("pool"))))
-        .groupBy(*days.columns, "replicate")
-        .agg(ratio(F.sum(drawn["likes"]), F.sum(drawn["views"])).alias("resampled"))
-        .groupBy(*days.columns)
+        users.join(F.broadcast(days.withColumns(limits)), "date")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .withColumn("draw", uniform_hash(seed, "date", "user_id", "replicate"))
+        .withColumn("weight", sum((F.col("draw") >= F.col(name)).cast("int") for name in limits))
+        .groupBy("date", "users", "replicate")
         .agg(
-            F.percentile_approx("resampled", tail).alias("ci_low"),
-            F.percentile_approx("resampled", 1 - tail).alias("ci_high"),
+            F.sum(weight * F.col("views")).alias("views"),
+            F.sum(weight * F.col("likes")).alias("likes"),
+            (F.col("users") - F.sum(weight)).alias("missing"),
         )
+        .where(F.col("missing") >= 0)
+    )
+
+
+def _single_draws(users: DataFrame, bulk: DataFrame, seed: int) -> DataFrame:
+    position = F.floor(uniform_hash(seed, "date", "replicate", "draw") * F.col("users"))
+    return (
+        bulk.where(F.col("missing") > 0)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "missing")))
+        .select("date", "users", "replicate", position.alias("position"))
+        .join(users, ["date", "position"])
+        .groupBy("date", "users", "replicate")
+        .agg(*totals("views", "likes"))
     )

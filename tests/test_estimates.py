@@ -156,13 +156,15 @@ def test_ctr_interval_of_very_few_users(spark, tmp_path):
     assert_bootstrap_percentiles(queries.ctr_bootstrap_interval(spark, folder), folder)
 
 
-def test_ctr_interval_of_bucketed_users_is_right_and_repeatable(spark, tmp_path):
+@pytest.mark.parametrize("automated_views", [0, 2800])
+def test_ctr_interval_of_many_users_is_right_and_repeatable(spark, tmp_path, automated_views):
     rng = np.random.default_rng(1)
     rows = [
         feed_row(user, "2024-01-25", "like" if rng.random() < taste else "view")
         for user, taste in enumerate(rng.beta(2, 8, 5000))
         for _ in range(rng.geometric(0.2))
     ]
+    rows += [feed_row(-1, "2024-01-25")] * automated_views
     folder = write_folder(tmp_path, feed_actions=rows)
     feed = read_feed(spark, folder)
     assert_bootstrap_percentiles(ctr_intervals(feed), folder)
