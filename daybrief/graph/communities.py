@@ -2,10 +2,11 @@
 
 In a sweep, nodes move to the neighbouring group that they exchange the most messages with, beyond
 what chance would give. That discount keeps accounts which write to everybody from absorbing the
-network. After some sweeps each group becomes one node, so that whole circles can merge.
+network. Once the sweeps have settled, each group becomes one node, so that circles can merge.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,26 +17,32 @@ from daybrief.graph.contacts import both_ways, merge_nodes, name_groups, regroup
 from daybrief.operators.skew import HotKeys, lookup
 from daybrief.storage.scratch import Scratch, materialize, new_folder
 
-# The sweeps at each level. More levels give fewer, larger communities.
-SWEEPS = (6, 4)
+# Sweeps, and levels, go on for as long as each raises the modularity by this much.
+TOLERANCE = 0.001
 
 # Were all nodes to move at once, neighbours would keep swapping groups.
 _MOVING_SHARE = 0.6
 
+# In a tiny network a sweep can stall by chance, so a level gives up only at this many stalls.
+_PATIENCE = 3
 
-def communities(links: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
+# Gains are summed as decimals, so that the order of summation cannot change when a level ends.
+_EXACT = "decimal(28,6)"
+
+
+def communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each user's community, their sent messages and how many of those stayed inside it."""
-    if not sweeps:
-        raise ValueError("sweeps must name at least one level")
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, got {tolerance}")
     spark = links.sparkSession
     seeds = count()
     with Scratch(spark, "communities") as scratch:
         links = scratch.keep(links)
-        network, members = both_ways(links), None
-        for level_sweeps in sweeps:
+        network, members, gain = both_ways(links), None, math.inf
+        while gain >= tolerance:
             network = scratch.keep(network)
             hubs = HotKeys.find(network, "src")
-            groups = _optimise(network, hubs, [next(seeds) for _ in range(level_sweeps)], scratch)
+            groups, gain = _optimise(network, hubs, seeds, tolerance, scratch)
             members = groups if members is None else scratch.keep(regroup(members, groups))
             network = merge_nodes(network, groups, hubs)
 
@@ -44,9 +51,9 @@ def communities(links: DataFrame, sweeps: Sequence[int] = SWEEPS) -> DataFrame:
 
 
 def _optimise(
-    network: DataFrame, hubs: HotKeys, seeds: Sequence[int], scratch: Scratch
-) -> DataFrame:
-    """Start with every node alone, sweep once per seed and return the nodes' groups."""
+    network: DataFrame, hubs: HotKeys, seeds: Iterator[int], tolerance: float, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """Start with every node alone; return the best groups found and the modularity they gain."""
     nodes = network.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     groups = scratch.keep(nodes.withColumn("group", F.col("node")))
     total = groups.agg(F.sum("strength")).first()[0] or 1
@@ -56,15 +63,29 @@ def _optimise(
     loops = strengths.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
     between = network.where(F.col("src") != F.col("dst"))
     options = scratch.keep(hubs.join(between, strengths, "src").unionByName(loops))
-    for seed in seeds:
-        groups = scratch.keep(_sweep(options, groups, hubs, total, seed))
-    return groups
+
+    best, scores, stalls = groups, [], 0
+    while stalls < _PATIENCE:
+        moved = scratch.keep(_sweep(options, groups, hubs, total, next(seeds)))
+        # Up to a constant, what the nodes gain by staying adds up to the modularity of ``groups``.
+        sums = moved.agg(*(F.sum(F.col(name).cast(_EXACT)) for name in ("staying", "moving")))
+        score, hoped = (float(value or 0) / total for value in sums.first())
+        record = max(scores, default=-math.inf)
+        best = groups if score > record else best
+        scores.append(score)
+        if 2 * (hoped - score) < tolerance:
+            break
+        groups, stalls = moved, stalls + (score < record + tolerance)
+    return best, max(scores) - scores[0]
 
 
 def _sweep(
     options: DataFrame, groups: DataFrame, hubs: HotKeys, total: int, seed: int
 ) -> DataFrame:
-    """Let some nodes move to the group where they add the most modularity; a tie means stay."""
+    """Let some nodes move to the group where they add the most modularity; a tie means stay.
+
+    Each node also tells what ``staying`` and what ``moving`` to its best option was worth.
+    """
     volumes = groups.groupBy("group").agg(F.sum("strength").alias("volume"))
     neighbours = lookup(groups.select(F.col("node").alias("dst"), "group"), volumes, "group")
     offers = (
@@ -75,10 +96,11 @@ def _sweep(
     own, strength = F.col("own"), F.col("strength")
     others = F.col("volume") - F.when(own, strength).otherwise(0)
     gain = F.col("weight") - strength / total * others
-    return (
-        offers.where(own | (uniform_hash(seed, "node") < _MOVING_SHARE))
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, own, "group"))["group"].alias("group"))
+    is_open = own | (uniform_hash(seed, "node") < _MOVING_SHARE)
+    return offers.groupBy("node", "strength").agg(
+        F.max(F.when(is_open, F.struct(gain, own, "group")))["group"].alias("group"),
+        F.max(F.when(own, gain)).alias("staying"),
+        F.max(gain).alias("moving"),
     )
 
 

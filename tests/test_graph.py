@@ -113,3 +113,19 @@ def test_communities_recover_planted_circles_despite_an_account_that_writes_to_a
             found[row.community_id].add(row.user_id)
     circles = [set(people[start : start + size]) for start in people[::size]]
     assert sum(circle in found.values() for circle in circles) >= 0.9 * len(circles)
+
+
+def test_a_tighter_tolerance_adds_no_material_modularity(spark, sample_dir):
+    links = links_of(sample_dir)
+    total = sum(weight for _, _, weight in links)
+
+    def modularity(**options) -> float:
+        found = communities(network(spark, links), **options).collect()
+        community, volumes = {row.user_id: row.community_id for row in found}, Counter()
+        for src, dst, weight in links:
+            volumes[community[src]] += weight
+            volumes[community[dst]] += weight
+        by_chance = sum((volume / (2 * total)) ** 2 for volume in volumes.values())
+        return sum(row.sent_inside for row in found) / total - by_chance
+
+    assert modularity(tolerance=1e-6) - modularity() < 0.005
