@@ -2,19 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import bits
 from daybrief.models.logistic import fit_logistic
 from daybrief.operators.user_days import activity
-from daybrief.storage.scratch import materialize, new_folder
+from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 HORIZON_DAYS = 7
 LOOKBACK_DAYS = 28
 
-# The model learns from how users stood this many days before the cutoff, and what they did next.
-_TRAINING_OFFSETS = (7, 14, 21, 28)
+# The model learns from every earlier week. A week's weight halves with this many weeks of age.
+_HALF_LIFE_WEEKS = 2
 
 
 def churn_risk(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
@@ -22,36 +22,44 @@ def churn_risk(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
 
     ``probability`` uses only events before the cutoff; ``churned`` is what then happened.
     """
+    spark, weeks_ago = feed.sparkSession, F.col("weeks_ago")
+    with Scratch(spark, "user-histories") as scratch:
+        snapshots = scratch.keep(_weekly_snapshots(activity(feed, messages), cutoff))
+        weight = F.pow(0.5, (weeks_ago - 1) / _HALF_LIFE_WEEKS)
+        past, present = snapshots.where(weeks_ago > 0), snapshots.where(weeks_ago == 0)
+        probability = fit_logistic(past, _features(), F.col("churned"), weight)
+        scored = present.select("user_id", "churned", probability.alias("probability"))
+        return materialize(scored, new_folder(spark, "churn-risks"))
+
+
+def _weekly_snapshots(events: DataFrame, cutoff: date) -> DataFrame:
+    """Each user as seen on the cutoff and at each whole week before it, if recently active then.
+
+    ``recent`` has a bit for each day of the lookback, and ``churned`` tells of the week after.
+    """
     age = F.datediff(F.lit(cutoff), "date") - 1
-    remembered = age.between(0, max(_TRAINING_OFFSETS) + LOOKBACK_DAYS - 1)
-    users = (
-        activity(feed, messages)
-        .where(F.col("date") < F.date_add(F.lit(cutoff), HORIZON_DAYS))
-        .groupBy("user_id")
+    weeks = (
+        events.where(F.col("date") < F.date_add(F.lit(cutoff), HORIZON_DAYS))
+        .groupBy("user_id", F.floor(age / HORIZON_DAYS).alias("week"))
         .agg(
-            F.bit_or(F.when(remembered, bits.bit(age))).alias("history"),
-            F.max(age + 1).alias("days_known"),
-            F.every(age >= 0).alias("churned"),
+            F.bit_or(bits.bit(F.pmod(age, F.lit(HORIZON_DAYS)))).alias("days"),
+            F.max(age + 1).alias("oldest"),
         )
-        .where(F.col("history").isNotNull())
+        .withColumn("days_known", F.max("oldest").over(Window.partitionBy("user_id")))
+    )
+    # A week is the outcome of one snapshot, at lag -1, and in the lookback of the next few.
+    lag, lags = F.col("lag"), list(range(-1, LOOKBACK_DAYS // HORIZON_DAYS))
+    tenure = F.col("days_known") - F.col("weeks_ago") * HORIZON_DAYS
+    return (
+        weeks.withColumn("lag", F.explode(F.lit(lags)))
+        .groupBy("user_id", "days_known", (F.col("week") - lag).alias("weeks_ago"))
+        .agg(
+            F.sum(F.when(lag >= 0, F.col("days") * bits.bit(lag * HORIZON_DAYS))).alias("recent"),
+            F.every(lag >= 0).alias("churned"),
+        )
+        .where(F.col("recent").isNotNull() & (F.col("weeks_ago") >= 0))
+        .withColumn("tenure", F.least(tenure, F.lit(LOOKBACK_DAYS)))
     )
-    users = materialize(users, new_folder(feed.sparkSession, "user-histories"))
-
-    offset = F.col("offset")
-    examples = _as_of(users.withColumn("offset", F.explode(F.lit(list(_TRAINING_OFFSETS)))), offset)
-    stayed_away = bits.below(bits.shift_down("history", offset - HORIZON_DAYS), HORIZON_DAYS) == 0
-    probability = fit_logistic(examples, _features(), stayed_away)
-    return _as_of(users, F.lit(0)).select("user_id", "churned", probability.alias("probability"))
-
-
-def _as_of(users: DataFrame, offset: Column) -> DataFrame:
-    """The users who were recently active ``offset`` days before the cutoff, as seen from then."""
-    return users.withColumns(
-        {
-            "recent": bits.below(bits.shift_down("history", offset), LOOKBACK_DAYS),
-            "tenure": F.least(F.col("days_known") - offset, F.lit(LOOKBACK_DAYS)),
-        }
-    ).where(F.col("recent") != 0)
 
 
 def _features() -> list[Column]:

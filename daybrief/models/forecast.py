@@ -1,17 +1,19 @@
-"""Forecasting a week of headline metrics from the four weeks before it."""
+"""Forecasting a week of headline metrics from all the days before it."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.numbers import ratio
-from daybrief.operators.daily import totals, trailing_days
+from daybrief.operators.daily import totals
 from daybrief.operators.user_days import app_user_days
 
-HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 
+# Every earlier day shapes the trend and the weekly rhythm. Its weight halves with this age.
+_HALF_LIFE_DAYS = 14
+
 # The present level is taken from this many days.
 _LEVEL_DAYS = 10
 
@@ -31,10 +33,17 @@ def forecast_week(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFra
     # The days before a metric's first sign of life are unknown rather than zero.
     has_begun = F.max("actual").over(series.orderBy("offset")) > 0
 
-    factor = F.median(ratio(past, F.avg(past).over(same_week))).over(same_weekday)
+    weight = F.ceil(1000 * F.pow(0.5, -offset / _HALF_LIFE_DAYS))
+
+    def weighted_median(value: Column | str) -> Column:
+        return F.percentile(value, 0.5, weight)
+
+    factor = weighted_median(ratio(past, F.avg(past).over(same_week))).over(same_weekday)
     change = past - F.lag(past, 7).over(series.orderBy("offset"))
     # The trend counts only as far as the week-on-week changes agree on its direction.
-    slope = (F.median("change").over(series) / 7) * F.avg(F.signum("change")).over(series) ** 2
+    votes = F.sum(F.when(F.col("change").isNotNull(), weight)).over(series)
+    agreement = ratio(F.sum(F.signum("change") * weight).over(series), votes)
+    slope = weighted_median("change").over(series) / 7 * agreement**2
     adjusted = ratio(past, "factor") - F.col("slope") * offset
     level = F.median(F.when(offset >= -_LEVEL_DAYS, adjusted)).over(series)
     forecast = (F.col("level") + F.col("slope") * offset) * F.col("factor")
@@ -51,20 +60,27 @@ def forecast_week(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFra
 
 
 def _daily_series(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
-    """Every metric on every day around the cutoff, with zero for days without events."""
-    end, days = cutoff + timedelta(HORIZON_DAYS), HISTORY_DAYS + HORIZON_DAYS
+    """Every metric on every day up to the horizon, with zero for days without events."""
+    in_reach = F.col("date") < cutoff + timedelta(HORIZON_DAYS)
+    horizon = feed.sparkSession.range(HORIZON_DAYS).select(
+        F.date_add(F.lit(cutoff), F.col("id").cast("int")).alias("date")
+    )
     daily = (
-        app_user_days(trailing_days(feed, end, days), trailing_days(messages, end, days))
-        .groupBy("date")
+        app_user_days(feed.where(in_reach), messages.where(in_reach))
+        .unionByName(horizon, allowMissingColumns=True)
+        .groupBy(F.col("date").alias("known"))
         .agg(
             F.count_if(F.col("feed_rows") > 0).alias("feed_dau"),
             F.count_if(F.col("messages") > 0).alias("messenger_dau"),
             *totals("views", "likes", "messages"),
         )
+        .unpivot("known", list(_METRICS), "metric", "count")
     )
-    offset = F.col("id").cast("int")
-    calendar = feed.sparkSession.range(-HISTORY_DAYS, HORIZON_DAYS).select(
-        offset.alias("offset"), F.date_add(F.lit(cutoff), offset).alias("date")
+    following = F.lead("known").over(Window.partitionBy("metric").orderBy("known"))
+    actual = F.zeroifnull(F.when(F.col("date") == F.col("known"), F.col("count")))
+    return (
+        daily.withColumn("until", F.coalesce(following - 1, "known"))
+        .withColumn("date", F.explode(F.sequence("known", "until")))
+        .select("metric", "date", F.datediff("date", F.lit(cutoff)), actual)
+        .toDF("metric", "date", "offset", "actual")
     )
-    every_day = calendar.join(daily, "date", "left").fillna(0)
-    return every_day.unpivot(["date", "offset"], list(_METRICS), "metric", "actual")

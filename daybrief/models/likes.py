@@ -11,7 +11,7 @@ from daybrief.functions.numbers import round_even
 from daybrief.models.logistic import fit_logistic, logit
 from daybrief.operators.interactions import post_events
 from daybrief.operators.skew import HotKeys
-from daybrief.storage.scratch import materialize, new_folder
+from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 HORIZON_DAYS = 7
 
@@ -40,13 +40,14 @@ def like_probabilities(feed: DataFrame, cutoff: date) -> DataFrame:
         )
         .where(F.col("viewed_on").isNotNull())
     )
-    pairs = materialize(pairs, new_folder(feed.sparkSession, "viewed-pairs"))
-    hot = {side: HotKeys.find(pairs, side) for side in _SIDES}
-
     features = [F.col(f"{side}_{trait}") for side in _SIDES for trait in ("edge", "is_new")]
-    examples = _week_from(pairs, cutoff - week, hot)
-    probability = fit_logistic(examples, features, _liked_before(cutoff))
-    return _week_from(pairs, cutoff, hot).select(*_SIDES, "liked", probability.alias("probability"))
+    with Scratch(feed.sparkSession, "viewed-pairs") as scratch:
+        pairs = scratch.keep(pairs)
+        hot = {side: HotKeys.find(pairs, side) for side in _SIDES}
+        examples = _week_from(pairs, cutoff - week, hot)
+        probability = fit_logistic(examples, features, _liked_before(cutoff)).alias("probability")
+        scored = _week_from(pairs, cutoff, hot).select(*_SIDES, "liked", probability)
+        return materialize(scored, new_folder(feed.sparkSession, "like-probabilities"))
 
 
 def _week_from(pairs: DataFrame, start: date, hot: dict[str, HotKeys]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Logistic regression that hands back its prediction as a plain column expression."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,25 +11,29 @@ from pyspark.sql import functions as F
 from daybrief.functions.numbers import round_even
 from daybrief.storage.scratch import Scratch
 
-# With fewer examples of either outcome than this, only the base rate is learned.
-_MIN_EXAMPLES = 10
-
 # Probabilities are given to this many places and never quite reach 0 or 1.
 _PLACES = 6
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def fit_logistic(
+    examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | int = 1
+) -> Column:
     """The probability of ``label``, for any frame on which ``features`` can be evaluated.
 
     Equal examples are folded into one weighted row first, so with coarse features the optimiser's
-    many passes run over a small table, however many examples there are.
+    many passes run over a small table, however many examples there are. Only the ratios of the
+    examples' ``weight`` matter.
     """
     point = F.array(*(feature.cast("double") for feature in features))
     with Scratch(examples.sparkSession, "examples") as scratch:
-        cells = scratch.keep(examples.groupBy(point.alias("point"), label.alias("outcome")).count())
+        alike = (point.alias("point"), label.alias("outcome"), F.lit(weight).alias("weight"))
+        cells = scratch.keep(examples.groupBy(*alike).count())
+        heaviest = cells.agg(F.max("weight")).first()[0]
+        cells = cells.withColumn("count", F.col("count") * F.col("weight") / heaviest)
         outcomes = dict(cells.groupBy("outcome").agg(F.sum("count")).collect())
         positive, negative = outcomes.get(True, 0), outcomes.get(False, 0)
-        if min(positive, negative) < _MIN_EXAMPLES:
+        if not (positive and negative):
+            warnings.warn("an outcome never occurs, so only a base rate is learned", stacklevel=2)
             return _reported(F.lit((positive + 1) / (positive + negative + 2)))
 
         learner = LogisticRegression(weightCol="count", regParam=1 / (positive + negative))
@@ -40,7 +45,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column)
             )
         )
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    log_odds = model.intercept + sum(weight * feature for weight, feature in terms)
+    log_odds = model.intercept + sum(slope * feature for slope, feature in terms)
     return _reported(1 / (1 + F.exp(-log_odds)))
 
 

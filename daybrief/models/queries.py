@@ -16,6 +16,7 @@ from daybrief.models.recommendations import recommend_posts, with_hits
 from daybrief.models.segments import segment_profiles, segment_users
 from daybrief.models.smoothing import smoothed_like_rates
 from daybrief.sources.events import read_feed, read_services
+from daybrief.storage.ownership import replace_own
 from daybrief.storage.scratch import new_folder
 
 
@@ -53,7 +54,7 @@ def user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Sort users into five kinds by their activity, and write out a profile of each kind."""
     users = segment_users(*read_services(spark, data_dir))
     output_dir = output_dir or new_folder(spark, "segments")
-    segment_profiles(users).write.parquet(f"{output_dir}/segment_profiles.parquet")
+    replace_own(segment_profiles(users), f"{output_dir}/segment_profiles.parquet")
     return users
 
 

@@ -5,12 +5,13 @@ posts in it that they have not met. No candidate is ruled out beforehand, yet th
 the events rather than with users times posts.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybrief.functions.dates import midnight, seconds_between, time_literal
+from daybrief.functions.dates import at_hour, seconds_between
 from daybrief.functions.labels import is_like
 from daybrief.models.tastes import learn_tastes
 from daybrief.operators.interactions import post_events
@@ -38,7 +39,7 @@ def recommend_posts(feed: DataFrame, cutoff: date, count: int = SUGGESTIONS) ->
     with Scratch(spark, "recommendations") as scratch:
         pairs = scratch.keep(_encounters(feed, cutoff))
         hot_users, hot_posts = HotKeys.find(pairs, "user_id"), HotKeys.find(pairs, "post_id")
-        grouped, appeal = learn_tastes(pairs, hot_users, hot_posts, scratch)
+        grouped, appeal, _ = learn_tastes(pairs, hot_users, hot_posts, scratch)
         rankings = scratch.keep(_rank_candidates(pairs, appeal, scratch))
 
         likers = pairs.where("liked").select("user_id").distinct()
@@ -66,8 +67,9 @@ def with_hits(suggestions: DataFrame, feed: DataFrame, cutoff: date) -> DataFram
 
 
 def _encounters(feed: DataFrame, cutoff: date) -> DataFrame:
+    """Each user's first meeting with each post, and its momentum at the end of that day."""
     liked = F.bool_or(is_like())
-    age = seconds_between(F.min("time"), time_literal(midnight(cutoff))).cast("double")
+    age = seconds_between(F.min("time"), at_hour(F.min("date"), 24)).cast("double")
     momentum = F.when(liked, _LIKE_WEIGHT).otherwise(1) * F.pow(0.5, age / _HALF_LIFE_SECONDS)
     return (
         post_events(feed)
@@ -83,13 +85,20 @@ def _encounters(feed: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _rank_candidates(pairs: DataFrame, appeal: DataFrame, scratch: Scratch) -> DataFrame:
+    """Momentum is summed as of each post's newest day and aged as a logarithm, so none vanishes."""
+    daily_decay = math.log(2) * 86400 / _HALF_LIFE_SECONDS
+    aged = F.col("momentum") * F.exp(-daily_decay * F.datediff("newest", "date"))
+    log_momentum = F.log(F.sum(aged.cast("long"))) + daily_decay * F.unix_date(F.max("date"))
     scored = (
-        pairs.groupBy("post_id")
+        pairs.groupBy("post_id", "date")
         .agg(F.count_if("liked").alias("likers"), F.sum("momentum").alias("momentum"))
+        .withColumn("newest", F.max("date").over(Window.partitionBy("post_id")))
+        .groupBy("post_id")
+        .agg(F.sum("likers").alias("likers"), log_momentum.alias("pace"))
         .where(F.col("likers") > 0)
         .join(appeal, "post_id")
-        .select("post_id", "likers", "momentum", F.posexplode("appeal").alias("taste", "factor"))
-        .select("taste", "post_id", "likers", (F.col("momentum") * F.col("factor")).alias("score"))
+        .select("post_id", "likers", "pace", F.posexplode("appeal").alias("taste", "factor"))
+        .select("taste", "post_id", "likers", (F.col("pace") + F.log("factor")).alias("score"))
     )
     best_first = [F.desc("score"), F.desc("likers"), F.asc("post_id")]
     return with_position(scored, "taste", best_first, scratch).drop("likers", "score")

@@ -1,5 +1,7 @@
 """Behavioural segments of users, by k-means on how much they read, like, write and return."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,7 +17,11 @@ _MEASURES = ("views", "likes", "messages", "active_days")
 
 
 def segment_users(
-    feed: DataFrame, messages: DataFrame, segments: int = SEGMENTS, seed: int = 1
+    feed: DataFrame,
+    messages: DataFrame,
+    segments: int = SEGMENTS,
+    seed: int = 1,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Each user's four counts and segment; segments are numbered from least to most active.
 
@@ -32,7 +38,9 @@ def segment_users(
 
     points = users.withColumn("features", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     # The default block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_passes, tol=0.005, solver="row").fit(points)
+    if model.summary.numIter >= max_passes:
+        warnings.warn(f"the segments may not have settled in {max_passes} passes", stacklevel=2)
     activity = [center.sum() for center in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

@@ -1,18 +1,25 @@
 """Like rates of posts, shrunk towards a prior that is learned from all posts (empirical Bayes)."""
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybrief.functions.numbers import ratio
 from daybrief.functions.rows import fan_out, record
 from daybrief.operators.interactions import user_posts
-from daybrief.storage.scratch import materialize, new_folder
+from daybrief.storage.scratch import Scratch, materialize, new_folder
 
-# The prior strengths that are tried, as natural logarithms of a number of viewers.
-_LOG_STRENGTHS = np.arange(-10.0, 20.5, 0.5)
+# The range of prior strengths, as natural logarithms of a number of viewers.
+_WEAKEST, _STRONGEST = -10.0, 20.0
+
+# A grid reaches this many steps from its centre, and the search ends at steps this fine.
+_REACH = 16
+_RESOLUTION = 1e-5
+
+_STIRLING_SHIFT = 10
 
 # The strength to use where the posts say nothing about how much their rates differ.
 _FALLBACK_STRENGTH = 10.0
@@ -43,69 +50,71 @@ def smoothed_like_rates(feed: DataFrame) -> DataFrame:
 def fit_prior(posts: DataFrame) -> Prior:
     """The prior that maximises the beta-binomial likelihood of ``likers`` given ``viewers``.
 
-    The likelihood depends on the posts only through three histograms of counts. Spark builds
-    them, and as distinct counts that add up to N number at most about sqrt(2N), they are small
-    enough to search over in memory.
+    The likelihood depends on the posts only through three histograms of counts. Each Spark job
+    sums it over them for a grid of priors and returns the best one, around which the next, finer
+    grid is laid. A prior is located by the log odds of its mean and the log of its strength.
     """
     viewers, likers = F.col("viewers"), F.col("likers")
-    kinds = {"likers": likers, "others": viewers - likers, "viewers": viewers}
-    counts = fan_out(*(record(kind=kind, value=value) for kind, value in kinds.items()))
-    table = posts.select(counts).groupBy("kind", "value").count().toArrow().to_pandas()
-    liked, passed, viewed = (
-        table[table["kind"] == kind].sort_values("value")[["value", "count"]].to_numpy(float).T
-        for kind in kinds
-    )
-    pooled = float(liked[0] @ liked[1] / max(viewed[0] @ viewed[1], 1))
+    pooled = posts.agg(ratio(F.sum(likers), F.sum(viewers))).first()[0] or 0.0
     if not 0 < pooled < 1:
         return Prior(pooled, _FALLBACK_STRENGTH)
 
-    def best_mean(log_strength: float) -> tuple[float, float]:
-        strength = np.exp(log_strength)
-        mean, fit = _maximise(
-            lambda mean: _log_rising(mean * strength, *liked)
-            + _log_rising((1 - mean) * strength, *passed),
-            0.0,
-            1.0,
-        )
-        return mean, fit - _log_rising(strength, *viewed)
-
-    # The likelihood is concave in the mean but not in the strength, which is scanned first.
-    fits = np.array([best_mean(log_strength)[1] for log_strength in _LOG_STRENGTHS])
-    best = int(fits.argmax())
-    if np.isclose(fits[best], fits[0], rtol=1e-12):
-        return Prior(pooled, _FALLBACK_STRENGTH)
-    if np.isclose(fits[best], fits[-1], rtol=1e-12):
-        return Prior(pooled, float(np.exp(_LOG_STRENGTHS[-1])))
-    log_strength, _ = _maximise(
-        lambda value: best_mean(value)[1], _LOG_STRENGTHS[best - 1], _LOG_STRENGTHS[best + 1]
+    kinds = {"likers": likers, "others": viewers - likers, "viewers": viewers}
+    counts = fan_out(*(record(kind=kind, value=value) for kind, value in kinds.items()))
+    with Scratch(posts.sparkSession, "prior") as scratch:
+        histograms = scratch.keep(posts.select(counts).groupBy("kind", "value").count())
+        pooled_odds = math.log(pooled / (1 - pooled))
+        best, step = _Trial(-math.inf, pooled_odds, (_WEAKEST + _STRONGEST) / 2), 1.0
+        while step > _RESOLUTION:
+            centre, best = best, _best_trial(histograms, *best[1:], step)
+            moved = max(abs(new - old) for new, old in zip(best[1:], centre[1:], strict=True))
+            # A real gain at the grid's edge means that the peak may lie beyond it.
+            if moved < (_REACH - 0.5) * step or math.isclose(best.fit, centre.fit, rel_tol=1e-12):
+                step *= 2 / _REACH
+
+        def is_as_good(log_odds: float, log_strength: float) -> bool:
+            fit = _best_trial(histograms, log_odds, log_strength, step=0.0).fit
+            return fit > best.fit or math.isclose(fit, best.fit, rel_tol=1e-12)
+
+        if is_as_good(best.log_odds, _WEAKEST):
+            return Prior(pooled, _FALLBACK_STRENGTH)
+        if is_as_good(pooled_odds, _STRONGEST):
+            return Prior(pooled, math.exp(_STRONGEST))
+    return Prior(1 / (1 + math.exp(-best.log_odds)), math.exp(best.log_strength))
+
+
+class _Trial(NamedTuple):
+    fit: float
+    log_odds: float
+    log_strength: float
+
+
+def _best_trial(histograms: DataFrame, log_odds: float, log_strength: float, step: float) -> _Trial:
+    def around(centre: float, low: float = -math.inf, high: float = math.inf) -> Column:
+        steps = range(-_REACH, _REACH + 1)
+        return F.explode(F.lit(sorted({min(max(centre + n * step, low), high) for n in steps})))
+
+    kind, odds = F.col("kind"), F.exp("log_odds")
+    mean = odds / (1 + odds)
+    share = F.when(kind == "likers", mean).when(kind == "others", 1 / (1 + odds)).otherwise(1)
+    posts = F.when(kind == "viewers", -1).otherwise(1) * F.col("count")
+    fits = (
+        histograms.withColumn("log_odds", around(log_odds))
+        .withColumn("log_strength", around(log_strength, _WEAKEST, _STRONGEST))
+        .withColumn("start", share * F.exp("log_strength"))
+        .groupBy("log_odds", "log_strength")
+        .agg(F.sum(posts * _log_rising(F.col("start"), F.col("value"))).alias("fit"))
     )
-    return Prior(float(best_mean(log_strength)[0]), float(np.exp(log_strength)))
+    return _Trial(*fits.select(*_Trial._fields).orderBy(F.desc("fit"), "log_strength").first())
 
 
-def _log_rising(start: float, lengths: np.ndarray, weights: np.ndarray) -> float:
-    """The weighted sum of ln(gamma(start + length) / gamma(start)), by Stirling's series.
+def _log_rising(start: Column, length: Column) -> Column:
+    """ln(gamma(start + length) / gamma(start)), by Stirling's series a few steps further up.
 
     It is arranged so that no two large terms cancel, which plain log-gamma differences would.
     """
-    shift = max(0, 10 - int(start))
-    low = start + shift
-    high = low + lengths
-    terms = (low - 0.5) * np.log1p(lengths / low) + lengths * (np.log(high) - 1)
-    terms += (1 / high - 1 / low) / 12 - (1 / high**3 - 1 / low**3) / 360
-    terms -= np.log1p(lengths[:, None] / (start + np.arange(shift))).sum(axis=1)
-    return float(terms @ weights)
-
-
-def _maximise(function: Callable[[float], float], low: float, high: float) -> tuple[float, float]:
-    """Golden-section search: the place and the height of a single peak between the bounds."""
-    ratio = (5**0.5 - 1) / 2
-    best = low + ratio * (high - low)
-    height = function(best)
-    for _ in range(40):
-        trial = high - ratio * (high - low)
-        value = function(trial)
-        if value > height:
-            high, best, height = best, trial, value
-        else:
-            low, high = high, trial
-    return best, height
+    low = start + _STIRLING_SHIFT
+    high = low + length
+    series = (low - 0.5) * F.log1p(length / low) + length * (F.log(high) - 1)
+    series += (1 / high - 1 / low) / 12 - (1 / high**3 - 1 / low**3) / 360
+    return series - sum(F.log1p(length / (start + step)) for step in range(_STIRLING_SHIFT))

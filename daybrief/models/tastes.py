@@ -5,6 +5,9 @@ attends to it, and each user joins the group that best explains the posts they a
 steps are sums over the table of users' posts; users are never compared with each other.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from daybrief.operators.skew import HotKeys
 from daybrief.storage.scratch import Scratch
 
 TASTES = 12
-PASSES = 5
+
+# Passes go on for as long as each improves the fit by more than this share of it.
+TOLERANCE = 0.02
 
 # Attention that every group is assumed to have paid every post, which tames small counts.
 _PRIOR = 2.0
@@ -22,22 +27,42 @@ _PRIOR = 2.0
 _PRECISION = 1e6
 
 
-def learn_tastes(
-    pairs: DataFrame, hot_users: HotKeys, hot_posts: HotKeys, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Learn from ``pairs`` of user and post, each with its ``date`` and ``attention``.
+class Tastes(NamedTuple):
+    """``pairs`` have their user's ``taste``, and ``posts`` an array of their ``appeal`` to each.
 
-    Returns the pairs with their user's ``taste``, and the posts with an array of their ``appeal``
-    to each taste, where 1 is neutral.
+    An appeal of 1 is neutral. ``fit`` is the mean log appeal of what the users attended to.
     """
+
+    pairs: DataFrame
+    posts: DataFrame
+    fit: float
+
+
+def learn_tastes(
+    pairs: DataFrame,
+    hot_users: HotKeys,
+    hot_posts: HotKeys,
+    scratch: Scratch,
+    tolerance: float = TOLERANCE,
+) -> Tastes:
+    """Learn from ``pairs`` of user and post, each with its ``date`` and ``attention``."""
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, got {tolerance}")
+    pairs = pairs.select("user_id", "post_id", "date", "attention")
+    attention = pairs.agg(F.sum("attention")).first()[0] or 1
     grouped = pairs.withColumn("taste", hashed_choice(TASTES, 1, "user_id"))
-    for _ in range(PASSES):
-        audiences = _audiences(grouped, scratch)
+    audiences, fit, gain = _audiences(grouped, scratch), -math.inf, math.inf
+    # Groups grow out of noise, at first by tiny steps, so a gain is judged against the fit so far.
+    while gain > tolerance * abs(fit) or math.isinf(fit):
         members = scratch.keep(_best_tastes(hot_posts.join(grouped, audiences, "post_id")))
-        grouped = hot_users.join(pairs, members, "user_id")
+        evidence = members.agg(F.sum(F.col("evidence").cast("decimal(38,0)"))).first()[0] or 0
+        previous, fit = fit, float(evidence) / _PRECISION / attention
+        gain = fit - previous
+        grouped = scratch.keep(hot_users.join(pairs, members.drop("evidence"), "user_id"))
+        audiences = _audiences(grouped, scratch)
 
     appeal = F.array(*(_appeal(taste, F.lit(0)) for taste in range(TASTES)))
-    return grouped, _audiences(grouped, scratch).select("post_id", appeal.alias("appeal"))
+    return Tastes(grouped, audiences.select("post_id", appeal.alias("appeal")), fit)
 
 
 def _audiences(grouped: DataFrame, scratch: Scratch) -> DataFrame:
@@ -67,8 +92,9 @@ def _best_tastes(pairs: DataFrame) -> DataFrame:
         return F.sum((F.col("attention") * F.log(_appeal(taste, own)) * _PRECISION).cast("long"))
 
     scores = pairs.groupBy("user_id").agg(F.array(*map(evidence, range(TASTES))).alias("scores"))
-    best = F.array_position("scores", F.array_max("scores")) - 1
-    return scores.select("user_id", best.cast("int").alias("taste"))
+    best = F.array_max("scores")
+    taste = F.array_position("scores", best).cast("int") - 1
+    return scores.select("user_id", taste.alias("taste"), best.alias("evidence"))
 
 
 def _appeal(taste: int, left_out: Column) -> Column:

@@ -16,9 +16,14 @@ from daybrief.models.campaign import Campaign, find_campaign
 from daybrief.models.churn import churn_risk
 from daybrief.models.forecast import forecast_week
 from daybrief.models.likes import like_probabilities
+from daybrief.models.logistic import fit_logistic
 from daybrief.models.recommendations import recommend_posts
+from daybrief.models.segments import segment_users
 from daybrief.models.smoothing import fit_prior
+from daybrief.models.tastes import learn_tastes
+from daybrief.operators.skew import HotKeys
 from daybrief.sources.events import read_feed, read_services
+from daybrief.storage.scratch import Scratch
 from tests.support import assert_rows, exact, feed_row, message_row, tuples, write_folder
 
 CUTOFF = date(2024, 1, 24)
@@ -260,6 +265,62 @@ def test_later_events_do_not_change_suggestions(spark, awkward_dir):
     assert_rows(recommend_posts(past, CUTOFF), tuples(recommend_posts(feed, CUTOFF)))
 
 
+def two_circles(folder, moment: str) -> str:
+    """Even users like the even posts and odd users the odd ones, each missing a few."""
+    rows = [
+        feed_row(user, moment, "like", post)
+        for user in range(120)
+        for post in range(40)
+        if user % 2 == post % 2 and (user + post) % 10
+    ]
+    return write_folder(folder, feed_actions=rows)
+
+
+def test_posts_a_month_old_are_still_ranked_by_taste(spark, tmp_path):
+    suggestions = recommend_posts(read_feed(spark, two_circles(tmp_path, "2023-12-20")), CUTOFF, 1)
+    assert sum(row.user_id % 2 == row.post_id % 2 for row in suggestions.collect()) == 120
+
+
+def test_more_passes_add_nothing_material_to_the_tastes(spark, sample_dir):
+    pairs = (
+        read_feed(spark, sample_dir)
+        .dropna(subset="post_id")
+        .groupBy("user_id", "post_id")
+        .agg(F.min("date").alias("date"), F.lit(1).alias("attention"))
+    )
+    with Scratch(spark, "tastes") as scratch:
+        pairs = scratch.keep(pairs)
+        hot = HotKeys.find(pairs, "user_id"), HotKeys.find(pairs, "post_id")
+        patient = learn_tastes(pairs, *hot, scratch, tolerance=1e-3)
+        assert learn_tastes(pairs, *hot, scratch).fit > 0.93 * patient.fit
+
+
+def test_a_few_examples_of_each_outcome_give_varying_probabilities(spark):
+    examples = spark.range(6)
+    probability = fit_logistic(examples, [F.col("id")], F.col("id").isin(2, 4, 5))
+    scores = [row[0] for row in examples.select(probability).collect()]
+    assert scores == sorted(scores) and scores[0] < 0.3 and scores[-1] > 0.7
+    with pytest.warns(UserWarning, match="never occurs"):
+        fit_logistic(examples, [F.col("id")], F.lit(True))
+
+
+def test_churn_learns_from_weeks_long_ago(spark, tmp_path):
+    """Half a year ago, daily users stayed and one-time visitors left. No later week shows it."""
+    start, recently = midnight(CUTOFF - timedelta(182)), midnight(CUTOFF - timedelta(7))
+    rows = [feed_row(user, start + timedelta(day)) for user in range(20) for day in range(28)]
+    rows += [feed_row(user, start) for user in range(20, 40)]
+    rows += [feed_row(100, recently + timedelta(day)) for day in range(7)]
+    rows += [feed_row(101, recently)]
+    folder = write_folder(tmp_path, feed_actions=rows)
+    regular, visitor = sorted(queries.churn_prediction(spark, folder).collect())
+    assert regular.probability < visitor.probability
+
+
+def test_unsettled_segments_give_a_warning(spark, awkward_dir):
+    with pytest.warns(UserWarning, match="may not have settled"):
+        segment_users(*read_services(spark, awkward_dir), max_passes=1)
+
+
 def advertised_app(folder, arrivals: dict[int, int]) -> str:
     """Ten ad users a day, unless ``arrivals`` says otherwise, among growing organic traffic.
 
