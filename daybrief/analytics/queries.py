@@ -8,7 +8,8 @@ from daybrief.analytics import audience, cohorts, content, diagnostics, engageme
 from daybrief.defaults import PINNED_REPORT_DATE, WINDOW_DAYS
 from daybrief.operators import user_days
 from daybrief.sources.events import read_feed, read_messages, read_services
-from daybrief.storage.scratch import materialize, new_folder
+from daybrief.storage.ownership import replace_own
+from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 
 def same_day_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,9 @@ def heavy_account_impact(
     """Write out the accounts that look automated and show each day's metrics without them."""
     output_dir = output_dir or new_folder(spark, "heavy-accounts")
     days = user_days.feed_user_days(read_feed(spark, data_dir))
-    levels = materialize(diagnostics.activity_levels(days), new_folder(spark, "activity-levels"))
-    accounts = diagnostics.heavy_accounts(days, levels).hint("rebalance")
-    accounts.write.parquet(f"{output_dir}/heavy_accounts.parquet")
-    return diagnostics.without_heavy_accounts(levels)
+    with Scratch(spark, "activity-levels") as scratch:
+        levels = scratch.keep(diagnostics.activity_levels(days))
+        accounts = diagnostics.heavy_accounts(days, levels).hint("rebalance")
+        replace_own(accounts, f"{output_dir}/heavy_accounts.parquet")
+        impact = diagnostics.without_heavy_accounts(levels)
+        return materialize(impact, new_folder(spark, "heavy-account-impact"))

@@ -6,7 +6,7 @@ from daybrief.functions.hashing import uniform_hash
 from daybrief.operators.user_days import activity, service_counts
 from daybrief.sources.events import table_path
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
-from daybrief.storage.scratch import materialize
+from daybrief.storage.ownership import replace_own
 
 PANEL_SHARE = 0.1
 PANEL_SEED = 1
@@ -32,9 +32,9 @@ def write_panel(
     share: float = PANEL_SHARE,
     seed: int = PANEL_SEED,
 ) -> DataFrame:
-    """Write the panel as a new data folder and return each member's event counts."""
+    """Write the panel as a data folder, in place of any earlier one, and return its counts."""
     tables = (
-        materialize(panel_events(events, share, seed).drop("date"), table_path(folder, schema))
+        replace_own(panel_events(events, share, seed).drop("date"), table_path(folder, schema))
         for events, schema in ((feed, FEED_ACTIONS), (messages, MESSAGE_ACTIONS))
     )
     return activity(*tables).groupBy("user_id").agg(*service_counts())

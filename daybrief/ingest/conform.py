@@ -1,40 +1,81 @@
-"""Storing a raw event table by day, so that a report reads only the days it covers."""
+"""Storing raw events by day, so that a report reads only the days it covers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybrief.functions.dates import event_date
-from daybrief.sources.events import is_attributable, table_path
+from daybrief.sources.events import DELIVERED_EVENTS, is_attributable, table_path
 from daybrief.sources.schemas import TableSchema
-from daybrief.storage.tables import read_or_empty, replace_partitions
+from daybrief.storage import files
+from daybrief.storage.ownership import claim
+from daybrief.storage.tables import check_name, read_or_empty, replace_partitions
 
 
-def store_by_day(rows: DataFrame, schema: TableSchema, folder: str) -> DataFrame:
-    """Store a whole table's rows unchanged, or quarantine them if they lack a user or a time.
+class EventStore:
+    """One service's events in ``folder``, which the reports can read as their data folder.
 
-    Running it again leaves the same contents. The reports can read ``folder`` as their data
-    folder. Returns an inventory of what was written, with one row per day; rows without a time
-    come under a null date.
+    Each delivery has its own part of every day and of the quarantine, so it can never displace
+    another's rows. To rebuild a table from scratch, store it in a new folder.
     """
-    dated = schema.conform(rows).withColumn("date", event_date())
-    reason = F.when(F.col("user_id").isNull(), "null_user").otherwise("null_time")
-    valid = dated.where(is_attributable())
-    invalid = dated.where(~is_attributable()).withColumn("reason", reason)
-
-    stored = _write_and_read(valid, table_path(folder, schema), "date")
-    quarantined = _write_and_read(invalid, table_path(f"{folder}/quarantine", schema), "reason")
-    written = stored.select("date", "user_id", "time").unionByName(
-        quarantined.select("date", "reason"), allowMissingColumns=True
-    )
-    return written.groupBy("date").agg(
-        F.count("time").alias("stored"),
-        F.count("reason").alias("quarantined"),
-        F.count_distinct("user_id").alias("users"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-    )
-
-
-def _write_and_read(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    replace_partitions(rows, path, partition_by)
-    return read_or_empty(rows.sparkSession, path, rows.schema)
+
+    def __init__(self, spark: SparkSession, folder: str, schema: TableSchema):
+        self._spark = spark
+        self._schema = schema
+        self._events = table_path(folder, schema)
+        self._quarantine = table_path(f"{folder}/quarantine", schema)
+
+    def add(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Store a delivery's rows unchanged, or quarantine those that lack a user or a time.
+
+        A delivery that is already stored adds nothing, and one that broke off is completed.
+        Without a name it is known by a digest of its rows.
+        """
+        rows = self._schema.conform(rows)
+        delivery = check_name(delivery or _digest(rows), "delivery")
+        for path in (self._events, self._quarantine):
+            claim(self._spark, path, DELIVERED_EVENTS)
+        if delivery in self.deliveries():
+            return
+        dated = rows.withColumns({"date": event_date(), "delivery": F.lit(delivery)})
+        reason = F.when(F.col("user_id").isNull(), "null_user").otherwise("null_time")
+        invalid = dated.where(~is_attributable()).withColumn("reason", reason)
+        replace_partitions(invalid, self._quarantine, "delivery", "reason")
+        replace_partitions(dated.where(is_attributable()), self._events, "date", "delivery")
+        files.mark(self._spark, f"{self._events}/_deliveries/{delivery}")
+
+    def deliveries(self) -> list[str]:
+        return files.children(self._spark, f"{self._events}/_deliveries")
+
+    def events(self) -> DataFrame:
+        """All stored events with their ``date``, on which a filter skips whole days."""
+        return self._read(self._events, "date date")
+
+    def quarantined(self) -> DataFrame:
+        return self._read(self._quarantine, "date date, delivery string, reason string")
+
+    def inventory(self) -> DataFrame:
+        """What the store holds for each day. Rows without a time come under a null date."""
+        stored = self.events().select("date", "user_id", "time")
+        set_aside = self.quarantined().select("date", "reason")
+        return (
+            stored.unionByName(set_aside, allowMissingColumns=True)
+            .groupBy("date")
+            .agg(
+                F.count("time").alias("stored"),
+                F.count("reason").alias("quarantined"),
+                F.count_distinct("user_id").alias("users"),
+                F.min("time").alias("first_time"),
+                F.max("time").alias("last_time"),
+            )
+        )
+
+    def _read(self, path: str, added: str) -> DataFrame:
+        return read_or_empty(self._spark, path, StructType.fromDDL(f"{self._schema.ddl}, {added}"))
+
+
+def _digest(rows: DataFrame) -> str:
+    """A name that depends on the rows, but not on their order or their files."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return f"rows-{count}-{int(total or 0) % 2**64:016x}"

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from daybrief.functions.dates import event_date, slot_start
 from daybrief.ingest.parsing import OK, LineFormat, parse_lines
-from daybrief.sources.events import table_path
+from daybrief.sources.events import LOADED_EVENTS, table_path
+from daybrief.storage.ownership import claim
 from daybrief.storage.scratch import Scratch
 from daybrief.storage.tables import DayTable, read_or_empty
 
@@ -33,6 +34,7 @@ class LineLoader:
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that are not stored yet."""
+        claim(self._spark, self.events.path, LOADED_EVENTS, adopt=True)
         parsed = parse_lines(lines, self._export).dropDuplicates(["line_id"])
         with Scratch(self._spark, "lines") as scratch:
             unseen = scratch.keep(parsed.join(self._known_ids(lines), "line_id", "left_anti"))

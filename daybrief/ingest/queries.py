@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from daybrief.functions.labels import FEED, MESSENGER
 from daybrief.functions.rows import stack_by
 from daybrief.ingest.audit import audit_events
-from daybrief.ingest.conform import store_by_day
+from daybrief.ingest.conform import EventStore
 from daybrief.ingest.duplicates import distinct_events, inflation
 from daybrief.ingest.loading import LineLoader
 from daybrief.ingest.parsing import FEED_JSON, MESSAGE_TSV, LineFormat
-from daybrief.sources.events import read_feed, read_table, table_path
+from daybrief.sources.events import DISTINCT_EVENTS, read_feed, read_table, table_path
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from daybrief.storage import files
+from daybrief.storage.ownership import claim
 from daybrief.storage.scratch import new_folder
 from daybrief.storage.tables import DayTable
 
@@ -31,14 +32,18 @@ def load_message_lines(
     return _load(spark, data_dir, output_dir, MESSAGE_TSV)
 
 
-def conform_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both event tables by day and account for every row, stored or quarantined."""
+def conform_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Add both event tables to a store by day, and account for every row that it holds."""
     output_dir = _other_folder(spark, data_dir, output_dir, "events")
     schemas = {FEED: FEED_ACTIONS, MESSENGER: MESSAGE_ACTIONS}
     # Both tables are checked before either is written.
     tables = {service: read_table(spark, data_dir, schema) for service, schema in schemas.items()}
-    written = {name: store_by_day(rows, schemas[name], output_dir) for name, rows in tables.items()}
-    return stack_by("service", written)
+    stores = {service: EventStore(spark, output_dir, schema) for service, schema in schemas.items()}
+    for service, store in stores.items():
+        store.add(tables[service], delivery)
+    return stack_by("service", {service: store.inventory() for service, store in stores.items()})
 
 
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +58,7 @@ def duplicate_impact(
 ) -> DataFrame:
     """Store the feed without redeliveries and compare each day's numbers before and after."""
     path = table_path(_other_folder(spark, data_dir, output_dir, "distinct-events"), FEED_ACTIONS)
+    claim(spark, path, DISTINCT_EVENTS)
     table = DayTable(spark, path, f"{FEED_ACTIONS.ddl}, copies bigint, date date")
     table.replace_days(distinct_events(read_feed(spark, data_dir, need=["loaded_at"])))
     return inflation(table.read())

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from daybrief.functions.dates import event_date, time_literal
 from daybrief.functions.labels import LIKE, VIEW, matches
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, TableSchema
+from daybrief.storage import ownership
+
+# The kinds of event table that the library stores by the day of ``time``.
+DELIVERED_EVENTS = "delivered-events"
+LOADED_EVENTS = "loaded-events"
+DISTINCT_EVENTS = "distinct-events"
 
 _EVENT_LOG = TableSchema(
     "event log", {"user_id": "bigint", "time": "timestamp_ntz", "action": "string"}
@@ -31,11 +37,11 @@ def read_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataFra
 
 
 def read_feed(spark: SparkSession, folder: str, need: Collection[str] = ()) -> DataFrame:
-    return feed_events(spark.read.parquet(table_path(folder, FEED_ACTIONS)), need=need)
+    return _read_events(spark, folder, FEED_ACTIONS, need)
 
 
 def read_messages(spark: SparkSession, folder: str, need: Collection[str] = ()) -> DataFrame:
-    return message_events(spark.read.parquet(table_path(folder, MESSAGE_ACTIONS)), need=need)
+    return _read_events(spark, folder, MESSAGE_ACTIONS, need)
 
 
 def read_services(
@@ -48,14 +54,18 @@ def read_services(
 def feed_events(
     rows: DataFrame, columns: Mapping[str, str] | None = None, need: Collection[str] = ()
 ) -> DataFrame:
-    """Feed events from any batch or streaming frame; see ``TableSchema.conform``."""
+    """Feed events from any batch or streaming frame; see ``TableSchema.conform``.
+
+    The day is derived from ``time``. If the frame is partitioned by that very day, name the column
+    under ``"date"`` in ``columns``, and a report will skip the other partitions.
+    """
     return _events(rows, FEED_ACTIONS, columns, need)
 
 
 def message_events(
     rows: DataFrame, columns: Mapping[str, str] | None = None, need: Collection[str] = ()
 ) -> DataFrame:
-    """Message events from any batch or streaming frame; ``user_id`` is the sender."""
+    """Message events, in the same way as ``feed_events``; ``user_id`` is the sender."""
     return _events(rows, MESSAGE_ACTIONS, columns, need)
 
 
@@ -91,11 +101,19 @@ def split_loads(
     return rows.where(earlier), rows.where(~earlier)
 
 
+def _read_events(
+    spark: SparkSession, folder: str, schema: TableSchema, need: Collection[str]
+) -> DataFrame:
+    """A ``date`` column is trusted only in a table that this library has stored by day."""
+    path = table_path(folder, schema)
+    by_day = ownership.contents(spark, path) in (DELIVERED_EVENTS, LOADED_EVENTS, DISTINCT_EVENTS)
+    return _events(spark.read.parquet(path), schema, {"date": "date"} if by_day else None, need)
+
+
 def _events(
     rows: DataFrame, schema: TableSchema, columns: Mapping[str, str] | None, need: Collection[str]
 ) -> DataFrame:
-    if ("date", "date") in rows.dtypes:
-        # A table stored by day already carries the date; filters on it skip whole partitions.
+    if columns and "date" in columns:
         by_day = replace(schema, types={**schema.types, "date": "date"})
         return by_day.conform(rows, columns, need).where(is_attributable())
     events = schema.conform(rows, columns, need).where(is_attributable())
