@@ -1,6 +1,7 @@
 """The command line: one command per job that a scheduler would run."""
 
 import inspect
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,23 +12,29 @@ from pyspark.sql import SparkSession
 
 from daybrief.catalog import named_queries
 from daybrief.defaults import WINDOW_DAYS
+from daybrief.functions.dates import today
 from daybrief.incremental.daily_metrics import DailyMetricsTable
 from daybrief.incremental.earliest import FirstSeenTable
 from daybrief.incremental.user_days import UserDayTable
 from daybrief.ingest import queries as ingest
 from daybrief.ingest.loading import LineLoader
 from daybrief.ingest.parsing import FEED_JSON, MESSAGE_TSV
-from daybrief.plans import jobs
+from daybrief.plans import extracts, jobs
 from daybrief.plans import queries as plans
+from daybrief.plans.morning import Delivery, run_morning
 from daybrief.session import get_session
-from daybrief.sources.events import read_feed, read_services, read_table, split_loads
-from daybrief.sources.schemas import REPORT_RUNS
+from daybrief.sources.events import read_feed, read_services, read_table, split_loads, table_path
+from daybrief.sources.jdbc import Connection
+from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, REPORT_RUNS
 from daybrief.streaming import activity, daily
 from daybrief.streaming.ingest import LiveFeedIngest
 from daybrief.streaming.milestones import LivePostMilestones
 
 _EXPORTS = {"feed": FEED_JSON, "messenger": MESSAGE_TSV}
 
+# The environment variables that hold a database login, which must not show in a command line.
+_LOGIN = {"user": "DAYBRIEF_DB_USER", "password": "DAYBRIEF_DB_PASSWORD"}
+
 _LIVE_JOBS = {
     "feed-ingest": LiveFeedIngest,
     "feed-daily": daily.LiveFeedDaily,
@@ -62,12 +69,31 @@ def _feed_report(spark: SparkSession, args: Namespace) -> None:
 
 def _app_report(spark: SparkSession, args: Namespace) -> None:
     """Publish the whole-app report and print its digests."""
-    start_dates = None
-    if args.first_seen:
-        start_dates = FirstSeenTable(spark, args.first_seen).start_dates()
-        if start_dates.isEmpty():
-            raise ValueError(f"there is no first-seen table in {args.first_seen}")
-    report = jobs.run_app_report(spark, args.input, args.output, args.as_of, args.days, start_dates)
+    first_seen = FirstSeenTable(spark, args.first_seen) if args.first_seen else None
+    if args.resumable:
+        as_of = args.as_of or today()
+        stages = extracts.event_extracts(*read_services(spark, args.input), as_of, args.days)
+        report = extracts.publish_extracts(spark, stages, args.output, as_of)
+    else:
+        window = (args.as_of, args.days)
+        report = jobs.run_app_report(spark, args.input, args.output, *window, first_seen)
+    _print_digests(jobs.digest_texts(report))
+
+
+def _warehouse_report(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume the whole-app report from the SQL database at a JDBC address."""
+    login = {option: os.environ[name] for option, name in _LOGIN.items() if name in os.environ}
+    connection = Connection(args.input, login)
+    warehouse = extracts.Warehouse(connection, args.feed_table, args.message_table)
+    report = extracts.run_warehouse_report(spark, warehouse, args.output, args.as_of, args.days)
+    _print_digests(jobs.digest_texts(report))
+
+
+def _morning(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery to the event store, then publish the whole-app report from the store."""
+    tables = (table_path(args.input, schema) for schema in (FEED_ACTIONS, MESSAGE_ACTIONS))
+    delivery = Delivery(args.delivery, *map(spark.read.parquet, tables))
+    report = run_morning(delivery, args.store, args.output, args.as_of, args.days)
     _print_digests(jobs.digest_texts(report))
 
 
@@ -82,8 +108,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _conform(spark: SparkSession, args: Namespace) -> None:
-    """Store both event tables by day, with unusable rows in quarantine."""
-    inventory = ingest.conform_events(spark, args.input, args.output)
+    """Add a delivery of both event tables to a store by day, with unusable rows in quarantine."""
+    inventory = ingest.conform_events(spark, args.input, args.output, args.delivery)
     inventory.groupBy("service").sum("stored", "quarantined").show()
 
 
@@ -144,20 +170,31 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, needs_output: bool = True) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("--input", required=True, help="the data folder")
+        sub.add_argument("--input", required=True, help="the data folder, or a JDBC address")
         sub.add_argument("--output", required=needs_output, help="the folder to write to")
         sub.set_defaults(run=run)
         return sub
 
     feed_report = command("feed-report", _feed_report)
     app_report = command("app-report", _app_report)
-    app_report.add_argument("--first-seen", help="a first-seen table to use instead of all history")
-    for sub in (feed_report, app_report):
+    either = app_report.add_mutually_exclusive_group()
+    either.add_argument("--first-seen", help="a first-seen table to use instead of all history")
+    either.add_argument("--resumable", action="store_true", help="keep each finished extract")
+    warehouse = command("warehouse-report", _warehouse_report)
+    warehouse.add_argument("--feed-table", default=FEED_ACTIONS.name)
+    warehouse.add_argument("--message-table", default=MESSAGE_ACTIONS.name)
+    morning = command("morning", _morning)
+    morning.add_argument("--store", required=True, help="the lasting store of events")
+    morning.add_argument("--delivery", required=True, help="a name under which to add the input")
+    reports = (feed_report, app_report, warehouse, morning)
+    for sub in reports:
         sub.add_argument("--as-of", type=date.fromisoformat, help="report date (default: today)")
-    for sub in (feed_report, app_report, command("backfill", _backfill)):
+    for sub in (*reports, command("backfill", _backfill)):
         sub.add_argument("--days", type=int, default=WINDOW_DAYS, help="the length of the window")
 
-    command("conform", _conform)
+    command("conform", _conform).add_argument(
+        "--delivery", help="a name under which to add the input (default: a digest of its rows)"
+    )
     command("load", _load).add_argument("service", choices=_EXPORTS)
     tables = {"first-seen": _first_seen, "user-days": _user_days, "daily-metrics": _daily_metrics}
     for name, run in tables.items():

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from daybrief.functions.dates import event_date
 from daybrief.functions.rows import fan_out, record
 from daybrief.operators.acquisition import PAIR, first_seen
+from daybrief.storage import files
 from daybrief.storage.scratch import Scratch
-from daybrief.storage.tables import REMOVED, DayTable, same_key
+from daybrief.storage.tables import REMOVED, DayTable, check_name, same_key
 
 
 class EarliestTable:
@@ -30,6 +31,9 @@ class EarliestTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def loads(self) -> list[str]:
+        return self._table.loads()
+
     def merge(self, candidates: DataFrame, load: str) -> None:
         """Merge ``candidates``, which hold each key once. A repeated ``load`` is skipped."""
         self._table.upsert_once(load, self._key, partial(self._changes, load, candidates))
@@ -66,10 +70,31 @@ class FirstSeenTable:
     def __init__(self, spark: SparkSession, path: str):
         ddl = "user_id bigint, source string, start_date date"
         self._table = EarliestTable(spark, path, ddl, PAIR, "start_date")
+        self._spark = spark
+        self._path = path
 
     def merge(self, feed: DataFrame, load: str | None = None) -> None:
         """Take in the feed events of one load. Events seen before change nothing."""
-        self._table.merge(first_seen(feed), load or uuid4().hex)
+        load = check_name(load or uuid4().hex, "load")
+        if load not in self.loads():
+            # The notes count only once the load is complete, and are there whenever it is.
+            for clock, moment in _reach(feed).items():
+                files.mark(self._spark, f"{self._path}/_reach/{clock}/{moment}+{load}")
+        self._table.merge(first_seen(feed), load)
+
+    def loads(self) -> list[str]:
+        return self._table.loads()
+
+    def require_current(self, feed: DataFrame) -> None:
+        """Raise unless the table's loads reach as far as these events do."""
+        complete = set(self.loads())
+        if not complete:
+            raise ValueError(f"there is no first-seen table in {self._path}")
+        for clock, needed in _reach(feed).items():
+            notes = files.children(self._spark, f"{self._path}/_reach/{clock}")
+            moments = [note.split("+")[0] for note in notes if note.split("+")[1] in complete]
+            if max(moments, default="") < needed:
+                raise ValueError(f"the first-seen table is behind the {clock} of {needed}")
 
     def start_dates(self) -> DataFrame:
         """The same rows as ``first_seen`` over all loads; a date filter skips whole partitions."""
@@ -83,3 +108,15 @@ class FirstSeenTable:
             .otherwise("kept")
         )
         return self._table.read().select(*PAIR, "start_date", change.alias("change"))
+
+
+def _reach(feed: DataFrame) -> dict[str, str]:
+    """The latest event and arrival, as text that sorts by time and can name a file.
+
+    A device's clock can run ahead, so no event is taken to be later than its own arrival.
+    """
+    arrival = "loaded_at" if "loaded_at" in feed.columns else "time"
+    clocks = {"events": F.least("time", arrival), "arrivals": F.col(arrival)}
+    latest = feed.agg(*(F.max(clock).cast("string") for clock in clocks.values())).first()
+    names = ((moment or "").replace(" ", "T").replace(":", "") for moment in latest)
+    return dict(zip(clocks, names, strict=True))

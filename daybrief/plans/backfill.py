@@ -7,6 +7,7 @@ from daybrief.defaults import WINDOW_DAYS
 from daybrief.functions.dates import window_dates
 from daybrief.operators.daily import daily_messages, engagement, join_daily
 from daybrief.plans.runs import APP_REPORT, missed_reports
+from daybrief.storage.ownership import claim
 from daybrief.storage.scratch import materialize, new_folder
 from daybrief.storage.tables import days_in, replace_partitions
 
@@ -33,7 +34,11 @@ def missed_tables(
 def backfill(
     feed: DataFrame, messages: DataFrame, runs: DataFrame, output_dir: str, days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Write each missed report under its name and date, and return what this run wrote."""
+    """Write each missed report under its name and date, and return what this run wrote.
+
+    The folder must not hold anything else, least of all an archive, whose layout is the same.
+    """
+    claim(feed.sparkSession, output_dir, "backfilled-tables")
     tables = missed_tables(feed, messages, runs, days)
     tables = materialize(tables, new_folder(feed.sparkSession, "missed-reports"))
     replace_partitions(tables, output_dir, "report", "as_of")

@@ -1,6 +1,5 @@
 """The points behind each report figure, ready for any plotting tool."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -10,44 +9,71 @@ from daybrief.functions.rows import fan_out, record
 
 LINE, BAR = "line", "bar"
 
+# The columns that say where a point is drawn and under which headings.
+LAYOUT_COLUMNS = ("figure", "figure_title", "position", "title")
+
 
 @dataclass(frozen=True)
 class Panel:
     name: str
+    title: str
     mark: str
     metrics: tuple[str, ...]
 
 
-def line(metric: str) -> Panel:
-    return Panel(metric, LINE, (metric,))
+@dataclass(frozen=True)
+class Figure:
+    """Panels are positioned from 1 in the order given."""
+
+    name: str
+    title: str
+    panels: tuple[Panel, ...]
+
 
+def line(metric: str, title: str) -> Panel:
+    return Panel(metric, title, LINE, (metric,))
 
-_PLATFORM_BARS = Panel("platform", BAR, ("android_users", "ios_users"))
-_SOURCE_BARS = Panel("source", BAR, ("ads_traffic", "organic_traffic"))
 
-BASIC_PANELS = (line("dau"), line("likes"), line("views"), line("ctr"))
-FEED_PANELS = (
-    line("dau"),
-    _PLATFORM_BARS,
-    line("new_users"),
-    _SOURCE_BARS,
-    line("views"),
-    line("posts"),
-    line("likes"),
-    line("ctr"),
+_DAU, _CTR = line("dau", "DAU"), line("ctr", "CTR")
+_VIEWS, _LIKES = line("views", "Views"), line("likes", "Likes")
+_NEW_USERS, _POSTS = line("new_users", "New users"), line("posts", "Number of posts")
+_OVERLAP = line("active_users", "Users using both feed & message services")
+_PLATFORMS = Panel("platform", "Split by platform", BAR, ("android_users", "ios_users"))
+_SOURCES = Panel("source", "Split by source", BAR, ("ads_traffic", "organic_traffic"))
+_MESSAGES = Panel("messages", "Messages sent", BAR, ("messages",))
+
+BASIC_FIGURE = Figure("basic", "Feed activity", (_DAU, _LIKES, _VIEWS, _CTR))
+FEED_FIGURE = Figure(
+    "feed",
+    "Feed audience and engagement",
+    (_DAU, _PLATFORMS, _NEW_USERS, _SOURCES, _VIEWS, _POSTS, _LIKES, _CTR),
+)
+MESSENGER_FIGURE = Figure(
+    "messenger", "Messenger audience and volume", (_DAU, _PLATFORMS, _OVERLAP, _MESSAGES)
 )
-MESSENGER_PANELS = (line("dau"), _PLATFORM_BARS, Panel("messages", BAR, ("messages",)))
-OVERLAP_PANELS = (line("active_users"),)
 
 
-def chart_series(daily: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    """One point per day and plotted metric. Bars hold plain values and are not stacked."""
+def chart_series(daily: DataFrame, figure: Figure) -> DataFrame:
+    """One point per day and each of the figure's metrics that ``daily`` has.
+
+    Bars hold plain values and are not stacked.
+    """
+    columns = daily.columns
     points = (
-        record(metric=metric, panel=panel.name, mark=panel.mark, value=F.col(metric).cast("double"))
-        for panel in panels
+        record(
+            metric=metric,
+            panel=panel.name,
+            mark=panel.mark,
+            value=F.col(metric).cast("double"),
+            position=position,
+            title=panel.title,
+        )
+        for position, panel in enumerate(figure.panels, start=1)
         for metric in panel.metrics
+        if metric in columns
     )
-    return daily.select("date", fan_out(*points))
+    headings = F.lit(figure.name).alias("figure"), F.lit(figure.title).alias("figure_title")
+    return daily.select("date", fan_out(*points), *headings)
 
 
 def annotate(series: DataFrame) -> DataFrame:
@@ -64,13 +90,26 @@ def annotate(series: DataFrame) -> DataFrame:
 
 
 def basic_figure(feed_daily: DataFrame) -> DataFrame:
-    return annotate(chart_series(feed_daily, BASIC_PANELS))
+    return annotate(chart_series(feed_daily, BASIC_FIGURE))
 
 
 def feed_figure(feed_report: DataFrame) -> DataFrame:
-    return annotate(chart_series(feed_report, FEED_PANELS))
+    return annotate(chart_series(feed_report, FEED_FIGURE))
 
 
 def messenger_figure(messenger_report: DataFrame, cross_service_users: DataFrame) -> DataFrame:
-    messenger = chart_series(messenger_report, MESSENGER_PANELS)
-    return annotate(messenger.unionByName(chart_series(cross_service_users, OVERLAP_PANELS)))
+    messenger = chart_series(messenger_report, MESSENGER_FIGURE)
+    return annotate(messenger.unionByName(chart_series(cross_service_users, MESSENGER_FIGURE)))
+
+
+def list_panels(points: DataFrame) -> DataFrame:
+    """Each panel that has points, with its place, its headings and its extent."""
+    return (
+        points.where(F.col("figure").isNotNull())
+        .groupBy("figure", "position", "title", "figure_title")
+        .agg(
+            F.count("*").alias("points"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.defaults import PINNED_REPORT_DATE, WINDOW_DAYS
-from daybrief.functions.dates import report_time
+from daybrief.functions.dates import report_time, time_literal
 from daybrief.functions.rows import stack_by
 from daybrief.operators.daily import engagement
 from daybrief.plans import bundles, charts, digests, jobs, reports, runs
 from daybrief.plans.archive import ReportArchive
 from daybrief.plans.backfill import backfill
+from daybrief.plans.morning import Delivery, run_morning
 from daybrief.sources.events import (
     loaded_by,
     log_events,
@@ -24,7 +25,7 @@ from daybrief.sources.events import (
     read_services,
     read_table,
 )
-from daybrief.sources.schemas import REPORT_RUNS
+from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, REPORT_RUNS
 from daybrief.storage.scratch import new_folder
 
 TEAM_ZONES = ("UTC", "Asia/Kolkata", "America/Los_Angeles")
@@ -137,7 +138,8 @@ def feed_chart_series(
     spark: SparkSession, data_dir: str, as_of: date = PINNED_REPORT_DATE, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Everything needed to draw the feed's eight-panel figure."""
-    return charts.feed_figure(feed_report(spark, data_dir, as_of, days))
+    points = charts.feed_figure(feed_report(spark, data_dir, as_of, days))
+    return points.drop(*charts.LAYOUT_COLUMNS)
 
 
 def messenger_chart_series(
@@ -145,7 +147,8 @@ def messenger_chart_series(
 ) -> DataFrame:
     """Everything needed to draw the messenger's four-panel figure."""
     window = (spark, data_dir, as_of, days)
-    return charts.messenger_figure(messenger_report(*window), cross_service_users(*window))
+    points = charts.messenger_figure(messenger_report(*window), cross_service_users(*window))
+    return points.drop(*charts.LAYOUT_COLUMNS)
 
 
 def chart_annotations(
@@ -154,7 +157,7 @@ def chart_annotations(
     """The points of all three figures with their bar labels and date ranges."""
     window = (spark, data_dir, as_of, days)
     figures = {
-        "basic": charts.basic_figure(feed_daily(*window)),
+        "basic": charts.basic_figure(feed_daily(*window)).drop(*charts.LAYOUT_COLUMNS),
         "feed": feed_chart_series(*window),
         "messenger": messenger_chart_series(*window),
     }
@@ -208,6 +211,41 @@ def app_report_job(
     return bundles.bundle_numbers(published).drop("prev_date")
 
 
+def morning_run_job(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PINNED_REPORT_DATE,
+    output_dir: str | None = None,
+    mornings: int = 3,
+) -> DataFrame:
+    """Run the daily routine on the last mornings' arrivals, and list what each one reported."""
+    output_dir = output_dir or new_folder(spark, "mornings")
+    store, archive = f"{output_dir}/store", f"{output_dir}/archive"
+    waiting = [read_table(spark, data_dir, schema) for schema in (FEED_ACTIONS, MESSAGE_ACTIONS)]
+    deliveries = {}
+    for due in (as_of - timedelta(earlier) for earlier in reversed(range(mornings))):
+        has_arrived = F.col("loaded_at") <= time_literal(report_time(due))
+        deliveries[due] = Delivery(f"morning-{due}", *(rows.where(has_arrived) for rows in waiting))
+        waiting = [rows.where(~has_arrived) for rows in waiting]
+    # The last morning runs twice, as after a scheduler's retry.
+    for due in (*deliveries, as_of):
+        run_morning(deliveries[due], store, archive, due)
+    return bundles.plotted_days(jobs.bundle_archive(spark, archive).read_all())
+
+
+def published_panels(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PINNED_REPORT_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish both reports, and list their panels as a reader of the archive finds them."""
+    output_dir = output_dir or new_folder(spark, "reports")
+    basic = jobs.run_feed_report(spark, data_dir, output_dir, as_of)
+    whole_app = jobs.run_app_report(spark, data_dir, output_dir, as_of)
+    return charts.list_panels(basic.unionByName(whole_app))
+
+
 def publish_report(
     spark: SparkSession,
     data_dir: str,
@@ -241,4 +279,4 @@ def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _preview(bundle: DataFrame, report: str, as_of: date) -> DataFrame:
     stamps = (F.lit(as_of).alias("as_of"), F.lit(report).alias("report"))
-    return bundle.drop("headline").select(*stamps, "*")
+    return bundle.drop("headline", *charts.LAYOUT_COLUMNS).select(*stamps, "*")
