@@ -137,7 +137,7 @@ def _match(waiting: DataFrame, seats: DataFrame, entries: int) -> DataFrame:
             "step": F.when(is_piece, -1).otherwise(1),
         }
     )
-    swept = running_total(rows, "order", "step", entries)
+    swept = running_total(rows, "order", "step", entries, ties=["piece_id", "sequence_id", "seat"])
 
     # The sweep passes a depth at most twice per size, so these groups are small.
     same_depth = Window.partitionBy(F.col("total") + is_piece.cast("long")).orderBy("order")

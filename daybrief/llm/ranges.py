@@ -55,12 +55,17 @@ class Splitters:
 
 
 def running_total(
-    rows: DataFrame, key: str, value: str, row_count: int, restart: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    value: str,
+    row_count: int,
+    restart: Sequence[str] = (),
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``total``: the sum of ``value`` up to and including each row, in order of ``key``.
 
     The sum starts again for each value of the ``restart`` columns, which must follow the key's
-    order. Rows with equal keys are summed in any order.
+    order. Equal keys are ordered by the ``ties`` columns, so a retried task sums them alike.
     """
     splitters = Splitters.sample(rows, F.col(key), row_count)
     rows = rows.withColumn("range", splitters.range_of(F.col(key)))
@@ -73,7 +78,8 @@ def running_total(
         .agg(F.sum(value).alias("own"))
         .select(*part, (F.sum("own").over(earlier) - F.col("own")).alias("carry"))
     )
-    so_far = Window.partitionBy(*part).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*part).orderBy(key, *ties)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         splitters.deal(rows)
         .withColumn("total", F.sum(value).over(so_far))

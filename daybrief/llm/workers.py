@@ -3,6 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,28 +19,31 @@ from daybrief.storage import files
 from daybrief.storage.scratch import materialize, new_folder
 
 _SLICE_SIZE = 4 << 20
-_ARCHIVE = "daybrief-library.zip"
 
 
+@cache
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    """Make this package importable on the executors, unless they have it installed."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
+    name = package.name
+
+    @F.arrow_udf("boolean")
+    def is_installed(_: pa.Array) -> pa.Array:
+        return pa.array([find_spec(name) is not None])
+
+    if spark.range(1, numPartitions=1).select(is_installed("id")).first()[0]:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    system, location = files.resolve(spark, f"{new_folder(spark, 'library')}/{_ARCHIVE}")
+    system, location = files.resolve(spark, f"{new_folder(spark, name)}.zip")
     stream = system.create(location)
     try:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(system.makeQualified(location).toString())
+    spark.sparkContext.addPyFile(system.makeQualified(location).toString())
 
 
 def column_function(
