@@ -34,15 +34,17 @@ def model(spark):
 
 
 def test_held_out_accuracy(spark, large_sample_dir):
-    table = pq.read_table(f"{large_sample_dir}/labels.parquet", columns=["doc_id", "toxic"])
-    labels = dict(tuples(table))
+    """Recall is taken on sound texts: junk keeps its label even if no insult is left in it."""
+    table = pq.read_table(f"{large_sample_dir}/labels.parquet").to_pylist()
+    labels = {label["doc_id"]: label for label in table}
     rows = queries.toxicity_scores(spark, large_sample_dir).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
-    tested = [row for row in rows if row.held_out and row.doc_id in labels]
-    caught = sum(row.predicted and labels[row.doc_id] for row in tested)
-    assert caught > 0.93 * sum(labels[row.doc_id] for row in tested)
-    assert caught > 0.93 * sum(row.predicted for row in tested)
+    tested = [(row, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == label["toxic"] for row, label in tested]) > 0.98
+    assert np.mean([label["toxic"] for row, label in tested if row.predicted]) > 0.93
+    caught = [row.predicted for row, label in tested if label["toxic"] and label["quality"]]
+    assert np.mean(caught) > 0.93
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
