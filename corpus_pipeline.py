@@ -5,6 +5,8 @@ columns. Null and empty texts fail the quality rules; the later stages treat nul
 repeated rows one stays, extra columns pass through, and no documents give no pieces.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from daybrief.llm.pii import pseudonymise
 from daybrief.llm.quality import drop_low_quality
 from daybrief.llm.queries import read_table
 from daybrief.llm.simhash import drop_near_duplicates
+from daybrief.session import get_session
 from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 
@@ -59,11 +62,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing and rereading after each."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents, writing and rereading after each.
+
+    The pieces go to the new folder ``output_dir``, by default one in the shared folder.
+    """
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir)
     with Scratch(spark, "corpus-stages") as scratch:
         for name, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir), name)
-        return materialize(last(spark, docs, sf_dir), new_folder(spark, "corpus"))
+        return materialize(last(spark, docs, sf_dir), output_dir or new_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    print(f"Wrote {run(get_session('corpus pipeline'), args.input, args.output).count()} pieces.")
+
+
+if __name__ == "__main__":
+    main()
