@@ -270,8 +270,7 @@ def two_circles(folder, moment: str) -> str:
     rows = [
         feed_row(user, moment, "like", post)
         for user in range(120)
-        for post in range(40)
-        if user % 2 == post % 2 and (user + post) % 10
+        for post in random.Random(user).sample(range(user % 2, 40, 2), 16)
     ]
     return write_folder(folder, feed_actions=rows)
 
