@@ -62,13 +62,17 @@ def _poisson_stage(users: DataFrame, days: DataFrame, replicates: int, seed: int
     rate = F.greatest(1 - _MARGIN / F.sqrt("users"), F.lit(0.0))
     chances = (F.exp(-rate) * rate**k / math.factorial(k) for k in range(_LARGEST_WEIGHT))
     limits = {f"up_to_{k}": chance for k, chance in enumerate(accumulate(chances))}
+    reached = (F.when(F.col("draw") < F.col(name), k) for k, name in enumerate(limits))
     weight = F.col("weight")
+    # Each row stands for many draws, so even a small table is worth all tasks.
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The broadcast holds one row per calendar day.
     return (
-        users.join(F.broadcast(days.withColumns(limits)), "date")
+        users.repartition(tasks, "user_id")
+        .join(F.broadcast(days.withColumns(limits)), "date")
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
         .withColumn("draw", uniform_hash(seed, "date", "user_id", "replicate"))
-        .withColumn("weight", sum((F.col("draw") >= F.col(name)).cast("int") for name in limits))
+        .withColumn("weight", F.coalesce(*reached, F.lit(_LARGEST_WEIGHT)))
         .groupBy("date", "users", "replicate")
         .agg(
             F.sum(weight * F.col("views")).alias("views"),
