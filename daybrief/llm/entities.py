@@ -50,7 +50,7 @@ _PATTERNS = (
         "secret",
         f"(?i){_SECRET_NAME}",
         rf"""(?i)(?:{_SECRET_NAME})["']?[ \t]*[=:][ \t]*"""
-        r"""(?:(["'])\K[^"'\n]{4,}+(?=\1)|["']?\K(?=[^\s"']*[0-9])[^\s"']{5,}\w)""",
+        r"""(?:(["'])\K[^"'\n]{4,}+(?=\1)|["']?\K(?:(?<==)|(?=\S{0,64}[0-9]))[^\s"']{5,}\w)""",
     ),
     ("secret", _TOKEN_PREFIX, rf"\b(?:{_TOKEN_PREFIX})\K[A-Za-z0-9_-]{{16,}}"),
     (
@@ -89,7 +89,7 @@ _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title
 _NAME_HINT = rf"(?:{'|'.join([*_LISTED_NAMES, *_GENDER_OF_TITLE])})\.? \p{{Lu}}"
 _NAME_WORD = regex.compile(r"\b\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b")
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?:(?P<title>\L<titles>)\.? )++(?:(?P<given>{_NAME_WORD.pattern}) )?"
+    rf"\b(?:(?:(?P<title>\L<titles>)\.? ){{1,3}}+(?:(?P<given>{_NAME_WORD.pattern}) )?"
     rf"|(?:(?P<given>\L<listed>) ){{1,3}})(?:\p{{Lu}}\. )?(?P<family>{_NAME_WORD.pattern})",
     titles=list(_GENDER_OF_TITLE),
     listed=_LISTED_NAMES,
