@@ -5,7 +5,6 @@ attends to it, and each user joins the group that best explains the posts they a
 steps are sums over the table of users' posts; users are never compared with each other.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,18 +50,20 @@ def learn_tastes(
     pairs = pairs.select("user_id", "post_id", "date", "attention")
     attention = pairs.agg(F.sum("attention")).first()[0] or 1
     grouped = pairs.withColumn("taste", hashed_choice(TASTES, 1, "user_id"))
-    audiences, fit, gain = _audiences(grouped, scratch), -math.inf, math.inf
+    fits = []
     # Groups grow out of noise, at first by tiny steps, so a gain is judged against the fit so far.
-    while gain > tolerance * abs(fit) or math.isinf(fit):
-        members = scratch.keep(_best_tastes(hot_posts.join(grouped, audiences, "post_id")))
+    while len(fits) < 2 or fits[-1] - fits[-2] > tolerance * abs(fits[-1]):
+        with Scratch(pairs.sparkSession, "taste-pass") as this_pass:
+            grouped = this_pass.keep(grouped) if fits else grouped
+            informed = hot_posts.join(grouped, _audiences(grouped, this_pass), "post_id")
+            members = scratch.keep(_best_tastes(informed))
         evidence = members.agg(F.sum(F.col("evidence").cast("decimal(38,0)"))).first()[0] or 0
-        previous, fit = fit, float(evidence) / _PRECISION / attention
-        gain = fit - previous
-        grouped = scratch.keep(hot_users.join(pairs, members.drop("evidence"), "user_id"))
-        audiences = _audiences(grouped, scratch)
+        fits.append(float(evidence) / _PRECISION / attention)
+        grouped = hot_users.join(pairs, members.drop("evidence"), "user_id")
 
-    appeal = F.array(*(_appeal(taste, F.lit(0)) for taste in range(TASTES)))
-    return Tastes(grouped, audiences.select("post_id", appeal.alias("appeal")), fit)
+    grouped = scratch.keep(grouped)
+    appeal = F.array(*(_appeal(taste, F.lit(0)) for taste in range(TASTES))).alias("appeal")
+    return Tastes(grouped, _audiences(grouped, scratch).select("post_id", appeal), fits[-1])
 
 
 def _audiences(grouped: DataFrame, scratch: Scratch) -> DataFrame:
