@@ -90,7 +90,11 @@ class ConvNet:
         return touched.ravel(), [of_rows, of_filters, response.sum(axis=1), *of_output]
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows.T, axis=0).sum(axis=0)
+        first, *others = rows.T
+        vectors = self.embeddings.take(first, axis=0)
+        for column in others:
+            vectors += self.embeddings.take(column, axis=0)
+        return vectors
 
     def _pool(self, words: np.ndarray, vectors_of: Callable) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's greatest rectified responses, highest first, and their places."""
@@ -138,8 +142,9 @@ def train(
 ) -> ConvNet:
     """Fit every layer by AdaGrad on small batches. The same examples give the same network."""
     random = np.random.default_rng(0)
+    evidence = _evidence(rows, texts, labels, shape.buckets)
     net = ConvNet.untrained(shape, random)
-    net.embeddings[:, 0] += _evidence(rows, texts, labels, shape.buckets)
+    net.embeddings[:, 0] += evidence
     net.bias[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
 
     dense = (net.filters, net.filter_bias, net.weights, net.bias)
@@ -149,16 +154,17 @@ def train(
         order = random.permutation(len(texts))
         for start in range(0, len(order), _BATCH):
             chosen = order[start : start + _BATCH]
-            batch = [net.gradients(rows[texts[number]], labels[number]) for number in chosen]
+            batch = [net.gradients(rows.take(texts[i], axis=0), labels[i]) for i in chosen]
             touched = np.concatenate([table_rows for table_rows, _ in batch])
             of_rows, *of_dense = zip(*(gradients for _, gradients in batch), strict=True)
             for part, square, gradient in zip(dense, squares, map(sum, of_dense), strict=True):
                 square += gradient**2
                 part -= _RATE * gradient / np.sqrt(square)
-            of_rows = np.concatenate(of_rows)
+            of_rows = np.concatenate(of_rows, dtype=np.float32)
             np.add.at(row_squares, touched, (of_rows**2).sum(axis=1))
             steps = _EMBEDDING_RATE * of_rows / np.sqrt(row_squares[touched, None])
-            np.subtract.at(net.embeddings, touched, steps)
+            for dimension, own_steps in zip(net.embeddings.T, steps.T, strict=True):
+                np.subtract.at(dimension, touched, own_steps)
     return net
 
 
@@ -170,11 +176,9 @@ def _evidence(
     Max pooling passes gradients to a few places only. From a purely random start it would
     hardly ever hit on the two or three telling words among a text's hundreds.
     """
-    uses = np.zeros((2, len(rows)))
+    counts = np.zeros((2, buckets), np.float32)
     for words, label in zip(texts, labels, strict=True):
-        uses[label, words] += 1
-    uses = uses.repeat(rows.shape[1], axis=1)
-    counts = np.stack([np.bincount(rows.ravel(), by_word, buckets) for by_word in uses])
+        np.add.at(counts[label], rows[np.unique(words)].ravel(), np.float32(1))
     shares = (counts.sum(axis=1, keepdims=True) + 0.5) / (counts.sum() + 1)
     smoothed = counts + shares
     lift = np.log(smoothed / (smoothed.sum(axis=0) * shares))

@@ -20,6 +20,7 @@ from daybrief.llm.hashed_words import UNKNOWN_LANGUAGE, HashedWords
 from daybrief.llm.languages import STOP_WORDS
 from daybrief.llm.workers import column_function
 
+_TEXTS_AT_A_TIME = 500
 _CALIBRATION_FOLDS = 8
 # How firmly a threshold is held to that of all languages, in units of log loss per squared logit.
 _SHRINKAGE = 0.25
@@ -56,12 +57,12 @@ def fit_toxicity(
     with both labels is toxic. If only one label occurs, all scores lean to it, with a warning.
     """
     shape = shape or convnet.Architecture()
-    sample = _labelled_sample(docs, labels, max_examples, max_bytes)
-    toxic = sample["toxic"].to_numpy().astype(np.int64)
+    rows, texts, languages, toxic = _examples(
+        _sample(docs, labels, max_examples, max_bytes), shape.buckets
+    )
+    pa.default_memory_pool().release_unused()
     if len(set(toxic)) < 2:
         warnings.warn("toxicity cannot be learned without examples of both labels", stacklevel=2)
-    words = HashedWords.of(sample["text"])
-    rows, texts, languages = words.rows(shape.buckets), list(words), words.languages()
 
     spare = len(texts) // _CALIBRATION_FOLDS
     network = convnet.train(rows, texts[spare:], toxic[spare:], shape, epochs)
@@ -102,9 +103,26 @@ def _content() -> Column:
     return valid_text().cast("binary")
 
 
-def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
-) -> pa.Table:
+def _examples(
+    sample: pa.Table, buckets: int
+) -> tuple[np.ndarray, list[np.ndarray], list[str], np.ndarray]:
+    """The table rows of all words, and each text's words, language and label, in order of draw.
+
+    Splitting a text takes many times its size, so the sample is read a few texts at a time.
+    """
+    order = np.argsort(sample["draw"].to_numpy())
+    rows, texts, languages, known_words = [], [], [], 0
+    for chosen in np.array_split(order, len(order) // _TEXTS_AT_A_TIME + 1):
+        contents = (sample["text"][number].as_py() for number in chosen)
+        words = HashedWords.of(pa.array(contents, pa.binary()))
+        rows.append(words.rows(buckets))
+        texts += (text + known_words for text in words)
+        languages += words.languages()
+        known_words += len(words.vocabulary)
+    return np.concatenate(rows), texts, languages, sample["toxic"].to_numpy()[order].astype(int)
+
+
+def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
     """Choose by hashes and sizes first, so that only the chosen texts ever move."""
     texts = docs.select("doc_id", _content().alias("text")).withColumn("draw", F.xxhash64("text"))
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
@@ -123,4 +141,4 @@ def _labelled_sample(
             chosen[draw], max_bytes = toxic, max_bytes - size
     wanted = {"draw": pa.array(chosen, pa.int64()), "toxic": pa.array(chosen.values(), pa.bool_())}
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table(wanted))), "draw")
-    return sample.select("draw", "text", "toxic").distinct().toArrow().sort_by("draw")
+    return sample.select("draw", "text", "toxic").distinct().toArrow()
