@@ -32,6 +32,14 @@ def test_morning_routine_on_maintained_tables_matches_the_raw_report(awkward_dir
     assert maintained.startswith("Feed on 2024-01-26") and maintained == capsys.readouterr().out
 
 
+def test_morning_and_resumable_commands_print_the_same_digests(awkward_dir, tmp_path, capsys):
+    as_of, store = ("--as-of", "2024-01-27"), ("--store", str(tmp_path / "store"))
+    run("morning", awkward_dir, tmp_path / "reports", *as_of, *store, "--delivery", "first")
+    from_store = capsys.readouterr().out
+    run("app-report", awkward_dir, tmp_path / "reports", *as_of, "--resumable")
+    assert from_store.startswith("Feed on 2024-01-26") and from_store == capsys.readouterr().out
+
+
 def test_table_commands(spark, awkward_dir, tmp_path):
     run("daily-metrics", awkward_dir, tmp_path / "metrics")
     metrics = DailyMetricsTable(spark, str(tmp_path / "metrics")).read()
