@@ -1,5 +1,6 @@
 """Preparing text for training language models: filtering, deduplication, privacy and packing.
 
 The operators read a table of documents with an integer ``doc_id`` and a string ``text``. A null
-text counts as empty, ids may be null or repeated, and other columns may have any name.
+text counts as empty, ids may be null or repeated, and other columns may have any name. A text of
+any length is processed whole, and an empty table gives an empty result with the usual columns.
 """

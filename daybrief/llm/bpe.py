@@ -39,7 +39,8 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, none for null. The names of special tokens are plain text.
 
-        Bytes that are not UTF-8 are read as the replacement character.
+        Bytes that are not UTF-8 are read as the replacement character. Of pairs with equal rank the
+        leftmost merges first. A row's ids depend on no other row or column.
         """
         return self._encode(F.make_valid_utf8(text))
 

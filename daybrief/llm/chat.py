@@ -64,7 +64,9 @@ def render_turns(turns: Column | str) -> Column:
 def format_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None) -> DataFrame:
     """Add ``turns`` and their rendering ``chat`` to each row with a ``transcript``.
 
-    Columns of those two names are replaced, and all others are kept.
+    Columns of those two names are replaced, and all others are kept. A null or blank transcript
+    gives no turns and an empty chat, a long one is decoded whole, and a tie between paths goes to
+    the role listed first. Repeated rows are each parsed, and no rows give no rows.
     """
     turns = parse_turns(transcripts.sparkSession, "transcript", model)
     return transcripts.withColumn("turns", turns).withColumn("chat", render_turns("turns"))

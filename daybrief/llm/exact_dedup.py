@@ -26,7 +26,8 @@ def mark_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
 
     Texts are equal if they are identical after lower-casing A to Z; null equals empty. Exactly one
     row of each group is kept, that with the ``keep`` id, even if that row is repeated. A null id
-    is kept only if the group has no other.
+    is kept only if the group has no other. Texts of any length are compared whole, other columns
+    are ignored, and no rows give no rows.
     """
     position = F.col("position")
     in_order = Window.partitionBy("range").orderBy("position")

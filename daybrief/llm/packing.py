@@ -27,7 +27,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset``, gapless from 0 within the sequence.
 
     Rows need a ``length`` from 1 to ``capacity``, or a ValueError is raised. Other columns are
-    carried along, repeated rows are each packed, and sequence ids are not consecutive.
+    carried along, repeated rows are each packed, and no rows give no rows. Of equally long pieces
+    a hash decides which goes first. Sequence ids are not consecutive.
     """
     spark = pieces.sparkSession
     with Scratch(spark, "packing") as scratch:

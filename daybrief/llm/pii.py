@@ -32,7 +32,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """One row per input row: ``doc_id``, the new ``text`` and the ``entities`` that were put in.
 
     Each entity has its kind and its span of code points in the new text. A text without entities,
-    null and empty included, stays as it is.
+    null and empty included, stays as it is. Long texts are searched whole, repeated rows get the
+    same surrogates, other columns are ignored, and no rows give no rows.
     """
     rows = _rewrite_rows(docs.select("doc_id", "text"), key)
     return rows.select("row.*", "entities")

@@ -56,7 +56,11 @@ _REPEAT_WINDOW = 3
 def assess_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = ALL_STOP_WORDS
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the counts, ``broken_rules`` and ``kept``."""
+    """One row per input row: ``doc_id``, the counts, ``broken_rules`` and ``kept``.
+
+    A null or empty text is too short, none is too long, and a value exactly on a bound passes.
+    Repeated rows are each judged, other columns are ignored, and no rows give no rows.
+    """
     return _assess(docs, F.col("doc_id"), rules, stop_words)
 
 

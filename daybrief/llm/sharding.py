@@ -109,7 +109,8 @@ def rebalance(records: DataFrame, current: SlotMap, shards: int | None = None) -
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and ``position``, which numbers a shard's rows from 0.
 
-    The order within a shard is a repeatable shuffle. Repeated rows get consecutive positions.
+    The order within a shard is a repeatable shuffle. Repeated rows get consecutive positions, a
+    null id hashes like any other, columns of those names are replaced, and no rows give no rows.
     """
     placed = records.withColumns({"virtual_slot": slot_map.slot(), "shard": slot_map.shard()})
     order = F.shiftleft(F.col("shard").cast("long"), _ORDER_BITS) + _order_in_shard()

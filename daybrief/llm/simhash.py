@@ -36,6 +36,9 @@ def near_duplicate_groups(
 
     The component is named by the smallest id that links of at most ``max_distance`` bits lead to,
     and is null only if all its ids are. Texts without words have the fingerprint zero.
+    A null text has none. Long texts count whole, repeated rows share a component, other columns
+    are ignored, and no rows give no rows.
+
     ``bucket_limit`` bounds the work of a task and does not change the result.
     """
     with Scratch(docs.sparkSession, "simhash") as scratch:

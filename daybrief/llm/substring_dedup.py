@@ -48,7 +48,8 @@ def remove_repeated_passages(
     Every occurrence goes, the first too, also if the other is in the same text or a repeated row.
     There is one row per input row: ``doc_id``, ``n_words``, ``n_removed``, the ``text`` of the
     kept words joined by single spaces, and the ``removed`` spans as half-open word positions.
-    A null text has no words. The last two arguments size the tasks and do not change the result.
+    A null text has no words, a long one is searched whole, other columns are ignored, and no rows
+    give no rows. The last two arguments size the tasks and do not change the result.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, got {window}")

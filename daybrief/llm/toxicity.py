@@ -73,7 +73,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``score``, ``language`` and ``predicted``.
 
-    A null text is scored as an empty one. The model's size is fixed by its architecture.
+    A null text is scored as an empty one, a long one whole, and a score of exactly one half is
+    toxic. Repeated rows score alike, other columns are ignored, and no rows give no rows. The
+    broadcast is bounded by the architecture: 32 MB by default.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)

@@ -24,7 +24,7 @@ ROWS = [
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    docs = documents(spark, ROWS).withColumn("n_chars", F.lit(0).cast("long"))
+    docs = documents(spark, ROWS).withColumn("n_chars", F.length("text").cast("long"))
     columns, survivors = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, str(tmp_path)), str(tmp_path / name))
