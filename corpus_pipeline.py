@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daybrief.llm import settings
 from daybrief.llm.chunks import tokenizer_file
+from daybrief.llm.columns import whole_text
 from daybrief.llm.exact_dedup import drop_exact_duplicates
 from daybrief.llm.packing import pack
 from daybrief.llm.pieces import cut_into_pieces
@@ -40,10 +41,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates in their texts and any ``n_chars`` brought up to date."""
-    replaced = pseudonymise(docs, settings.surrogate_key(spark))
-    if "n_chars" not in docs.columns:
-        return replaced
-    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+    key = settings.surrogate_key(spark)
+    if ("n_chars", "bigint") not in docs.dtypes:
+        return pseudonymise(docs, key)
+    # The count moves by as much as the text does, so a clean document stays exactly as it was.
+    n_chars, length = F.col("n_chars"), F.length(whole_text())
+    replaced = pseudonymise(docs.withColumn("n_chars", n_chars - length), key)
+    return replaced.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
