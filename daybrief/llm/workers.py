@@ -56,10 +56,13 @@ def column_function(
     ship_library(spark)
 
     @F.arrow_udf(returns)
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [compute(*(array[rows] for array in arrays)) for rows in _slices(arrays[0])]
-        )
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for rows in _slices(arrays[0]):
+                yield compute(*(array[rows] for array in arrays))
+            # Workers outlive their tasks, and would otherwise each hold on to their peak.
+            pa.default_memory_pool().release_unused()
 
     # The mark only stops the optimizer from repeating the call wherever its result is used.
     return apply.asNondeterministic()
