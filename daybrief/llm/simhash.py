@@ -55,11 +55,12 @@ def drop_near_duplicates(
     """Exactly one row of each component, that with the smallest id, with its columns unchanged."""
     with Scratch(docs.sparkSession, "simhash") as scratch:
         rows = _with_representatives(docs, scratch, shingle_words, max_distance, bucket_limit)
-        chosen = rows.where(F.col("identity") == F.col("representative")).select("identity")
-        chosen = keep_result(chosen, "representatives")
+        chosen = rows.where(F.col("identity") == F.col("representative"))
+        chosen = keep_result(chosen.select(F.col("identity").cast("string")), "representatives")
+    # As a string, the identity lets the window and the join share one shuffle of the documents.
     repeats = Window.partitionBy("identity").orderBy("identity")
     return (
-        docs.select(_identity(), F.struct("*").alias("row"))
+        docs.select(_identity().cast("string").alias("identity"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(repeats))
         .where(F.col("copy") == 1)
         .join(chosen, "identity", "left_semi")
