@@ -1,12 +1,14 @@
 """Joins that stay balanced when some keys hold much of the data."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybrief.storage.scratch import Scratch
+
 # Session settings, with their defaults: the number of rows above which a key is hot, and the
 # number of narrow rows up to which ``join_small`` broadcasts.
 HOT_KEY_ROWS = ("spark.daybrief.hotKeyRows", "200000")
@@ -14,6 +16,7 @@ BROADCAST_ROWS = ("spark.daybrief.broadcastRows", "200000")
 
 SALTS = "_salts"
 
+_SALT = "_salt"
 _CELLS = 1 << 20
 
 
@@ -31,13 +34,17 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> Self:
-        spark, key_type = rows.sparkSession, rows.select(key).dtypes[0][1]
-        target = int(spark.conf.get(*HOT_KEY_ROWS))
         counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+        return cls.above(counts, key, "count", int(rows.sparkSession.conf.get(*HOT_KEY_ROWS)))
+
+    @classmethod
+    def above(cls, loads: DataFrame, key: str, load: str, target: int) -> Self:
+        """The keys whose ``load``, in rows or any other unit, exceeds a task's ``target``."""
+        spark, key_type = loads.sparkSession, loads.select(key).dtypes[0][1]
         cells = (
-            counts.where(F.col("count") > target)
+            loads.where(F.col(load) > target)
             .groupBy(_cell(key, key_type).alias("_cell"))
-            .agg(F.ceil(F.max("count") / target).alias(SALTS))
+            .agg(F.ceil(F.max(load) / target).alias(SALTS))
             .toArrow()
         )
         return cls(spark.createDataFrame(cells) if cells.num_rows else None, key_type)
@@ -53,17 +60,42 @@ class HotKeys:
         return keyed.join(F.broadcast(self.cells), "_cell", "left").drop("_cell").fillna(1, SALTS)
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Inner or left join of ``rows`` to a ``table`` with few rows per key, salting hot keys.
+        """Inner or left join of ``rows`` to a ``table`` with few rows per key, salting hot keys."""
+        return self.spread(rows, key).join(table, how)
+
+    def spread(self, rows: DataFrame, key: str) -> "SaltedRows":
+        """Deal the rows of each hot key over its salts.
 
-        Identical rows get the same salt, so fold copies together first.
+        The salt is a hash rather than a random draw, so a retried task routes its rows alike. It
+        takes in the row's partition, so that even a mass of identical rows is divided.
         """
-        if not self:
-            return rows.join(table, key, how)
-        # The salt is a hash rather than a random draw, so a retried task routes its rows alike.
-        own, every = F.pmod(F.hash(*rows.columns), SALTS), F.sequence(F.lit(0), F.col(SALTS) - 1)
-        spread = self.with_salts(rows, key).withColumn("_salt", own)
-        copied = self.with_salts(table, key).withColumn("_salt", F.explode(every))
-        return spread.drop(SALTS).join(copied.drop(SALTS), [key, "_salt"], how).drop("_salt")
+        if self:
+            salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), SALTS)
+            rows = self.with_salts(rows, key).withColumn(_SALT, salt).drop(SALTS)
+        return SaltedRows(rows, key, self)
+
+
+@dataclass(frozen=True)
+class SaltedRows:
+    """The large side of a join, in groups by ``columns`` that each fit a task."""
+
+    rows: DataFrame
+    key: str
+    hot: HotKeys
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.key, _SALT] if self.hot else [self.key]
+
+    def bucketed(self, scratch: Scratch) -> Self:
+        """The same rows, stored so that no join, and no grouping by ``columns``, shuffles them."""
+        return replace(self, rows=scratch.keep_bucketed(self.rows, self.columns))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        if self.hot:
+            every_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
+            table = self.hot.with_salts(table, self.key).withColumn(_SALT, every_salt).drop(SALTS)
+        return self.rows.join(table, self.columns, how).drop(_SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

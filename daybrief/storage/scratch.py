@@ -5,6 +5,7 @@ any executor, and they give the optimizer true sizes to plan the next joins with
 """
 
 import tempfile
+from collections.abc import Sequence
 from typing import Self
 from uuid import uuid4
 
@@ -58,6 +59,21 @@ class Scratch:
         self._tables += 1
         return materialize(rows, f"{self._folder}/{name or self._tables}")
 
+    def keep_bucketed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``keep``, in one sorted bucket of ``keys`` per shuffle partition.
+
+        Spark reads buckets only by way of its catalog, which lists the table until it is resolved.
+        """
+        spark, name = self._spark, f"buckets_{uuid4().hex}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        system, location = files.resolve(spark, f"{self._folder}/{name}")
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        try:
+            writer.saveAsTable(name, "parquet", path=system.makeQualified(location).toString())
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def __enter__(self) -> Self:
         return self
 

@@ -44,6 +44,29 @@ def test_salted_join_spreads_a_hot_key_over_all_tasks(spark):
     assert len(sizes) == 8 and max(sizes) < 2000
 
 
+def test_salted_join_divides_identical_rows(spark):
+    rows = spark.range(8000, numPartitions=40).select((F.col("id") >= 0).cast("long").alias("key"))
+    joined = lookup(rows, spark.range(2).toDF("key"), "key")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 3000
+
+
+@pytest.mark.parametrize("keys", [3, 300])
+def test_bucketed_rows_are_joined_and_grouped_where_they_lie(spark, keys):
+    def shuffles(result) -> int:
+        return result._jdf.queryExecution().executedPlan().toString().count("Exchange hash")
+
+    rows = spark.range(600).withColumn("key", F.col("id") % keys)
+    table = spark.range(keys).select((F.col("id") % keys).alias("key"), F.lit("x").alias("label"))
+    with Scratch(spark, "buckets") as scratch:
+        stored = HotKeys.find(rows, "key").spread(rows, "key").bucketed(scratch)
+        assert bool(stored.hot) == (keys == 3)
+        assert shuffles(stored.rows.groupBy(*stored.columns).count()) == 0
+        assert shuffles(stored.join(table)) == 1
+        assert_rows(stored.join(table), tuples(rows.join(table, "key")))
+        assert not spark.catalog.listTables(pattern="buckets*")
+
+
 def test_positions_run_on_across_ranges(spark):
     rng = random.Random(1)
     rows = [(rng.choice("aaab"), rng.choice([0, 0, 0, 1, 2]), item) for item in range(500)]
