@@ -3,6 +3,9 @@
 Groups start at random. Then, in turn, each post learns how much more than expected each group
 attends to it, and each user joins the group that best explains the posts they attended to. Both
 steps are sums over the table of users' posts; users are never compared with each other.
+
+That table is bucketed by user once. Each pass labels it there and moves it into buckets by post,
+where both the posts' sums and the join back to them need no further shuffle.
 """
 
 from typing import NamedTuple
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.hashing import hashed_choice
-from daybrief.operators.skew import HotKeys
+from daybrief.operators.skew import HotKeys, SaltedRows
 from daybrief.storage.scratch import Scratch
 
 TASTES = 12
@@ -48,25 +51,26 @@ def learn_tastes(
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
     pairs = pairs.select("user_id", "post_id", "date", "attention")
+    by_user = hot_users.spread(pairs, "user_id").bucketed(scratch)
     attention = pairs.agg(F.sum("attention")).first()[0] or 1
     grouped = pairs.withColumn("taste", hashed_choice(TASTES, 1, "user_id"))
     fits = []
     # Groups grow out of noise, at first by tiny steps, so a gain is judged against the fit so far.
     while len(fits) < 2 or fits[-1] - fits[-2] > tolerance * abs(fits[-1]):
         with Scratch(pairs.sparkSession, "taste-pass") as this_pass:
-            grouped = this_pass.keep(grouped) if fits else grouped
-            informed = hot_posts.join(grouped, _audiences(grouped, this_pass), "post_id")
-            members = scratch.keep(_best_tastes(informed))
+            by_post = hot_posts.spread(grouped, "post_id").bucketed(this_pass)
+            members = scratch.keep(_best_tastes(by_post.join(_audiences(by_post, this_pass))))
         evidence = members.agg(F.sum(F.col("evidence").cast("decimal(38,0)"))).first()[0] or 0
         fits.append(float(evidence) / _PRECISION / attention)
-        grouped = hot_users.join(pairs, members.drop("evidence"), "user_id")
+        grouped = by_user.join(members.drop("evidence"))
 
-    grouped = scratch.keep(grouped)
+    by_post = hot_posts.spread(grouped, "post_id").bucketed(scratch)
     appeal = F.array(*(_appeal(taste, F.lit(0)) for taste in range(TASTES))).alias("appeal")
-    return Tastes(grouped, _audiences(grouped, scratch).select("post_id", appeal), fits[-1])
+    posts = _audiences(by_post, scratch).select("post_id", appeal)
+    return Tastes(by_post.rows.select(*grouped.columns), posts, fits[-1])
 
 
-def _audiences(grouped: DataFrame, scratch: Scratch) -> DataFrame:
+def _audiences(by_post: SaltedRows, scratch: Scratch) -> DataFrame:
     """Per post and taste, the attention that it ``got`` and that it was ``due`` by chance.
 
     Chance is the tastes' shares among the posts of the same day. Otherwise the groups would
@@ -74,10 +78,13 @@ def _audiences(grouped: DataFrame, scratch: Scratch) -> DataFrame:
     """
     attention, own_taste = F.col("attention"), F.col("taste")
     got = (F.sum(F.when(own_taste == taste, attention).otherwise(0)) for taste in range(TASTES))
+    first_day = F.min("date").alias("date")
+    parts = by_post.rows.groupBy(*by_post.columns).agg(
+        first_day, F.sum(attention).alias("total"), F.array(*got).alias("got")
+    )
+    whole = F.array(*(F.sum(F.col("got")[taste]) for taste in range(TASTES)))
     posts = scratch.keep(
-        grouped.groupBy("post_id").agg(
-            F.min("date").alias("date"), F.sum(attention).alias("total"), F.array(*got).alias("got")
-        )
+        parts.groupBy("post_id").agg(first_day, F.sum("total").alias("total"), whole.alias("got"))
     )
     shares = (F.sum(F.col("got")[taste]) / F.sum("total") for taste in range(TASTES))
     # The broadcast holds one row per calendar day.
