@@ -8,7 +8,8 @@
 3. Each shard compiles an Aho-Corasick automaton of the confirmed passages that can occur in it,
    and all its documents stream through that to locate every occurrence.
 
-A document meets only one automaton, so the work grows in step with the corpus.
+A document meets only one automaton, so the work grows in step with the corpus. A row that is
+repeated often enough to overfill a shard goes through all this as a few stand-ins.
 """
 
 import math
@@ -25,19 +26,20 @@ from xxhash import xxh3_64_digest
 from daybrief.llm.columns import whole_text
 from daybrief.llm.word_stream import Minimizers, WordStream, count_up, merge_spans
 from daybrief.llm.workers import column_function, keep_result
-from daybrief.operators.skew import lookup
+from daybrief.operators.skew import SALTS, HotKeys, lookup
 from daybrief.storage.scratch import Scratch
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RESULT = (
     "doc_id long, n_words long, n_removed long, text binary, "
-    "removed array<struct<start: long, end: long>>"
+    "removed array<struct<start: long, end: long>>, copies int"
 )
 _STRETCHES = "key long, shard long, start long, windows long, in_shard boolean, words binary"
 _PASSAGES = "shard long, start long, end long, in_shard boolean"
 
 _WINDOWS_PER_STRETCH = 64
 _POSITION_BITS = 32
+_COPIES_PER_STAND_IN = 100_000
 
 
 def remove_repeated_passages(
@@ -54,9 +56,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError(f"a window has at least one word, got {window}")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total_bytes / shard_bytes)))
-    texts = texts.withColumn("shard", shard)
+    texts = deal_into_shards(texts, shard_bytes)
 
     report, confirm, remove = (partial(step, window) for step in (_report, _confirm, _remove))
     # Both passes over the shards are in one plan, where they share a single shuffle of the texts.
@@ -65,7 +65,37 @@ def remove_repeated_passages(
     by_key = stretches.repartition("key").sortWithinPartitions("key")
     passages = by_key.mapInArrow(confirm, _PASSAGES).groupBy("shard")
     cleaned = texts.groupBy("shard").cogroup(passages).applyInArrow(remove, _RESULT)
-    return cleaned.withColumn("text", F.col("text").cast("string"))
+    each_copy = cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return each_copy.drop("copies").withColumn("text", F.col("text").cast("string"))
+
+
+def deal_into_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Rows of ``doc_id`` and ``text``, each with its ``shard`` and the ``copies`` it stands for.
+
+    No hash can part identical rows, so those that outweigh a shard are counted before the shuffle.
+    At least two stand-ins share the count, so that their windows still recur.
+    """
+    texts = texts.withColumn("identity", F.xxhash64("doc_id", "text"))
+    weight = F.sum(F.octet_length("text") + 8).alias("bytes")
+    with Scratch(texts.sparkSession, "row-weights") as scratch:
+        weights = scratch.keep(texts.groupBy("identity").agg(F.count("*").alias("count"), weight))
+        shards = math.ceil((weights.agg(F.sum("bytes")).first()[0] or 1) / shard_bytes)
+        heavy = HotKeys.above(weights.where(F.col("count") > 2), "identity", "bytes", shard_bytes)
+
+    rows = heavy.with_salts(texts, "identity")
+    is_heavy, count, parts, part = F.col(SALTS) > 1, *map(F.col, ("count", "parts", "part"))
+    stand_ins = (
+        rows.where(is_heavy)
+        .groupBy("doc_id", "text", "identity")
+        .count()
+        .withColumn("parts", F.least(count, F.ceil(count / _COPIES_PER_STAND_IN) + 1))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("copies", F.floor((count + part) / parts).cast("int"))
+        .select("doc_id", "text", F.xxhash64("identity", part), "copies")
+    )
+    single = rows.where(~is_heavy).select("doc_id", "text", "identity", F.lit(1).alias("copies"))
+    shard = F.pmod("identity", F.lit(shards)).alias("shard")
+    return single.union(stand_ins).select("doc_id", "text", "copies", shard)
 
 
 def _recurring_anchors(texts: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
@@ -155,6 +185,7 @@ def _remove(window: int, shard: pa.Table, passages: pa.Table) -> pa.Table:
             "n_removed": np.diff(np.append(0, np.cumsum(ends - starts))[offsets]),
             "text": pa.array(stream.texts(is_kept), pa.binary()),
             "removed": pa.ListArray.from_arrays(offsets.astype(np.int32), spans),
+            "copies": shard["copies"],
         }
     )
 

@@ -2,9 +2,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybrief.llm import queries
-from daybrief.llm.substring_dedup import remove_repeated_passages
+from daybrief.llm.substring_dedup import deal_into_shards, remove_repeated_passages
 from tests.llm.corpora import assert_matches_statement, documents, odd_rows, prose
 
 
@@ -54,6 +55,22 @@ def test_dense_chance_repeats_match_brute_force(spark, settings, window, alphabe
     assert found == brute_force(rows, window)
 
 
+def test_masses_of_identical_rows_match_brute_force(spark):
+    passage = prose(1, 60)
+    rows = [(1, passage)] * 301 + [(None, "too short to recur")] * 500 + [(None, None)] * 700
+    rows += [(2, f"{prose(2, 40)} {passage}"), (3, prose(3, 80)), *[(4, prose(4, 900))] * 3]
+    assert cleaned(spark, rows, shard_bytes=4000) == brute_force(rows, 35)
+
+
+def test_identical_rows_do_not_pile_up_in_one_shard(spark):
+    doc_id = F.when(F.col("id") < 1000, F.col("id")).alias("doc_id")
+    texts = spark.range(400_003).select(doc_id, F.lit(b"the same words").alias("text"))
+    dealt = deal_into_shards(texts, shard_bytes=2000).collect()
+    assert sum(row.copies for row in dealt) == 400_003
+    assert max(row.copies for row in dealt) <= 100_000
+    assert max(Counter(row.shard for row in dealt).values()) < 10
+
+
 def test_windows_do_not_span_two_documents(spark):
     rows = [(1, "a b"), (2, "c d"), (3, "a b c d"), (4, "b c")]
     assert all(n_removed == 0 for _, _, n_removed, *_ in cleaned(spark, rows, window=3))
