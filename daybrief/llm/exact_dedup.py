@@ -2,8 +2,9 @@
 
 Sampled splitters cut the normalised texts into ranges, Spark's external sort brings equal texts
 together inside each range, and every row is compared in full with the one before it. The range key
-ends in the document's id, so a huge group of copies is cut into as many ranges as it fills. The
-runs at the edges of the ranges are then compared, again in full, and joined up.
+ends in a hash of the row's id and input partition, so a huge group of copies is cut into many
+ranges even if its ids are all alike. The runs at the edges of the ranges are then compared, again
+in full, and joined up.
 """
 
 from typing import Literal
@@ -83,7 +84,8 @@ def _compare_neighbours(docs: DataFrame, keep: Keep) -> DataFrame:
         raise ValueError(f"keep is one of {sorted(_PREFERENCE)}, got {keep!r}")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     normalised = lower_ascii(whole_text("row.text")).cast("binary")
-    key = F.format_string("%s %016x", let(normalised, _text_key), F.xxhash64("doc_id"))
+    spread = F.xxhash64("doc_id", F.spark_partition_id())
+    key = F.format_string("%s %016x", let(normalised, _text_key), spread)
     splitters = Splitters.sample(rows, key, docs.count())
     dealt = splitters.deal(rows.withColumn("range", splitters.range_of(key)))
 

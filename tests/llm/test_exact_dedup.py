@@ -47,6 +47,17 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     assert_same_documents(kept, (group[0] for group in groups_in_order("largest").values()))
 
 
+def test_identical_rows_are_spread_over_ranges_and_still_form_one_group(spark):
+    docs = spark.range(4000, numPartitions=40).select(
+        F.lit(7).cast("long").alias("doc_id"), F.lit("same text").alias("text")
+    )
+    marked = mark_exact_duplicates(docs)
+    verdicts = Counter(tuples(marked.select("keep_id", "group_size", "kept")))
+    assert verdicts == {(7, 4000, True): 1, (7, 4000, False): 3999}
+    assert len(marked.inputFiles()) > 4
+    assert tuples(drop_exact_duplicates(docs)) == [(7, "same text")]
+
+
 def test_no_documents(spark):
     assert mark_exact_duplicates(documents(spark, [])).isEmpty()
     assert_same_documents(drop_exact_duplicates(documents(spark, [])), [])
