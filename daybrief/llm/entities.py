@@ -34,6 +34,19 @@ TITLES = {
     "male": "Mr Herr Monsieur Sr Señor господин".split(),
     "unknown": "Dr Prof".split(),
 }
+# Phrases with which people give their name. Like a title, they mark a name that is on no list.
+_INTRODUCTIONS = (
+    *("my name is", "mein Name ist", "ich heiße", "je m'appelle", "je m’appelle"),
+    *("me llamo", "mi nombre es", "меня зовут"),
+)
+# Kinds of street, by where they stand: after the name, joined to it, or before it. They stay.
+_STREET_AFTER = r"Street|Avenue|Road|Lane|Boulevard|Terrace|St\.|Ave\.|Rd\.|Blvd\."
+_STREET_JOINED = "straße|strasse|gasse|allee"
+_STREET_BEFORE = r"[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida|[Уу]лица|ул\.|[Пп]роспект"
+_STREET_PARTICLE = "de|del|des|du|la|las|los"
+STREET_WORDS = regex.compile(
+    rf"((?:\b(?:{_STREET_BEFORE}|{_STREET_PARTICLE}|д\.)|{_STREET_JOINED}) )"
+)
 # Family-name endings that show gender. They stay, and only the stem is replaced.
 _GENDERED_ENDING = regex.compile(r"(?<=..)(?:[оеё]ва?|ина?|ск(?:ая|ий)|[οηαόήά]ς|ο[υύ])$")
 # What the access tokens of well-known services start with.
@@ -41,6 +54,9 @@ _TOKEN_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-
 _SECRET_NAME = r"password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
+_HOUSE = r"\b[0-9]{1,5}[A-Za-z]?\b"
+_STREET_NAME = r"\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}"
+_NAMED_STREET = rf"\b(?:{_STREET_BEFORE}) (?:(?:{_STREET_PARTICLE}) ){{0,2}}{_STREET_NAME}"
 
 # Each kind of entity, most specific first, with a cheap test that any text holding one passes and
 # the pattern that finds it. What stands before ``\K`` is context, and is not replaced.
@@ -53,6 +69,8 @@ _PATTERNS = (
         r"""(?:(["'])\K[^"'\n]{4,}+(?=\1)|["']?\K(?:(?<==)|(?=\S{0,64}[0-9]))[^\s"']{5,}\w)""",
     ),
     ("secret", _TOKEN_PREFIX, rf"\b(?:{_TOKEN_PREFIX})\K[A-Za-z0-9_-]{{16,}}"),
+    ("secret", "Bearer ", r"\bBearer \K(?=\S{0,64}[0-9])[A-Za-z0-9._~+/-]{15,}[A-Za-z0-9]"),
+    ("secret", "PRIVATE KEY-", r"-BEGIN [A-Z ]{0,12}PRIVATE KEY-++\s*+\K[A-Za-z0-9+/=\r\n]{16,}"),
     (
         "iban",
         r"[A-Z]{2}[0-9]{2}",
@@ -81,11 +99,27 @@ _PATTERNS = (
         r"\+[0-9]",
         r"(?<!\w)\+(?:[17]|[0-9]{2}(?:[0-9](?=[ .(-]))?)[ .-]?\(?\K[0-9](?:\)?[ .-]?[0-9]){6,11}\b",
     ),
+    ("address", _STREET_AFTER, rf"{_HOUSE} {_STREET_NAME}(?= (?:{_STREET_AFTER})(?!\w))"),
+    (
+        "address",
+        f"(?:{_STREET_JOINED}) [0-9]",
+        rf"\b\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_JOINED}) {_HOUSE}",
+    ),
+    (
+        "address",
+        f"(?:{_STREET_BEFORE}) ",
+        rf"{_HOUSE},? {_NAMED_STREET}|{_NAMED_STREET},? (?:д\. )?{_HOUSE}",
+    ),
 )
 _DETECTORS = [(kind, regex.compile(hint), regex.compile(rule)) for kind, hint, rule in _PATTERNS]
 
 _LISTED_NAMES = sorted(name for names in GIVEN_NAMES.values() for name in names)
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
+_GENDER_OF_TITLE |= {
+    first + phrase[1:]: "unknown"
+    for phrase in _INTRODUCTIONS
+    for first in (phrase[0], phrase[0].upper())
+}
 _NAME_HINT = rf"(?:{'|'.join([*_LISTED_NAMES, *_GENDER_OF_TITLE])})\.? \p{{Lu}}"
 _NAME_WORD = regex.compile(r"\b\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b")
 _FULL_NAME = regex.compile(
@@ -131,13 +165,14 @@ def _canonical(kind: str, written: str) -> str:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Full names and titled names, and the same words wherever else they stand in the text."""
+    """Full, titled and introduced names, and the same words wherever else the text has them."""
     kinds = {}
     for match in _FULL_NAME.finditer(text):
-        gender = _GENDER_OF_TITLE.get(next(iter(match.captures("title")), None))
-        for given in match.captures("given"):
-            kinds.setdefault(given, "given_name" if given in _LISTED_NAMES else f"{gender}_name")
-        kinds.setdefault(match["family"], "family_name")
+        implied = map(_GENDER_OF_TITLE.get, match.captures("title"))
+        gender = next((gender for gender in implied if gender != "unknown"), "unknown")
+        parts = dict.fromkeys(match.captures("given"), f"{gender}_name")
+        for word, kind in (parts | {match["family"]: "family_name"}).items():
+            kinds.setdefault(word, "given_name" if word in _LISTED_NAMES else kind)
     for match in _NAME_WORD.finditer(text) if kinds else ():
         if kind := kinds.get(match[0]):
             word = _GENDERED_ENDING.sub("", match[0]) if kind == "family_name" else match[0]

@@ -1,12 +1,13 @@
 """Keyed stand-ins that look like the entity they replace."""
 
 import hmac
+import re
 import string
 import unicodedata
 from functools import cache
 from random import Random
 
-from daybrief.llm.entities import GIVEN_NAMES, NUMBERS
+from daybrief.llm.entities import GIVEN_NAMES, NUMBERS, STREET_WORDS
 
 # Vowels and consonants of each script. Swapping within a class keeps a word pronounceable.
 _LETTER_CLASSES = (
@@ -47,6 +48,8 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
         return random.choice("2345678") + _scramble(random, value[1:] + "0" * extra)
     if kind == "email":
         return _scramble(random, value.replace("@", "0" * extra + "@"))
+    if kind == "address":
+        return _other_address(random, value + value[-1] * extra)
     if kind in ("secret", "ipv6"):
         is_hex = all(char in string.hexdigits for char in value if char.isalnum())
         return _scramble(random, value + "0" * extra, ("abcdef",) if is_hex else _LETTER_CLASSES)
@@ -82,6 +85,13 @@ def _next_name(key: bytes, name: str) -> str:
     return cycle[(cycle.index(name) + 1) % len(cycle)]
 
 
+def _other_address(random: Random, address: str) -> str:
+    """Another name and house number for the same kind of street."""
+    parts = STREET_WORDS.split(address)
+    parts[::2] = [_scramble(random, part) for part in parts[::2]]
+    return re.sub(r"\b0", random.choice("123456789"), "".join(parts))
+
+
 def _scramble(random: Random, value: str, classes: tuple[str, ...] = _LETTER_CLASSES) -> str:
     return "".join(random.choice(_look_alikes(char, classes)) for char in value)
 
