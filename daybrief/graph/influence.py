@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.rows import fan_out, record
 from daybrief.operators.daily import totals
-from daybrief.operators.skew import HotKeys
+from daybrief.operators.skew import HotKeys, SaltedRows
 from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 DAMPING = 0.85
@@ -37,12 +37,13 @@ def influence(
         users = scratch.keep(_message_totals(links))
         senders = users.select(F.col("node").alias("src"), "sent")
         share = (damping * F.col("weight") / F.col("sent")).alias("share")
-        flows = scratch.keep(hubs.join(links, senders, "src").select("src", "dst", share))
+        shares = hubs.join(links, senders, "src").select("src", "dst", share)
+        flows = hubs.spread(shares, "src").bucketed(scratch)
 
         state = users.select("node", F.lit(1.0).alias("mass"), F.lit(1.0).alias("gain"))
         error = math.inf
         while error > tolerance / (1 + tolerance):
-            state = scratch.keep(_advance(state, flows, hubs))
+            state = scratch.keep(_advance(state, flows))
             error, mean = state.agg(_error_bound(damping), F.avg("mass")).first()
 
         scores = users.join(state, "node").select(
@@ -51,13 +52,13 @@ def influence(
         return materialize(scores, new_folder(spark, "influence"))
 
 
-def _advance(state: DataFrame, flows: DataFrame, hubs: HotKeys) -> DataFrame:
+def _advance(state: DataFrame, flows: SaltedRows) -> DataFrame:
     """One pass: each node's new mass, and its gain in this pass and in the one before."""
     own = state.select(F.col("node").alias("src"), F.lit(1.0).alias("mass"))
     passed_on = (F.col("dst").alias("src"), (F.col("mass") * F.col("share")).alias("mass"))
     masses = state.select(F.col("node").alias("src"), "mass")
     for _ in range(_STEPS_PER_PASS):
-        inflow = hubs.join(flows, masses, "src").select(*passed_on)
+        inflow = flows.join(masses).select(*passed_on)
         masses = inflow.unionByName(own).groupBy("src").agg(*totals("mass"))
     return state.join(masses.toDF("node", "new_mass"), "node").select(
         "node",
