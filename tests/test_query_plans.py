@@ -63,10 +63,15 @@ def test_window_filter_reaches_every_scan_but_that_of_history(spark, sample_dir)
 def test_report_on_events_stored_by_day_opens_only_its_window(spark, awkward_dir, tmp_path):
     conform_events(spark, awkward_dir, str(tmp_path))
     report = plans.feed_daily(spark, str(tmp_path))
-    for folder in (tmp_path / "feed_actions.parquet").glob("date=*"):
-        if not "date=2024-01-24" <= folder.name <= "date=2024-01-30":
-            for path in folder.glob("*.parquet"):
-                path.write_text("Corrupted on purpose for this test: opening it would fail.")
+    outside = [
+        path
+        for folder in (tmp_path / "feed_actions.parquet").glob("date=*")
+        if not "date=2024-01-24" <= folder.name <= "date=2024-01-30"
+        for path in folder.rglob("*.parquet")
+    ]
+    assert outside
+    for path in outside:
+        path.write_text("Corrupted on purpose for this test: opening it would fail.")
     assert report.collect() == plans.feed_daily(spark, awkward_dir).collect()
 
 
