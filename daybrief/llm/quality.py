@@ -3,7 +3,7 @@
 There is no shuffle and no Python. A null text counts as empty, and a ratio over nothing is zero.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -51,6 +51,7 @@ _SYMBOL = r"[#*$%&|<>]"
 _BULLET_LINE = r"^\s*[-*•‣◦]"
 _ELLIPSES = ("...", "…")
 _REPEAT_WINDOW = 3
+_START_BITS = 31
 
 
 def assess_quality(
@@ -108,23 +109,37 @@ def _counts(text: Column, stop_words: Iterable[str]) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, which keeps long texts at n log n."""
-    count = F.size(words) - (_REPEAT_WINDOW - 1)
-
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(_REPEAT_WINDOW)))
-        return record(phrase=phrase, start=start)
-
-    def covered(ordered: Column) -> Column:
-        def places(later: Column) -> Column:
-            starts = (ordered[index]["start"] for index in (later - 1, later))
-            return F.concat(*(F.sequence(start, start + (_REPEAT_WINDOW - 1)) for start in starts))
-
-        repeats = F.filter(
-            F.sequence(F.lit(1), count - 1),
-            lambda later: ordered[later]["phrase"] == ordered[later - 1]["phrase"],
-        )
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
-
-    windows = F.transform(F.sequence(F.lit(0), count - 1), window)
-    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    """Only windows that share a hash are spelled out and compared: numbers sort much faster."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _REPEAT_WINDOW))]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return record(phrase=F.concat_ws(" ", *window(start)), start=start)
+
+    def places(repeat: Column) -> Column:
+        return F.sequence(repeat["start"], repeat["start"] + (_REPEAT_WINDOW - 1))
+
+    last_start = F.size(words) - _REPEAT_WINDOW
+    tags = F.transform(F.sequence(F.lit(0), last_start), hashed)
+    suspects = _sharing_a_key(tags, lambda tag: F.shiftright(tag, _START_BITS))
+    repeats = _sharing_a_key(F.transform(suspects, spelled), lambda suspect: suspect["phrase"])
+    covered = F.array_distinct(F.flatten(F.transform(repeats, places)))
+    return F.when(last_start > 0, F.size(covered)).otherwise(0)
+
+
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` occurs twice or more, in n log n. Items must sort by key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_an_equal)

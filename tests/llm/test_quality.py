@@ -57,6 +57,14 @@ def test_counts_match_brute_force(spark, tmp_path, sample_dir):
     assert not any(base_failed and kept for *_, base_failed, kept, _ in verdicts)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    """With two bits left for the hash, nearly every window collides with others."""
+    monkeypatch.setattr("daybrief.llm.quality._START_BITS", 62)
+    texts = [CLEAN, *SPOILED.values()]
+    assessed = assess_quality(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.n_repeat_words for row in assessed] == [plain_counts(text)[4] for text in texts]
+
+
 def test_each_rule_catches_its_own_case(spark):
     assessed = assess_quality(documents(spark, enumerate(SPOILED.values()))).orderBy("doc_id")
     assert [row.broken_rules for row in assessed.collect()] == [[name] for name in SPOILED]
