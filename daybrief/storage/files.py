@@ -42,6 +42,18 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.listFiles(location, True).hasNext()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder; 0 if there is neither."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since the epoch."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, a marker is never seen half written."""
     system, location = resolve(spark, path)

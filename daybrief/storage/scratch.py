@@ -5,7 +5,9 @@ any executor, and they give the optimizer true sizes to plan the next joins with
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -15,6 +17,8 @@ from daybrief.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ENCLOSURE: ContextVar[str | None] = ContextVar("enclosure", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -29,8 +33,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """A path that nothing has used yet, by default inside the shared folder."""
-    return f"{parent or shared_folder(spark)}/{label}-{uuid4().hex}"
+    """A path that nothing has used yet, by default inside the ``enclosure`` or shared folder."""
+    return f"{parent or _ENCLOSURE.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def enclosure(spark: SparkSession, label: str) -> Iterator[None]:
+    """Gather all working data of a ``with`` block in one new folder, and remove that afterwards.
+
+    This takes in the results that operators keep, and happens after a failure too. Whatever is to
+    outlast the block must be written to a path that was chosen outside it.
+    """
+    scratch = Scratch(spark, label)
+    outer = _ENCLOSURE.set(scratch.folder)
+    try:
+        yield
+    finally:
+        _ENCLOSURE.reset(outer)
+        scratch.remove()
+
+
+def is_enclosed() -> bool:
+    return _ENCLOSURE.get() is not None
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:
@@ -42,7 +66,8 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
 class Scratch:
     """A private folder for intermediate tables, removed when its ``with`` block succeeds.
 
-    After a failure the folder stays, for inspection or recovery.
+    After a failure the folder stays, for inspection or recovery. Inside an ``enclosure`` it lasts
+    as long as that does.
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
@@ -74,10 +99,13 @@ class Scratch:
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def remove(self) -> None:
+        system, own_folder = files.resolve(self._spark, self._folder)
+        system.delete(own_folder, True)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error_type is None:
-            system, own_folder = files.resolve(self._spark, self._folder)
-            system.delete(own_folder, True)
+        if error_type is None and not is_enclosed():
+            self.remove()
