@@ -25,6 +25,16 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
+def sortable_key(label: Column, nulls_last: bool = False) -> Column:
+    """A string that sorts like ``label``, bytewise, but is never null and so can be joined on."""
+    return F.coalesce(F.concat(F.lit("="), label), F.lit(">" if nulls_last else "<"))
+
+
+def label_of(key: Column) -> Column:
+    """The inverse of ``sortable_key``."""
+    return F.when(key.startswith("="), F.substr(key, F.lit(2)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.llm.columns import constant_array, let
+from daybrief.storage.scratch import Scratch
 
 _SAMPLES_PER_RANGE = 32
 _MOST_SAMPLES = 1_000_000
@@ -87,3 +88,37 @@ def running_total(
         .withColumn("total", F.col("total") + F.col("carry"))
         .drop("range", "carry")
     )
+
+
+def sum_before(
+    rows: DataFrame, name: str, value: Column, group: str, order: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows that precede each in its non-null ``group``.
+
+    Groups may have any size and number. Ties in ``order`` keep the order of the input. The result
+    reads from ``scratch``.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = scratch.keep(rows.withColumn("tie", F.monotonically_increasing_id()))
+    dealt = rows.repartitionByRange(ranges, group, *order, "tie")
+    dealt = scratch.keep(dealt.withColumn("range", F.spark_partition_id()))
+
+    # Only a range's first and last group reach into others, so the broadcast has two rows a range.
+    edges = (extreme(group).over(Window.partitionBy("range")) for extreme in (F.min, F.max))
+    earlier = Window.partitionBy(group).orderBy("range")
+    carries = (
+        dealt.groupBy("range", group)
+        .agg(F.sum(value).alias("own"))
+        .withColumn("at_edge", F.col(group).isin(*edges))
+        .where("at_edge")
+        .select("range", group, (F.sum("own").over(earlier) - F.col("own")).alias("carry"))
+    )
+    in_order = Window.partitionBy("range", group).orderBy(*order, "tie")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        dealt.repartitionById(ranges, "range")
+        .withColumn(name, F.sum(value).over(so_far) - value)
+        .join(F.broadcast(carries), ["range", group], "left")
+        .withColumn(name, F.col(name) + F.zeroifnull("carry"))
+        .drop("range", "tie", "carry")
+    )

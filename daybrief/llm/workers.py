@@ -13,10 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from daybrief.session import temporary_settings
 from daybrief.storage import files
-from daybrief.storage.scratch import materialize, new_folder
+from daybrief.storage.scratch import is_enclosed, materialize, new_folder
 
 _SLICE_SIZE = 4 << 20
 
@@ -68,7 +70,28 @@ def column_function(
     return apply.asNondeterministic()
 
 
+def value_function(spark: SparkSession, compute: Callable, returns: str) -> Callable[..., Column]:
+    """``column_function`` for a function of Python values, in which a struct is a dictionary."""
+    result_type = arrow_type(returns)
+
+    def compute_all(*arrays: pa.Array) -> pa.Array:
+        return pa.array(map(compute, *map(python_values, arrays)), result_type)
+
+    return column_function(spark, compute_all, returns)
+
+
+def arrow_type(ddl: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
+def python_values(array: pa.Array) -> Iterator:
+    """The values one at a time, as Python objects take many times the memory."""
+    return (value.as_py() for value in array)
+
+
 def _slices(values: pa.Array) -> Iterator[slice]:
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     filled = np.cumsum(measure(values).fill_null(0).to_numpy()) // _SLICE_SIZE
     cuts = np.flatnonzero(np.diff(filled)) + 1
@@ -80,3 +103,8 @@ def keep_result(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
         return materialize(rows, new_folder(spark, label))
+
+
+def hand_over(rows: DataFrame, label: str) -> DataFrame:
+    """Let a result outlast the working tables that it reads. In an enclosure it does so anyway."""
+    return rows if is_enclosed() else keep_result(rows, label)

@@ -19,7 +19,8 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
     "row range content position edge opens kept size order total shard identity fingerprint "
-    "mentions entities number n_words piece_id copy a.b"
+    "mentions entities number n_words piece_id copy a.b tree rank digest pool start taken block "
+    "rows whole edits tie"
 ).split()
 
 _SYLLABLES = "ka lo mi nu pe ra si to vu ze an er il om ut".split()
@@ -68,10 +69,19 @@ def as_table(rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=True)) for row in rows], SCHEMA)
 
 
+def with_extras(rows: DataFrame) -> DataFrame:
+    """Add columns whose names could get in the way."""
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
+
+
 def documents(spark, rows: Iterable[tuple]) -> DataFrame:
-    """The rows in several partitions, with extra columns whose names could get in the way."""
-    extras = (F.lit(name).alias(name) for name in CLASHING_NAMES)
-    return spark.createDataFrame(as_table(rows)).repartition(3, "doc_id").select("*", *extras)
+    """The rows in several partitions, ``with_extras``."""
+    return with_extras(spark.createDataFrame(as_table(rows)).repartition(3, "doc_id"))
+
+
+def conversations(spark, rows: Iterable[tuple]) -> DataFrame:
+    columns = "conv_id long, turn long, role string, text string"
+    return with_extras(spark.createDataFrame(list(rows), columns))
 
 
 def assert_same_documents(result: DataFrame, expected: Iterable[tuple]) -> None:
