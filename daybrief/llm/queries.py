@@ -8,6 +8,7 @@ from daybrief.llm.bpe import BytePairCodec
 from daybrief.llm.chunks import tokenizer_file
 from daybrief.llm.columns import is_held_out, whole_text
 from daybrief.llm.exact_dedup import mark_exact_duplicates
+from daybrief.llm.mixing import mix_sources
 from daybrief.llm.packing import pack
 from daybrief.llm.pieces import cut_into_pieces
 from daybrief.llm.pii import replace_entities
@@ -108,3 +109,10 @@ def shard_assignment(spark: SparkSession, data_dir: str, map_dir: str | None = N
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy of its text that stays, and the number of copies."""
     return mark_exact_duplicates(read_table(spark, data_dir), settings.KEPT_COPY)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document, and its source's target."""
+    docs = read_table(spark, data_dir)
+    mix = mix_sources(docs, settings.SOURCE_WEIGHTS, settings.MIX_BUDGET, settings.MAX_REPEATS)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -8,6 +8,12 @@ MAX_BIT_DISTANCE = 4
 PASSAGE_WORDS = 35
 SHARDS = 24
 
+# The weights of the sources in order of name, repeating; the mix's size as a multiple of the
+# corpus; and how often it may use a word.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_BUDGET = 1.5
+MAX_REPEATS = 2
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
