@@ -103,8 +103,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return HotKeys.find(rows, key).join(rows, table, key, how)
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFrame:
-    """Inner join to a ``table`` with few rows per key, by key and salt whatever a key's size.
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a ``table`` with few rows per key, salted whatever a key's size.
 
     The salt is a hash of the column ``by``, which should vary within a key. ``table`` is copied
     only to the salts that a key's rows use, so rare keys cost no copies. This reads ``rows`` twice.
@@ -112,7 +114,7 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFra
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(by), F.lit(salts)))
     copies = salted.select(key, _SALT).distinct().join(table, key)
-    return salted.join(copies, [key, _SALT]).drop(_SALT)
+    return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 
 def join_small(events: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -94,16 +94,22 @@ def data_files(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*.parquet") if path.is_file()}
 
 
-def records_read(spark, action: Callable[[], object]) -> int:
-    """The rows that all jobs read from files while ``action`` runs, by Spark's task metrics."""
+def task_totals(spark, action: Callable[[], object], *metrics: str) -> list[int]:
+    """Spark's task metrics, such as ``inputRecords``, summed over all jobs that ``action`` runs."""
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
     action()
     context.listenerBus().waitUntilEmpty()
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(s).inputRecords() for s in stages if tracker.getStageInfo(s))
+    numbers = {stage for job in jobs for stage in job.stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in numbers if tracker.getStageInfo(stage)]
+    return [sum(getattr(stage, metric)() for stage in stages) for metric in metrics]
+
+
+def records_read(spark, action: Callable[[], object]) -> int:
+    """The rows that all jobs read from files while ``action`` runs."""
+    return task_totals(spark, action, "inputRecords")[0]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
