@@ -66,6 +66,9 @@ class Blocks:
         whole, cut = (blocks.withColumns(columns) for blocks in (self.whole, self.cut))
         return replace(self, whole=whole, cut=cut)
 
+    def drop(self, name: str) -> Self:
+        return replace(self, whole=self.whole.drop(name), cut=self.cut.drop(name))
+
     def scan(
         self, name: str, summary: Column, resolve: Callable[[Iterable], Sequence], returns: str
     ) -> Self:

@@ -1,21 +1,37 @@
 """From plain-text transcripts to canonical chat turns.
 
-Each transcript is parsed where it lies, without a shuffle. Fitting sums a few hundred counts.
+A transcript that is one value is parsed where it lies, without a shuffle. One that is spread over
+many rows, and may be too long for a task, is decoded in blocks: the speakers' names and the scores
+of all states are carried across the cuts, so it gets the same single Viterbi path. Fitting sums a
+few hundred counts.
 """
 
-import pyarrow as pa
+from collections.abc import Iterable
+from functools import partial
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.llm.columns import valid_text
-from daybrief.llm.speakers import SpeakerModel, events
-from daybrief.llm.workers import column_function
+from daybrief.functions.rows import record
+from daybrief.llm import speakers
+from daybrief.llm import transcript_lines as seen
+from daybrief.llm.blocks import BLOCK_ROWS, Blocks
+from daybrief.llm.columns import is_held_out, valid_text
+from daybrief.llm.routes import MOVES, Move
+from daybrief.llm.speakers import SpeakerModel
+from daybrief.llm.transcript_lines import Context, Openings, split_rows
+from daybrief.llm.workers import hand_over, value_function
+from daybrief.storage.scratch import Scratch
 
 # The delimiters of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-_TURNS = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
-_EVENTS = pa.list_(pa.struct(dict.fromkeys(("table", "value", "state"), pa.int32())))
+_TURNS = "array<struct<role: string, content: string>>"
+_EVENTS = "array<struct<table: int, value: int, state: int>>"
+_CONTEXT = "struct<names: array<string>, gap: int, state: int>"
+_SEGMENTS = "array<struct<role: string, text: string, as_labelled: boolean>>"
+_PARTS = f"array<struct<part: long, segments: {_SEGMENTS}>>"
 
 
 def fit_speaker_model(labelled: DataFrame) -> SpeakerModel:
@@ -24,17 +40,8 @@ def fit_speaker_model(labelled: DataFrame) -> SpeakerModel:
     ``line`` numbers a turn's first line from 0. Null transcripts, openings and roles teach
     nothing, and without any rows the model is its prior.
     """
-
-    def list_events(transcripts: pa.Array, openings: pa.Array) -> pa.Array:
-        roles = map(_roles_by_line, openings.to_pylist())
-        return pa.array(map(events, transcripts.to_pylist(), roles), _EVENTS)
-
-    listed = column_function(
-        labelled.sparkSession, list_events, "array<struct<table: int, value: int, state: int>>"
-    )
-    found = labelled.select(listed(valid_text("transcript"), "openings").alias("events"))
-    counts = found.select(F.inline("events")).groupBy("table", "value", "state").count()
-    return SpeakerModel.from_counts({tuple(event): count for *event, count in counts.collect()})
+    rows = labelled.select(valid_text("transcript").alias("transcript"), "openings")
+    return _fit(rows.withColumn("context", F.lit(None).cast(_CONTEXT)))
 
 
 def parse_turns(spark: SparkSession, transcript: str, model: SpeakerModel | None = None) -> Column:
@@ -43,12 +50,7 @@ def parse_turns(spark: SparkSession, transcript: str, model: SpeakerModel | None
     A null or blank transcript has no turns. Every other line lands in exactly one turn.
     """
     model = model or SpeakerModel.from_counts()
-
-    def parse(transcripts: pa.Array) -> pa.Array:
-        return pa.array(map(model.turns, transcripts.to_pylist()), _TURNS)
-
-    parsed = column_function(spark, parse, "array<struct<role: string, content: string>>")
-    return parsed(valid_text(transcript))
+    return value_function(spark, model.turns, _TURNS)(valid_text(transcript))
 
 
 def render_turns(turns: Column | str) -> Column:
@@ -67,11 +69,124 @@ def format_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None
     Columns of those two names are replaced, and all others are kept. A null or blank transcript
     gives no turns and an empty chat, a long one is decoded whole, and a tie between paths goes to
     the role listed first. Repeated rows are each parsed, and no rows give no rows.
+
+    Markers between code fences open no turn. A fence counts only at the start of a line, and only
+    if another closes it.
     """
     turns = parse_turns(transcripts.sparkSession, "transcript", model)
     return transcripts.withColumn("turns", turns).withColumn("chat", render_turns("turns"))
 
 
-def _roles_by_line(openings: list[dict | None] | None) -> dict[int, str]:
+def recover_chats(
+    passages: DataFrame,
+    model: SpeakerModel | None = None,
+    block_rows: int = BLOCK_ROWS,
+    turns_per_row: int = 100_000,
+) -> DataFrame:
+    """The ``turns`` and ``chat`` that ``format_transcripts`` would give each whole conversation.
+
+    A transcript is the ``text`` of a ``conv_id``'s rows, one below the other in order of ``turn``:
+    null first, and ties by text. A row may be labelled as one turn of a ``role``. Decoding never
+    sees that, but without a ``model`` one is fitted on the conversations that are not ``held_out``,
+    and ``roles_recovered`` tells whether all labelled lines came out as labelled.
+
+    Null and unknown roles label nothing, a null text is a blank line, and a null id is a
+    conversation of its own. Repeated rows are repeated lines, other columns are ignored, and no
+    rows give no rows. ``block_rows`` sizes the tasks and changes no result. So that no value grows
+    without bound, the decoded turns go on in another ``part`` after each ``turns_per_row``.
+    """
+    spark, held_out = passages.sparkSession, is_held_out("conv_id")
+    role = F.make_valid_utf8("role") if "role" in passages.columns else F.lit(None).cast("string")
+    rows = passages.select("conv_id", "turn", valid_text().alias("text"), role.alias("role"))
+    survey = value_function(spark, _survey, _CONTEXT)
+    with Scratch(spark, "chats") as scratch:
+        blocks = (
+            Blocks.of(rows, ["turn", "text", "role"], block_rows, scratch)
+            .with_columns(transcript=F.array_join("rows.text", "\n"), openings=_openings())
+            .drop("rows")
+            .scan("context", survey("transcript", "openings"), _hand_down, _CONTEXT)
+        )
+        model = model or _fit(blocks.all().where(~held_out))
+
+        decode = value_function(spark, partial(_decode, model), MOVES)
+        divide = value_function(spark, partial(_divide, turns_per_row), _PARTS)
+        parts = divide("transcript", "context", "openings", "move.path", "turns_before")
+        decoded = blocks.along_cheapest_route(decode("transcript", "context", "whole"))
+        chats = _gather(decoded.with_columns(parts=parts)).select(
+            *("conv_id", "part", held_out.alias("held_out")),
+            F.size("turns").cast("long").alias("n_turns"),
+            F.array_join("turns.role", ",").alias("roles"),
+            F.forall("segments", lambda segment: segment["as_labelled"]).alias("roles_recovered"),
+            render_turns("turns").alias("chat"),
+            "turns",
+        )
+        return hand_over(chats, "chats")
+
+
+def _openings() -> Column:
+    def add_turn(so_far: Column, passage: Column) -> Column:
+        opening = record(line=so_far["lines"], role=passage["role"])
+        lines = so_far["lines"] + F.regexp_count(passage["text"], F.lit("\n")) + 1
+        return record(lines=lines, openings=F.array_append(so_far["openings"], opening))
+
+    nothing = record(lines=0, openings=F.array().cast("array<struct<line: int, role: string>>"))
+    return F.aggregate("rows", nothing, add_turn)["openings"]
+
+
+def _fit(labelled: DataFrame) -> SpeakerModel:
+    listed = value_function(labelled.sparkSession, _events, _EVENTS)
+    found = labelled.select(listed("transcript", "openings", "context").alias("events"))
+    counts = found.select(F.inline("events")).groupBy("table", "value", "state").count()
+    return SpeakerModel.from_counts({tuple(event): count for *event, count in counts.collect()})
+
+
+def _gather(blocks: Blocks) -> DataFrame:
+    """The ``segments`` of each ``part`` of a conversation in order, and the ``turns`` they make."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "segments")))["segments"]
+    pieces = blocks.cut.select("conv_id", "block", F.inline("parts"))
+    gathered = pieces.groupBy("conv_id", "part").agg(F.flatten(in_order).alias("segments"))
+    parts = blocks.whole.select("conv_id", F.inline("parts")).union(gathered)
+    return parts.withColumn("turns", value_function(parts.sparkSession, _join, _TURNS)("segments"))
+
+
+def _survey(transcript: str, openings: list[dict]) -> Context:
+    return seen.survey(split_rows(transcript), _roles_by_line(openings))
+
+
+def _hand_down(surveys: Iterable[dict]) -> list[Context]:
+    return seen.hand_down(Context(**survey) for survey in surveys)
+
+
+def _events(transcript: str, openings: list[dict | None] | None, context: dict | None) -> list:
+    context = context and Context(**context)
+    return speakers.events(split_rows(transcript), _roles_by_line(openings), context)
+
+
+def _decode(model: SpeakerModel, transcript: str, context: dict, whole: bool) -> list[Move]:
+    return model.moves(seen.observe(split_rows(transcript), Context(**context)), whole)
+
+
+def _divide(
+    turns_per_row: int, transcript: str, context: dict, openings: list[dict], path: str, before: int
+) -> list[tuple]:
+    """A decoded block's segments, by the part of the conversation that their turns fall in."""
+    rows = split_rows(transcript)
+    lines = seen.observe(rows, Context(**context))
+    numbers = [line.number for line in lines]
+    labels = seen.labelled_states(numbers, _roles_by_line(openings))
+    decoded = zip(numbers, labels, speakers.states_on(path), strict=True)
+    wrong = {number for number, label, state in decoded if label not in (None, state)}
+    numbered = enumerate(speakers.segments(rows, lines, path), before - 1)
+    return [
+        (part, [(role, text, wrong.isdisjoint(span)) for _, (role, text, span) in own])
+        for part, own in groupby(numbered, lambda segment: max(segment[0], 0) // turns_per_row)
+    ]
+
+
+def _join(segments: list[dict]) -> list[tuple[str, str]]:
+    return speakers.join_segments((segment["role"], segment["text"]) for segment in segments)
+
+
+def _roles_by_line(openings: list[dict | None] | None) -> Openings:
     known = (opening for opening in openings or () if opening and opening["line"] is not None)
     return {opening["line"]: opening["role"] for opening in known}

@@ -1,64 +1,52 @@
 """A hidden Markov model of who speaks each line of a plain-text transcript.
 
-A line's hidden state is a role, and whether the line opens a turn or continues one. What is seen
-is its cue (any speaker marker, and the gap above the line), its length and its last character.
+A line's hidden state is a role, whether it opens a turn or continues one, and whether it leaves a
+code fence open. No turn opens inside a fence, and a transcript cannot end inside one. Which fences
+pair up and which are stray is therefore decided by the same search as the roles.
 """
 
+import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple, Self
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 
-ROLES = ("system", "user", "assistant")
+from daybrief.llm import transcript_lines as seen
+from daybrief.llm.routes import END, START, Move
+from daybrief.llm.transcript_lines import ROLES, STATES, Context, Line, Look, Openings
 
-# What speakers are called in transcripts, in lower case.
-ALIASES = {
-    "system": ("system", "instructions", "context", "système", "sistema"),
-    "user": ("user", "human", "customer", "q", "question", "benutzer", "utilisateur", "usuario"),
-    "assistant": ("assistant", "ai", "bot", "agent", "a", "answer", "assistent", "asistente"),
-}
+# The number of values in each table of counts. The transitions come first, with one more source
+# for the start of a transcript, and then the features.
+_TABLES = (STATES + 1, math.prod(seen.CUES), seen.LENGTHS, len(seen.ENDINGS) + 1)
 
-_MARKER = re.compile(
-    r"""\s{0,3} (?:[\[(]?\d{1,2}:\d\d(?::\d\d)?[\])]?\s)?
-    (?: \#{1,4}\s(?P<heading>\w[\w ]{0,23})(?::|$)
-      | \*\*(?P<bold>\w[\w ]{0,23})(?::\*\*|\*\*:)
-      | [\[<]\|?(?P<bracketed>\w[\w ]{0,23})\|?[\]>]:?
-      | (?P<plain>\w+(?:\ \w+)?)\ ?:
-    ) (?:\ |$)""",
-    re.VERBOSE,
-)
-_ROLE_OF_ALIAS = {alias: ROLES.index(role) for role, names in ALIASES.items() for alias in names}
+# Log probabilities are multiples of this, so their sums are exact in whatever order they are taken.
+_RESOLUTION = 2.0**-10
 
-# Markers 0 to 2 name a role. Speakers with other names are told apart by order of appearance.
-_FIRST_STRANGER, _SECOND_STRANGER, _OTHER_LABEL, _UNMARKED, _IN_CODE = range(3, 8)
-_AT_TOP, _AFTER_BLANK, _AFTER_TEXT = range(3)
-_CUES = (8, 3, 2)
-_LENGTHS = 12
-_ENDINGS = "?.:"
+# What a fence without a partner costs, and a speaker's marker inside code, in nats.
+_STRAY_FENCE, _QUOTED_MARKER = 30, 8
 
-STATES = 2 * len(ROLES)
-# The number of values of each feature, and of each table of counts: the transitions come first,
-# with one more source for the start of a transcript.
-_FEATURES = (int(np.prod(_CUES)), _LENGTHS, len(_ENDINGS) + 1)
-_TABLES = (STATES + 1, *_FEATURES)
+# The hidden states: the start, those outside a fence and those inside one.
+HIDDEN_STATES = 1 + 2 * STATES
+_OUTSIDE, _INSIDE = slice(1, 1 + STATES), slice(1 + STATES, None)
+_UNFENCED = slice(START, 1 + STATES)
+_FIRST_LETTER = ord("a")
 
+# What it costs each hidden state to count as each exit of a block. The last exit is the end.
+_EXIT_COSTS = np.where(np.eye(HIDDEN_STATES, HIDDEN_STATES + 1), 0, np.inf)
+_EXIT_COSTS[_UNFENCED, END] = 0
 
-class Line(NamedTuple):
-    """A line that is not blank. Its content begins at ``marker_end`` if it opens a turn."""
-
-    number: int
-    marker_end: int
-    features: tuple[int, int, int]
+_LEADING_BLANK_LINES = re.compile(r"\A\s*\n")
 
 
 @dataclass(frozen=True)
 class SpeakerModel:
-    """Log probabilities. State ``2 * role`` opens a turn, and the next state continues it."""
+    """Log probabilities of each state after each other, and of each feature in each state."""
 
     transitions: np.ndarray
     emissions: tuple[np.ndarray, ...]
+    _steps: dict[Look, np.ndarray] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_counts(cls, counts: Mapping[tuple[int, int, int], int] | None = None) -> Self:
@@ -66,123 +54,123 @@ class SpeakerModel:
         tables = _prior_counts()
         for (table, value, state), count in (counts or {}).items():
             tables[table][value, state] += count
-        moves, *seen = tables
-        with np.errstate(divide="ignore"):
-            transitions = np.log(moves / moves.sum(axis=1, keepdims=True))
-        return cls(transitions, tuple(np.log(table / table.sum(axis=0)) for table in seen))
+        moves, *features = tables
+        return cls(_log_shares(moves, 1), tuple(_log_shares(table, 0) for table in features))
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
         """The role and content of each turn. Only the marker that opens a turn is taken out."""
-        rows = _rows(transcript)
-        lines = observe(rows)
-        states = self.best_path([line.features for line in lines])
-        decoded = zip(lines, states, strict=True)
-        openers = [(line, state) for line, state in decoded if state % 2 == 0]
-        ends = [*(line.number for line, _ in openers), len(rows)][1:]
-        return [
-            (ROLES[state // 2], "\n".join(rows[line.number : end])[line.marker_end :].strip())
-            for (line, state), end in zip(openers, ends, strict=True)
-        ]
-
-    def best_path(self, features: Sequence[tuple[int, ...]]) -> list[int]:
-        """The likeliest sequence of states, by the Viterbi algorithm."""
-        if not features:
-            return []
-        columns = zip(self.emissions, np.transpose(features), strict=True)
-        evidence = sum(table[values] for table, values in columns)
-        scores, sources = self.transitions[STATES] + evidence[0], []
-        for seen in evidence[1:]:
-            paths = scores[:, None] + self.transitions[:STATES]
-            sources.append(paths.argmax(axis=0))
-            scores = paths.max(axis=0) + seen
-        path = [int(scores.argmax())]
-        for best_source in reversed(sources):
-            path.append(int(best_source[path[-1]]))
-        return path[::-1]
-
-
-def events(transcript: str, openings: Mapping[int, str]) -> list[tuple[int, int, int]]:
-    """What a labelled transcript adds to the counts, as (table, value or source, state).
-
-    ``openings`` has the role of each turn by its first line's number. Turns of other roles than
-    ``ROLES`` teach nothing.
-    """
-    found, source, role = [], STATES, None
-    upcoming = sorted(openings, reverse=True)
-    for line in observe(_rows(transcript)):
-        continues = True
-        while upcoming and upcoming[-1] <= line.number:
-            role, continues = openings[upcoming.pop()], False
-        state = 2 * ROLES.index(role) + continues if role in ROLES else None
-        if state is not None:
-            values = enumerate([source, *line.features])
-            found += [(table, value, state) for table, value in values if value is not None]
-        source = state
-    return found
-
-
-def observe(rows: Sequence[str]) -> list[Line]:
-    labels = list(_labels(rows))
-    markers = _markers([name for _, name, _, _ in labels])
-    # Without a marker on top, a transcript's gaps have to do the markers' work.
-    is_marked = bool(labels) and markers[labels[0][1]] < _OTHER_LABEL
-    lines, previous = [], None
-    for number, name, label_end, in_code in labels:
-        marker = _IN_CODE if in_code else markers[name]
-        marker_end = label_end if marker < _OTHER_LABEL else 0
-        content = rows[number][marker_end:].rstrip()
-        gap = {None: _AT_TOP, number - 1: _AFTER_TEXT}.get(previous, _AFTER_BLANK)
-        features = (
-            (marker * _CUES[1] + gap) * _CUES[2] + is_marked,
-            min(len(content).bit_length(), _LENGTHS - 1),
-            _ENDINGS.find(content[-1:] or " ") + 1,
-        )
-        lines.append(Line(number, marker_end, features))
-        previous = number
-    return lines
-
-
-def _labels(rows: Sequence[str]) -> Iterator[tuple[int, str | None, int, bool]]:
-    """Each filled row's number, what looks like its speaker, where that ends, and if it is code."""
-    in_code = False
-    for number, row in enumerate(rows):
-        if match := not in_code and _MARKER.match(row):
-            yield number, match[match.lastgroup].strip().lower(), match.end(), in_code
-        elif row.strip():
-            yield number, None, 0, in_code
-        in_code ^= row.count("```") % 2 == 1
-
-
-def _markers(names: Sequence[str | None]) -> dict[str | None, int]:
-    """Unknown names count as speakers only in a labelled dialogue that has a part left for them."""
-    markers = {name: _ROLE_OF_ALIAS.get(name, _OTHER_LABEL) for name in names if name}
-    if len(markers) > 1 and names[0]:
-        parts = (("user", _FIRST_STRANGER), ("assistant", _SECOND_STRANGER))
-        vacant = [marker for role, marker in parts if ROLES.index(role) not in markers.values()]
-        strangers = [name for name, marker in markers.items() if marker == _OTHER_LABEL]
-        markers.update(zip(strangers, vacant, strict=False))
-    return {**markers, None: _UNMARKED}
-
-
-def _rows(transcript: str) -> list[str]:
-    return transcript.replace("\r\n", "\n").split("\n")
+        rows = seen.split_rows(transcript)
+        lines = seen.observe(rows)
+        (best,) = self.moves(lines, whole=True)
+        return join_segments(segment[:2] for segment in segments(rows, lines, best.path))
+
+    def moves(self, lines: Sequence[Line], whole: bool) -> list[Move]:
+        """A block's likeliest path between each two states, or if ``whole`` from start to end.
+
+        The Viterbi algorithm runs from the last line up, so ties go to the path that sorts first.
+        """
+        exits = np.array([END] if whole else [*range(HIDDEN_STATES), END])
+        ahead = _EXIT_COSTS[:, exits]
+        choices = np.empty((len(lines), *ahead.shape), np.uint8)
+        for place in reversed(range(len(lines))):
+            totals = self.step_costs(lines[place].look)[:, :, None] + ahead
+            choices[place], ahead = totals.argmin(axis=1), totals.min(axis=1)
+
+        entries, ends = np.nonzero(np.isfinite(ahead[: START + 1] if whole else ahead))
+        paths, states = np.empty((len(entries), len(lines)), np.uint8), entries
+        for place, choice in enumerate(choices):
+            paths[:, place] = states = choice[states, ends]
+        letters = (path.tobytes().decode() for path in paths + _FIRST_LETTER)
+        numbers = (exits[ends], ahead[entries, ends], (paths % 2).sum(axis=1))
+        return sorted(map(Move, entries.tolist(), letters, *(n.tolist() for n in numbers)))
+
+    def step_costs(self, look: Look) -> np.ndarray:
+        """The negative log likelihood of a line, by the hidden states before and after it."""
+        if look not in self._steps:
+            step = self._steps[look] = np.full((HIDDEN_STATES, HIDDEN_STATES), np.inf)
+            as_text = np.roll(self._costs(look), 1, axis=0)
+            step[_UNFENCED, _OUTSIDE] = as_text + _STRAY_FENCE * (look.fence != seen.NO_FENCE)
+            if look.fence != seen.NO_FENCE:
+                step[_UNFENCED, _INSIDE] = as_text
+
+            as_code = self._costs(look._replace(marker=seen.UNMARKED, gap=seen.AFTER_TEXT))[:STATES]
+            as_code += _QUOTED_MARKER * (look.marker < seen.OTHER_LABEL)
+            as_code += _STRAY_FENCE * (look.fence == seen.OPENING_FENCE)
+            as_code[:, ::2] = np.inf
+            step[_INSIDE, _OUTSIDE if look.fence == seen.BARE_FENCE else _INSIDE] = as_code
+        return self._steps[look]
+
+    def _costs(self, look: Look) -> np.ndarray:
+        features = zip(self.emissions, look.features, strict=True)
+        return -self.transitions - sum(table[value] for table, value in features)
+
+
+def states_on(path: str) -> list[int]:
+    """The state of each line on a move's path, fences aside."""
+    return [(ord(letter) - _FIRST_LETTER - 1) % STATES for letter in path]
+
+
+def segments(
+    rows: Sequence[str], lines: Sequence[Line], path: str
+) -> list[tuple[str | None, str, range]]:
+    """The role, text and rows of each turn. The first has no role: it goes on from before."""
+    decoded = zip(lines, states_on(path), strict=True)
+    openers = [(None, 0, 0)]
+    openers += ((ROLES[state // 2], *line[:2]) for line, state in decoded if state % 2 == 0)
+    ends = [*(start for _, start, _ in openers[1:]), len(rows)]
+    return [
+        (role, "\n".join([*rows[start:end], ""])[marker_end:], range(start, end))
+        for (role, start, marker_end), end in zip(openers, ends, strict=True)
+    ]
+
+
+def join_segments(parts: Iterable[tuple[str | None, str]]) -> list[tuple[str, str]]:
+    """Whole turns, without blank lines around them. The first line keeps its indentation."""
+    turns = []
+    for role, text in parts:
+        if role:
+            turns.append((role, []))
+        if turns:
+            turns[-1][1].append(text)
+    return [(role, _LEADING_BLANK_LINES.sub("", "".join(texts).rstrip())) for role, texts in turns]
+
+
+def events(
+    rows: Sequence[str], openings: Openings, context: Context | None = None
+) -> list[tuple[int, int, int]]:
+    """What labelled rows add to the counts, as (table, value or source, state)."""
+    lines = seen.observe(rows, context)
+    states = seen.labelled_states((line.number for line in lines), openings)
+    sources = [context.state if context else STATES, *states]
+    return [
+        (table, value, state)
+        for line, source, state in zip(lines, sources, states, strict=False)
+        for table, value in enumerate([source, *line.look.features])
+        if value is not None and state is not None
+    ]
+
+
+def _log_shares(counts: np.ndarray, axis: int) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        logs = np.log(counts / counts.sum(axis=axis, keepdims=True))
+    return np.round(logs / _RESOLUTION) * _RESOLUTION
 
 
 def _prior_counts() -> list[np.ndarray]:
     """Pseudo-counts: markers open turns, roles alternate, and only a role can continue itself."""
     moves, cues, *others = (np.ones((values, STATES)) for values in _TABLES)
-    system, user, assistant = opening = np.arange(0, STATES, 2)
+    system, user, assistant, tool = opening = np.arange(0, STATES, 2)
     moves[:, opening], moves[:, opening + 1] = 0.1, 0
     moves[opening, opening + 1] = moves[opening + 1, opening + 1] = 5
-    for source, target in ((system, user), (user, assistant), (assistant, user)):
+    for source, target in ((system, user), (user, assistant), (assistant, user), (tool, assistant)):
         moves[source : source + 2, target] = 5
     moves[STATES, [system, user]] = 2, 8
 
-    by_cue = cues.reshape(*_CUES, STATES)
+    by_cue = cues.reshape(*seen.CUES, STATES)
     by_cue *= 1e-4
     by_cue[range(len(ROLES)), :, :, opening] = 5
-    by_cue[_FIRST_STRANGER:_UNMARKED] = 0.05
-    by_cue[[_FIRST_STRANGER, _SECOND_STRANGER], :, 1, [user, assistant]] = 2
-    by_cue[_OTHER_LABEL:, :, :, 1::2] = 5
-    by_cue[_OTHER_LABEL:_IN_CODE, :_AFTER_TEXT, 0] = np.tile([5, 0.5], len(ROLES))
+    by_cue[seen.FIRST_STRANGER : seen.UNMARKED] = 0.05
+    by_cue[[seen.FIRST_STRANGER, seen.SECOND_STRANGER], :, 1, [user, assistant]] = 2
+    by_cue[seen.OTHER_LABEL :, :, :, 1::2] = 5
+    by_cue[seen.OTHER_LABEL :, : seen.AFTER_TEXT, 0] = np.tile([5, 0.5], len(ROLES))
     return [moves, cues, *others]

@@ -1,13 +1,16 @@
 """All chat turns here are made up for the tests."""
 
-from itertools import pairwise, product
+from collections import defaultdict
+from itertools import chain, pairwise, product
 from random import Random
 
 import pytest
 
-from daybrief.llm.chat import fit_speaker_model, format_transcripts
-from daybrief.llm.speakers import STATES, SpeakerModel, observe
-from tests.llm.corpora import CLASHING_NAMES, documents, odd_rows, prose
+from daybrief.llm.chat import fit_speaker_model, format_transcripts, recover_chats
+from daybrief.llm.routes import START, cheapest_route
+from daybrief.llm.speakers import HIDDEN_STATES, SpeakerModel, events, states_on
+from daybrief.llm.transcript_lines import STATES, hand_down, observe, survey
+from tests.llm.corpora import CLASHING_NAMES, conversations, documents, odd_rows, prose
 
 PRIOR = SpeakerModel.from_counts()
 LABELLED = "transcript string, openings array<struct<line: int, role: string>>"
@@ -37,7 +40,8 @@ def test_markers_in_code_are_content_and_a_role_can_speak_twice():
 
 
 def test_viterbi_finds_the_likeliest_path():
-    features = [line.features for line in observe(["Hi", "", "kim: so?", "yes", "", "AI: no"])]
+    lines = observe(["Hi", "", "kim: so?", "yes", "", "AI: no"])
+    features = [line.look.features for line in lines]
 
     def likelihood(path) -> float:
         moves = sum(PRIOR.transitions[move] for move in pairwise([STATES, *path]))
@@ -48,7 +52,104 @@ def test_viterbi_finds_the_likeliest_path():
         )
 
     best = max(map(likelihood, product(range(STATES), repeat=len(features))))
-    assert likelihood(PRIOR.best_path(features)) == pytest.approx(best)
+    (move,) = PRIOR.moves(lines, whole=True)
+    assert likelihood(states_on(move.path)) == best == -move.cost
+
+
+def test_viterbi_finds_the_first_of_the_likeliest_paths_through_fences():
+    lines = observe(["```", "AI: no", "```", "```"])
+    steps = [PRIOR.step_costs(line.look).tolist() for line in lines]
+
+    def cost(path) -> float:
+        return sum(step[a][b] for step, (a, b) in zip(steps, pairwise([START, *path]), strict=True))
+
+    paths = product(range(HIDDEN_STATES), repeat=len(lines))
+    best = min((path for path in paths if path[-1] <= STATES), key=cost)
+    assert PRIOR.moves(lines, whole=True)[0].path == "".join(chr(ord("a") + n) for n in best)
+
+
+@pytest.mark.parametrize("stray", ["What is ``` for?", "```", "Look:\n```", "Look:\n```python"])
+@pytest.mark.parametrize("answer", ["Sure.", "```\nUser: root\n```", "So:\n```sh\nUser: root\n```"])
+def test_a_stray_fence_loses_no_turn(stray, answer):
+    turns = [("user", stray), ("assistant", "Code."), ("user", "Show me."), ("assistant", answer)]
+    assert PRIOR.turns("\n".join(f"{role}: {content}" for role, content in turns)) == turns
+
+
+def test_a_tool_has_its_own_turn_and_indentation_stays():
+    transcript = "### User\n\n    x = 1\n    y = 2\n### Assistant\nOn it.\nTool: 3\nAI: It is 3."
+    assert PRIOR.turns(transcript) == [
+        ("user", "    x = 1\n    y = 2"),
+        ("assistant", "On it."),
+        ("tool", "3"),
+        ("assistant", "It is 3."),
+    ]
+
+
+def test_blocks_learn_and_decode_exactly_as_the_whole_does():
+    kinds = ["", "", "Hi?", "ok.", "kim: so", "robin: no", "Note: x", "AI: yes", "```", "```sh"]
+    random = Random(3)
+    for _ in range(200):
+        blocks = [random.choices(kinds, k=3) for _ in range(4)]
+        labels = [{0: role} for role in random.choices(["user", "assistant", None], k=4)]
+        contexts = hand_down(map(survey, blocks, labels))
+        offers = [PRIOR.moves(lines, whole=False) for lines in map(observe, blocks, contexts)]
+        route = cheapest_route([move._asdict() for move in moves] for moves in offers)
+        path = "".join(moves[number].path for moves, (number, _) in zip(offers, route, strict=True))
+
+        rows, openings = list(chain(*blocks)), {3 * n: own[0] for n, own in enumerate(labels)}
+        assert path == PRIOR.moves(observe(rows), whole=True)[0].path
+        assert list(chain(*map(events, blocks, labels, contexts))) == events(rows, openings)
+
+
+def single_decodes(rows: list[tuple]) -> dict:
+    texts = defaultdict(list)
+    for conv_id, _, _, text in sorted(rows, key=lambda r: (r[1] is not None, r[1], r[3] or "")):
+        texts[conv_id].append(text or "")
+    return {conv_id: PRIOR.turns("\n".join(own)) for conv_id, own in texts.items()}
+
+
+def test_chats_of_thousands_of_turns_equal_a_single_decode(spark, as_if_large):
+    def chat(conv_id: int, written) -> list[tuple]:
+        turns = [(conv_id, n, ("assistant", "user")[n % 2], written(n)) for n in range(1, 5000)]
+        return [(conv_id, 0, "system", "System: Be brief.")] * (conv_id == 1) + turns
+
+    rows = chat(1, lambda n: f"<{('robin', 'kim')[n % 2]}> Line {n}.")
+    rows += chat(2, "Line {}.\n".format)
+    found = recover_chats(conversations(spark, rows), PRIOR, block_rows=333).collect()
+    assert {row.conv_id: row.turns for row in found} == single_decodes(rows)
+    assert sorted((r.n_turns, r.roles_recovered) for r in found) == [(4999, True), (5000, True)]
+
+
+@pytest.mark.parametrize("block_rows", [1, 512])
+def test_odd_conversations_equal_a_single_decode_in_any_number_of_parts(spark, block_rows):
+    rows = [(n % 5, n // 7, None, text) for n, (_, text) in enumerate(odd_rows())]
+    rows += [(None, None, "user", "Q: Hi?")] * 2 + [(None, 0, "narrator", "A: No.")]
+    rows += [(7, None, None, None), (8, 0, "user", "AI: Not mine."), (9, 0, "user", "Q: Bye?")]
+    rows += [(6, n, None, row) for n, row in enumerate(["Q: a", "```", "A: b", "```", "A: c"] * 3)]
+    found = recover_chats(conversations(spark, rows), PRIOR, block_rows, turns_per_row=4)
+    turns, wrong = defaultdict(list), set()
+    for row in found.orderBy("part").collect():
+        assert len(turns[row.conv_id]) == 4 * row.part and row.n_turns <= 4
+        turns[row.conv_id] += row.turns
+        wrong |= set() if row.roles_recovered else {row.conv_id}
+    assert turns == single_decodes(rows) and wrong == {8}
+
+
+def test_held_out_conversations_are_recovered_without_their_labels(spark):
+    def recovered(swapped: set[int]) -> list:
+        rows = [
+            (conv_id, turn, ("user", "assistant")[(turn + (conv_id in swapped)) % 2], text)
+            for conv_id in range(100)
+            for turn, text in enumerate(["Why?", "Because of a long reason.\nAnd another."] * 2)
+        ]
+        return recover_chats(conversations(spark, rows)).orderBy("conv_id").collect()
+
+    first = recovered(set())
+    held_out = {row.conv_id for row in first if row.held_out}
+    second = recovered(held_out)
+    assert held_out and all(row.roles_recovered and row.n_turns == 4 for row in first)
+    assert [row.chat for row in second] == [row.chat for row in first]
+    assert {row.conv_id for row in second if not row.roles_recovered} == held_out
 
 
 def test_fitting_recovers_held_out_roles_from_line_features_alone(spark):
@@ -67,7 +168,7 @@ def test_fitting_recovers_held_out_roles_from_line_features_alone(spark):
             for text, openings in map(conversation, range(1000, 1100))
         )
 
-    odd_openings = [(0, None), (None, "user"), (1, "tool"), None]
+    odd_openings = [(0, None), (None, "user"), (1, "narrator"), None]
     odd = [(None, None), ("a\nb", odd_openings), ("", [(5, "user")])]
     labelled = spark.createDataFrame([*map(conversation, range(200)), *odd], LABELLED)
     assert accuracy(PRIOR) < 10 and accuracy(fit_speaker_model(labelled)) > 97
@@ -93,3 +194,4 @@ def test_odd_transcripts_lose_no_word(spark):
 def test_no_transcripts(spark):
     nothing = spark.createDataFrame([], LABELLED)
     assert not format_transcripts(nothing, fit_speaker_model(nothing)).collect()
+    assert recover_chats(conversations(spark, []).drop("role")).isEmpty()
