@@ -91,11 +91,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
-    """Each document's shard and its place (``slot``) there. The map is stored in ``map_dir``."""
+    """Each document's shard and its place (``slot``) there, by the next map in ``map_dir``."""
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     records = keep_result(sharding.describe(read_table(spark, data_dir), checksum), "records")
-    slot_map = sharding.plan_shards(records, settings.SHARDS)
-    slot_map.save(spark, map_dir or new_folder(spark, "slot-map"))
+    map_dir = map_dir or new_folder(spark, "slot-map")
+    slot_map = sharding.update_map(records, map_dir, settings.SHARDS)
     return sharding.assign_shards(records, slot_map).select(
         *("doc_id", "size", "text_crc32"),
         F.lit("bytes").alias("law"),

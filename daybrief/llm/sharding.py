@@ -3,13 +3,16 @@
 Records hash into thousands of slots, and a small versioned map gives each slot a shard. To
 rebalance, or to change the number of shards, the map is edited; records in other slots stay put.
 
-Records hash by their text, so copies share a shard. A slot too heavy for one shard, as with a
-huge group of copies, is marked as split, and its records hash by their id instead.
+Records hash by their text, so copies share a shard however many there are. A slot that is heavier
+than a shard's share gets a shard to itself, with a warning. Where even sizes matter more than
+keeping copies together, plan the map to hash by record, which takes in the id.
 """
 
 import heapq
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Literal, Self, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,25 +23,25 @@ from daybrief.storage import files
 
 SLOTS = 4096
 
+HashBy = Literal["text", "record"]
+
 _ID_BYTES = 8
 _ORDER_BITS = 40
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the assignment: the shard of each slot, and the slots that are split."""
+    """One version of the assignment: the shard of each slot, and what decides a record's slot."""
 
     version: int
     shards: int
     shard_of_slot: tuple[int, ...]
-    split_slots: frozenset[int] = frozenset()
+    hash_by: HashBy = "text"
 
     def slot(self) -> Column:
         """The slot of each of the rows that ``describe`` returns."""
-        slots = len(self.shard_of_slot)
-        by_text = F.pmod("text_hash", F.lit(slots)).cast("int")
-        by_id = F.pmod(_record_hash(), F.lit(slots)).cast("int")
-        return F.when(by_text.isin(sorted(self.split_slots)), by_id).otherwise(by_text)
+        key = _record_hash() if self.hash_by == "record" else F.col("text_hash")
+        return F.pmod(key, F.lit(len(self.shard_of_slot))).cast("int")
 
     def shard(self) -> Column:
         return constant_array(self.shard_of_slot, "int")[self.slot()]
@@ -47,21 +50,18 @@ class SlotMap:
         """Add this version to a folder. A version that is already there is never replaced."""
         shards = F.posexplode(constant_array(self.shard_of_slot, "int")).alias("slot", "shard")
         rows = spark.range(1, numPartitions=1).select(shards, F.lit(self.shards).alias("shards"))
-        rows = rows.withColumn("split", F.col("slot").isin(sorted(self.split_slots)))
+        rows = rows.withColumn("hash_by", F.lit(self.hash_by))
         rows.write.parquet(f"{folder}/version={self.version}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
         """A stored version, by default the newest that was written in full."""
         if version is None:
-            names = files.children(spark, folder)
-            whole = [name for name in names if files.exists(spark, f"{folder}/{name}/_SUCCESS")]
-            if not whole:
+            if not (finished := _finished_versions(spark, folder)):
                 raise FileNotFoundError(f"{folder} holds no slot map")
-            version = max(int(name.removeprefix("version=")) for name in whole)
+            version = max(finished)
         rows = sorted(spark.read.parquet(f"{folder}/version={version}").collect())
-        split = frozenset(row.slot for row in rows if row.split)
-        return cls(version, rows[0].shards, tuple(row.shard for row in rows), split)
+        return cls(version, rows[0].shards, tuple(row.shard for row in rows), rows[0].hash_by)
 
 
 def describe(docs: DataFrame, *carried: Column) -> DataFrame:
@@ -74,28 +74,48 @@ def describe(docs: DataFrame, *carried: Column) -> DataFrame:
     return docs.select("doc_id", size.alias("size"), text_hash.alias("text_hash"), *carried)
 
 
-def plan_shards(records: DataFrame, shards: int, slots: int = SLOTS) -> SlotMap:
+def plan_shards(
+    records: DataFrame, shards: int, slots: int = SLOTS, hash_by: HashBy = "text"
+) -> SlotMap:
     """The first version of a map. Slots without records are dealt round in turn."""
-    unassigned = SlotMap(version=0, shards=0, shard_of_slot=(shards,) * slots)
-    return rebalance(records, unassigned, shards)
+    if hash_by not in get_args(HashBy):
+        raise ValueError(f"hash_by is one of {get_args(HashBy)}, got {hash_by!r}")
+    return rebalance(records, SlotMap(0, 0, (shards,) * slots, hash_by), shards)
+
+
+def update_map(records: DataFrame, folder: str, shards: int) -> SlotMap:
+    """Rebalance the newest map in a folder, or plan the first, and store it as the next version."""
+    spark = records.sparkSession
+    if _finished_versions(spark, folder):
+        slot_map = rebalance(records, SlotMap.load(spark, folder), shards)
+    else:
+        slot_map = plan_shards(records, shards)
+    slot_map = replace(slot_map, version=max(_versions(spark, folder), default=0) + 1)
+    slot_map.save(spark, folder)
+    return slot_map
 
 
 def rebalance(records: DataFrame, current: SlotMap, shards: int | None = None) -> SlotMap:
-    """The next version of a map: shards shed slots down to their share, for light ones to take."""
+    """The next version of a map: shards shed slots down to their share, for light ones to take.
+
+    Heavy slots are placed first. Of equally heavy slots the lower number goes first, and of
+    equally light shards the lower number takes it. A slot is never divided, so a text or a group
+    of copies that exceeds a share makes its shard that large; the other shards stay level.
+    """
     shards = current.shards if shards is None else shards
     if not 1 <= shards <= len(current.shard_of_slot):
         raise ValueError(f"shards is from 1 to {len(current.shard_of_slot)}, got {shards}")
     sizes = _slot_sizes(records, current)
-    share = sum(sizes) / shards
-    too_heavy = {slot for slot, size in enumerate(sizes) if size > share}
-    if not too_heavy <= current.split_slots:
-        current = replace(current, split_slots=current.split_slots | too_heavy)
-        sizes = _slot_sizes(records, current)
+    share = _level_share(sizes, shards)
+    if max(sizes) > share:
+        excess = f"{max(sizes)} bytes, but an even share is {sum(sizes) // shards}"
+        warnings.warn(f"shards will be uneven: one slot holds {excess}", stacklevel=2)
 
     owners, loads, homeless = list(current.shard_of_slot), [0] * shards, []
     for slot in sorted(range(len(sizes)), key=lambda slot: -sizes[slot]):
-        if owners[slot] < shards and loads[owners[slot]] + sizes[slot] <= share:
-            loads[owners[slot]] += sizes[slot]
+        owner, size = owners[slot], sizes[slot]
+        if owner < shards and (loads[owner] + size <= share or not loads[owner] or not size):
+            loads[owner] += size
         else:
             homeless.append(slot)
     lightest = sorted((load, shard) for shard, load in enumerate(loads))
@@ -103,7 +123,7 @@ def rebalance(records: DataFrame, current: SlotMap, shards: int | None = None) -
         load, shard = lightest[0]
         heapq.heapreplace(lightest, (load + sizes[slot], shard))
         owners[slot] = shard if sizes[slot] else slot % shards
-    return SlotMap(current.version + 1, shards, tuple(owners), current.split_slots)
+    return SlotMap(current.version + 1, shards, tuple(owners), current.hash_by)
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -132,6 +152,26 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
     rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    names = files.matching(spark, folder, "version=*")
+    return [int(name.removeprefix("version=")) for name in names]
+
+
+def _finished_versions(spark: SparkSession, folder: str) -> list[int]:
+    begun = _versions(spark, folder)
+    return [n for n in begun if files.exists(spark, f"{folder}/version={n}/_SUCCESS")]
+
+
+def _level_share(sizes: Sequence[int], shards: int) -> float:
+    """The bytes per shard that remain once each slot that exceeds them has a shard to itself."""
+    left = sum(sizes)
+    for size in sorted(sizes, reverse=True):
+        if size * shards <= left:
+            break
+        left, shards = left - size, shards - 1
+    return left / shards
+
+
 def _record_hash() -> Column:
     return F.xxhash64("doc_id", "text_hash")
 
