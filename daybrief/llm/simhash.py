@@ -1,16 +1,9 @@
-"""Near duplicates by SimHash, searched with the pigeonring principle (Qin and Xiao, VLDB 2018).
+"""Near duplicates by SimHash: texts whose fingerprints a chain of close ones connects.
 
-Cut a fingerprint into a ring of ``d + 1`` segments. If two fingerprints differ in at most ``d``
-bits, the ring has a start from which every chain of ``n`` segments differs in at most
-``n * d / (d + 1)`` bits. The first segment of that chain is therefore equal, which gives a bucket,
-and the longer chains prune the bucket's pairs before the full distance is taken.
-
-The bits left over in a crowded bucket form a ring again, and the bucket is divided by the same
-rule. No task ever holds a large bucket, and no link is lost.
+Copies are folded into one fingerprint before the ``pigeonring`` search. Its groups are handed back
+by salted joins, so neither a mass of copies nor a large group lands in one task.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
 from itertools import repeat
 
 import numpy as np
@@ -19,13 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from daybrief.graph.components import linked_groups
 from daybrief.llm.columns import whole_text
-from daybrief.llm.workers import column_function, keep_result, ship_library
-from daybrief.operators.skew import lookup
+from daybrief.llm.pigeonring import BITS, close_groups
+from daybrief.llm.workers import column_function, keep_result
+from daybrief.operators.skew import spread_join
 from daybrief.storage.scratch import Scratch
 
-_BITS = 64
 _SEED = 42
 
 
@@ -73,40 +65,11 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
     hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, _BITS)
+    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
     majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
     return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
 
 
-def close_links(
-    fingerprints: DataFrame, scratch: Scratch, max_distance: int, bucket_limit: int
-) -> DataFrame:
-    """Links (``src``, ``dst``) that connect distinct fingerprints just as all close pairs would."""
-    if not 1 <= max_distance < _BITS:
-        raise ValueError(f"max_distance is from 1 to {_BITS - 1}, got {max_distance}")
-    ship_library(fingerprints.sparkSession)
-    segments = max_distance + 1
-    entries = fingerprints.select("fingerprint").withColumns(
-        {"bucket": F.lit(0), "rest": F.col("fingerprint"), "width": F.lit(_BITS)}
-    )
-    settled = []
-    while True:
-        entries = _divide(entries, segments)
-        sizes = entries.where(F.col("width") >= segments).groupBy("bucket").count()
-        crowded = scratch.keep(sizes.where(F.col("count") > bucket_limit).select("bucket"))
-        if crowded.isEmpty():
-            break
-        settled.append(entries.join(crowded, "bucket", "left_anti"))
-        entries = scratch.keep(entries.join(crowded, "bucket", "left_semi"))
-    return (
-        reduce(DataFrame.unionByName, settled, entries)
-        .drop("width")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_link_buckets, max_distance), "src long, dst long")
-    )
-
-
 def _identity() -> Column:
     """Tells rows apart even if they share an id, and sorts null ids last."""
     doc_id = F.col("doc_id")
@@ -124,96 +87,12 @@ def _with_representatives(
         return pa.array(map(fingerprint, texts.to_pylist(), repeat(shingle_words)), pa.int64())
 
     sketch = column_function(docs.sparkSession, fingerprints, "long")
-    rows = scratch.keep(
-        docs.select(_identity(), sketch(whole_text().cast("binary")).alias("fingerprint"))
-    )
+    rows = docs.select(_identity(), sketch(whole_text().cast("binary")).alias("fingerprint"))
+    rows = scratch.keep(rows.withColumn("number", F.monotonically_increasing_id()))
     distinct = scratch.keep(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    links = close_links(distinct, scratch, max_distance, bucket_limit)
-    groups = linked_groups(links.withColumn("weight", F.lit(1)), scratch)
-    members = scratch.keep(
-        distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("group", F.coalesce("group", "fingerprint"))
-    )
+    groups = close_groups(distinct, scratch, max_distance, bucket_limit)
+    members = distinct.join(groups, "fingerprint", "left")
+    members = scratch.keep(members.withColumn("group", F.coalesce("group", "fingerprint")))
     leaders = members.groupBy("group").agg(F.min("first").alias("representative"))
-    named = lookup(members.drop("first"), leaders, "group").drop("group")
-    return lookup(rows, named, "fingerprint")
-
-
-def _divide(entries: DataFrame, segments: int) -> DataFrame:
-    """Send each entry to one bucket per start of its ring of ``width`` bits.
-
-    The starting segment joins the bucket's name. The other bits stay in ``rest``, turned so that
-    the chain runs upwards from the lowest bit.
-    """
-
-    def down(bits: Column, by: Column) -> Column:
-        return F.when(by < _BITS, F.call_function("shiftrightunsigned", bits, by)).otherwise(0)
-
-    def up(bits: Column, by: Column) -> Column:
-        return F.call_function("shiftleft", bits.cast("long"), by)
-
-    def lowest(bits: Column, count: Column) -> Column:
-        return bits.bitwiseAND(F.bitwise_not(up(F.lit(-1), count)))
-
-    rest, ring, start = F.col("rest"), F.col("width"), F.col("start")
-    begin, end = ((edge * ring / segments).cast("int") for edge in (start, start + 1))
-    return entries.withColumn("start", F.explode(F.lit(list(range(segments))))).select(
-        "fingerprint",
-        F.xxhash64("bucket", start, lowest(down(rest, begin), end - begin)).alias("bucket"),
-        down(rest, end).bitwiseOR(up(lowest(rest, begin), ring - end)).alias("rest"),
-        (ring - (end - begin)).alias("width"),
-        ring.alias("ring"),
-        "start",
-    )
-
-
-def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the buckets of a sorted partition, holding back the one that a batch cuts."""
-    unfinished = []
-    for batch in batches:
-        entries = pa.concat_batches([*unfinished, batch])
-        buckets = entries["bucket"].to_numpy()
-        cut = np.searchsorted(buckets, buckets[-1])
-        unfinished = [entries[cut:]]
-        yield _spanning_links(entries[:cut], max_distance)
-    for entries in unfinished:
-        yield _spanning_links(entries, max_distance)
-
-
-def _spanning_links(entries: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Link each fingerprint to one member of its local component, rather than to all."""
-    fingerprints, buckets, rest, ring, start = (
-        entries[name].to_numpy() for name in ("fingerprint", "bucket", "rest", "ring", "start")
-    )
-    segments = max_distance + 1
-    chains = []
-    for length in range(2, segments):
-        bits = (start + length) * ring // segments - (start + 1) * ring // segments
-        chains.append((~(-1 << bits.astype(np.int64)), length * max_distance // segments))
-
-    nodes, node_of = np.unique(fingerprints, return_inverse=True)
-    roots = np.arange(len(nodes))
-    followers = np.searchsorted(buckets, buckets, side="right") - np.arange(len(buckets)) - 1
-    unfinished = np.arange(len(buckets))
-    for step in range(1, followers.max(initial=0) + 1):
-        left = unfinished = unfinished[followers[unfinished] >= step]
-        for masks, budget in chains:
-            left = left[_set_bits((rest[left] ^ rest[left + step]) & masks[left]) <= budget]
-        left = left[_set_bits(fingerprints[left] ^ fingerprints[left + step]) <= max_distance]
-        roots = _unite(roots, node_of[left], node_of[left + step])
-    linked = np.flatnonzero(roots != np.arange(len(nodes)))
-    return pa.record_batch({"src": nodes[linked], "dst": nodes[roots[linked]]})
-
-
-def _set_bits(values: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(values.view(np.uint64))
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets of each pair. Every node points straight at its root before and after."""
-    while (apart := roots[left] != roots[right]).any():
-        one, other = roots[left[apart]], roots[right[apart]]
-        roots[np.maximum(one, other)] = np.minimum(one, other)
-        while not np.array_equal(roots, above := roots[roots]):
-            roots = above
-    return roots
+    named = spread_join(members.drop("first"), leaders, "group", by="fingerprint")
+    return spread_join(rows, named.drop("group"), "fingerprint", by="number")

@@ -3,14 +3,17 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from daybrief.llm import queries
-from daybrief.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from daybrief.llm.pigeonring import close_links, thin_out
+from daybrief.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from daybrief.storage.scratch import Scratch
 from tests.llm.corpora import assert_same_documents, documents, odd_rows, prose, write_documents
-from tests.support import tuples
+from tests.support import task_totals, tuples
 
 ROWS = [
     *((number, f"{prose(number % 3, 400)} edit {number}") for number in range(30)),
@@ -84,5 +87,45 @@ def test_pruning_and_dividing_lose_no_link(spark, settings, distance, bucket_lim
     assert components(values, links) == close_components(values, distance)
 
 
+def near_copies(count: int) -> np.ndarray:
+    """The distinct fingerprints of a 300-word template with three words, so 12 shingles, open."""
+    random = np.random.default_rng(1)
+    votes = random.binomial(285, 0.5, 64) + random.binomial(12, 0.5, (count, 64))
+    return np.unique(np.packbits(2 * votes > 297, axis=1).view(np.int64))
+
+
+def fingerprint_table(spark, values):
+    return spark.createDataFrame([(int(value),) for value in values], "fingerprint long")
+
+
+def test_work_per_fingerprint_stays_level_in_a_growing_cluster(spark):
+    def work(copies: int) -> tuple[float, float]:
+        values, pairs = near_copies(copies), []
+
+        def count_pairs_left() -> None:
+            with Scratch(spark, "links") as scratch:
+                entries, _ = thin_out(fingerprint_table(spark, values), scratch, 4, 128)
+                labels, size = entries.groupBy("bucket", "label").count(), F.col("count")
+                across = (F.sum(size) ** 2 - F.sum(size**2)) / 2
+                pairs.extend(row[1] for row in labels.groupBy("bucket").agg(across).collect())
+
+        (shuffled,) = task_totals(spark, count_pairs_left, "shuffleWriteRecords")
+        return shuffled / len(values), sum(pairs) / len(values)
+
+    assert len(near_copies(60_000)) > 4 * len(near_copies(5_000))
+    (few_moved, few_pairs), (many_moved, many_pairs) = work(5_000), work(60_000)
+    assert many_moved < 1.5 * few_moved and many_pairs < 1.5 * few_pairs + 1
+
+
+def test_strays_around_a_cluster_keep_their_links_and_gain_none(spark, as_if_large):
+    random, cluster = Random(5), near_copies(1500).tolist()
+    offsets = (sum(1 << bit for bit in random.sample(range(63), 4 + n % 2)) for n in range(60))
+    values = list({*cluster, *(random.choice(cluster) ^ offset for offset in offsets)})
+    with Scratch(spark, "links") as scratch:
+        links = tuples(close_links(fingerprint_table(spark, values), scratch, 4, 40))
+    expected = close_components(values, 4)
+    assert components(values, links) == expected and len(set(expected.values())) > 1
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
