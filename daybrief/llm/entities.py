@@ -1,44 +1,14 @@
 """Finding personal data and secrets in a text."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# Common given names by script and gender. They are both what is detected and what replaces it.
-GIVEN_NAMES = {
-    ("latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Claudia Elena Elizabeth Emily "
-        "Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria "
-        "María Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan"
-    ).split(),
-    ("latin", "male"): (
-        "Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Daniel David Diego François George "
-        "Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Luis Matthew "
-        "Michael Miguel Nicolas Oliver Paul Peter Pierre Richard Robert Stefan Thomas William"
-    ).split(),
-    ("cyrillic", "female"): (
-        "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия"
-    ).split(),
-    ("cyrillic", "male"): (
-        "Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Николай Павел Пётр Сергей"
-    ).split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
-}
-# Titles that announce a name, by the gender that they imply.
-TITLES = {
-    "female": "Mrs Ms Frau Mme Madame Sra Señora госпожа".split(),
-    "male": "Mr Herr Monsieur Sr Señor господин".split(),
-    "unknown": "Dr Prof".split(),
-}
-# Phrases with which people give their name. Like a title, they mark a name that is on no list.
-_INTRODUCTIONS = (
-    *("my name is", "mein Name ist", "ich heiße", "je m'appelle", "je m’appelle"),
-    *("me llamo", "mi nombre es", "меня зовут"),
-)
+from daybrief.llm.names import NAME_HINT, Pair, Word, find_names
+
 # Kinds of street, by where they stand: after the name, joined to it, or before it. They stay.
 _STREET_AFTER = r"Street|Avenue|Road|Lane|Boulevard|Terrace|St\.|Ave\.|Rd\.|Blvd\."
 _STREET_JOINED = "straße|strasse|gasse|allee"
@@ -47,8 +17,11 @@ _STREET_PARTICLE = "de|del|des|du|la|las|los"
 STREET_WORDS = regex.compile(
     rf"((?:\b(?:{_STREET_BEFORE}|{_STREET_PARTICLE}|д\.)|{_STREET_JOINED}) )"
 )
-# Family-name endings that show gender. They stay, and only the stem is replaced.
-_GENDERED_ENDING = regex.compile(r"(?<=..)(?:[оеё]ва?|ина?|ск(?:ая|ий)|[οηαόήά]ς|ο[υύ])$")
+# What the numbers of the large card networks start with, and words that announce a card.
+_CARD_ISSUER = regex.compile("[3456]|2[2-7]")
+_CARD_CUE = regex.compile(r"(?i)card\b|karte\b|\b(?:carte|tarjeta|visa|amex)\b")
+_CUE_REACH = 30
+_YEARS = regex.compile(r"(?:(?:1[0-9]|20)[0-9]{2}\W?){4}")
 # What the access tokens of well-known services start with.
 _TOKEN_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-"
 _SECRET_NAME = r"password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key"
@@ -61,6 +34,7 @@ _NAMED_STREET = rf"\b(?:{_STREET_BEFORE}) (?:(?:{_STREET_PARTICLE}) ){{0,2}}{_ST
 # Each kind of entity, most specific first, with a cheap test that any text holding one passes and
 # the pattern that finds it. What stands before ``\K`` is context, and is not replaced.
 _PATTERNS = (
+    ("secret", "@", r"://[^\s/:@]*+:\K[^\s/@]++(?=@)"),
     ("email", "@", r"(?<![\w.+-])[.+-]*+\K\w[\w.+-]*+@(?:[\w-]++\.)+(?=\p{L}{2})"),
     (
         "secret",
@@ -94,6 +68,11 @@ _PATTERNS = (
         "[0-9]{3}[ .-][0-9]{4}",
         r"(?:\([0-9]{3}\)[^\w\n]{0,4}[0-9]{3}[ .-]|\b[0-9]{3}[ .-][0-9]{3}[.-])[0-9]{4}\b",
     ),
+    (
+        "phone",
+        "[0-9]{3} [0-9]{4}",
+        r"(?<![0-9]{2}[ .,])\b[2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4}\b(?![ .,][0-9])",
+    ),
     (
         "phone",
         r"\+[0-9]",
@@ -112,22 +91,6 @@ _PATTERNS = (
     ),
 )
 _DETECTORS = [(kind, regex.compile(hint), regex.compile(rule)) for kind, hint, rule in _PATTERNS]
-
-_LISTED_NAMES = sorted(name for names in GIVEN_NAMES.values() for name in names)
-_GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
-_GENDER_OF_TITLE |= {
-    first + phrase[1:]: "unknown"
-    for phrase in _INTRODUCTIONS
-    for first in (phrase[0], phrase[0].upper())
-}
-_NAME_HINT = rf"(?:{'|'.join([*_LISTED_NAMES, *_GENDER_OF_TITLE])})\.? \p{{Lu}}"
-_NAME_WORD = regex.compile(r"\b\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b")
-_FULL_NAME = regex.compile(
-    rf"\b(?:(?:(?P<title>\L<titles>)\.? ){{1,3}}+(?:(?P<given>{_NAME_WORD.pattern}) )?"
-    rf"|(?:(?P<given>\L<listed>) ){{1,3}})(?:\p{{Lu}}\. )?(?P<family>{_NAME_WORD.pattern})",
-    titles=list(_GENDER_OF_TITLE),
-    listed=_LISTED_NAMES,
-)
 _ANY_HINT = "|".join(f"(?:{hint})" for _, hint, _ in _PATTERNS)
 
 NUMBERS = ("card", "ssn", "phone")
@@ -142,48 +105,65 @@ class Mention(NamedTuple):
     value: str
 
 
-def find_mentions(texts: pa.Array) -> list[list[Mention]]:
-    """The mentions in each text, in order and without overlaps. A null text has none."""
-    found = [[] for _ in range(len(texts))]
-    for hint, detect in ((_ANY_HINT, _formatted_entities), (_NAME_HINT, _names)):
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
-            found[row] += detect(texts[row].as_py())
-    return [mentions and _without_overlaps(mentions) for mentions in found]
+class Findings(NamedTuple):
+    """A text's formatted entities in order, and its words that may be names. No spans overlap."""
+
+    mentions: Sequence[Mention] = ()
+    words: Sequence[Word] = ()
+    pairs: Sequence[Pair] = ()
+
+
+def examine(texts: pa.Array) -> list[Findings]:
+    """What each text holds. A null text holds nothing."""
+    hints = (pc.match_substring_regex(texts, hint).to_pylist() for hint in (_ANY_HINT, NAME_HINT))
+    return [
+        _findings(texts[row].as_py(), *hinted) if any(hinted) else Findings()
+        for row, hinted in enumerate(zip(*hints, strict=True))
+    ]
+
+
+def luhn_digit(digits: str) -> str:
+    """The check digit that completes a card number."""
+    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
+    return str(-sum(value // 10 + value % 10 for value in weighted) % 10)
+
+
+def _findings(text: str, may_have_entities: bool, may_have_names: bool) -> Findings:
+    """Where two spans overlap, the one that was found first wins."""
+    claimed = bytearray(len(text))
+
+    def claim(start: int, end: int) -> bool:
+        is_free = not any(claimed[start:end])
+        if is_free:
+            claimed[start:end] = b"\1" * (end - start)
+        return is_free
+
+    found = _formatted_entities(text) if may_have_entities else ()
+    mentions = sorted(mention for mention in found if claim(mention.start, mention.end))
+    words, pairs = find_names(text) if may_have_names else ((), ())
+    words = [word._replace(spans=[span for span in word.spans if claim(*span)]) for word in words]
+    return Findings(mentions, words, pairs)
 
 
 def _formatted_entities(text: str) -> Iterator[Mention]:
     for kind, hint, pattern in _DETECTORS:
-        if hint.search(text):
-            for match in pattern.finditer(text):
+        for match in pattern.finditer(text) if hint.search(text) else ():
+            if kind != "card" or _is_card(match):
                 yield Mention(*match.span(), kind, _canonical(kind, match[0]))
 
 
+def _is_card(match: regex.Match) -> bool:
+    """So many digits in one run name an account anyway, but groups of four may be a mere list."""
+    digits, start = _canonical("card", match[0]), match.start()
+    return bool(
+        digits == match[0]
+        or _CARD_ISSUER.match(digits)
+        or _CARD_CUE.search(match.string, max(start - _CUE_REACH, 0), start)
+        or (luhn_digit(digits[:-1]) == digits[-1] and not _YEARS.fullmatch(match[0]))
+    )
+
+
 def _canonical(kind: str, written: str) -> str:
     if kind in (*NUMBERS, "iban"):
         return "".join(filter(str.isalnum, written))
     return written if kind == "secret" else written.lower()
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """Full, titled and introduced names, and the same words wherever else the text has them."""
-    kinds = {}
-    for match in _FULL_NAME.finditer(text):
-        implied = map(_GENDER_OF_TITLE.get, match.captures("title"))
-        gender = next((gender for gender in implied if gender != "unknown"), "unknown")
-        parts = dict.fromkeys(match.captures("given"), f"{gender}_name")
-        for word, kind in (parts | {match["family"]: "family_name"}).items():
-            kinds.setdefault(word, "given_name" if word in _LISTED_NAMES else kind)
-    for match in _NAME_WORD.finditer(text) if kinds else ():
-        if kind := kinds.get(match[0]):
-            word = _GENDERED_ENDING.sub("", match[0]) if kind == "family_name" else match[0]
-            yield Mention(match.start(), match.start() + len(word), kind, word.lower())
-
-
-def _without_overlaps(mentions: list[Mention]) -> list[Mention]:
-    """Where two overlap, the one that was found first wins."""
-    claimed, kept = bytearray(max(mention.end for mention in mentions)), []
-    for mention in mentions:
-        if not any(claimed[mention.start : mention.end]):
-            claimed[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
-            kept.append(mention)
-    return sorted(kept)

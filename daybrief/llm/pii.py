@@ -1,29 +1,37 @@
 """Replacing personal data and secrets by surrogates, consistently over a whole corpus.
 
-Every distinct entity draws a keyed candidate. A candidate that is a real entity of the corpus, or
-that another entity holds, is refused, and its entity draws again. Two mentions therefore get the
-same surrogate exactly if they named the same thing, however each was spelled.
-
-Only documents with a mention are shuffled. The table of originals and their surrogates lives in a
-working folder that is removed when the job succeeds.
+1. Each text is examined once, and only the findings are kept.
+2. Names are resolved over the corpus. A word's kind and gender are settled by the votes of all
+   texts that show it as a name, and a full name that one text shows counts in every text.
+3. Every distinct entity draws a keyed candidate. A candidate that is a real entity of the corpus,
+   or that another entity holds, is refused, and its entity draws again.
+4. The edits are joined to the documents, which are read a second time and must not have changed.
+
+Two mentions therefore get the same surrogate exactly if they named the same thing, however each
+was spelled or introduced. No text is stored, and the tables that hold originals live in a working
+folder that is removed when the job succeeds.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.entities import find_mentions
+from daybrief.llm import names
+from daybrief.llm.entities import examine
 from daybrief.llm.surrogates import draw, spell_like
-from daybrief.llm.workers import column_function, keep_result
-from daybrief.operators.skew import lookup
+from daybrief.llm.workers import arrow_type, column_function, keep_result, value_function
+from daybrief.operators.skew import HotKeys, spread_join
 from daybrief.storage.scratch import Scratch
 
-_SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
-_MENTIONS = pa.list_(pa.struct({**_SPAN_FIELDS, "value": pa.string()}))
-_REWRITTEN = pa.struct({"text": pa.string(), "entities": pa.list_(pa.struct(_SPAN_FIELDS))})
-_SPAN_DDL = "start: int, end: int, kind: string"
+_SPAN = "start: int, end: int"
+_FINDINGS = f"""struct<
+    mentions: array<struct<{_SPAN}, kind: string, value: string>>,
+    words: array<struct<word: string, stem: string, kind: string, spans: array<struct<{_SPAN}>>>>,
+    pairs: array<struct<first: string, second: string, shown: boolean>>
+>"""
+_REWRITTEN = f"struct<text: string, entities: array<struct<{_SPAN}, kind: string>>>"
 
 _MOST_ATTEMPTS = 64
 
@@ -33,7 +41,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
     Each entity has its kind and its span of code points in the new text. A text without entities,
     null and empty included, stays as it is. Long texts are searched whole, repeated rows get the
-    same surrogates, other columns are ignored, and no rows give no rows.
+    same surrogates, other columns are ignored, and no rows give no rows. If the votes on a name
+    tie, it is a given name rather than a family name, and of no gender.
     """
     rows = _rewrite_rows(docs.select("doc_id", "text"), key)
     return rows.select("row.*", "entities")
@@ -47,26 +56,27 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
     """Give each distinct (``kind``, ``value``) a ``surrogate`` that no other of its kind has.
 
-    No surrogate is itself an entity, but for listed given names, which are exchanged among
-    themselves. Of two entities that draw the same candidate, the smaller value gets it.
+    All names count as one kind here. No surrogate is itself an entity, but for listed given names,
+    which are exchanged among themselves. Of two that draw alike, the smaller value wins.
     """
-
-    def draw_all(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        rows = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist(), strict=True)
-        return pa.array([draw(key, *row) for row in rows], pa.string())
-
-    candidate = column_function(entities.sparkSession, draw_all, "string")
-    pending = scratch.keep(entities.select("kind", "value").distinct())
-    taken = pending.where(F.col("kind") != "given_name").withColumnRenamed("value", "surrogate")
-    settled = []
+    spark, claim = entities.sparkSession, ["rivals", "surrogate"]
+    candidate = value_function(spark, lambda *entity: draw(key, *entity), "string")
+    is_made_up_name = F.col("kind").isin(*names.KINDS) & (F.col("kind") != names.LISTED)
+    rivals = F.when(is_made_up_name, "name").otherwise(F.col("kind")).alias("rivals")
+    listed = spark.range(1).select(F.lit("name"), F.explode(F.lit(sorted(names.LISTED_NAMES))))
+
+    pending = scratch.keep(entities.select("value", "kind").distinct())
+    real = pending.where(F.col("kind") != names.LISTED).select(rivals, "value")
+    taken, settled = real.union(listed).toDF(*claim), []
     for attempt in range(_MOST_ATTEMPTS):
         claims = pending.withColumn("surrogate", candidate("kind", "value", F.lit(attempt)))
-        winners = claims.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
-        settled.append(scratch.keep(winners.join(taken, ["kind", "surrogate"], "left_anti")))
-        pending = scratch.keep(pending.join(settled[-1], ["kind", "value"], "left_anti"))
+        first = F.min(F.struct("value", "kind")).alias("first")
+        winners = claims.groupBy(rivals, "surrogate").agg(first).join(taken, claim, "left_anti")
+        settled.append(scratch.keep(winners.select("first.*", "surrogate")))
+        pending = scratch.keep(pending.join(settled[-1], ["value", "kind"], "left_anti"))
         if pending.isEmpty():
             return reduce(DataFrame.union, settled)
-        taken = taken.union(settled[-1].drop("value"))
+        taken = taken.union(settled[-1].select(rivals, "surrogate"))
     raise RuntimeError(f"the surrogates of kind {pending.first().kind!r} are used up")
 
 
@@ -74,39 +84,85 @@ def _rewrite_rows(docs: DataFrame, key: bytes) -> DataFrame:
     """Each input ``row`` with its text replaced, and its ``entities``."""
     if not key:
         raise ValueError("surrogates need a key that is not empty")
-    spark = docs.sparkSession
-    detect = column_function(spark, _detect, f"array<struct<{_SPAN_DDL}, value: string>>")
-    rewrite = column_function(
-        spark, _rewrite_texts, f"struct<text: string, entities: array<struct<{_SPAN_DDL}>>>"
-    )
+    spark, found_type = docs.sparkSession, arrow_type(_FINDINGS)
+    detect = column_function(spark, lambda texts: pa.array(examine(texts), found_type), _FINDINGS)
+    # With the id in it, the identity spreads copies of a text over the tasks.
+    identity = F.unhex(F.sha2(F.concat_ws(":", F.hex(F.xxhash64("doc_id")), "text"), 256))
+    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     text = F.make_valid_utf8("row.text")
-    rows = docs.select(F.struct("*").alias("row")).withColumn("mentions", detect(text))
-    is_clean = F.size("mentions") == 0
 
     with Scratch(spark, "surrogates") as scratch:
-        affected = rows.where(~is_clean).withColumn("number", F.monotonically_increasing_id())
-        affected = scratch.keep(affected)
-        entity = F.concat_ws(" ", "kind", "value").alias("entity")
-        mentions = affected.select("number", F.inline("mentions"))
-        surrogates = assign_surrogates(mentions, key, scratch).select(entity, "surrogate")
-        edit = F.struct("start", "end", "kind", "surrogate")
-        edits = (
-            lookup(mentions.select("*", entity), surrogates, "entity")
-            .groupBy("number")
-            .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+        examined = scratch.keep(rows.select("identity", detect(text).alias("found")))
+        repeated_rows = HotKeys.find(examined, "identity")
+        findings = examined.select("identity", "found.*").where("size(mentions) + size(words) > 0")
+        findings = scratch.keep(findings.dropDuplicates(["identity"]))
+        edits = keep_result(_edits(findings, key, scratch), "edits")
+
+    is_affected = F.col("edits").isNotNull()
+    rewrite = column_function(spark, partial(_rewrite_texts, arrow_type(_REWRITTEN)), _REWRITTEN)
+    new_text = F.when(is_affected, F.col("new.text")).otherwise(F.col("row.text"))
+    return (
+        repeated_rows.join(rows, edits, "identity", "left")
+        .withColumn("new", rewrite(F.when(is_affected, text), "edits"))
+        .select(
+            F.col("row").withField("text", new_text).alias("row"),
+            F.coalesce("new.entities", F.array()).alias("entities"),
         )
-        rewritten = affected.join(edits, "number").withColumn("new", rewrite(text, "edits"))
-        row = F.col("row").withField("text", F.col("new.text"))
-        changed = keep_result(rewritten.select(row.alias("row"), "new.entities"), "pseudonymised")
-    return changed.union(rows.where(is_clean).select("row", F.array()))
+    )
 
 
-def _detect(texts: pa.Array) -> pa.Array:
-    return pa.array(find_mentions(texts), _MENTIONS)
+def _edits(findings: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
+    """The spans to replace in each document, with their surrogates but without the originals."""
+    formatted = findings.select("identity", F.inline("mentions"))
+    mentions = scratch.keep(formatted.unionByName(_name_mentions(findings, scratch)))
+    entity = F.concat_ws(" ", "kind", "value").alias("entity")
+    surrogates = assign_surrogates(mentions, key, scratch).select(entity, "surrogate")
+    replaced = spread_join(mentions.select("*", entity), surrogates, "entity", by="identity")
+    edit = F.struct("start", "end", "kind", "surrogate")
+    return replaced.groupBy("identity").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+
+
+def _name_mentions(findings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every span of a word that its text shows as a name, or has in a full name shown anywhere."""
+    pairs = findings.select("identity", F.inline("pairs"))
+    pairs = pairs.select("identity", "shown", F.array("first", "second").alias("pair"))
+    full_names = pairs.where("shown").select("pair").distinct()
+    recognised = (
+        spread_join(pairs.where("NOT shown"), full_names, "pair", by="identity")
+        .groupBy("identity")
+        .agg(F.flatten(F.collect_list("pair")).alias("recognised"))
+    )
+
+    def is_name(word: Column) -> Column:
+        return word["kind"].isNotNull() | F.array_contains("recognised", word["word"])
+
+    known = findings.join(recognised, "identity", "left")
+    words = scratch.keep(known.select("identity", F.inline(F.filter("words", is_name))))
+    kinds = words.groupBy("word").agg(_elected_kind().alias("kind"))
+    value = F.when(F.col("kind") == names.FAMILY, F.col("stem")).otherwise(F.col("word"))
+    ending = F.length("word") - F.length(value)
+    return (
+        spread_join(words.drop("kind"), kinds, "word", by="identity")
+        .select("identity", F.inline("spans"), "kind", value.alias("value"), ending.alias("ending"))
+        .withColumn("end", F.col("end") - F.col("ending"))
+        .drop("ending")
+    )
+
+
+def _elected_kind() -> Column:
+    listed, female, male, unknown, family = (F.count_if(F.col("kind") == k) for k in names.KINDS)
+    return (
+        F.when(listed > 0, names.LISTED)
+        .when(family > female + male + unknown, names.FAMILY)
+        .when(female > male, names.FEMALE)
+        .when(male > female, names.MALE)
+        .otherwise(names.UNKNOWN)
+    )
 
 
-def _rewrite_texts(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    return pa.array(map(_apply_edits, texts.to_pylist(), edits.to_pylist()), _REWRITTEN)
+def _rewrite_texts(result_type: pa.DataType, texts: pa.Array, edits: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), edits.to_pylist(), strict=True)
+    return pa.array((own and _apply_edits(text, own) for text, own in rows), result_type)
 
 
 def _apply_edits(text: str, edits: list[dict]) -> tuple[str, list[tuple]]:

@@ -1,5 +1,7 @@
 """The production settings that the named queries and the corpus pipeline share."""
 
+import warnings
+
 from pyspark.sql import SparkSession
 
 KEPT_COPY = "largest"
@@ -25,4 +27,7 @@ SURROGATE_SECRET = ("spark.daybrief.surrogateSecret", "daybrief")
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(*SURROGATE_SECRET).encode()
+    setting, public = SURROGATE_SECRET
+    if (secret := spark.conf.get(setting, public)) == public:
+        warnings.warn(f"the surrogates' key is public; set {setting} to a secret", stacklevel=2)
+    return secret.encode()

@@ -7,7 +7,8 @@ import unicodedata
 from functools import cache
 from random import Random
 
-from daybrief.llm.entities import GIVEN_NAMES, NUMBERS, STREET_WORDS
+from daybrief.llm.entities import NUMBERS, STREET_WORDS, luhn_digit
+from daybrief.llm.names import FEMALE, GIVEN_NAMES, LISTED, MALE
 
 # Vowels and consonants of each script. Swapping within a class keeps a word pronounceable.
 _LETTER_CLASSES = (
@@ -20,9 +21,9 @@ _LETTER_CLASSES = (
 )
 # How a made-up given name ends, by script and kind.
 _NAME_ENDINGS = {
-    "LATIN": {"female_name": "a", "male_name": "o"},
-    "CYRILLIC": {"female_name": "а", "male_name": "ий"},
-    "GREEK": {"female_name": "α", "male_name": "ος"},
+    "LATIN": {FEMALE: "a", MALE: "o"},
+    "CYRILLIC": {FEMALE: "а", MALE: "ий"},
+    "GREEK": {FEMALE: "α", MALE: "ος"},
 }
 _OCTETS_BY_WIDTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 _PEERS = {name.lower(): names for names in GIVEN_NAMES.values() for name in names}
@@ -33,7 +34,7 @@ STRICT_ATTEMPTS = 6
 
 def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The candidate for an entity at its given attempt. Without the key it cannot be predicted."""
-    if kind == "given_name":
+    if kind == LISTED:
         return _next_name(key, value)
     random = Random(_keyed(key, f"{kind} {attempt} {value}"))
     extra = max(0, attempt + 1 - STRICT_ATTEMPTS)
@@ -41,7 +42,8 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
         choices = (range(256) if extra else _OCTETS_BY_WIDTH[len(o)] for o in value.split("."))
         return ".".join(str(random.choice(octets)) for octets in choices)
     if kind == "card":
-        return _with_luhn_digit(value[0] + _scramble(random, value[1:-1] + "0" * extra))
+        digits = value[0] + _scramble(random, value[1:-1] + "0" * extra)
+        return digits + luhn_digit(digits)
     if kind == "iban":
         return _with_iban_digits(value[:2], _scramble(random, value[4:] + "0" * extra))
     if kind in NUMBERS:
@@ -115,11 +117,6 @@ def _look_alikes(char: str, classes: tuple[str, ...]) -> str:
     return "".join(member for member in block if family(member) == family(char))
 
 
-def _with_luhn_digit(digits: str) -> str:
-    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
-    return digits + str(-sum(value // 10 + value % 10 for value in weighted) % 10)
-
-
 def _with_iban_digits(country: str, account: str) -> str:
     number = int("".join(str(int(char, 36)) for char in f"{account}{country}00"))
     return f"{country}{98 - number % 97:02}{account}"
