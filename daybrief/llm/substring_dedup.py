@@ -3,9 +3,11 @@
 1. Documents hash into shards of a few megabytes. Each window of words gets an anchor, a hash that
    equal windows share, and anchors are counted over the corpus. Most occur once and are dismissed.
 2. Each shard reports the distinct stretches around its recurring anchors. These meet by anchor and
-   are compared word for word, which confirms the recurring passages. The stretches of a very
-   frequent anchor travel as single windows, each under its own hash.
-3. Each shard compiles an Aho-Corasick automaton of the confirmed passages that can occur in it,
+   are compared word for word, which confirms the recurring passages.
+3. The stretches of a frequent anchor would crowd one task, so they are not shuffled at all. As a
+   window needs only one other occurrence, they are confirmed in two levels: word for word among the
+   shards of the task that found them, and then by a 128-bit digest of each window new to that task.
+4. Each shard compiles an Aho-Corasick automaton of the confirmed passages that can occur in it,
    and all its documents stream through that to locate every occurrence.
 
 A document meets only one automaton, so the work grows in step with the corpus. A row that is
@@ -15,13 +17,15 @@ repeated often enough to overfill a shard goes through all this as a few stand-i
 import math
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
+from itertools import compress, islice
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
 
 from daybrief.llm.columns import whole_text
 from daybrief.llm.word_stream import Minimizers, WordStream, count_up, merge_spans
@@ -34,10 +38,16 @@ _RESULT = (
     "doc_id long, n_words long, n_removed long, text binary, "
     "removed array<struct<start: long, end: long>>, copies int"
 )
-_STRETCHES = "key long, shard long, start long, windows long, in_shard boolean, words binary"
+# Once it is shuffled, a frequent stretch has a digest for its words, or none if it is confirmed.
+_STRETCHES = (
+    "key long, shard long, start long, windows long, in_shard boolean, frequent boolean, "
+    "words binary"
+)
 _PASSAGES = "shard long, start long, end long, in_shard boolean"
 
 _WINDOWS_PER_STRETCH = 64
+_REMEMBERED_WINDOWS = 200_000
+_DIGEST_BYTES = 16
 _POSITION_BITS = 32
 _COPIES_PER_STAND_IN = 100_000
 
@@ -58,13 +68,12 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     texts = deal_into_shards(texts, shard_bytes)
 
-    report, confirm, remove = (partial(step, window) for step in (_report, _confirm, _remove))
     # Both passes over the shards are in one plan, where they share a single shuffle of the texts.
-    suspects = _recurring_anchors(texts, window, frequent_anchor).groupBy("shard")
-    stretches = texts.groupBy("shard").cogroup(suspects).applyInArrow(report, _STRETCHES)
+    stretches = suspect_stretches(texts, window, frequent_anchor)
     by_key = stretches.repartition("key").sortWithinPartitions("key")
-    passages = by_key.mapInArrow(confirm, _PASSAGES).groupBy("shard")
-    cleaned = texts.groupBy("shard").cogroup(passages).applyInArrow(remove, _RESULT)
+    passages = by_key.mapInArrow(partial(_confirm, window), _PASSAGES).groupBy("shard")
+    shards = texts.groupBy("shard").cogroup(passages)
+    cleaned = shards.applyInArrow(partial(_remove, window), _RESULT)
     each_copy = cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return each_copy.drop("copies").withColumn("text", F.col("text").cast("string"))
 
@@ -98,6 +107,14 @@ def deal_into_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     return single.union(stand_ins).select("doc_id", "text", "copies", shard)
 
 
+def suspect_stretches(texts: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
+    """The stretches that may recur. A ``key`` has at most ``frequent_anchor``, or one per task."""
+    suspects = _recurring_anchors(texts, window, frequent_anchor).groupBy("shard")
+    shards = texts.groupBy("shard").cogroup(suspects)
+    stretches = shards.applyInArrow(partial(_report, window), _STRETCHES)
+    return stretches.mapInArrow(partial(_confirm_frequent, window), _STRETCHES)
+
+
 def _recurring_anchors(texts: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
     """The ``anchor`` hashes of each ``shard`` that occur twice or more in the corpus."""
     spark = texts.sparkSession
@@ -128,20 +145,16 @@ def _report(window: int, key: tuple, shard: pa.Table, suspects: pa.Table) -> pa.
     anchors, starts, counts = Minimizers(stream, window).runs()
     recurs = np.isin(anchors, suspects["anchor"].to_numpy())
     anchors, starts, counts = anchors[recurs], starts[recurs], counts[recurs]
-    frequent = np.isin(anchors, suspects.filter(suspects["frequent"])["anchor"].to_numpy())
 
-    stride = np.where(frequent, 1, _WINDOWS_PER_STRETCH)
-    parts = -(-counts // stride)
+    parts = -(-counts // _WINDOWS_PER_STRETCH)
     run = np.repeat(np.arange(len(parts)), parts)
-    skipped = count_up(np.zeros_like(parts), parts) * stride[run]
-    starts, windows = starts[run] + skipped, np.minimum(counts[run] - skipped, stride[run])
+    skipped = count_up(np.zeros_like(parts), parts) * _WINDOWS_PER_STRETCH
+    starts, windows = starts[run] + skipped, np.minimum(counts[run] - skipped, _WINDOWS_PER_STRETCH)
 
     phrases = stream.phrases(starts, starts + windows + window - 1)
     words = pa.array(phrases, pa.binary()).dictionary_encode()
     _, first, copies = np.unique(words.indices, return_index=True, return_counts=True)
-    keys, by_window = anchors[run[first]], frequent[run[first]]
-    own_hashes = map(xxh3_64_digest, words.dictionary.filter(by_window).to_pylist())
-    keys[by_window] = np.frombuffer(b"".join(own_hashes), np.int64)
+    keys, frequent = anchors[run[first]], suspects.filter(suspects["frequent"])["anchor"]
     return pa.table(
         {
             "key": keys,
@@ -149,11 +162,36 @@ def _report(window: int, key: tuple, shard: pa.Table, suspects: pa.Table) -> pa.
             "start": starts[first],
             "windows": windows[first],
             "in_shard": copies > 1,
+            "frequent": np.isin(keys, frequent.to_numpy()),
             "words": words.dictionary,
         }
     )
 
 
+def _confirm_frequent(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first level, a partial aggregate. When its memory is full, lone windows are forgotten."""
+    first_places: dict[bytes, int] = {}
+    recurred: set[bytes] = set()
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["frequent"]))
+        stretches = batch.filter(batch["frequent"])
+        copied = stretches.filter(stretches["in_shard"])
+        yield _frequent_rows(_origins(copied), copied["windows"].to_numpy(), in_shard=True)
+
+        places, windows = _windows(stretches, window)
+        again, repeated = _meet(places, windows, first_places)
+        starts, ends = merge_spans(repeated, repeated + 1)
+        yield _frequent_rows(starts, ends - starts)
+        new = (blake2b(words, digest_size=_DIGEST_BYTES) for words in compress(windows, ~again))
+        yield _frequent_rows(places[~again], 1, digests=[hashed.digest() for hashed in new])
+
+        recurred.update(compress(windows, again))
+        if len(first_places) > _REMEMBERED_WINDOWS:
+            kept = (item for item in first_places.items() if item[0] in recurred)
+            first_places = dict(islice(kept, _REMEMBERED_WINDOWS // 2))
+            recurred.clear()
+
+
 def _confirm(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the passages that recur among stretches sorted by key.
 
@@ -193,28 +231,69 @@ def _remove(window: int, shard: pa.Table, passages: pa.Table) -> pa.Table:
 def _recurring(
     window: int, stretches: pa.RecordBatch, first_places: dict[bytes, int]
 ) -> pa.RecordBatch:
-    counts = stretches["windows"].to_numpy()
-    origins = stretches["shard"].to_numpy() << _POSITION_BITS | stretches["start"].to_numpy()
-    places = count_up(origins, counts)
+    """The passages that recur among stretches and digests, and those that came as confirmed."""
+    frequent, has_words = stretches["frequent"], stretches["words"].is_valid()
+    places, windows = _windows(stretches.filter(pc.invert(frequent)), window)
+    digested = stretches.filter(pc.and_(frequent, has_words))
+    places, windows = np.append(places, _origins(digested)), windows + digested["words"].to_pylist()
+    _, repeated = _meet(places, windows, first_places)
+    starts, ends = merge_spans(repeated, repeated + window)
+
+    known = stretches.filter(pc.or_(stretches["in_shard"], pc.invert(has_words)))
+    flags = pa.concat_arrays([pa.repeat(False, len(starts)), known["in_shard"]])
+    starts = np.append(starts, _origins(known))
+    ends = np.append(ends, _origins(known) + known["windows"].to_numpy() + window - 1)
+    shards, positions = np.divmod(starts, 1 << _POSITION_BITS)
+    return pa.record_batch(
+        {"shard": shards, "start": positions, "end": positions + ends - starts, "in_shard": flags}
+    )
+
+
+def _origins(stretches: pa.RecordBatch) -> np.ndarray:
+    """The place of each stretch in the corpus: its shard and its start there, as one number."""
+    return stretches["shard"].to_numpy() << _POSITION_BITS | stretches["start"].to_numpy()
 
+
+def _windows(stretches: pa.RecordBatch, window: int) -> tuple[np.ndarray, list[bytes]]:
+    """The place and the words of every window."""
+    counts = stretches["windows"].to_numpy()
     # A stretch has ``window - 1`` more words than windows, and one more space than words.
     content = b"".join(stretches["words"].to_pylist())
     spaces = np.flatnonzero(np.frombuffer(content, np.uint8) == ord(" "))
-    opening = np.arange(len(places)) + np.repeat(np.arange(len(counts)), counts) * window
+    opening = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)), counts) * window
     bounds = map(slice, spaces[opening].tolist(), spaces[opening + window].tolist())
-    firsts = map(first_places.setdefault, map(content.__getitem__, bounds), places.tolist())
-    firsts = np.fromiter(firsts, np.int64, len(places))
+    return count_up(_origins(stretches), counts), list(map(content.__getitem__, bounds))
+
 
+def _meet(
+    places: np.ndarray, windows: list[bytes], first_places: dict[bytes, int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows were seen before, and the places of those and of their first occurrences."""
+    firsts = map(first_places.setdefault, windows, places.tolist())
+    firsts = np.fromiter(firsts, np.int64, len(places))
     again = firsts != places
-    repeated = np.append(places[again], firsts[again])
-    starts, ends = merge_spans(repeated, repeated + window)
-    in_shard = stretches["in_shard"].to_numpy(zero_copy_only=False)
-    flags = np.repeat([False, True], [len(starts), in_shard.sum()])
-    starts = np.append(starts, origins[in_shard])
-    ends = np.append(ends, (origins + counts + window - 1)[in_shard])
-    shards, positions = np.divmod(starts, 1 << _POSITION_BITS)
+    return again, np.append(places[again], firsts[again])
+
+
+def _frequent_rows(
+    places: np.ndarray,
+    windows: np.ndarray | int,
+    in_shard: bool = False,
+    digests: list[bytes] | None = None,
+) -> pa.RecordBatch:
+    """Equal digests share a key. Confirmed rows need meet no others, and go by their place."""
+    shards, starts = np.divmod(places, 1 << _POSITION_BITS)
+    keys = np.frombuffer(b"".join(digests), np.int64)[:: _DIGEST_BYTES // 8] if digests else places
     return pa.record_batch(
-        {"shard": shards, "start": positions, "end": positions + ends - starts, "in_shard": flags}
+        {
+            "key": keys,
+            "shard": shards,
+            "start": starts,
+            "windows": np.full(len(places), windows),
+            "in_shard": np.full(len(places), in_shard),
+            "frequent": np.full(len(places), True),
+            "words": pa.array(digests or [None] * len(places), pa.binary()),
+        }
     )
 
 
