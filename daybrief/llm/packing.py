@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.llm.ranges import running_total
-from daybrief.llm.workers import keep_result
+from daybrief.llm.workers import hand_over
 from daybrief.storage.scratch import Scratch
 
 _TIE_BITS = 36
@@ -26,9 +26,10 @@ _TIE_BITS = 36
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset``, gapless from 0 within the sequence.
 
-    Rows need a ``length`` from 1 to ``capacity``, or a ValueError is raised. Other columns are
-    carried along, repeated rows are each packed, and no rows give no rows. Of equally long pieces
-    a hash decides which goes first. Sequence ids are not consecutive.
+    Rows need a ``length`` from 1 to ``capacity``, or a ValueError is raised. Columns of those two
+    names are replaced, so packed pieces can be packed anew, and all others are carried along.
+    Repeated rows are each packed, and no rows give no rows. Of equally long pieces a hash decides
+    which goes first. Sequence ids are not consecutive.
     """
     spark = pieces.sparkSession
     with Scratch(spark, "packing") as scratch:
@@ -53,7 +54,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         placed = long.unionByName(short.join(places, "piece_id")) if places else long
         row = F.col("row").withField("sequence_id", F.col("sequence_id"))
         row = row.withField("offset", F.col("offset"))
-        return keep_result(placed.select(row.alias("row")).select("row.*"), "packed")
+        return hand_over(placed.select(row.alias("row")).select("row.*"), "packed")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from daybrief.session import temporary_settings
 from daybrief.storage import files
-from daybrief.storage.scratch import is_enclosed, materialize, new_folder
+from daybrief.storage.scratch import is_enclosed, materialize, new_folder, shared_folder
 
 _SLICE_SIZE = 4 << 20
 
@@ -39,7 +39,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    system, location = files.resolve(spark, f"{new_folder(spark, name)}.zip")
+    # Executors may join at any time, so the archive must outlast any enclosure.
+    system, location = files.resolve(spark, f"{new_folder(spark, name, shared_folder(spark))}.zip")
     stream = system.create(location)
     try:
         stream.write(content.getvalue())

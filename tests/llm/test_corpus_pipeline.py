@@ -1,13 +1,23 @@
+from collections import defaultdict
+from pathlib import Path
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from daybrief.llm.chunks import tokenizer_file
 from daybrief.llm.pieces import ID_TYPE
-from daybrief.llm.settings import TOKENIZER_FILE
-from daybrief.storage.scratch import materialize
+from daybrief.llm.settings import SURROGATE_SECRET, TOKENIZER_FILE
+from daybrief.llm.workers import ship_library
+from daybrief.storage.scratch import materialize, shared_folder
+from tests.llm import plain_pii
 from tests.llm.corpora import documents, prose, write_documents
+from tests.llm.test_simhash import close_components, plain_fingerprint
+from tests.support import tuples
+
+pytestmark = pytest.mark.filterwarnings("ignore:the surrogates' key is public")
 
 # The address is made up for the test.
 ADDRESS = "kim.42@mail7.example.com"
@@ -24,7 +34,7 @@ ROWS = [
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    docs = documents(spark, ROWS).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, ROWS).withColumn("n_chars", F.length("text"))
     columns, survivors = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, str(tmp_path)), str(tmp_path / name))
@@ -36,16 +46,70 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in pieces.collect()} == {None, 2, 3, 5}
 
 
-def test_packed_ids_decode_to_the_cleaned_texts(spark, tmp_path):
-    pieces = corpus_pipeline.run(spark, write_documents(tmp_path, ROWS)).orderBy("piece").collect()
+def plain_pipeline(rows: list[tuple]) -> dict[int | None, list[int]]:
+    """Each surviving document's ids. Of these rows, only the short ones break a quality rule."""
+    sound = [(i, text) for i, text in rows if len((text or "").split()) >= 50]
+    by_id = sorted(sound, key=lambda row: row[0] or 0)
+    distinct = {text.encode().lower(): (i, text) for i, text in by_id}.values()
+    prints = {row: plain_fingerprint(row[1]) for row in by_id if row in distinct}
+    linked = close_components(list(prints.values()), 4)
+    kept = dict({linked[own]: row for row, own in reversed(prints.items())}.values())
+    texts = plain_pii.pseudonymise(list(kept.values()), SURROGATE_SECRET[1].encode())
     tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER_FILE)))
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    return {doc_id: [*text.ids, 2] for doc_id, text in zip(kept, encoded, strict=True)}
+
+
+def working_folders(spark) -> set[Path]:
+    ship_library(spark)
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("*"))
+
+
+def test_a_run_matches_brute_force_and_leaves_only_its_output(spark, tmp_path):
+    before, output = working_folders(spark), str(tmp_path / "packed")
+    pieces = corpus_pipeline.run(spark, write_documents(tmp_path, ROWS), output)
+    assert working_folders(spark) == before
+
+    ids, filled = defaultdict(list), defaultdict(int)
+    for piece in pieces.orderBy("piece").collect():
+        ids[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
+    assert ids == plain_pipeline(ROWS) and set(ids) == {None, 2, 3, 5}
+    for piece in pieces.orderBy("offset").collect():
+        assert piece.offset == filled[piece.sequence_id] <= 1024 - piece.length
+        filled[piece.sequence_id] += piece.length
+
+
+def test_a_restart_skips_finished_stages_and_a_used_output_stops_it(spark, tmp_path, monkeypatch):
+    ran, broken = [], {"third"}
+
+    def stage(name: str):
+        def apply(spark, docs, sf_dir):
+            ran.append(name)
+            if name in broken:
+                raise OSError("stage died")
+            return docs.withColumn("text", F.concat_ws(" ", "text", F.lit(name)))
+
+        return name, apply
+
+    def run():
+        return corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
 
-    def text(doc_id: int) -> str:
-        ids = b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id)
-        return tokenizer.decode(np.frombuffer(ids, ID_TYPE)[:-1].tolist())
+    names = ["first", "second", "third", "last"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, names)])
+    before = working_folders(spark)
+    for text in ("stale", "revised text"):
+        folder = write_documents(tmp_path, [(1, text)])
+        with pytest.raises(OSError, match="stage died"):
+            run()
+    left = working_folders(spark) - before
+    assert ran == names[:3] * 2 and ["after-second" in path.name for path in left] == [True] * 2
 
-    assert text(3) == prose(3, 4000) and text(4) == ""
-    assert text(5).startswith(prose(5, 80)) and ADDRESS not in text(5)
+    broken.clear()
+    with pytest.warns(UserWarning, match="resuming from"):
+        assert tuples(run()) == [(1, "revised text first second third last")]
+    with pytest.raises(ValueError, match="is not empty"):
+        run()
+    assert ran[6:] == names[2:] and working_folders(spark) - before == left
 
 
 def test_no_documents(spark, tmp_path):

@@ -106,5 +106,13 @@ def test_impossible_lengths_are_refused(spark, length):
         pack(spark.range(1).select(F.lit(length).cast("int").alias("length")), 128)
 
 
+def test_packing_again_replaces_the_old_places(spark):
+    columns = "length int, sequence_id string, offset int"
+    pieces = spark.createDataFrame([(6, "old", -1), (4, "old", -1)], columns)
+    packed = pack(pieces, 10)
+    assert packed.columns == pieces.columns
+    assert sorted((row.length, row.offset) for row in packed.collect()) == [(4, 6), (6, 0)]
+
+
 def test_no_documents(spark, tmp_path):
     assert queries.packed_pieces(spark, write_documents(tmp_path, [])).isEmpty()
