@@ -2,13 +2,17 @@
 
 Every stage takes the documents that the one before it kept, and all but the last return the same
 columns. Null and empty texts fail the quality rules; the later stages treat null as empty. Of
-repeated rows one stays, extra columns pass through, and no documents give no pieces.
+repeated rows one stays, extra columns pass through, and no documents give no pieces. No stage
+shortens a text, however long it is.
 """
 
 from argparse import ArgumentParser
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from daybrief.llm import settings
 from daybrief.llm.chunks import tokenizer_file
@@ -20,38 +24,47 @@ from daybrief.llm.pii import pseudonymise
 from daybrief.llm.quality import drop_low_quality
 from daybrief.llm.queries import read_table
 from daybrief.llm.simhash import drop_near_duplicates
+from daybrief.llm.stages import run_stages
 from daybrief.session import get_session
-from daybrief.storage.scratch import Scratch, materialize, new_folder
+from daybrief.storage import files
+from daybrief.storage.scratch import new_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that break no quality rule."""
+    """The documents that break no quality rule, each measured over its whole text."""
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, the one with the largest id."""
+    """Of texts that are equal over their whole length but for ASCII case, the largest id."""
     return drop_exact_duplicates(docs, settings.KEPT_COPY)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that close fingerprints link, the one with the smallest id."""
+    """Of texts that close fingerprints of all their words link, the one with the smallest id."""
     return drop_near_duplicates(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates in their texts and any ``n_chars`` brought up to date."""
+    """All documents, with surrogates throughout their texts.
+
+    An ``n_chars`` of any numeric type is brought up to date; one of another type is left as it is.
+    """
     key = settings.surrogate_key(spark)
-    if ("n_chars", "bigint") not in docs.dtypes:
+    count_type = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
+    if not isinstance(count_type, NumericType):
         return pseudonymise(docs, key)
     # The count moves by as much as the text does, so a clean document stays exactly as it was.
     n_chars, length = F.col("n_chars"), F.length(whole_text())
     replaced = pseudonymise(docs.withColumn("n_chars", n_chars - length), key)
-    return replaced.withColumn("n_chars", n_chars + length)
+    return replaced.withColumn("n_chars", (n_chars + length).try_cast(count_type))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ``ids``, its sequence and its offset there."""
+    """Each piece of each document with its token ``ids``, its sequence and its offset there.
+
+    A text longer than a sequence becomes as many pieces as it takes.
+    """
     tokenizer = tokenizer_file(settings.TOKENIZER_FILE)
     pieces = cut_into_pieces(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), settings.SEQUENCE_TOKENS)
@@ -69,14 +82,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's documents, writing and rereading after each.
 
-    The pieces go to the new folder ``output_dir``, by default one in the shared folder.
+    The pieces go to the new folder ``output_dir``, by default one in the shared folder, and nothing
+    else is left behind. After a failure, a run with the same folders skips the finished stages,
+    unless the documents or the settings have changed.
     """
-    *filters, (_, last) = STAGES
+    output_dir = output_dir or new_folder(spark, "corpus")
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
     docs = read_table(spark, sf_dir)
-    with Scratch(spark, "corpus-stages") as scratch:
-        for name, stage in filters:
-            docs = scratch.keep(stage(spark, docs, sf_dir), name)
-        return materialize(last(spark, docs, sf_dir), output_dir or new_folder(spark, "corpus"))
+    return run_stages(docs, stages, output_dir, _job_name(spark, sf_dir, output_dir))
+
+
+def _job_name(spark: SparkSession, sf_dir: str, output_dir: str) -> str:
+    table = f"{sf_dir}/documents.parquet"
+    chosen = {name: value for name, value in vars(settings).items() if name.isupper()}
+    version = files.size(spark, table), files.modified_at(spark, table)
+    inputs = table, version, chosen, settings.surrogate_key(spark), output_dir
+    return f"corpus-{sha256(repr(inputs).encode()).hexdigest()[:16]}"
 
 
 def main() -> None:
