@@ -12,7 +12,7 @@ from itertools import count, pairwise
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,14 +63,9 @@ class KeyedLog:
 
     def lookup(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
         """The combined rows that agree on ``key`` with a row of ``wanted``, which is read twice."""
-        return self._combine(self.near(wanted).join(wanted, list(key), "left_semi"))
-
-    def near(self, wanted: DataFrame) -> DataFrame:
-        """The partial rows in the cells of ``wanted``, and maybe in some cells between them."""
         runs = self._live_runs()
-        cells = wanted.select(self._cell).distinct().toArrow()[0].to_pylist() if runs else []
-        ranges = (F.col("cell").between(*bounds) for bounds in _covering_ranges(sorted(cells)))
-        return self._read(runs).where(reduce(or_, ranges, F.lit(False))).drop("cell")
+        nearby = self._read(runs).where(in_cells(wanted, self._cell) if runs else F.lit(False))
+        return self._combine(nearby.drop("cell").join(wanted, list(key), "left_semi"))
 
     def add(self, load: str, rows: DataFrame) -> None:
         """Add partial rows, unless this repeats the last load. They are read more than once."""
@@ -83,9 +78,7 @@ class KeyedLog:
             rows = self._combine(self._read(live[:swallowed]).drop("cell").unionByName(rows))
 
         slot = next(slot for slot in count() if all(run.slot != slot for run in live))
-        # The first column spreads a crowded cell over many tasks.
-        ordered = rows.withColumn("cell", self._cell).orderBy("cell", self._schema.names[0])
-        writer = ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer = write_by_cell(rows, self._cell, spread=self._schema.names[0])
         writer.mode("overwrite").parquet(self._folder(slot))
 
         sequences = [*(run.sequence for run in live), 0]
@@ -114,6 +107,19 @@ class KeyedLog:
         return f"{self._path}/run{slot}"
 
 
+def write_by_cell(rows: DataFrame, cell: Column, spread: str) -> DataFrameWriter:
+    """A writer of small pages in order of ``cell``. ``spread`` deals a crowded cell over tasks."""
+    ordered = rows.withColumn("cell", cell).orderBy("cell", spread)
+    return ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+
+
+def in_cells(wanted: DataFrame, cell: Column) -> Column:
+    """A filter on such pages for the cells of ``wanted``, and maybe for some between them."""
+    cells = sorted(wanted.select(cell).distinct().toArrow()[0].to_pylist())
+    ranges = (F.col("cell").between(*bounds) for bounds in _covering_ranges(cells))
+    return reduce(or_, ranges, F.lit(False))
+
+
 def _covering_ranges(cells: Sequence[int]) -> list[tuple[int, int]]:
     """Few enough ranges to push down to the files, cut at the widest gaps between sorted cells."""
     by_gap = sorted(range(1, len(cells)), key=lambda place: cells[place - 1] - cells[place])

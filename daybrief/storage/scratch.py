@@ -82,7 +82,10 @@ class Scratch:
     def keep(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Compute ``rows`` once; the result is readable until the block ends."""
         self._tables += 1
-        return materialize(rows, f"{self._folder}/{name or self._tables}")
+        path = f"{self._folder}/{name or self._tables}"
+        rows.write.parquet(path)
+        # A stateful stream's batch has a session of its own, in which plans cannot adapt.
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_bucketed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``keep``, in one sorted bucket of ``keys`` per shuffle partition.

@@ -82,6 +82,10 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def size(self, days: Iterable[date]) -> int:
+        """The bytes that ``days`` take up."""
+        return sum(files.size(self.spark, self._folder(day)) for day in days)
+
     def loads(self) -> list[str]:
         """The names of the loads that were applied in full."""
         return files.children(self.spark, f"{self.path}/_applied")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.defaults import SESSION_GAP_MINUTES
@@ -12,6 +12,7 @@ from daybrief.operators.daily import action_counts, with_ctr
 from daybrief.operators.sessions import activity_spans, join_spans
 from daybrief.sources.events import feed_events
 from daybrief.sources.schemas import FEED_ACTIONS
+from daybrief.storage import files
 from daybrief.storage.scratch import Scratch
 from daybrief.storage.tables import REMOVED, DayTable, days_in
 from daybrief.streaming.live_job import LiveJob
@@ -21,6 +22,11 @@ _COUNT_COLUMNS = "actions bigint, views bigint, likes bigint"
 # The partition of the few sessions that cross more than one midnight.
 _LONG_SESSIONS = date.max
 
+_SESSION_KEY = ["user_id", "session_start"]
+
+# Corrections are settled once they weigh this share of the stored days that they reach.
+_SETTLING_SHARE = 0.25
+
 
 class LiveSlidingActivity(LiveJob):
     """Feed traffic per platform in hour-long windows that start every quarter of an hour.
@@ -65,9 +71,13 @@ class LiveSlidingActivity(LiveJob):
 class LiveFeedSessions(LiveJob):
     """Reading sessions, stored under the day they end on.
 
-    A batch is folded into spans, which are joined with the stored sessions within their reach
-    and replace them. A late event that falls between two sessions thereby makes them one. Only
-    the days around the spans are read, and the long sessions, which could reach back to any day.
+    A batch only appends *corrections*: its own events, folded into intervals. An interval is a
+    session of its own, or extends the stored sessions within its reach, and makes two of them one
+    if it falls between them. ``result`` applies the open corrections as it reads.
+
+    Once they weigh a fixed share of the days that they reach, the corrections are settled: those
+    days are rewritten without the superseded sessions. A correction thus pays for a bounded number
+    of rewritten rows, however large its day is.
     """
 
     inputs = (FEED_ACTIONS,)
@@ -83,30 +93,72 @@ class LiveFeedSessions(LiveJob):
         return feed_events(rows).select("user_id", "time", "action")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        key = ["user_id", "session_start"]
-        self.sessions.upsert_once(load, key, lambda staging: self._changes(batch, staging))
+        if files.exists(self.spark, f"{self._corrections()}/_closed"):
+            self.settle()
+        # A repeated batch may already be among the open corrections, or the last settled ones.
+        if load not in (*self._loads(), *self._loads(ago=1)):
+            self._append(batch, load)
+        reached_bytes = self.sessions.size(self._days_in_reach())
+        if files.size(self.spark, self._corrections()) >= _SETTLING_SHARE * reached_bytes:
+            self.settle()
+
+    def settle(self) -> None:
+        if loads := self._loads():
+            files.mark(self.spark, f"{self._corrections()}/_closed")
+            self.sessions.upsert_once(loads[0], _SESSION_KEY, lambda _staging: self._changes())
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("date")
-
-    def _changes(self, batch: DataFrame, staging: Scratch) -> DataFrame:
-        counts = [F.count("*").alias("actions"), *action_counts()]
-        spans = staging.keep(activity_spans(batch, counts, self._gap_minutes))
-
+        sessions = self.sessions.read()
+        if self._loads():
+            changes = self._changes()
+            untouched = sessions.join(changes, _SESSION_KEY, "left_anti")
+            sessions = untouched.unionByName(changes.where(F.col(REMOVED).isNull()).drop(REMOVED))
+        return sessions.drop("date")
+
+    def _corrections(self, ago: int = 0) -> str:
+        """The folder of the corrections that came after a number of settlings."""
+        return f"{self.folder}/corrections/{len(self.sessions.loads()) - ago}"
+
+    def _loads(self, ago: int = 0) -> list[str]:
+        return files.children(self.spark, f"{self._corrections(ago)}/_loads")
+
+    def _days_in_reach(self) -> list[date]:
+        """The days on which a corrected session may end. A long one could reach back to any."""
+        days = files.children(self.spark, f"{self._corrections()}/_reach")
+        return [*map(date.fromisoformat, days), _LONG_SESSIONS]
+
+    def _intervals(self, loads: list[str]) -> DataFrame:
+        folder, schema = self._corrections(), self.sessions.schema[:-1]
+        return self.spark.read.schema(schema).parquet(*(f"{folder}/{load}" for load in loads))
+
+    def _reach(self) -> tuple[Column, Column]:
         gap = duration(minutes=self._gap_minutes)
+        return F.col("session_start") - gap, F.col("session_end") + gap
+
+    def _append(self, batch: DataFrame, load: str) -> None:
+        folder, counts = self._corrections(), [F.count("*").alias("actions"), *action_counts()]
+        spans = activity_spans(batch, counts, self._gap_minutes)
+        join_spans(spans, self._gap_minutes).write.mode("overwrite").parquet(f"{folder}/{load}")
+        first_day, last_day = map(event_date, self._reach())
+        end_days = F.explode(F.sequence(first_day, last_day + 1)).alias("date")
+        for day in days_in(self._intervals([load]).select(end_days)):
+            files.mark(self.spark, f"{folder}/_reach/{day}")
+        files.mark(self.spark, f"{folder}/_loads/{load}")
+
+    def _changes(self) -> DataFrame:
+        """The sessions that the open corrections make, and the stored ones that they supersede."""
+        intervals, (since, until) = self._intervals(self._loads()), self._reach()
         start, end = F.col("session_start"), F.col("session_end")
-        reach = spans.groupBy("user_id").agg(
-            (F.min(start) - gap).alias("since"), (F.max(end) + gap).alias("until")
+        reach = intervals.groupBy("user_id").agg(
+            F.min(since).alias("since"), F.max(until).alias("until")
         )
-        first_day, last_day = (event_date(edge) for edge in (start - gap, end + gap))
-        end_days = spans.select(F.explode(F.sequence(first_day, last_day + 1)).alias("date"))
         superseded = (
-            self.sessions.read([*days_in(end_days), _LONG_SESSIONS])
+            self.sessions.read(self._days_in_reach())
             .join(reach, "user_id")
             .where((end >= F.col("since")) & (start <= F.col("until")))
-            .select(*spans.columns)
+            .select(*intervals.columns)
         )
-        joined = join_spans(spans.unionByName(superseded), self._gap_minutes)
+        joined = join_spans(intervals.unionByName(superseded), self._gap_minutes)
         changes = joined.unionByName(
             superseded.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
         )

@@ -1,9 +1,10 @@
 """Live daily tables with exact distinct users."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.defaults import WINDOW_DAYS
@@ -15,35 +16,58 @@ from daybrief.operators.daily import action_counts, totals, with_ctr
 from daybrief.operators.user_days import activity, service_counts, uses_both_services
 from daybrief.plans.reports import count_senders
 from daybrief.sources.events import feed_events, message_events
-from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, TableSchema
 from daybrief.storage.keyed_log import KeyedLog
 from daybrief.storage.scratch import Scratch
 from daybrief.storage.tables import REMOVED, DayTable, days_in, replace_partitions
+from daybrief.streaming.journal import JournalJob, this_batch
 from daybrief.streaming.live_job import LiveJob
 
 _USER_DAY = ("user_id", "date")
 _CELLS_PER_DAY = 1 << 10
-_USER_CELLS = 1 << 16
+
+
+class DailySummary:
+    """Stored ``counts`` per day, corrected once per load. A day whose first is 0 has no row."""
+
+    def __init__(self, spark: SparkSession, path: str, counts: Sequence[str]):
+        ddl = ", ".join(["date date", *(f"{name} bigint" for name in counts), "month date"])
+        self._table = DayTable(spark, path, ddl, day_column="month")
+        self._counts = counts
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("month")
+
+    def correct(self, before: DataFrame, after: DataFrame, load: str) -> None:
+        """Take away what some keys counted for ``before``, and add what they count for now."""
+
+        def corrected(staging: Scratch) -> DataFrame:
+            changes = after.unionByName(before.withColumns({n: -F.col(n) for n in self._counts}))
+            changes = staging.keep(changes.withColumn("month", F.trunc("date", "month")))
+            parts = self._table.read(days_in(changes, "month")).unionByName(changes)
+            summed = parts.groupBy("date", "month").agg(*totals(*self._counts))
+            return summed.withColumn(REMOVED, F.col(self._counts[0]) == 0)
+
+        self._table.rewrite_once(load, corrected)
 
 
 class DailyCountsJob(LiveJob):
-    """Keeps daily counts to which each ``key`` contributes on its own.
+    """Keeps daily counts to which each user-day contributes on its own.
 
-    A batch looks up only its own keys, and corrects the summary by the difference between what
+    A batch looks up only its own user-days, and corrects the summary by the difference between what
     they count for now and what they counted for before.
     """
 
-    key: ClassVar[tuple[str, ...]] = _USER_DAY
     state_columns: ClassVar[str]
     counts: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.state = KeyedLog(
-            spark, f"{folder}/state", self.state_columns, self.cell(), self.combine
-        )
-        ddl = ", ".join(["date date", *(f"{name} bigint" for name in self.counts), "month date"])
-        self.summary = DayTable(spark, f"{folder}/summary", ddl, day_column="month")
+        # Days lie together in the state, so a batch of today's events reads no other day.
+        day = F.unix_date("date").cast("long")
+        cell = day * _CELLS_PER_DAY + hashed_choice(_CELLS_PER_DAY, 0, "user_id")
+        self.state = KeyedLog(spark, f"{folder}/state", self.state_columns, cell, self.combine)
+        self.summary = DailySummary(spark, f"{folder}/summary", self.counts)
 
     @abstractmethod
     def fold(self, events: DataFrame) -> DataFrame:
@@ -57,34 +81,21 @@ class DailyCountsJob(LiveJob):
     def summarize(self, state: DataFrame) -> DataFrame:
         """What some keys add to the ``counts`` of each ``date``."""
 
-    def cell(self) -> Column:
-        """Days lie together in the state, so a batch of today's events reads no other day."""
-        day = F.unix_date("date").cast("long")
-        return day * _CELLS_PER_DAY + hashed_choice(_CELLS_PER_DAY, 0, "user_id")
-
     def apply(self, batch: DataFrame, load: str) -> None:
         # The state is written last, so an unfinished batch finds it as it did the first time.
         if self.state.ends_with(load):
             return
         with Scratch(self.spark, load) as scratch:
             arrived = scratch.keep(self.fold(batch))
-            before = scratch.keep(self.state.lookup(arrived, self.key))
+            before = scratch.keep(self.state.lookup(arrived, _USER_DAY))
             self.publish(before, self.combine(before.unionByName(arrived)), load)
             self.state.add(load, arrived)
 
     def publish(self, before: DataFrame, after: DataFrame, load: str) -> None:
-        def corrected(staging: Scratch) -> DataFrame:
-            undone = self.summarize(before).withColumns({n: -F.col(n) for n in self.counts})
-            changes = self.summarize(after).unionByName(undone)
-            changes = staging.keep(changes.withColumn("month", F.trunc("date", "month")))
-            parts = self.summary.read(days_in(changes, "month")).unionByName(changes)
-            summed = parts.groupBy("date", "month").agg(*totals(*self.counts))
-            return summed.withColumn(REMOVED, F.col(self.counts[0]) == 0)
-
-        self.summary.rewrite_once(load, corrected)
+        self.summary.correct(self.summarize(before), self.summarize(after), load)
 
     def result(self) -> DataFrame:
-        return self.summary.read().drop("month")
+        return self.summary.read()
 
 
 class LiveFeedDaily(DailyCountsJob):
@@ -171,25 +182,40 @@ class LiveCrossServiceUsers(DailyCountsJob):
         super().publish(before, after, load)
 
 
-class LiveNewUsers(DailyCountsJob):
-    """New users by source. A late event that predates a user's first moves them to its day."""
+class LiveNewUsers(JournalJob):
+    """New users by source. A late event that predates a user's first moves them to its day.
+
+    The state of a user lists the few changes that their first days have gone through. Each bears
+    the stamp of its batch, which tells what the user counted for before this one.
+    """
 
     inputs = (FEED_ACTIONS,)
-    key = ("user_id",)
-    state_columns = "user_id bigint, source string, start_date date"
-    counts = ("new_users", "ads_traffic", "organic_traffic")
+    key = PAIR
+    journal = TableSchema("first_days", {"user_id": "bigint", "source": "string", "date": "date"})
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return feed_events(rows).select(*PAIR, "date")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        counts = ("new_users", "ads_traffic", "organic_traffic")
+        self.summary = DailySummary(spark, f"{folder}/summary", counts)
 
-    def fold(self, events: DataFrame) -> DataFrame:
-        return first_seen(events)
+    def sightings(self, rows: DataFrame) -> DataFrame:
+        return feed_events(rows).select(*PAIR, "date")
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*PAIR).agg(F.min("start_date").alias("start_date"))
+    def prepare(self, changes: DataFrame) -> DataFrame:
+        return (
+            changes.withColumn("batch", this_batch())
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("source", "date", "batch")).alias("changes"))
+            .select("user_id", F.inline("changes"))
+            .select(*PAIR, "date", (F.col("batch") != this_batch()).alias("was_known"))
+        )
 
-    def summarize(self, state: DataFrame) -> DataFrame:
-        return count_arrivals(state)
+    def apply(self, batch: DataFrame, load: str) -> None:
+        with Scratch(self.spark, load) as scratch:
+            # Reading the batch is what commits the state, so even a repeated one must be read.
+            changes = scratch.keep(batch)
+            before = count_arrivals(first_seen(changes.where("was_known")))
+            self.summary.correct(before, count_arrivals(first_seen(changes)), load)
 
-    def cell(self) -> Column:
-        return hashed_choice(_USER_CELLS, 0, "user_id")
+    def result(self) -> DataFrame:
+        return self.summary.read()

@@ -23,19 +23,18 @@ def read_stream(
     return reader.parquet(table_path(inbox, schema))
 
 
-class LiveJob(ABC):
-    """A streaming job whose tables and checkpoint live together in ``folder``.
+class Stream(ABC):
+    """A streaming query whose tables and checkpoint live together in ``folder``.
 
-    Events come weeks late and device clocks run ahead, so no job sets a watermark, which would
-    silently drop rows. What a job must remember per user is kept in tables on shared storage
-    rather than on the executors, where it could never be evicted.
+    Events come weeks late and device clocks run ahead, so no query sets a watermark, which would
+    silently drop rows. What one must remember per user is therefore never evicted, and is kept in
+    tables or in RocksDB, both backed by shared storage, rather than in the executors' memory.
 
     After a stop, Spark hands over the unfinished batch again under the same name. ``apply``
     must therefore leave the same tables however often, and however far, it ran before. The
     tables remember those names, so to start over use a new folder, not just a new checkpoint.
     """
 
-    inputs: ClassVar[tuple[TableSchema, ...]]
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[Mapping[str, str]] = {}
 
@@ -45,7 +44,7 @@ class LiveJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming transformation of the raw ``inputs``.
+        """The streaming transformation of the sources.
 
         Select only what ``apply`` needs: Spark cannot prune columns across the batch boundary.
         """
@@ -54,11 +53,7 @@ class LiveJob(ABC):
     def apply(self, batch: DataFrame, load: str) -> None:
         """Bring the stored tables up to date with one batch of ``prepare``'s output."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's current answer, read from its tables."""
-
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Run on any sources: every ``interval``, or by default until nothing new is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -69,9 +64,28 @@ class LiveJob(ABC):
             .trigger(**trigger)
         )
         with temporary_settings(self.spark, self.settings):
-            return writer.start()
+            return [writer.start()]
+
+
+class LiveJob(Stream):
+    """A stream over raw ``inputs`` that keeps an answer up to date."""
+
+    inputs: ClassVar[tuple[TableSchema, ...]]
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's current answer, read from its tables."""
+
+    def settle(self) -> None:
+        """Do any work that batches have put off. The answer stays the same, but reads faster."""
 
     def follow(self, inbox: str, interval: str | None = None, max_files: int | None = None) -> None:
         """Process the files in ``inbox`` that earlier runs have not, and wait until done."""
         streams = (read_stream(self.spark, inbox, schema, max_files) for schema in self.inputs)
-        self.start(*streams, interval=interval).awaitTermination()
+        running = self.start(*streams, interval=interval)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in running:
+                query.stop()

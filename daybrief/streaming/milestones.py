@@ -2,24 +2,34 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybrief.functions.hashing import hashed_choice
 from daybrief.functions.labels import is_view
-from daybrief.incremental.earliest import EarliestTable
+from daybrief.functions.rows import record
 from daybrief.operators.interactions import post_events
 from daybrief.operators.skew import HotKeys, lookup
 from daybrief.operators.timelines import running_count
 from daybrief.sources.events import feed_events
-from daybrief.sources.schemas import FEED_ACTIONS
-from daybrief.storage.keyed_log import KeyedLog
+from daybrief.sources.schemas import FEED_ACTIONS, TableSchema
+from daybrief.storage.keyed_log import KeyedLog, in_cells, write_by_cell
 from daybrief.storage.scratch import Scratch
-from daybrief.streaming.live_job import LiveJob
+from daybrief.storage.tables import read_or_empty
+from daybrief.streaming.journal import JournalJob, this_batch
 
 # Every power of ten that a bigint can hold, from ten up.
 _MILESTONES = [10**power for power in range(1, 19)]
 
-_VIEWER = ["post_id", "user_id"]
+_VIEWER = ("post_id", "user_id")
 _POST_CELLS = 1 << 16
+_FIRST_VIEWS = TableSchema(
+    "first_views",
+    {
+        **dict.fromkeys((*_VIEWER, "cell"), "bigint"),
+        "time": "timestamp_ntz",
+        **dict.fromkeys(("is_new", "is_listed"), "boolean"),
+    },
+)
 
 
 def milestones_reached(first_views: DataFrame, hot_posts: HotKeys) -> DataFrame:
@@ -28,94 +38,120 @@ def milestones_reached(first_views: DataFrame, hot_posts: HotKeys) -> DataFrame:
     passed = F.filter(F.lit(_MILESTONES), lambda milestone: milestone.between(before + 1, after))
     return (
         running_count(first_views, "post_id", F.lit(True), hot_posts)
-        .where(_passes_milestone(before, after))
+        .where(F.length(after.cast("string")) > F.length(before.cast("string")))
         .select("post_id", F.explode(passed).alias("milestone"), F.col("time").alias("reached_at"))
     )
 
 
-class LivePostMilestones(LiveJob):
+class LivePostMilestones(JournalJob):
     """Keeps each viewer's first view of each post, each post's audience, and the milestones.
 
-    A batch looks up its own viewers and adds the new ones to their posts' counts. A post's whole
-    audience is read again only if it passes a milestone, or a late view precedes its last one.
+    The state of a post lists its first views, so its milestones take one lookup. A list stops
+    growing at about ``listed_views``, and the post's further viewers are only counted. Such a post
+    is recounted from its pages of the journal if it passes a milestone, or a late view precedes
+    its last one. Only milestones that may have moved are written, and they merge by key.
     """
 
     inputs = (FEED_ACTIONS,)
+    key = _VIEWER
+    journal = _FIRST_VIEWS
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, listed_views: int = 2000):
         super().__init__(spark, folder)
-        cell = hashed_choice(_POST_CELLS, 0, "post_id")
-        viewer = "user_id bigint, post_id bigint, time timestamp_ntz"
-        audience = "post_id bigint, viewers bigint, last_reached timestamp_ntz"
-        self.viewers = KeyedLog(spark, f"{folder}/viewers", viewer, cell, _first_views)
-        self.audiences = KeyedLog(spark, f"{folder}/audiences", audience, cell, _latest_audiences)
-        self.milestones = EarliestTable(
-            spark,
-            f"{folder}/milestones",
-            "post_id bigint, milestone bigint, reached_at timestamp_ntz",
-            key=["post_id", "milestone"],
-            column="reached_at",
-        )
+        self._listed_views = listed_views
+        self._full_lists = f"{folder}/full_lists"
+        ddl = "post_id bigint, milestone bigint, reached_at timestamp_ntz"
+        self.milestones = KeyedLog(spark, f"{folder}/milestones", ddl, _cell(), _earliest_reached)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    def sightings(self, rows: DataFrame) -> DataFrame:
         return post_events(feed_events(rows)).where(is_view()).select(*_VIEWER, "time")
 
+    def record(self, changes: DataFrame) -> None:
+        with Scratch(self.spark, "first-views") as scratch:
+            changes = scratch.keep(changes)
+            flooded = changes.groupBy("post_id").count().where(F.col("count") > self._listed_views)
+            closed = flooded.select("post_id").union(self._posts_with_full_lists()).distinct()
+            views = lookup(changes, closed.withColumn("is_listed", F.lit(False)), "post_id", "left")
+            writer = write_by_cell(views.fillna(True, "is_listed"), _cell(), spread="user_id")
+            writer.mode("append").parquet(self.journal_path)
+
+    def prepare(self, changes: DataFrame) -> DataFrame:
+        listed = F.when(F.col("is_listed"), F.struct("user_id", "time"))
+        audiences = (
+            changes.withColumn("recency", -this_batch())
+            .groupBy("post_id")
+            .agg(
+                F.collect_list(listed).alias("list"),
+                F.every("is_listed").alias("is_complete"),
+                F.count_if("is_new").alias("viewers"),
+                F.min(F.struct("recency", "time")).alias("latest"),
+            )
+        )
+        # After the clock was set back, an earlier batch looks the latest, and nothing is ruled out.
+        is_current = F.col("latest.recency") == -this_batch()
+        return (
+            audiences.withColumn("list", F.sort_array("list"))
+            .withColumn("times", F.sort_array(F.filter("list", _is_first_of_viewer)["time"]))
+            .select(
+                *("post_id", "is_complete", "viewers"),
+                (F.size("list") >= self._listed_views).alias("is_full"),
+                F.when(is_current, F.col("latest.time")).alias("changed_since"),
+                _listed_milestones(F.col("times")).alias("reached"),
+            )
+        )
+
     def apply(self, batch: DataFrame, load: str) -> None:
-        # The viewers are written last, so an unfinished batch finds the same changes again.
-        if self.viewers.ends_with(load):
-            return
         with Scratch(self.spark, load) as scratch:
-            changes = scratch.keep(self._new_or_earlier(scratch.keep(_first_views(batch))))
-            posts = scratch.keep(self._grown_audiences(changes))
-            due = posts.where("due").select("post_id")
-            if not due.isEmpty():
-                parts = self.viewers.near(due).unionByName(changes.drop("is_new"))
-                views = scratch.keep(_first_views(lookup(parts, due, "post_id")))
-                reached = scratch.keep(milestones_reached(views, HotKeys.find(views, "post_id")))
-                self.milestones.merge(reached, load)
-                last = reached.groupBy("post_id").agg(F.max("reached_at").alias("recounted"))
-                posts = posts.join(last, "post_id", "left").withColumn(
-                    "last_reached", F.coalesce("recounted", "last_reached")
-                )
-            self.audiences.add(load, posts.select("post_id", "viewers", "last_reached"))
-            self.viewers.add(load, changes.drop("is_new"))
+            # Reading the batch is what commits the state, so even a repeated one must be read.
+            posts = scratch.keep(batch)
+            reached = (
+                posts.where("is_complete")
+                .select("post_id", F.inline("reached"), "changed_since")
+                .where(_may_have_moved("reached_at"))
+                .drop("changed_since")
+            )
+            if not posts.where("is_full OR NOT is_complete").isEmpty():
+                full = posts.where("is_full").select("post_id")
+                newly_full = full.subtract(self._posts_with_full_lists())
+                newly_full.write.mode("append").parquet(self._full_lists)
+                reached = reached.union(self._recount(posts.where("NOT is_complete"), scratch))
+            self.milestones.add(load, reached)
 
     def result(self) -> DataFrame:
-        return self.milestones.read().select("post_id", "milestone", "reached_at")
+        return self.milestones.read()
 
-    def _new_or_earlier(self, arrived: DataFrame) -> DataFrame:
-        known = self.viewers.lookup(arrived, _VIEWER).withColumnRenamed("time", "known")
-        is_new = F.col("known").isNull()
-        return (
-            arrived.join(known, _VIEWER, "left")
-            .where(is_new | (F.col("time") < F.col("known")))
-            .select(*_VIEWER, "time", is_new.alias("is_new"))
-        )
+    def _posts_with_full_lists(self) -> DataFrame:
+        return read_or_empty(self.spark, self._full_lists, StructType.fromDDL("post_id bigint"))
 
-    def _grown_audiences(self, changes: DataFrame) -> DataFrame:
-        """The changed posts with their new number of viewers, and whether a recount is ``due``."""
-        gains = changes.groupBy("post_id").agg(
-            F.count_if("is_new").alias("gained"), F.min("time").alias("earliest")
-        )
-        before = F.zeroifnull("viewers")
-        after = before + F.col("gained")
-        due = _passes_milestone(before, after) | (F.col("earliest") < F.col("last_reached"))
-        return gains.join(self.audiences.lookup(gains, ["post_id"]), "post_id", "left").select(
-            "post_id", after.alias("viewers"), "last_reached", due.alias("due")
-        )
+    def _recount(self, posts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The milestones of those posts that may have gained one, or reached one earlier."""
+        known = self.milestones.lookup(posts, ["post_id"]).groupBy("post_id")
+        last = known.agg(F.max("milestone").alias("highest"), F.max("reached_at").alias("last"))
+        is_due = (F.col("viewers") / 10 >= F.nvl("highest", F.lit(1))) | _may_have_moved("last")
+        due = scratch.keep(posts.join(last, "post_id", "left").where(is_due).select("post_id"))
 
+        journal = read_or_empty(self.spark, self.journal_path, StructType.fromDDL(self.journal.ddl))
+        changes = lookup(journal.where(in_cells(due, _cell())), due, "post_id")
+        views = scratch.keep(changes.groupBy(*_VIEWER).agg(F.min("time").alias("time")))
+        return scratch.keep(milestones_reached(views, HotKeys.find(views, "post_id")))
 
-def _passes_milestone(before: Column, after: Column) -> Column:
-    return F.length(after.cast("string")) > F.length(before.cast("string"))
 
+def _cell() -> Column:
+    return hashed_choice(_POST_CELLS, 0, "post_id").cast("bigint")
 
-def _first_views(views: DataFrame) -> DataFrame:
-    return views.groupBy(*_VIEWER).agg(F.min("time").alias("time"))
 
+def _is_first_of_viewer(view: Column, place: Column) -> Column:
+    return ~F.get("list", place - 1)["user_id"].eqNullSafe(view["user_id"])
 
-def _latest_audiences(versions: DataFrame) -> DataFrame:
-    """An audience only grows, and at a given size its last milestone only moves forward."""
-    latest = F.min_by("last_reached", F.struct(-F.col("viewers"), "last_reached"))
-    return versions.groupBy("post_id").agg(
-        F.max("viewers").alias("viewers"), latest.alias("last_reached")
-    )
+
+def _listed_milestones(times: Column) -> Column:
+    passed = F.filter(F.lit(_MILESTONES), lambda milestone: milestone <= F.size(times))
+    return F.transform(passed, lambda n: record(milestone=n, reached_at=times[n.cast("int") - 1]))
+
+
+def _may_have_moved(reached_at: str) -> Column:
+    return F.col("changed_since").isNull() | (F.col(reached_at) >= F.col("changed_since"))
+
+
+def _earliest_reached(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("post_id", "milestone").agg(F.min("reached_at").alias("reached_at"))

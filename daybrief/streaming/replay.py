@@ -25,6 +25,7 @@ def replay(job: LiveJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
             for schema, rows in zip(job.inputs, delivery, strict=True):
                 rows.write.mode("append").parquet(table_path(inbox.folder, schema))
             job.follow(inbox.folder)
+    job.settle()
     return job.result()
 
 

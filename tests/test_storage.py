@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybrief.storage import files
 from daybrief.storage.keyed_log import KeyedLog
-from daybrief.storage.scratch import Scratch, new_folder, shared_folder
+from daybrief.storage.scratch import Scratch, enclosure, materialize, new_folder, shared_folder
 from daybrief.storage.tables import DayTable
 from tests.support import assert_rows, data_files
 
@@ -115,6 +115,17 @@ def session_like(master: str, conf: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 
+def test_an_enclosure_takes_all_working_data_with_it_even_after_a_failure(spark):
+    with pytest.raises(OSError, match="job died"), enclosure(spark, "job"):
+        with Scratch(spark, "inner") as scratch:
+            rows = scratch.keep(spark.range(3))
+        result = materialize(rows, new_folder(spark, "result"))
+        written = [*rows.inputFiles(), *result.inputFiles()]
+        raise OSError("job died")
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert new_folder(spark, "later").rpartition("/")[0] == shared_folder(spark)
+
+
 def test_working_folders_follow_the_session_setting():
     cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert new_folder(cluster, "work").startswith("hdfs:///shared/work-")

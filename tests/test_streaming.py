@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from tests.support import (
     feed_row,
     message_row,
     records_read,
+    task_totals,
     tuples,
     write_file,
     write_folder,
@@ -47,16 +49,16 @@ def deliver(inbox: Path, table: str, rows) -> None:
 def results_after_each(spark, job_type, tmp_path, *deliveries) -> list[list[tuple]]:
     results = []
     for rows in deliveries:
-        deliver(tmp_path / "inbox", job_type.inputs[0].name, rows)
         job = job_type(spark, str(tmp_path / "job"))
+        deliver(tmp_path / "inbox", job.inputs[0].name, rows)
         job.follow(str(tmp_path / "inbox"))
         results.append(sorted(tuples(job.result())))
     return results
 
 
 def dying_after(write):
-    def wrapper(table, rows):
-        write(table, rows)
+    def wrapper(*arguments):
+        write(*arguments)
         raise OSError("job died")
 
     return wrapper
@@ -76,6 +78,7 @@ def test_shuffled_arrival_with_a_crash_in_the_middle(spark, tmp_path, monkeypatc
     with monkeypatch.context() as patch:
         for write in ("append", "replace_days"):
             patch.setattr(DayTable, write, dying_after(getattr(DayTable, write)))
+        patch.setattr(JOBS[name], "apply", dying_after(JOBS[name].apply))
         with pytest.raises(StreamingQueryException, match="job died"):
             run(1)
     run(2)
@@ -84,6 +87,86 @@ def test_shuffled_arrival_with_a_crash_in_the_middle(spark, tmp_path, monkeypatc
     assert_matches_sql(JOBS[name](spark, folder).result(), whole, plain_sql.statement(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "options"), [("stream_new_users", {}), ("stream_post_milestones", {"listed_views": 6})]
+)
+def test_changes_that_a_crash_put_in_the_journal_twice_count_once(
+    spark, tmp_path, monkeypatch, name, options
+):
+    rows, inbox = awkward_tables(seed=3)["feed_actions"], tmp_path / "inbox"
+    job = JOBS[name](spark, str(tmp_path / "job"), **options)
+    for part in range(3):
+        deliver(inbox, "feed_actions", rows[part::3])
+        if part == 1:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(job, "record", dying_after(job.record))
+                job.follow(str(inbox))
+        job.follow(str(inbox))
+    whole = write_folder(tmp_path / "whole", feed_actions=rows)
+    assert_matches_sql(job.result(), whole, plain_sql.statement(name))
+
+
+def test_a_settling_that_died_is_finished_before_the_next_batch(spark, tmp_path, monkeypatch):
+    rows, inbox = awkward_tables(seed=3)["feed_actions"], tmp_path / "inbox"
+    job = activity.LiveFeedSessions(spark, str(tmp_path / "job"))
+    monkeypatch.setattr(activity, "_SETTLING_SHARE", 1000)
+    for part in range(4):
+        deliver(inbox, "feed_actions", rows[part::4])
+        job.follow(str(inbox))
+        if part == 2:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="job died"):
+                patch.setattr(DayTable, "replace_days", dying_after(DayTable.replace_days))
+                job.settle()
+    whole = write_folder(tmp_path / "whole", feed_actions=rows)
+    statement = plain_sql.statement("stream_feed_sessions")
+    assert len(job.sessions.loads()) == 2
+    assert_matches_sql(job.result(), whole, statement)
+    job.settle()
+    assert_matches_sql(job.sessions.read().drop("date"), whole, statement)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "rows_after"),
+    [(daily.LiveNewUsers, 2), (LivePostMilestones, 1000), (activity.LiveFeedSessions, 1_000_000)],
+)
+def test_scattered_late_events_cost_a_small_share_of_a_large_state(
+    spark, tmp_path, job_type, rows_after
+):
+    """Each late event moves a user's first day, extends a session and gives a post a milestone."""
+
+    def deliver_views(step: int, post: str, time: str) -> None:
+        spark.range(0, 1_000_000, step).selectExpr(
+            *("id AS user_id", f"{post} AS post_id", "'view' AS action", "'ads' AS source"),
+            f"TIMESTAMP_NTZ '{time}' AS time",
+        ).write.mode("append").parquet(f"{inbox}/feed_actions.parquet")
+
+    inbox, job = str(tmp_path / "inbox"), job_type(spark, str(tmp_path / "job"))
+    deliver_views(1, "id div 9", "2024-01-02 00:10:00")
+    job.follow(inbox)
+    deliver_views(1000, "id div 9 + 1", "2024-01-01 23:50:00")
+    cost = task_totals(spark, lambda: job.follow(inbox), "inputRecords", "outputRecords")
+    assert 0 < min(cost) and max(cost) < 50_000
+    assert job.result().count() == rows_after
+
+
+def test_a_journal_job_keeps_up_while_it_runs_and_stops_as_one(spark, tmp_path, monkeypatch):
+    inbox, job = tmp_path / "inbox", daily.LiveNewUsers(spark, str(tmp_path / "job"))
+    deliver(inbox, "feed_actions", [feed_row(1, "2024-01-15")])
+    results, apply = [], job.apply
+
+    def apply_and_deliver(batch, load: str) -> None:
+        apply(batch, load)
+        results.append(tuples(job.result()))
+        if results[-1] == [(day("2024-01-02"), 1, 1, 0)] or len(results) > 9:
+            raise OSError("job died")
+        deliver(inbox, "feed_actions", [feed_row(1, "2024-01-02")])
+
+    monkeypatch.setattr(job, "apply", apply_and_deliver)
+    with pytest.raises(StreamingQueryException, match="job died"):
+        job.follow(str(inbox), interval="1 second")
+    assert results[-1] == [(day("2024-01-02"), 1, 1, 0)] and not spark.streams.active
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_replay_stops_and_resumes_whatever_the_layout(spark, tmp_path, monkeypatch, files):
     rows, starts, start = awkward_tables()["feed_actions"], [], LiveJob.start
@@ -160,12 +243,14 @@ def test_day_closes_when_its_last_report_is_due(spark, tmp_path):
     ]
 
 
-def test_late_views_bring_milestones_forward(spark, tmp_path):
+@pytest.mark.parametrize("listed_views", [5, 11, 1000])
+def test_late_views_bring_milestones_forward(spark, tmp_path, listed_views):
+    job_type = partial(LivePostMilestones, listed_views=listed_views)
     trickle = [feed_row(user, f"2024-01-15 {user:02}:00") for user in range(10)]
     earlier_view = [feed_row(9, "2024-01-14")]
     crowd = [feed_row(user, "2024-01-01") for user in range(100)]
     deliveries = trickle, earlier_view, crowd
-    assert results_after_each(spark, LivePostMilestones, tmp_path, *deliveries) == [
+    assert results_after_each(spark, job_type, tmp_path, *deliveries) == [
         [(1, 10, at("2024-01-15 09:00"))],
         [(1, 10, at("2024-01-15 08:00"))],
         [(1, 10, at("2024-01-01")), (1, 100, at("2024-01-01"))],
