@@ -13,7 +13,6 @@ no document are solved apart, side by side on the executors.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

@@ -1,11 +1,17 @@
 from collections import Counter
+from itertools import starmap
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daybrief.llm import queries
-from daybrief.llm.substring_dedup import deal_into_shards, remove_repeated_passages
+from daybrief.llm.substring_dedup import (
+    deal_into_shards,
+    remove_repeated_passages,
+    suspect_stretches,
+)
 from tests.llm.corpora import assert_matches_statement, documents, odd_rows, prose
 
 
@@ -55,6 +61,27 @@ def test_dense_chance_repeats_match_brute_force(spark, settings, window, alphabe
     assert found == brute_force(rows, window)
 
 
+def test_a_passage_in_every_shard_crowds_no_key_and_moves_no_more_than_a_rare_one(spark):
+    def shuffled(copies: int) -> pa.Table:
+        """The stretches of 600 texts, in which each passage has so many copies."""
+        parts = (((n, 60), (2000 + n // copies, 120), (1000 + n, 60)) for n in range(600))
+        rows = list(enumerate(" ".join(starmap(prose, own)) for own in parts))
+        assert cleaned(spark, rows, shard_bytes=4000, frequent_anchor=50) == brute_force(rows, 35)
+        texts = documents(spark, rows).select("doc_id", F.col("text").cast("binary"))
+        return suspect_stretches(deal_into_shards(texts, 4000), 35, 50).toArrow()
+
+    frequent, rare = shuffled(600), shuffled(2)
+    assert len(frequent["shard"].unique()) > 150
+    assert max(Counter(frequent["key"].to_pylist()).values()) <= 50
+    assert frequent.nbytes <= rare.nbytes
+
+
+def test_windows_of_a_frequent_anchor_find_their_one_partner_in_another_task(spark, as_if_large):
+    rows = [(n, f"{prose(1, 34)} word{n // 2}") for n in range(300)]
+    rows += [(n, f"{prose(1, 34)} word{n}") for n in range(300, 400)]
+    assert cleaned(spark, rows, shard_bytes=2000, frequent_anchor=10) == brute_force(rows, 35)
+
+
 def test_masses_of_identical_rows_match_brute_force(spark):
     passage = prose(1, 60)
     rows = [(1, passage)] * 301 + [(None, "too short to recur")] * 500 + [(None, None)] * 700
