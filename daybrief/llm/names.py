@@ -60,14 +60,17 @@ _CUES = [*_GENDER_OF_TITLE, *_OPENERS]
 _WORD = regex.compile(
     r"\b\p{Lu}(?:['’]\p{Lu})?(?:\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+|\p{Lu}++(?:-\p{Lu}{2,}+)*+)\b"
 )
-_BETWEEN = regex.compile(rf" (?:\p{{Lu}}\. )?(?:(?:{'|'.join(_PARTICLES)}) ){{0,2}}")
+_INFIX = rf"(?:\p{{Lu}}\. )?(?:(?:{'|'.join(_PARTICLES)}) ){{0,2}}"
+_LISTED_WORD = r"(?:\p{Lu}\p{Ll}{1,15}-)?\L<listed>(?:-\p{Lu}\p{Ll}++)?"
 _SHOWN_NAME = regex.compile(
     rf"\b(?:(?P<cue>\L<cues>)\.?(?: (?P<cue>\L<cues>)\.?(?= )){{0,2}}+"
-    rf"(?: (?P<given>{_WORD.pattern}))?|(?P<given>\L<listed>)(?: (?P<given>\L<listed>)){{0,2}})"
-    rf"{_BETWEEN.pattern}(?P<last>{_WORD.pattern})",
+    rf"(?: (?P<given>{_WORD.pattern}))? |(?:(?P<given>{_LISTED_WORD}) ){{1,3}})"
+    rf"{_INFIX}(?P<last>{_WORD.pattern})",
     cues=_CUES,
     listed=sorted(form(name) for name in LISTED_NAMES for form in (str.title, str.upper)),
 )
+# A known full name may also be broken over two lines, or turned round with a comma.
+_BETWEEN = regex.compile(f"(?:(?P<turned>, )|[ \t\r\n\N{NO-BREAK SPACE}]{{1,8}}{_INFIX})")
 
 # A cheap test that every text with a shown name or two capitalised words in a row passes.
 NAME_HINT = rf"(?:\p{{Lu}}\pL+|(?:{'|'.join(_CUES)})\.?){_BETWEEN.pattern}\p{{Lu}}"
@@ -100,8 +103,8 @@ def find_names(text: str) -> tuple[list[Word], list[Pair]]:
     for match in _WORD.finditer(text):
         word = match[0].lower()
         spans.setdefault(word, []).append(match.span())
-        if last_word and _BETWEEN.fullmatch(text, last_end, match.start()):
-            pairs.setdefault((last_word, word), False)
+        if gap := last_word and _BETWEEN.fullmatch(text, last_end, match.start()):
+            pairs.setdefault((word, last_word) if gap["turned"] else (last_word, word), False)
         last_word, last_end = word, match.end()
 
     wanted = {*kinds, *(word for pair in pairs for word in pair)}
