@@ -15,6 +15,7 @@ from daybrief.operators import queries as operators
 from daybrief.plans import queries as plans
 from daybrief.sources import queries as sources
 from daybrief.streaming import queries as streaming
+from daybrief.upkeep import queries as upkeep
 
 _MODULES = (
     plans,
@@ -22,6 +23,7 @@ _MODULES = (
     operators,
     ingest,
     incremental,
+    upkeep,
     analytics,
     streaming,
     estimates,

@@ -21,14 +21,17 @@ from daybrief.ingest.loading import LineLoader
 from daybrief.ingest.parsing import FEED_JSON, MESSAGE_TSV
 from daybrief.plans import extracts, jobs
 from daybrief.plans import queries as plans
-from daybrief.plans.morning import Delivery, run_morning
+from daybrief.plans.morning import run_morning
 from daybrief.session import get_session
 from daybrief.sources.events import read_feed, read_services, read_table, split_loads, table_path
-from daybrief.sources.jdbc import Connection
+from daybrief.sources.jdbc import SLICES, Connection
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, REPORT_RUNS
 from daybrief.streaming import activity, daily
 from daybrief.streaming.ingest import LiveFeedIngest
 from daybrief.streaming.milestones import LivePostMilestones
+from daybrief.upkeep.erasure import erase_users
+from daybrief.upkeep.expiry import daily_history, expire_events
+from daybrief.upkeep.store import Delivery, LastingStore
 
 _EXPORTS = {"feed": FEED_JSON, "messenger": MESSAGE_TSV}
 
@@ -84,7 +87,7 @@ def _warehouse_report(spark: SparkSession, args: Namespace) -> None:
     """Start or resume the whole-app report from the SQL database at a JDBC address."""
     login = {option: os.environ[name] for option, name in _LOGIN.items() if name in os.environ}
     connection = Connection(args.input, login)
-    warehouse = extracts.Warehouse(connection, args.feed_table, args.message_table)
+    warehouse = extracts.Warehouse(connection, args.feed_table, args.message_table, args.slices)
     report = extracts.run_warehouse_report(spark, warehouse, args.output, args.as_of, args.days)
     _print_digests(jobs.digest_texts(report))
 
@@ -97,6 +100,21 @@ def _morning(spark: SparkSession, args: Namespace) -> None:
     _print_digests(jobs.digest_texts(report))
 
 
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace a store's raw events from before the report window with exact summaries."""
+    expire_events(LastingStore(spark, args.store), args.as_of or today(), args.days)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users' history from a store, and keep it out of later deliveries."""
+    erase_users(LastingStore(spark, args.store), spark.read.parquet(args.users), args.cutoff)
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Write the metrics of all a store's days, expired or raw, to a new folder."""
+    daily_history(LastingStore(spark, args.store)).write.parquet(args.output)
+
+
 def _print_digests(texts: Sequence[str]) -> None:
     print("\n\n".join(texts) or "There is nothing to report for this window.")
 
@@ -148,7 +166,10 @@ def _daily_metrics(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a live job on the files that arrive in the input folder."""
-    _LIVE_JOBS[args.job](spark, args.output).follow(args.input, args.interval, args.max_files)
+    job = _LIVE_JOBS[args.job](spark, args.output)
+    job.follow(args.input, args.interval, args.max_files)
+    if args.settle:
+        job.settle()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -168,11 +189,15 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="daybrief", description="Daily product reports on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, needs_output: bool = True) -> ArgumentParser:
+    def bare_command(name: str, run: Callable) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        return sub
+
+    def command(name: str, run: Callable, needs_output: bool = True) -> ArgumentParser:
+        sub = bare_command(name, run)
         sub.add_argument("--input", required=True, help="the data folder, or a JDBC address")
         sub.add_argument("--output", required=needs_output, help="the folder to write to")
-        sub.set_defaults(run=run)
         return sub
 
     feed_report = command("feed-report", _feed_report)
@@ -183,10 +208,19 @@ def _parser() -> ArgumentParser:
     warehouse = command("warehouse-report", _warehouse_report)
     warehouse.add_argument("--feed-table", default=FEED_ACTIONS.name)
     warehouse.add_argument("--message-table", default=MESSAGE_ACTIONS.name)
+    warehouse.add_argument("--slices", type=int, default=SLICES, help="connections per read")
     morning = command("morning", _morning)
-    morning.add_argument("--store", required=True, help="the lasting store of events")
     morning.add_argument("--delivery", required=True, help="a name under which to add the input")
-    reports = (feed_report, app_report, warehouse, morning)
+    expire, erase = bare_command("expire", _expire), bare_command("erase", _erase)
+    erase.add_argument("--users", required=True, help="a Parquet table with a user_id column")
+    erase.add_argument(
+        "--cutoff", required=True, type=datetime.fromisoformat, help="erase up to this UTC time"
+    )
+    history = bare_command("history", _history)
+    history.add_argument("--output", required=True, help="the folder to write to")
+    for sub in (morning, expire, erase, history):
+        sub.add_argument("--store", required=True, help="the lasting store of events")
+    reports = (feed_report, app_report, warehouse, morning, expire)
     for sub in reports:
         sub.add_argument("--as-of", type=date.fromisoformat, help="report date (default: today)")
     for sub in (*reports, command("backfill", _backfill)):
@@ -206,6 +240,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=_LIVE_JOBS)
     stream.add_argument("--interval", help='keep running, e.g. "5 minutes" (default: run once)')
     stream.add_argument("--max-files", type=int, help="the most input files per batch")
+    stream.add_argument("--settle", action="store_true", help="then fold in open corrections")
 
     query = command("query", _query, needs_output=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'daybrief list'")

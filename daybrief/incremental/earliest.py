@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.dates import event_date
-from daybrief.functions.rows import fan_out, record
+from daybrief.functions.rows import fan_out, record, stack
 from daybrief.operators.acquisition import PAIR, first_seen
 from daybrief.storage import files
 from daybrief.storage.scratch import Scratch
-from daybrief.storage.tables import REMOVED, DayTable, check_name, same_key
+from daybrief.storage.tables import REMOVED, DayTable, check_name, days_in, same_key
 
 
 class EarliestTable:
@@ -38,6 +38,22 @@ class EarliestTable:
         """Merge ``candidates``, which hold each key once. A repeated ``load`` is skipped."""
         self._table.upsert_once(load, self._key, partial(self._changes, load, candidates))
 
+    def restate(self, scope: DataFrame, correct: DataFrame, load: str) -> None:
+        """Make ``correct`` the only rows that match a row of ``scope``, even if they are later."""
+        columns = [*self._key, self._column]
+
+        def contents(_staging: Scratch) -> DataFrame:
+            stored = self.read().join(scope, scope.columns, "left_semi").select(*columns)
+            outdated = stored.subtract(correct).withColumn("date", event_date(self._column))
+            added = correct.subtract(stored).withColumn("date", event_date(self._column))
+            on_days = self._table.read(days_in(outdated.union(added))).alias("old")
+            kept = on_days.join(outdated.alias("out"), same_key("old", "out", columns), "left_anti")
+            stamped = added.withColumns(dict.fromkeys(("inserted_by", "updated_by"), F.lit(load)))
+            # Of the outdated rows only the days are staged, so a failure leaves no copy of them.
+            return stack(kept, stamped, outdated.select("date", F.lit(True).alias(REMOVED)))
+
+        self._table.rewrite_once(load, contents)
+
     def _changes(self, load: str, candidates: DataFrame, scratch: Scratch) -> DataFrame:
         # Once written, a small load is known to be small, and then filters the stored table
         # while that is scanned instead of making it shuffle.
@@ -82,6 +98,13 @@ class FirstSeenTable:
                 files.mark(self._spark, f"{self._path}/_reach/{clock}/{moment}+{load}")
         self._table.merge(first_seen(feed), load)
 
+    def recount(self, users: DataFrame, feed: DataFrame) -> None:
+        """Forget the first days of ``users``, and find them anew from all their feed events."""
+        users = users.select("user_id")
+        with Scratch(self._spark, "first-seen") as scratch:
+            correct = scratch.keep(first_seen(feed).join(users, "user_id", "left_semi"))
+            self._table.restate(users, correct, f"recount-{uuid4().hex}")
+
     def loads(self) -> list[str]:
         return self._table.loads()
 

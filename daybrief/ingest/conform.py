@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybrief.functions.dates import event_date
+from daybrief.ingest.erasures import ErasureRecord
 from daybrief.sources.events import DELIVERED_EVENTS, is_attributable, table_path
 from daybrief.sources.schemas import TableSchema
 from daybrief.storage import files
 from daybrief.storage.ownership import claim
-from daybrief.storage.tables import check_name, read_or_empty, replace_partitions
+from daybrief.storage.parts import PartTable
+from daybrief.storage.tables import check_name
+
+_QUARANTINE_PARTS = ("delivery", "reason")
 
 
 class EventStore:
@@ -22,37 +25,48 @@ class EventStore:
     def __init__(self, spark: SparkSession, folder: str, schema: TableSchema):
         self._spark = spark
         self._schema = schema
-        self._events = table_path(folder, schema)
-        self._quarantine = table_path(f"{folder}/quarantine", schema)
+        self._erasures = ErasureRecord(spark, folder)
+        ddl = f"{schema.ddl}, date date, delivery string"
+        self.table = PartTable(spark, table_path(folder, schema), ddl, ["date", "delivery"])
+        set_aside = table_path(f"{folder}/quarantine", schema)
+        self.quarantine = PartTable(spark, set_aside, f"{ddl}, reason string", _QUARANTINE_PARTS)
 
     def add(self, rows: DataFrame, delivery: str | None = None) -> None:
-        """Store a delivery's rows unchanged, or quarantine those that lack a user or a time.
+        """Store a delivery's rows, or quarantine those that lack a user or a time.
 
-        A delivery that is already stored adds nothing, and one that broke off is completed.
-        Without a name it is known by a digest of its rows.
+        Rows are unchanged, unless they are covered by an erasure. A delivery that is already stored
+        adds nothing, and one that broke off is completed. Other rows under a name that is taken
+        are refused. Without a name a delivery is known by a digest of its rows.
         """
         rows = self._schema.conform(rows)
-        delivery = check_name(delivery or _digest(rows), "delivery")
-        for path in (self._events, self._quarantine):
-            claim(self._spark, path, DELIVERED_EVENTS)
+        digest = _digest(rows)
+        delivery = check_name(delivery or digest, "delivery")
+        for table in (self.table, self.quarantine):
+            claim(self._spark, table.path, DELIVERED_EVENTS)
+        digests = f"{self.table.path}/_digests/{delivery}"
+        if files.children(self._spark, digests) not in ([], [digest]):
+            raise ValueError(f"other {self._schema.name} came as {delivery} before; use a new name")
         if delivery in self.deliveries():
             return
-        dated = rows.withColumns({"date": event_date(), "delivery": F.lit(delivery)})
+        files.mark(self._spark, f"{digests}/{digest}")
+
+        labels = {"date": event_date(), "delivery": F.lit(delivery)}
+        dated = self._erasures.scrub(rows).withColumns(labels)
         reason = F.when(F.col("user_id").isNull(), "null_user").otherwise("null_time")
-        invalid = dated.where(~is_attributable()).withColumn("reason", reason)
-        replace_partitions(invalid, self._quarantine, "delivery", "reason")
-        replace_partitions(dated.where(is_attributable()), self._events, "date", "delivery")
-        files.mark(self._spark, f"{self._events}/_deliveries/{delivery}")
+        self.quarantine.put(dated.where(~is_attributable()).withColumn("reason", reason))
+        self.table.put(dated.where(is_attributable()))
+        files.mark(self._spark, f"{self.table.path}/_deliveries/{delivery}")
 
     def deliveries(self) -> list[str]:
-        return files.children(self._spark, f"{self._events}/_deliveries")
+        return files.children(self._spark, f"{self.table.path}/_deliveries")
 
-    def events(self) -> DataFrame:
-        """All stored events with their ``date``, on which a filter skips whole days."""
-        return self._read(self._events, "date date")
+    def events(self, delivery: str | None = None) -> DataFrame:
+        """The events of one delivery or of all, with a ``date`` on which a filter skips days."""
+        rows = self.table.read()
+        return (rows.where(F.col("delivery") == delivery) if delivery else rows).drop("delivery")
 
     def quarantined(self) -> DataFrame:
-        return self._read(self._quarantine, "date date, delivery string, reason string")
+        return self.quarantine.read()
 
     def inventory(self) -> DataFrame:
         """What the store holds for each day. Rows without a time come under a null date."""
@@ -70,9 +84,6 @@ class EventStore:
             )
         )
 
-    def _read(self, path: str, added: str) -> DataFrame:
-        return read_or_empty(self._spark, path, StructType.fromDDL(f"{self._schema.ddl}, {added}"))
-
 
 def _digest(rows: DataFrame) -> str:
     """A name that depends on the rows, but not on their order or their files."""

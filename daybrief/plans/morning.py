@@ -1,25 +1,15 @@
 """The whole daily routine on a lasting store: take in a delivery, then publish the report."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from daybrief.defaults import WINDOW_DAYS
-from daybrief.incremental.earliest import FirstSeenTable
-from daybrief.ingest.conform import EventStore
-from daybrief.plans.jobs import publish_app_report
-from daybrief.sources.events import feed_events
-from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """The raw rows of both services that are new since the last delivery."""
-
-    name: str
-    feed_rows: DataFrame
-    message_rows: DataFrame
+from daybrief.functions.dates import today, window_bounds
+from daybrief.plans.jobs import bundle_archive, publish_app_report
+from daybrief.plans.runs import APP_REPORT
+from daybrief.storage import files
+from daybrief.upkeep.store import Delivery, LastingStore
 
 
 def run_morning(
@@ -31,21 +21,21 @@ def run_morning(
 ) -> DataFrame:
     """Store a delivery, update the first-seen days and publish the whole-app report of ``as_of``.
 
-    It reads the delivery and the window's days, never the whole history, and is safe to repeat.
+    It reads the delivery and the window's days, never the whole history. A morning that has been
+    published changes nothing if it is repeated, so rows that came later never enter its report.
     If an earlier morning broke off halfway, this fails until that one has been run again.
     """
-    spark = delivery.feed_rows.sparkSession
-    # Both tables are checked before either is written.
-    feed_rows = FEED_ACTIONS.conform(delivery.feed_rows)
-    message_rows = MESSAGE_ACTIONS.conform(delivery.message_rows)
-    feed = EventStore(spark, store_dir, FEED_ACTIONS)
-    messages = EventStore(spark, store_dir, MESSAGE_ACTIONS)
-    feed.add(feed_rows, delivery.name)
-    messages.add(message_rows, delivery.name)
-
-    first_seen = FirstSeenTable(spark, f"{store_dir}/first_seen")
-    first_seen.merge(feed_events(feed_rows), delivery.name)
-    if missed := sorted(set(feed.deliveries()) - set(first_seen.loads())):
-        raise ValueError(f"the first-seen table is behind: it lacks {', '.join(missed)}")
-    events = feed.events(), messages.events()
-    return publish_app_report(*events, archive_dir, as_of, days, first_seen)
+    spark, as_of = delivery.feed_rows.sparkSession, as_of or today()
+    store = LastingStore(spark, store_dir)
+    store.receive(delivery)
+    published = f"{archive_dir}/_mornings/{as_of}/{delivery.name}"
+    if files.exists(spark, published):
+        return bundle_archive(spark, archive_dir).read(APP_REPORT, as_of)
+
+    store.require_first_seen()
+    if window_bounds(as_of, days)[0] < store.horizon():
+        raise ValueError(f"the report needs events from before {store.horizon()}, now expired")
+    events = store.feed.events(), store.messages.events()
+    report = publish_app_report(*events, archive_dir, as_of, days, store.first_seen)
+    files.mark(spark, published)
+    return report

@@ -16,7 +16,7 @@ from daybrief.operators.daily import engagement
 from daybrief.plans import bundles, charts, digests, jobs, reports, runs
 from daybrief.plans.archive import ReportArchive
 from daybrief.plans.backfill import backfill
-from daybrief.plans.morning import Delivery, run_morning
+from daybrief.plans.morning import run_morning
 from daybrief.sources.events import (
     loaded_by,
     log_events,
@@ -27,6 +27,7 @@ from daybrief.sources.events import (
 )
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, REPORT_RUNS
 from daybrief.storage.scratch import new_folder
+from daybrief.upkeep.store import Delivery
 
 TEAM_ZONES = ("UTC", "Asia/Kolkata", "America/Los_Angeles")
 

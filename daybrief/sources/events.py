@@ -33,7 +33,11 @@ def table_path(folder: str, schema: TableSchema) -> str:
 
 def read_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
     """All rows of a table, with every declared column."""
-    return schema.conform(spark.read.parquet(table_path(folder, schema)), need=schema.optional)
+    path = table_path(folder, schema)
+    rows = schema.conform(spark.read.parquet(path), need=schema.optional)
+    # Besides events, a store holds only the receipts of its rewritten parts.
+    is_store = ownership.contents(spark, path) == DELIVERED_EVENTS
+    return rows.where(is_attributable()) if is_store else rows
 
 
 def read_feed(spark: SparkSession, folder: str, need: Collection[str] = ()) -> DataFrame:

@@ -12,10 +12,11 @@ from daybrief.ingest.conform import EventStore
 from daybrief.ingest.queries import conform_events, load_feed_lines
 from daybrief.plans import extracts, jobs, queries
 from daybrief.plans.archive import ReportArchive
-from daybrief.plans.morning import Delivery, run_morning
+from daybrief.plans.morning import run_morning
 from daybrief.sources.events import read_feed, read_services
 from daybrief.sources.schemas import FEED_ACTIONS
 from daybrief.storage.ownership import replace_own
+from daybrief.upkeep.store import Delivery
 from tests.support import arrow_table, assert_rows, data_files, feed_row, tuples, write_folder
 
 AS_OF = date(2024, 1, 31)
@@ -79,6 +80,24 @@ def test_a_morning_that_broke_off_must_be_finished_first(spark, tmp_path):
     assert report.where("metric = 'new_users'").first().value == 1
 
 
+def test_repeating_an_older_morning_changes_nothing(spark, tmp_path):
+    folders = str(tmp_path / "store"), str(tmp_path / "archive")
+    first = delivery(spark, "first", feed_row(1, "2024-01-28"))
+    published = tuples(run_morning(first, *folders, date(2024, 1, 30)))
+    run_morning(delivery(spark, "late", feed_row(2, "2024-01-28")), *folders, AS_OF)
+    stored = data_files(tmp_path)
+    assert tuples(run_morning(first, *folders, date(2024, 1, 30))) == published
+    assert data_files(tmp_path) == stored
+
+
+def test_other_rows_under_a_used_delivery_name_are_refused(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path), FEED_ACTIONS)
+    store.add(delivery(spark, "monday", feed_row(1, "2024-01-28")).feed_rows, "monday")
+    with pytest.raises(ValueError, match="came as monday before"):
+        store.add(delivery(spark, "monday", feed_row(2, "2024-01-28")).feed_rows, "monday")
+    assert [row.user_id for row in store.events().collect()] == [1]
+
+
 def test_a_foreign_date_column_changes_no_number(spark, tmp_path):
     folder = write_folder(tmp_path, feed_actions=[feed_row(1, "2024-01-30")])
     path = tmp_path / "feed_actions.parquet"
