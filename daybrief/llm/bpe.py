@@ -23,7 +23,10 @@ _NO_PAIR = 1 << 62
 
 
 class BytePairCodec:
-    """Column functions for one vocabulary, which is sent to each executor once."""
+    """Column functions for one vocabulary, which is sent to each executor once.
+
+    Each gives one value per row, so a table without rows stays one.
+    """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):

@@ -53,8 +53,9 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts that they name.
 
     The sample is drawn by hash and holds at most ``max_examples`` distinct texts and ``max_bytes``.
-    One in eight is kept back to set the thresholds. Null ids and labels are ignored, and a text
-    with both labels is toxic. If only one label occurs, all scores lean to it, with a warning.
+    A text that exceeds the bytes left is passed over, never cut. One in eight is kept back to set
+    the thresholds. Null ids and labels are ignored, and a text with both labels is toxic. If only
+    one label occurs, all scores lean to it, with a warning.
     """
     shape = shape or convnet.Architecture()
     rows, texts, languages, toxic = _examples(

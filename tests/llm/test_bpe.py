@@ -82,5 +82,6 @@ def test_unknown_ids_decode_to_null(spark, ranks):
     assert [row[0] for row in decoded.collect()] == [b"a", b"", None, None, None, None]
 
 
-def test_no_documents(spark, ranks):
+def test_no_documents(spark, ranks, tmp_path):
+    assert not queries.bpe_round_trip(spark, write_documents(tmp_path, [])).collect()
     assert not documents(spark, []).select(BytePairCodec(spark, ranks).encode("text")).collect()

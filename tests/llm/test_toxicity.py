@@ -34,7 +34,6 @@ def model(spark):
 
 
 def test_held_out_accuracy(spark, large_sample_dir):
-    """Recall is taken on sound texts: junk keeps its label even if no insult is left in it."""
     table = pq.read_table(f"{large_sample_dir}/labels.parquet").to_pylist()
     labels = {label["doc_id"]: label for label in table}
     rows = queries.toxicity_scores(spark, large_sample_dir).collect()
@@ -43,6 +42,7 @@ def test_held_out_accuracy(spark, large_sample_dir):
     tested = [(row, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == label["toxic"] for row, label in tested]) > 0.98
     assert np.mean([label["toxic"] for row, label in tested if row.predicted]) > 0.93
+    assert np.mean([row.predicted for row, label in tested if label["toxic"]]) >= 0.9
     caught = [row.predicted for row, label in tested if label["toxic"] and label["quality"]]
     assert np.mean(caught) > 0.93
 
@@ -75,6 +75,34 @@ def test_thresholds_follow_each_language():
     assert [thresholds[name] for name in ("en", "de", "fr")] == pytest.approx([2, -2, 0], abs=0.2)
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 8, 9, 10, 30])
+def test_logits_match_a_naive_forward_pass_across_blocks(monkeypatch, length):
+    monkeypatch.setattr(convnet, "_BLOCK_WORDS", 8)
+    random, shape = np.random.default_rng(length), convnet.Architecture(50, 4, (1, 2, 3), 2)
+    net = convnet.ConvNet.untrained(shape, random)
+    for part in (net.embeddings, net.filter_bias, net.weights, net.bias):
+        part[:] = random.normal(size=part.shape)
+    rows = random.integers(50, size=(length, 2))
+    vectors = np.vstack([net.embeddings[rows].sum(axis=1), np.zeros((2, 4))])
+
+    logit = net.bias[0] + net.bias[1] * np.log1p(length / 300)
+    for number, width in enumerate(np.repeat(shape.widths, 2)):
+        kernel, bias = net.filters[number, : 4 * width], net.filter_bias[number]
+        responses = (kernel @ vectors[at : at + width].ravel() + bias for at in range(length))
+        peaks = zip(net.weights[number], sorted(responses, reverse=True), strict=False)
+        logit += sum(weight * max(peak, 0) for weight, peak in peaks)
+    assert net.logits(rows, [np.arange(length)])[0] == pytest.approx(logit, abs=1e-4)
+
+
+def test_a_text_beyond_the_byte_budget_is_passed_over_in_training(spark):
+    def fitted(rows: list[tuple]):
+        labels = label_table(spark, [*LABELS, (-1, 1)])
+        return fit_toxicity(documents(spark, rows), labels, max_bytes=50_000, epochs=1).network
+
+    with_long, without = fitted([*ROWS[:40], (-1, prose(1, 10_000))]), fitted(ROWS[:40])
+    assert np.array_equal(with_long.embeddings, without.embeddings)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     net = convnet.ConvNet.untrained(convnet.Architecture(50, 4, (1, 3), 2), random)
