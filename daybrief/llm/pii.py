@@ -101,8 +101,9 @@ def _rewrite_rows(docs: DataFrame, key: bytes) -> DataFrame:
     is_affected = F.col("edits").isNotNull()
     rewrite = column_function(spark, partial(_rewrite_texts, arrow_type(_REWRITTEN)), _REWRITTEN)
     new_text = F.when(is_affected, F.col("new.text")).otherwise(F.col("row.text"))
+    # The edits grow with the corpus, so they are never broadcast. A hash join sorts no text.
     return (
-        repeated_rows.join(rows, edits, "identity", "left")
+        repeated_rows.join(rows, edits.hint("shuffle_hash"), "identity", "left")
         .withColumn("new", rewrite(F.when(is_affected, text), "edits"))
         .select(
             F.col("row").withField("text", new_text).alias("row"),
