@@ -34,7 +34,7 @@ from daybrief.storage.scratch import Scratch
 
 FAULTS = BLANK, DUPLICATE, TRUNCATED = ("blank", "duplicate", "truncated")
 
-_SENTENCE_ENDS = (".", "!", "?")
+_SENTENCE_ENDS = b".!?"
 _LEGAL_PAIRS = ("su", "ua", "au")
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _REPORT = {**dict.fromkeys(_COUNTS, "long"), "audit": "string", "repaired_sha256": "string"}
@@ -94,10 +94,10 @@ def _repaired(rows: DataFrame, block_rows: int, scratch: Scratch) -> Blocks:
     parse = value_function(spark, grammar.repairs, MOVES)
     steps = value_function(spark, _steps, _STEPS)
     return (
-        blocks.with_columns(faults=F.transform("rows.text", _fault))
+        blocks.with_columns(faults=let(F.col("originals"), _faults))
         .along_cheapest_route(parse(tokens, "whole"))
         .with_columns(steps=steps("move.path"))
-        .with_columns(edits=F.transform("steps", _edit))
+        .with_columns(edits=let(F.col("faults"), _edits))
     )
 
 
@@ -122,13 +122,16 @@ def _with_originals(blocks: Blocks) -> Blocks:
     )
 
 
-def _fault(text: Column, place: Column) -> Column:
-    last = F.substring(F.rtrim(text, F.lit(string.whitespace)), -1, 1)
-    return (
-        F.when(last == "", BLANK)
-        .when(~F.array_contains("originals", place).eqNullSafe(True), DUPLICATE)
-        .when(~last.isin(*_SENTENCE_ENDS), TRUNCATED)
-    )
+def _faults(originals: Column) -> Column:
+    def fault(text: Column, place: Column) -> Column:
+        last = F.substring(F.rtrim(text, F.lit(string.whitespace)).cast("binary"), -1, 1)
+        return (
+            F.when(last == F.lit(b""), BLANK)
+            .when(~F.array_contains(originals, place).eqNullSafe(True), DUPLICATE)
+            .when(~F.contains(F.lit(_SENTENCE_ENDS), last), TRUNCATED)
+        )
+
+    return F.transform("rows.text", fault)
 
 
 def _initial(role: Column) -> Column:
@@ -158,16 +161,19 @@ def _steps(path: str) -> list[tuple]:
     ]
 
 
-def _edit(step: Column) -> Column:
-    row = F.get("rows", step["row"])
-    return record(
-        position=F.col("turns_before") + step["position"],
-        role=F.coalesce(step["new_role"], row["role"]),
-        text=F.coalesce(row["text"], F.lit("")),
-        edit=step["edit"],
-        turn=row["turn"],
-        fault=F.get("faults", step["row"]),
-    )
+def _edits(faults: Column) -> Column:
+    def edit(step: Column) -> Column:
+        row = F.get("rows", step["row"])
+        return record(
+            position=F.col("turns_before") + step["position"],
+            role=F.coalesce(step["new_role"], row["role"]),
+            text=F.coalesce(row["text"], F.lit("")),
+            edit=step["edit"],
+            turn=row["turn"],
+            fault=F.get(faults, step["row"]),
+        )
+
+    return F.transform("steps", edit)
 
 
 def _report(blocks: Iterable[Mapping]) -> tuple:
