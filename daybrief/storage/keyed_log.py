@@ -78,7 +78,7 @@ class KeyedLog:
             rows = self._combine(self._read(live[:swallowed]).drop("cell").unionByName(rows))
 
         slot = next(slot for slot in count() if all(run.slot != slot for run in live))
-        writer = write_by_cell(rows, self._cell, spread=self._schema.names[0])
+        writer = write_by_cell(rows, self._cell, self._schema.names[0])
         writer.mode("overwrite").parquet(self._folder(slot))
 
         sequences = [*(run.sequence for run in live), 0]
@@ -107,9 +107,9 @@ class KeyedLog:
         return f"{self._path}/run{slot}"
 
 
-def write_by_cell(rows: DataFrame, cell: Column, spread: str) -> DataFrameWriter:
-    """A writer of small pages in order of ``cell``. ``spread`` deals a crowded cell over tasks."""
-    ordered = rows.withColumn("cell", cell).orderBy("cell", spread)
+def write_by_cell(rows: DataFrame, cell: Column, *then_by: str) -> DataFrameWriter:
+    """A writer of small pages in order of ``cell``. ``then_by`` deals a crowded cell over tasks."""
+    ordered = rows.withColumn("cell", cell).orderBy("cell", *then_by)
     return ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
 
 

@@ -51,7 +51,7 @@ class JournalJob(LiveJob):
     def sightings(self, *streams: DataFrame) -> DataFrame:
         """The raw ``inputs`` as the ``key`` columns and one more, which holds a date or time."""
 
-    def record(self, changes: DataFrame) -> None:
+    def record(self, changes: DataFrame, load: str) -> None:
         """Append changed sightings to the journal, reading them once. ``is_new`` flags new keys."""
         changes.select(*self.journal.types).write.mode("append").parquet(self.journal_path)
 
@@ -92,5 +92,5 @@ class _JournalWriter(Stream):
             # Reading the batch is what commits the state, so even a repeated one must be read.
             batch.write.format("noop").mode("append").save()
         else:
-            self._record(batch)
+            self._record(batch, load)
             files.mark(self.spark, recorded)

@@ -1,12 +1,15 @@
 """Announcing posts as their audience passes each power of ten."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybrief.functions.dates import seconds_between, time_literal
 from daybrief.functions.hashing import hashed_choice
 from daybrief.functions.labels import is_view
-from daybrief.functions.rows import record
+from daybrief.functions.rows import record, stack
 from daybrief.operators.interactions import post_events
 from daybrief.operators.skew import HotKeys, lookup
 from daybrief.operators.timelines import running_count
@@ -22,34 +25,39 @@ _MILESTONES = [10**power for power in range(1, 19)]
 
 _VIEWER = ("post_id", "user_id")
 _POST_CELLS = 1 << 16
+_REACHED = "post_id bigint, milestone bigint, reached_at timestamp_ntz"
 _FIRST_VIEWS = TableSchema(
     "first_views",
     {
-        **dict.fromkeys((*_VIEWER, "cell"), "bigint"),
+        **dict.fromkeys((*_VIEWER, "cell", "second"), "bigint"),
         "time": "timestamp_ntz",
         **dict.fromkeys(("is_new", "is_listed"), "boolean"),
     },
 )
 
 
-def milestones_reached(first_views: DataFrame, hot_posts: HotKeys) -> DataFrame:
-    """When each post got its 10th, 100th, ... viewer, from one row per post and viewer."""
-    after, before = F.col("running"), F.col("running") - F.col("count")
-    passed = F.filter(F.lit(_MILESTONES), lambda milestone: milestone.between(before + 1, after))
-    return (
-        running_count(first_views, "post_id", F.lit(True), hot_posts)
-        .where(F.length(after.cast("string")) > F.length(before.cast("string")))
-        .select("post_id", F.explode(passed).alias("milestone"), F.col("time").alias("reached_at"))
-    )
+def milestones_reached(latest_views: DataFrame, audiences: DataFrame) -> DataFrame:
+    """When posts got their 10th, 100th, ... viewer, counting back from their number of ``viewers``.
+
+    ``latest_views`` has one row per post and viewer, for all whose first view is after some time.
+    """
+    hot = HotKeys.find(latest_views, "post_id")
+    steps = running_count(latest_views, "post_id", F.lit(True), hot)
+    after = F.col("viewers") - F.col("total") + F.col("running")
+    passed = F.explode(_passed(after - F.col("count"), after)).alias("milestone")
+    reached_at = F.col("time").alias("reached_at")
+    return hot.join(steps, audiences, "post_id").select("post_id", passed, reached_at)
 
 
 class LivePostMilestones(JournalJob):
-    """Keeps each viewer's first view of each post, each post's audience, and the milestones.
+    """Keeps each viewer's first view of each post, and the milestones that these add up to.
 
-    The state of a post lists its first views, so its milestones take one lookup. A list stops
-    growing at about ``listed_views``, and the post's further viewers are only counted. Such a post
-    is recounted from its pages of the journal if it passes a milestone, or a late view precedes
-    its last one. Only milestones that may have moved are written, and they merge by key.
+    The state of a post lists its first views, so its milestones take one lookup. Only those that
+    have changed are written, and they merge by key: a milestone can only come earlier.
+
+    A list stops growing at about ``listed_views``. From then on the post is *large*, and only has
+    its viewers counted. If it passes a milestone, or a late view precedes its last one, the journal
+    is read for its first views since the earliest that changed.
     """
 
     inputs = (FEED_ACTIONS,)
@@ -60,98 +68,131 @@ class LivePostMilestones(JournalJob):
         super().__init__(spark, folder)
         self._listed_views = listed_views
         self._full_lists = f"{folder}/full_lists"
-        ddl = "post_id bigint, milestone bigint, reached_at timestamp_ntz"
-        self.milestones = KeyedLog(spark, f"{folder}/milestones", ddl, _cell(), _earliest_reached)
+        self.milestones = KeyedLog(spark, f"{folder}/milestones", _REACHED, _cell(), _merged)
+        # A large post has a row for each milestone, and one without any for its viewers.
+        ddl = f"{_REACHED}, viewers bigint"
+        self.large_posts = KeyedLog(spark, f"{folder}/large_posts", ddl, _cell(), _merged_counts)
 
     def sightings(self, rows: DataFrame) -> DataFrame:
         return post_events(feed_events(rows)).where(is_view()).select(*_VIEWER, "time")
 
-    def record(self, changes: DataFrame) -> None:
-        with Scratch(self.spark, "first-views") as scratch:
+    def record(self, changes: DataFrame, load: str) -> None:
+        with Scratch(self.spark, load) as scratch:
             changes = scratch.keep(changes)
-            flooded = changes.groupBy("post_id").count().where(F.col("count") > self._listed_views)
-            closed = flooded.select("post_id").union(self._posts_with_full_lists()).distinct()
-            views = lookup(changes, closed.withColumn("is_listed", F.lit(False)), "post_id", "left")
-            writer = write_by_cell(views.fillna(True, "is_listed"), _cell(), spread="user_id")
+            large = scratch.keep(self._large_posts_in(changes))
+            if not (self.large_posts.ends_with(load) or large.isEmpty()):
+                self.large_posts.add(load, scratch.keep(self._recount(large, changes, scratch)))
+            counted = self.large_posts.read().where(F.col("milestone").isNull())
+            unlisted = counted.select("post_id", F.lit(False).alias("is_listed"))
+            views = lookup(changes, unlisted, "post_id", "left").fillna(True, "is_listed")
+            views = views.withColumn("second", _second("time"))
+            writer = write_by_cell(views, _cell(), "is_new", "second", "user_id")
             writer.mode("append").parquet(self.journal_path)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        listed = F.when(F.col("is_listed"), F.struct("user_id", "time"))
-        audiences = (
-            changes.withColumn("recency", -this_batch())
-            .groupBy("post_id")
-            .agg(
-                F.collect_list(listed).alias("list"),
-                F.every("is_listed").alias("is_complete"),
-                F.count_if("is_new").alias("viewers"),
-                F.min(F.struct("recency", "time")).alias("latest"),
-            )
-        )
-        # After the clock was set back, an earlier batch looks the latest, and nothing is ruled out.
-        is_current = F.col("latest.recency") == -this_batch()
+        views = F.sort_array(F.collect_list(F.struct("user_id", "time", "batch")))
+        known = F.filter("views", lambda view: view["batch"] != F.col("batch"))
+        changed = F.array_except(_listed_milestones("views"), _listed_milestones("known"))
         return (
-            audiences.withColumn("list", F.sort_array("list"))
-            .withColumn("times", F.sort_array(F.filter("list", _is_first_of_viewer)["time"]))
-            .select(
-                *("post_id", "is_complete", "viewers"),
-                (F.size("list") >= self._listed_views).alias("is_full"),
-                F.when(is_current, F.col("latest.time")).alias("changed_since"),
-                _listed_milestones(F.col("times")).alias("reached"),
-            )
+            changes.where("is_listed")
+            .withColumn("batch", this_batch())
+            .groupBy("post_id")
+            .agg(views.alias("views"))
+            .withColumns({"batch": this_batch(), "is_full": F.size("views") >= self._listed_views})
+            .withColumn("known", known)
+            .withColumns({name: _first_times(name) for name in ("views", "known")})
+            .select("post_id", "is_full", changed.alias("changed"))
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
         with Scratch(self.spark, load) as scratch:
             # Reading the batch is what commits the state, so even a repeated one must be read.
             posts = scratch.keep(batch)
-            reached = (
-                posts.where("is_complete")
-                .select("post_id", F.inline("reached"), "changed_since")
-                .where(_may_have_moved("reached_at"))
-                .drop("changed_since")
-            )
-            if not posts.where("is_full OR NOT is_complete").isEmpty():
-                full = posts.where("is_full").select("post_id")
-                newly_full = full.subtract(self._posts_with_full_lists())
-                newly_full.write.mode("append").parquet(self._full_lists)
-                reached = reached.union(self._recount(posts.where("NOT is_complete"), scratch))
-            self.milestones.add(load, reached)
+            if not (full := posts.where("is_full").select("post_id", "is_full")).isEmpty():
+                full.write.mode("append").parquet(self._full_lists)
+            self.milestones.add(load, posts.select("post_id", F.inline("changed")))
 
     def result(self) -> DataFrame:
-        return self.milestones.read()
-
-    def _posts_with_full_lists(self) -> DataFrame:
-        return read_or_empty(self.spark, self._full_lists, StructType.fromDDL("post_id bigint"))
+        of_large_posts = self.large_posts.read().drop("viewers").dropna()
+        return _merged(self.milestones.read().union(of_large_posts))
+
+    def _large_posts_in(self, changes: DataFrame) -> DataFrame:
+        """Each with its ``viewers`` now, if it was large before, and whether a recount is due."""
+        gains = changes.groupBy("post_id").agg(
+            (F.count("*") > self._listed_views).alias("is_flooded"),
+            F.count_if("is_new").alias("gained"),
+            F.min("time").alias("since"),
+        )
+        so_far = F.max("viewers").alias("before"), F.max("reached_at").alias("last_reached")
+        known = self.large_posts.read().groupBy("post_id").agg(*so_far)
+        full = self._read(self._full_lists, "post_id bigint, is_full boolean").distinct()
+        before, after = F.col("before"), F.col("before") + F.col("gained")
+        is_due = (F.size(_passed(before, after)) > 0) | (F.col("since") < F.col("last_reached"))
+        return (
+            gains.join(known, "post_id", "left")
+            .join(full, "post_id", "left")
+            .where("is_flooded OR is_full OR before IS NOT NULL")
+            .select("post_id", "since", after.alias("viewers"), is_due.alias("is_due"))
+        )
 
-    def _recount(self, posts: DataFrame, scratch: Scratch) -> DataFrame:
-        """The milestones of those posts that may have gained one, or reached one earlier."""
-        known = self.milestones.lookup(posts, ["post_id"]).groupBy("post_id")
-        last = known.agg(F.max("milestone").alias("highest"), F.max("reached_at").alias("last"))
-        is_due = (F.col("viewers") / 10 >= F.nvl("highest", F.lit(1))) | _may_have_moved("last")
-        due = scratch.keep(posts.join(last, "post_id", "left").where(is_due).select("post_id"))
+    def _recount(self, large: DataFrame, changes: DataFrame, scratch: Scratch) -> DataFrame:
+        """The new rows of ``large_posts``. A post that has just become large is counted whole."""
+        is_newcomer = F.col("viewers").isNull()
+        since = large.where("is_due").agg(F.min(_second("since"))).first()[0] or 0
+        # The few corrections are all read, as any of them may have moved a recent view back.
+        is_needed = (F.col("second") >= since) | ~F.col("is_new")
+        of_due = in_cells(large.where("is_due"), _cell()) & is_needed
+        journal = self._read(self.journal_path, self.journal.ddl)
+        earlier = journal.where(of_due | in_cells(large.where(is_newcomer), _cell()))
+
+        chosen = large.where(F.col("is_due") | is_newcomer).select("post_id", "viewers")
+        views = scratch.keep(
+            lookup(stack(earlier, changes), chosen, "post_id")
+            .groupBy(*_VIEWER, "viewers")
+            .agg(F.min("time").alias("time"))
+            .where((_second("time") >= since) | is_newcomer)
+        )
+        newcomers = views.where(is_newcomer).groupBy("post_id").agg(F.count("*").alias("viewers"))
+        audiences = newcomers.union(large.where(~is_newcomer).select("post_id", "viewers"))
+        return stack(milestones_reached(views, audiences), audiences)
 
-        journal = read_or_empty(self.spark, self.journal_path, StructType.fromDDL(self.journal.ddl))
-        changes = lookup(journal.where(in_cells(due, _cell())), due, "post_id")
-        views = scratch.keep(changes.groupBy(*_VIEWER).agg(F.min("time").alias("time")))
-        return scratch.keep(milestones_reached(views, HotKeys.find(views, "post_id")))
+    def _read(self, path: str, ddl: str) -> DataFrame:
+        return read_or_empty(self.spark, path, StructType.fromDDL(ddl))
 
 
 def _cell() -> Column:
     return hashed_choice(_POST_CELLS, 0, "post_id").cast("bigint")
 
 
-def _is_first_of_viewer(view: Column, place: Column) -> Column:
-    return ~F.get("list", place - 1)["user_id"].eqNullSafe(view["user_id"])
+def _second(time: str) -> Column:
+    """A time as a number. Spark skips pages by that, but not by a timestamp without a zone."""
+    return seconds_between(time_literal(datetime(1970, 1, 1)), time).cast("bigint")
+
+
+def _passed(before: Column, after: Column) -> Column:
+    return F.filter(F.lit(_MILESTONES), lambda milestone: milestone.between(before + 1, after))
+
+
+def _first_times(views: str) -> Column:
+    """Each viewer's earliest time, in order, from a list of views that is sorted by viewer."""
+
+    def is_first(view: Column, place: Column) -> Column:
+        return ~F.get(views, place - 1)["user_id"].eqNullSafe(view["user_id"])
+
+    return F.sort_array(F.filter(views, is_first)["time"])
+
 
+def _listed_milestones(times: str) -> Column:
+    def reached(milestone: Column) -> Column:
+        return record(milestone=milestone, reached_at=F.element_at(times, milestone.cast("int")))
 
-def _listed_milestones(times: Column) -> Column:
-    passed = F.filter(F.lit(_MILESTONES), lambda milestone: milestone <= F.size(times))
-    return F.transform(passed, lambda n: record(milestone=n, reached_at=times[n.cast("int") - 1]))
+    return F.transform(_passed(F.lit(0), F.size(times)), reached)
 
 
-def _may_have_moved(reached_at: str) -> Column:
-    return F.col("changed_since").isNull() | (F.col(reached_at) >= F.col("changed_since"))
+def _merged(versions: DataFrame, *more: Column) -> DataFrame:
+    earliest = F.min("reached_at").alias("reached_at")
+    return versions.groupBy("post_id", "milestone").agg(earliest, *more)
 
 
-def _earliest_reached(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("post_id", "milestone").agg(F.min("reached_at").alias("reached_at"))
+def _merged_counts(versions: DataFrame) -> DataFrame:
+    return _merged(versions, F.max("viewers").alias("viewers"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief.operators.ranking import first_free_positions, with_position
-from daybrief.operators.skew import SALTS, HotKeys, lookup
+from daybrief.operators.skew import SALTS, HotKeys, lookup, spread_join
 from daybrief.storage.scratch import Scratch
 from tests.support import assert_rows, tuples
 
@@ -44,6 +44,16 @@ def test_salted_join_spreads_a_hot_key_over_all_tasks(spark):
     assert len(sizes) == 8 and max(sizes) < 2000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spread_join_equals_the_plain_one_and_divides_even_a_small_key(spark, how):
+    key = F.when(F.col("id") < 600, 0).when(F.col("id") < 700, F.col("id")).alias("key")
+    rows = spark.range(710).select("id", key)
+    table = spark.range(0, 650, 2).select(F.col("id").alias("key"), F.lit("x").alias("value"))
+    joined = spread_join(rows, table, "key", by="id", how=how)
+    assert_rows(joined, tuples(rows.join(table, "key", how)))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
 def test_salted_join_divides_identical_rows(spark):
     rows = spark.range(8000, numPartitions=40).select((F.col("id") >= 0).cast("long").alias("key"))
     joined = lookup(rows, spark.range(2).toDF("key"), "key")

@@ -46,6 +46,14 @@ def deliver(inbox: Path, table: str, rows) -> None:
     write_file(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
 
 
+def deliver_views(users, inbox: str, post: str, time: str, seconds_later: str = "0") -> None:
+    """One view for each ``id`` of ``users``. The post and the delay are SQL expressions."""
+    users.selectExpr(
+        *("id AS user_id", f"{post} AS post_id", "'view' AS action", "'ads' AS source"),
+        f"TIMESTAMP_NTZ '{time}' + make_dt_interval(0, 0, 0, {seconds_later}) AS time",
+    ).write.mode("append").parquet(f"{inbox}/feed_actions.parquet")
+
+
 def results_after_each(spark, job_type, tmp_path, *deliveries) -> list[list[tuple]]:
     results = []
     for rows in deliveries:
@@ -133,22 +141,25 @@ def test_scattered_late_events_cost_a_small_share_of_a_large_state(
     spark, tmp_path, job_type, rows_after
 ):
     """Each late event moves a user's first day, extends a session and gives a post a milestone."""
-
-    def deliver_views(step: int, post: str, time: str) -> None:
-        spark.range(0, 1_000_000, step).selectExpr(
-            *("id AS user_id", f"{post} AS post_id", "'view' AS action", "'ads' AS source"),
-            f"TIMESTAMP_NTZ '{time}' AS time",
-        ).write.mode("append").parquet(f"{inbox}/feed_actions.parquet")
-
     inbox, job = str(tmp_path / "inbox"), job_type(spark, str(tmp_path / "job"))
-    deliver_views(1, "id div 9", "2024-01-02 00:10:00")
+    deliver_views(spark.range(1_000_000), inbox, "id div 9", "2024-01-02 00:10:00")
     job.follow(inbox)
-    deliver_views(1000, "id div 9 + 1", "2024-01-01 23:50:00")
+    deliver_views(spark.range(0, 1_000_000, 1000), inbox, "id div 9 + 1", "2024-01-01 23:50:00")
     cost = task_totals(spark, lambda: job.follow(inbox), "inputRecords", "outputRecords")
     assert 0 < min(cost) and max(cost) < 50_000
     assert job.result().count() == rows_after
 
 
+def test_a_large_post_passes_a_milestone_without_reading_its_audience(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), LivePostMilestones(spark, str(tmp_path / "job"))
+    deliver_views(spark.range(99_950), inbox, "1L", "2024-01-01 00:00:00", "id")
+    job.follow(inbox)
+    deliver_views(spark.range(99_950, 100_050), inbox, "1L", "2024-01-01 00:00:00", "id")
+    assert 0 < records_read(spark, lambda: job.follow(inbox)) < 5000
+    moments = [(1, 10**n, at("2024-01-01") + timedelta(seconds=10**n - 1)) for n in range(1, 6)]
+    assert sorted(tuples(job.result())) == moments
+
+
 def test_a_journal_job_keeps_up_while_it_runs_and_stops_as_one(spark, tmp_path, monkeypatch):
     inbox, job = tmp_path / "inbox", daily.LiveNewUsers(spark, str(tmp_path / "job"))
     deliver(inbox, "feed_actions", [feed_row(1, "2024-01-15")])
