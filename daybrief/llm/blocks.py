@@ -72,12 +72,14 @@ class Blocks:
     def scan(
         self, name: str, summary: Column, resolve: Callable[[Iterable], Sequence], returns: str
     ) -> Self:
-        """Add ``name``. ``resolve`` turns a conversation's summaries into a value for each."""
-        alone = value_function(self.whole.sparkSession, lambda own: resolve([own])[0], returns)
+        """Add ``name``: what ``resolve`` tells each block, given its conversation's summaries.
+
+        A whole conversation has nothing to learn from other blocks, and gets null.
+        """
         cut = self.scratch.keep(self.cut)
         schema = f"block long, {name} {returns}"
         resolved = _by_conversation(cut, summary, partial(_scan, resolve), schema)
-        whole = self.whole.withColumn(name, alone(summary))
+        whole = self.whole.withColumn(name, F.lit(None).cast(returns))
         return replace(self, whole=whole, cut=self.scratch.keep(cut.join(resolved, "block")))
 
     def fold(self, summary: Column, combine: Callable, returns: str) -> DataFrame:
@@ -94,9 +96,9 @@ class Blocks:
         chosen = self.with_columns(moves=moves).scan(
             "choice", offer, cheapest_route, "struct<number: int, turns_before: long>"
         )
-        return chosen.with_columns(
-            move=F.col("moves")[F.col("choice.number")], turns_before=F.col("choice.turns_before")
-        )
+        # A whole conversation offers a single move, from start to end.
+        number, turns_before = F.zeroifnull("choice.number"), F.zeroifnull("choice.turns_before")
+        return chosen.with_columns(move=F.col("moves")[number], turns_before=turns_before)
 
 
 def _routing(order: Sequence[str]) -> Iterator[Column]:

@@ -112,15 +112,13 @@ def recover_chats(
         divide = value_function(spark, partial(_divide, turns_per_row), _PARTS)
         parts = divide("transcript", "context", "openings", "move.path", "turns_before")
         decoded = blocks.along_cheapest_route(decode("transcript", "context", "whole"))
-        chats = _gather(decoded.with_columns(parts=parts)).select(
-            *("conv_id", "part", held_out.alias("held_out")),
-            F.size("turns").cast("long").alias("n_turns"),
-            F.array_join("turns.role", ",").alias("roles"),
-            F.forall("segments", lambda segment: segment["as_labelled"]).alias("roles_recovered"),
-            render_turns("turns").alias("chat"),
-            "turns",
-        )
-        return hand_over(chats, "chats")
+        chats = hand_over(_gather(decoded.with_columns(parts=parts)), "chats")
+    return chats.select(
+        *("conv_id", "part", held_out.alias("held_out")),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join("turns.role", ",").alias("roles"),
+        *("roles_recovered", render_turns("turns").alias("chat"), "turns"),
+    )
 
 
 def _openings() -> Column:
@@ -141,12 +139,14 @@ def _fit(labelled: DataFrame) -> SpeakerModel:
 
 
 def _gather(blocks: Blocks) -> DataFrame:
-    """The ``segments`` of each ``part`` of a conversation in order, and the ``turns`` they make."""
+    """Put the segments of each ``part`` of a conversation in order, and join them into turns."""
     in_order = F.sort_array(F.collect_list(F.struct("block", "segments")))["segments"]
     pieces = blocks.cut.select("conv_id", "block", F.inline("parts"))
     gathered = pieces.groupBy("conv_id", "part").agg(F.flatten(in_order).alias("segments"))
     parts = blocks.whole.select("conv_id", F.inline("parts")).union(gathered)
-    return parts.withColumn("turns", value_function(parts.sparkSession, _join, _TURNS)("segments"))
+    turns = value_function(parts.sparkSession, _join, _TURNS)("segments").alias("turns")
+    recovered = F.forall("segments", lambda segment: segment["as_labelled"])
+    return parts.select("conv_id", "part", turns, recovered.alias("roles_recovered"))
 
 
 def _survey(transcript: str, openings: list[dict]) -> Context:
@@ -162,16 +162,16 @@ def _events(transcript: str, openings: list[dict | None] | None, context: dict |
     return speakers.events(split_rows(transcript), _roles_by_line(openings), context)
 
 
-def _decode(model: SpeakerModel, transcript: str, context: dict, whole: bool) -> list[Move]:
-    return model.moves(seen.observe(split_rows(transcript), Context(**context)), whole)
+def _decode(model: SpeakerModel, transcript: str, context: dict | None, whole: bool) -> list[Move]:
+    return model.moves(seen.observe(split_rows(transcript), context and Context(**context)), whole)
 
 
 def _divide(
-    turns_per_row: int, transcript: str, context: dict, openings: list[dict], path: str, before: int
+    per_part: int, transcript: str, context: dict | None, openings: list, path: str, before: int
 ) -> list[tuple]:
     """A decoded block's segments, by the part of the conversation that their turns fall in."""
     rows = split_rows(transcript)
-    lines = seen.observe(rows, Context(**context))
+    lines = seen.observe(rows, context and Context(**context))
     numbers = [line.number for line in lines]
     labels = seen.labelled_states(numbers, _roles_by_line(openings))
     decoded = zip(numbers, labels, speakers.states_on(path), strict=True)
@@ -179,7 +179,7 @@ def _divide(
     numbered = enumerate(speakers.segments(rows, lines, path), before - 1)
     return [
         (part, [(role, text, wrong.isdisjoint(span)) for _, (role, text, span) in own])
-        for part, own in groupby(numbered, lambda segment: max(segment[0], 0) // turns_per_row)
+        for part, own in groupby(numbered, lambda segment: max(segment[0], 0) // per_part)
     ]
 
 
