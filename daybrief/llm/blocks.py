@@ -102,7 +102,7 @@ class Blocks:
 
 
 def _routing(order: Sequence[str]) -> Iterator[Column]:
-    """Sampled keys reach the driver, so a text routes by its beginning, and nothing after it."""
+    """Sampled keys are collected, so a text routes by its beginning, and nothing after it."""
     for name in order:
         if name == "text":
             yield F.substring(name, 1, _ROUTING_CHARACTERS)

@@ -98,13 +98,13 @@ def recover_chats(
     spark, held_out = passages.sparkSession, is_held_out("conv_id")
     role = F.make_valid_utf8("role") if "role" in passages.columns else F.lit(None).cast("string")
     rows = passages.select("conv_id", "turn", valid_text().alias("text"), role.alias("role"))
-    survey = value_function(spark, _survey, _CONTEXT)
+    outline = value_function(spark, _outline, _CONTEXT)
     with Scratch(spark, "chats") as scratch:
         blocks = (
             Blocks.of(rows, ["turn", "text", "role"], block_rows, scratch)
             .with_columns(transcript=F.array_join("rows.text", "\n"), openings=_openings())
             .drop("rows")
-            .scan("context", survey("transcript", "openings"), _hand_down, _CONTEXT)
+            .scan("context", outline("transcript", "openings"), _hand_down, _CONTEXT)
         )
         model = model or _fit(blocks.all().where(~held_out))
 
@@ -149,12 +149,12 @@ def _gather(blocks: Blocks) -> DataFrame:
     return parts.select("conv_id", "part", turns, recovered.alias("roles_recovered"))
 
 
-def _survey(transcript: str, openings: list[dict]) -> Context:
-    return seen.survey(split_rows(transcript), _roles_by_line(openings))
+def _outline(transcript: str, openings: list[dict]) -> Context:
+    return seen.outline(split_rows(transcript), _roles_by_line(openings))
 
 
-def _hand_down(surveys: Iterable[dict]) -> list[Context]:
-    return seen.hand_down(Context(**survey) for survey in surveys)
+def _hand_down(outlines: Iterable[dict]) -> list[Context]:
+    return seen.hand_down(Context(**outline) for outline in outlines)
 
 
 def _events(transcript: str, openings: list[dict | None] | None, context: dict | None) -> list:

@@ -115,7 +115,7 @@ def labelled_states(numbers: Iterable[int], openings: Openings) -> list[int | No
     return states
 
 
-def survey(rows: Sequence[str], openings: Openings) -> Context:
+def outline(rows: Sequence[str], openings: Openings) -> Context:
     """The context that a block would leave behind if it were the first."""
     if not (labels := list(_labels(rows))):
         return Context([])
@@ -124,10 +124,10 @@ def survey(rows: Sequence[str], openings: Openings) -> Context:
     return Context(_roll(names), gap, labelled_states(numbers, openings)[-1])
 
 
-def hand_down(surveys: Iterable[Context]) -> list[Context]:
+def hand_down(outlines: Iterable[Context]) -> list[Context]:
     """The context in which each block of a transcript begins."""
     names, gap, state, edges = [], AT_TOP, STATES, []
-    for block in surveys:
+    for block in outlines:
         edges.append((gap, state))
         names = _roll([*names, *block.names])
         if block.gap != AT_TOP:

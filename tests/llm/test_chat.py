@@ -9,7 +9,7 @@ import pytest
 from daybrief.llm.chat import fit_speaker_model, format_transcripts, recover_chats
 from daybrief.llm.routes import START, cheapest_route
 from daybrief.llm.speakers import HIDDEN_STATES, SpeakerModel, events, states_on
-from daybrief.llm.transcript_lines import STATES, hand_down, observe, survey
+from daybrief.llm.transcript_lines import STATES, hand_down, observe, outline
 from tests.llm.corpora import CLASHING_NAMES, conversations, documents, odd_rows, prose
 
 PRIOR = SpeakerModel.from_counts()
@@ -91,7 +91,7 @@ def test_blocks_learn_and_decode_exactly_as_the_whole_does():
     for _ in range(200):
         blocks = [random.choices(kinds, k=3) for _ in range(4)]
         labels = [{0: role} for role in random.choices(["user", "assistant", None], k=4)]
-        contexts = hand_down(map(survey, blocks, labels))
+        contexts = hand_down(map(outline, blocks, labels))
         offers = [PRIOR.moves(lines, whole=False) for lines in map(observe, blocks, contexts)]
         route = cheapest_route([move._asdict() for move in moves] for moves in offers)
         path = "".join(moves[number].path for moves, (number, _) in zip(offers, route, strict=True))
