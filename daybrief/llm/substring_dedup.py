@@ -46,7 +46,7 @@ _STRETCHES = (
 _PASSAGES = "shard long, start long, end long, in_shard boolean"
 
 _WINDOWS_PER_STRETCH = 64
-_REMEMBERED_WINDOWS = 200_000
+_REMEMBERED_WINDOWS = 100_000
 _DIGEST_BYTES = 16
 _POSITION_BITS = 32
 _COPIES_PER_STAND_IN = 100_000
@@ -108,11 +108,10 @@ def deal_into_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def suspect_stretches(texts: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
-    """The stretches that may recur. A ``key`` has at most ``frequent_anchor``, or one per task."""
+    """The stretches that may recur. A ``key`` has up to ``frequent_anchor``, or a few per task."""
     suspects = _recurring_anchors(texts, window, frequent_anchor).groupBy("shard")
     shards = texts.groupBy("shard").cogroup(suspects)
-    stretches = shards.applyInArrow(partial(_report, window), _STRETCHES)
-    return stretches.mapInArrow(partial(_confirm_frequent, window), _STRETCHES)
+    return shards.applyInArrow(partial(_report, window, _FirstLevel(window)), _STRETCHES)
 
 
 def _recurring_anchors(texts: DataFrame, window: int, frequent_anchor: int) -> DataFrame:
@@ -135,7 +134,43 @@ def _anchors(window: int, texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), anchors)
 
 
-def _report(window: int, key: tuple, shard: pa.Table, suspects: pa.Table) -> pa.Table:
+class _FirstLevel:
+    """A partial aggregate of frequent windows. Every task has a copy, which sees all its shards."""
+
+    def __init__(self, window: int):
+        self._window = window
+        self._first_places: dict[bytes, int] = {}
+        self._recurred: set[bytes] = set()
+        self._shards = 0
+
+    def confirm(self, stretches: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """What is known to recur, and the digests of the windows that are new."""
+        places, windows = _windows(stretches, self._window)
+        again, repeated = _meet(places, windows, self._first_places)
+        self._recurred.update(compress(windows, again))
+        # A window needs a second shard to show that it is common, before it may be forgotten.
+        self._shards += 1
+        if self._shards % 2 == 0 and len(self._first_places) > _REMEMBERED_WINDOWS:
+            self._forget_lone_windows()
+
+        copied = stretches.filter(stretches["in_shard"])
+        starts, ends = merge_spans(repeated, repeated + 1)
+        new = (blake2b(words, digest_size=_DIGEST_BYTES) for words in compress(windows, ~again))
+        return [
+            _frequent_rows(_origins(copied), copied["windows"].to_numpy(), in_shard=True),
+            _frequent_rows(starts, ends - starts),
+            _frequent_rows(places[~again], 1, digests=[hashed.digest() for hashed in new]),
+        ]
+
+    def _forget_lone_windows(self) -> None:
+        kept = (item for item in self._first_places.items() if item[0] in self._recurred)
+        self._first_places = dict(islice(kept, _REMEMBERED_WINDOWS // 2))
+        self._recurred.clear()
+
+
+def _report(
+    window: int, first_level: _FirstLevel, key: tuple, shard: pa.Table, suspects: pa.Table
+) -> pa.Table:
     """A shard's distinct stretches with a recurring anchor, each at its first position.
 
     Positions count the words of the shard's sorted texts. ``in_shard`` tells that the shard has
@@ -155,7 +190,7 @@ def _report(window: int, key: tuple, shard: pa.Table, suspects: pa.Table) -> pa.
     words = pa.array(phrases, pa.binary()).dictionary_encode()
     _, first, copies = np.unique(words.indices, return_index=True, return_counts=True)
     keys, frequent = anchors[run[first]], suspects.filter(suspects["frequent"])["anchor"]
-    return pa.table(
+    stretches = pa.record_batch(
         {
             "key": keys,
             "shard": np.full(len(keys), key[0].as_py()),
@@ -166,30 +201,9 @@ def _report(window: int, key: tuple, shard: pa.Table, suspects: pa.Table) -> pa.
             "words": words.dictionary,
         }
     )
-
-
-def _confirm_frequent(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first level, a partial aggregate. When its memory is full, lone windows are forgotten."""
-    first_places: dict[bytes, int] = {}
-    recurred: set[bytes] = set()
-    for batch in batches:
-        yield batch.filter(pc.invert(batch["frequent"]))
-        stretches = batch.filter(batch["frequent"])
-        copied = stretches.filter(stretches["in_shard"])
-        yield _frequent_rows(_origins(copied), copied["windows"].to_numpy(), in_shard=True)
-
-        places, windows = _windows(stretches, window)
-        again, repeated = _meet(places, windows, first_places)
-        starts, ends = merge_spans(repeated, repeated + 1)
-        yield _frequent_rows(starts, ends - starts)
-        new = (blake2b(words, digest_size=_DIGEST_BYTES) for words in compress(windows, ~again))
-        yield _frequent_rows(places[~again], 1, digests=[hashed.digest() for hashed in new])
-
-        recurred.update(compress(windows, again))
-        if len(first_places) > _REMEMBERED_WINDOWS:
-            kept = (item for item in first_places.items() if item[0] in recurred)
-            first_places = dict(islice(kept, _REMEMBERED_WINDOWS // 2))
-            recurred.clear()
+    rare = stretches.filter(pc.invert(stretches["frequent"]))
+    confirmed = first_level.confirm(stretches.filter(stretches["frequent"]))
+    return pa.Table.from_batches([rare, *confirmed]).combine_chunks()
 
 
 def _confirm(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
