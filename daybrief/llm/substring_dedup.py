@@ -146,7 +146,9 @@ class _FirstLevel:
     def confirm(self, stretches: pa.RecordBatch) -> list[pa.RecordBatch]:
         """What is known to recur, and the digests of the windows that are new."""
         places, windows = _windows(stretches, self._window)
-        again, repeated = _meet(places, windows, self._first_places)
+        again, firsts = _meet(places, windows, self._first_places)
+        unreported = [words not in self._recurred for words in compress(windows, again)]
+        repeated = np.append(places[again], firsts[unreported])
         self._recurred.update(compress(windows, again))
         # A window needs a second shard to show that it is common, before it may be forgotten.
         self._shards += 1
@@ -250,7 +252,8 @@ def _recurring(
     places, windows = _windows(stretches.filter(pc.invert(frequent)), window)
     digested = stretches.filter(pc.and_(frequent, has_words))
     places, windows = np.append(places, _origins(digested)), windows + digested["words"].to_pylist()
-    _, repeated = _meet(places, windows, first_places)
+    again, firsts = _meet(places, windows, first_places)
+    repeated = np.append(places[again], firsts)
     starts, ends = merge_spans(repeated, repeated + window)
 
     known = stretches.filter(pc.or_(stretches["in_shard"], pc.invert(has_words)))
@@ -282,11 +285,11 @@ def _windows(stretches: pa.RecordBatch, window: int) -> tuple[np.ndarray, list[b
 def _meet(
     places: np.ndarray, windows: list[bytes], first_places: dict[bytes, int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows were seen before, and the places of those and of their first occurrences."""
+    """Which windows were seen before, and the place at which each of those first was."""
     firsts = map(first_places.setdefault, windows, places.tolist())
     firsts = np.fromiter(firsts, np.int64, len(places))
     again = firsts != places
-    return again, np.append(places[again], firsts[again])
+    return again, firsts[again]
 
 
 def _frequent_rows(

@@ -82,6 +82,12 @@ def test_windows_of_a_frequent_anchor_find_their_one_partner_in_another_task(spa
     assert cleaned(spark, rows, shard_bytes=2000, frequent_anchor=10) == brute_force(rows, 35)
 
 
+def test_windows_that_a_task_has_forgotten_are_still_confirmed(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows = [(n, f"{prose(n % 30, 6000)} {prose(100 + n, 40)}") for n in range(60)]
+    assert cleaned(spark, rows, shard_bytes=100_000, frequent_anchor=1) == brute_force(rows, 35)
+
+
 def test_masses_of_identical_rows_match_brute_force(spark):
     passage = prose(1, 60)
     rows = [(1, passage)] * 301 + [(None, "too short to recur")] * 500 + [(None, None)] * 700
