@@ -3,10 +3,14 @@
 A pool's supply comes in steps of a fraction of its mass, and a word of the k-th step costs k. All
 other arcs are free, so the shortest augmenting path always starts at the cheapest step left.
 Successive shortest paths therefore take the steps in order, and search each path breadth first.
+
+Quotas that the pools cannot meet are first cut back, so that the sources which compete for the same
+words all get the same fraction of theirs.
 """
 
 from collections import Counter, defaultdict, deque
 from collections.abc import Mapping
+from itertools import accumulate, pairwise
 
 Pool = tuple[str, ...]
 
@@ -23,8 +27,8 @@ def route(
 
     No pool gives more than ``passes`` times its mass. Ties go to the pool that sorts first.
     """
-    network = _Network(quotas)
     pools = sorted(masses)
+    network = _Network(fair_quotas({pool: passes * masses[pool] for pool in pools}, quotas))
     for step in range(passes * steps_per_pass):
         unblocked = []
         for pool in pools:
@@ -40,13 +44,53 @@ def route(
     }
 
 
+def fair_quotas(supplies: Mapping[Pool, int], quotas: Mapping[str, int]) -> dict[str, int]:
+    """What each source gets in a largest flow that raises the least fraction of a quota first.
+
+    All sources try for the same fraction. If that fails, the minimum cut parts those with words to
+    spare from those that need every pool they touch, and each side tries again on its own.
+    """
+    fair, sides = {}, [(supplies, dict(sorted(quotas.items())))]
+    while sides:
+        supplies, quotas = sides.pop()
+        shares = _scaled_down(quotas, sum(supplies.values()))
+        network = _Network(shares)
+        for pool, words in supplies.items():
+            network.send(pool, words)
+        if not any(network.unmet.values()):
+            fair |= shares
+            continue
+        needy = {source: quotas[source] for source in quotas if source not in network.dead_ends}
+        sated = {source: quotas[source] for source in quotas if source in network.dead_ends}
+        scarce, spare = Counter(), {}
+        for pool, words in supplies.items():
+            if takers := tuple(source for source in pool if source in needy):
+                scarce[takers] += words
+            else:
+                spare[pool] = words
+        sides += ((scarce, needy), (spare, sated))
+    return fair
+
+
+def _scaled_down(quotas: Mapping[str, int], words: int) -> dict[str, int]:
+    """Whole shares in proportion to the quotas that sum to ``words``, if the quotas exceed that."""
+    wanted = sum(quotas.values())
+    if wanted <= words:
+        return dict(quotas)
+    edges = (so_far * words // wanted for so_far in accumulate(quotas.values(), initial=0))
+    return {source: high - low for source, (low, high) in zip(quotas, pairwise(edges), strict=True)}
+
+
 class _Network:
-    """The residual network: what each source lacks, and what it could hand back to its pools."""
+    """The residual network: what each source lacks, and what it could hand back to its pools.
+
+    From the sources in ``dead_ends`` no path leads to one that lacks words.
+    """
 
     def __init__(self, quotas: Mapping[str, int]):
         self.unmet = dict(quotas)
         self.received: dict[str, Counter[Pool]] = defaultdict(Counter)
-        self._dead_ends: set[str] = set()
+        self.dead_ends: set[str] = set()
 
     def send(self, pool: Pool, words: int) -> bool:
         """Place as many words as can be. If some are left over, the pool is blocked for good."""
@@ -70,7 +114,7 @@ class _Network:
         while waiting:
             pool = waiting.popleft()
             for source in pool:
-                if source in reached_by or source in self._dead_ends:
+                if source in reached_by or source in self.dead_ends:
                     continue
                 reached_by[source] = pool
                 if self.unmet[source]:
@@ -82,5 +126,5 @@ class _Network:
                     if words and supplier not in freed_by:
                         freed_by[supplier] = source
                         waiting.append(supplier)
-        self._dead_ends.update(reached_by)
+        self.dead_ends.update(reached_by)
         return []

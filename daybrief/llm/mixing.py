@@ -44,8 +44,9 @@ def mix_sources(
     ``budget`` times the words of the corpus, and uses no word more than ``max_repeats`` times.
 
     Rows also have ``doc_id``, ``text_hash``, ``size``, ``source_size`` and ``target``. A source
-    gets its target to the word, unless it shares too many documents with others. Documents are
-    taken whole, but for the one at which a source's share of a pool ends.
+    gets its target to the word. Sources that share too many documents for that all fall short by
+    the same fraction, and so keep their weights among themselves. Documents are taken whole, but
+    for the one at which a source's share of a pool ends.
 
     A null text has no words, and null or no names make a source of their own. Long texts count
     whole, each repeated row counts, ties are drawn by ``seed``, other columns are ignored, and no

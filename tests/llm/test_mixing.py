@@ -1,6 +1,6 @@
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle, product
+from itertools import combinations, cycle, product
 from random import Random
 
 import pytest
@@ -113,6 +113,41 @@ def test_flow_is_the_cheapest_of_the_largest(seed):
     assert merit([flows.get(arc, 0) for arc in arcs]) == best
 
 
+def plain_fair_shares(supplies: dict, quotas: dict) -> dict:
+    """Serve the set of sources that its pools cover least, take both away, and repeat."""
+    shares = {}
+
+    def coverage(sources: tuple) -> Fraction:
+        words = sum(words for pool, words in supplies.items() if set(pool) & set(sources))
+        return Fraction(words, sum(quotas[source] for source in sources))
+
+    while left := [source for source in quotas if source not in shares]:
+        worst = min((s for n in range(len(left)) for s in combinations(left, n + 1)), key=coverage)
+        shares |= {source: min(coverage(worst), 1) * quotas[source] for source in worst}
+        supplies = {pool: words for pool, words in supplies.items() if not set(pool) & set(worst)}
+    return shares
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_a_shortfall_is_shared_as_brute_force_shares_it(seed):
+    random = Random(seed)
+    pools = (tuple(sorted(random.sample("abcdef", random.randint(1, 3)))) for _ in range(7))
+    masses = {pool: random.randint(0, 4000) for pool in pools}
+    quotas = {source: random.randint(1, 12_000) for source in "abcdef"}
+    received = Counter()
+    for (_, source), words in route(masses, quotas, 2).items():
+        received[source] += words
+    expected = plain_fair_shares({pool: 2 * mass for pool, mass in masses.items()}, quotas)
+    assert received.total() == sum(expected.values())
+    assert all(abs(received[source] - share) <= 1 for source, share in expected.items())
+
+
+def test_sources_that_compete_for_the_same_documents_keep_their_weights(spark):
+    docs = table(spark, [(n, prose(n, 30), ["news", "web"]) for n in range(10)], "array<string>")
+    mix = mix_sources(docs, {"news": 3, "web": 2}, budget=3)
+    assert dict(tuples(mix.groupBy("source").sum("taken"))) == {"news": 360, "web": 240}
+
+
 def test_no_documents(spark):
     assert mix_sources(table(spark, []), [1]).isEmpty()
     with pytest.raises(ValueError, match="needs weights"):
