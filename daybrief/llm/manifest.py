@@ -9,7 +9,7 @@ document. Reversed, the collected segments lead from the leaf back up to the roo
 Each level is one distributed step on a third of the rows of the level below.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from itertools import count
 from typing import Self
@@ -21,7 +21,7 @@ from daybrief.functions.rows import record
 from daybrief.llm.columns import label_of, sortable_key
 from daybrief.llm.ranges import sum_before
 from daybrief.llm.workers import hand_over
-from daybrief.operators.skew import HotKeys
+from daybrief.operators.skew import HotKeys, lookup
 from daybrief.storage import files
 from daybrief.storage.scratch import Scratch, materialize
 
@@ -103,6 +103,27 @@ class Manifest:
             rows = folded.unionByName(unknown, allowMissingColumns=True)
             return hand_over(rows.withColumn("verified", verified), "audit")
 
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """Each ``source`` and ``doc_id`` that differs from an earlier version, with its ``change``.
+
+        That is ``added``, ``removed`` or ``changed``. No text is needed, and only the sources whose
+        subroots differ are compared. A document that moves is removed from one source and added to
+        the other, a further repeat of a row is added, and equal versions give no rows.
+        """
+
+        def surplus(rows_of: Callable[[_Forest], DataFrame]) -> DataFrame:
+            now, before = rows_of(self._documents), rows_of(earlier._documents)
+            return now.withColumn("gain", F.lit(1)).union(before.withColumn("gain", F.lit(-1)))
+
+        def unmatched(rows: DataFrame, *keys: str) -> DataFrame:
+            return rows.groupBy(*keys, "digest").agg(F.sum("gain").alias("gain")).where("gain != 0")
+
+        trees = unmatched(surplus(_Forest.tops), "tree").select("tree").distinct()
+        leaves = unmatched(lookup(surplus(_Forest.leaves), trees, "tree"), "tree", "doc_id")
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed")
+        source = label_of(F.col("tree")).alias("source")
+        return leaves.groupBy(source, "doc_id").agg(change.otherwise("changed").alias("change"))
+
     def _root_column(self) -> Column:
         return F.lit(self.root).cast("string").alias("root")
 

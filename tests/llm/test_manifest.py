@@ -53,6 +53,25 @@ def test_a_few_requests_get_proofs_that_fold_to_the_root(spark, folder):
     assert dict(tuples(manifest.subroots())) == {row[1]: expected[row[0]][2] for row in ROWS}
 
 
+def test_changes_between_versions_are_told_from_the_manifests(spark, as_if_large, folder, tmp_path):
+    rows = [row for row in ROWS if row[0] not in (0, 100, 401, 610)]
+    rows += [(0, None, "en", 0, None), (401, "web", "en", 1, "text\n1"), ROWS[-1]]
+    rows += [(610, "🙂", "de", 10, "text\n10"), (None, "new", None, None, "")]
+    earlier, later = Manifest(spark, folder), Manifest.build(table(spark, rows), str(tmp_path))
+    assert Counter(tuples(later.changes_since(earlier))) == Counter(
+        [
+            (None, 0, "changed"),
+            ("🙂", 610, "changed"),
+            ("", 100, "removed"),
+            ("books", 401, "removed"),
+            ("web", 401, "added"),
+            ("🙂", 627, "added"),
+            ("new", None, "added"),
+        ]
+    )
+    assert earlier.changes_since(Manifest(spark, folder)).isEmpty()
+
+
 def test_odd_rows_and_masses_of_identical_ones_match_brute_force(spark, as_if_large, tmp_path):
     rows = [(i, None if i is None else "odd", None, None, text) for i, text in odd_rows()]
     rows += [(1, "odd", "-", -1, "-")] * 60
@@ -72,3 +91,4 @@ def test_no_documents(spark, tmp_path):
         Manifest(spark, str(tmp_path))
     manifest = Manifest.build(table(spark, []), str(tmp_path))
     assert manifest.root is None and manifest.audit(table(spark, [])).isEmpty()
+    assert manifest.changes_since(manifest).isEmpty()
