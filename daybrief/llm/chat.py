@@ -20,13 +20,10 @@ from daybrief.llm.blocks import BLOCK_ROWS, Blocks
 from daybrief.llm.columns import is_held_out, valid_text
 from daybrief.llm.routes import MOVES, Move
 from daybrief.llm.speakers import SpeakerModel
-from daybrief.llm.transcript_lines import Context, Openings, split_rows
+from daybrief.llm.transcript_lines import TURN_END, TURN_START, Context, Openings, split_rows
 from daybrief.llm.workers import hand_over, value_function
 from daybrief.storage.scratch import Scratch
 
-# The delimiters of the ChatML format.
-TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-
 _TURNS = "array<struct<role: string, content: string>>"
 _EVENTS = "array<struct<table: int, value: int, state: int>>"
 _CONTEXT = "struct<names: array<string>, gap: int, state: int>"
@@ -70,8 +67,9 @@ def format_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None
     gives no turns and an empty chat, a long one is decoded whole, and a tie between paths goes to
     the role listed first. Repeated rows are each parsed, and no rows give no rows.
 
-    Markers between code fences open no turn. A fence counts only at the start of a line, and only
-    if another closes it.
+    A marker may carry a date and time, and ChatML is read too. Of the first eight unknown names,
+    the two that lead most lines are the speakers. Markers between code fences open no turn. A fence
+    counts only at the start of a line, and only if another closes it.
     """
     turns = parse_turns(transcripts.sparkSession, "transcript", model)
     return transcripts.withColumn("turns", turns).withColumn("chat", render_turns("turns"))

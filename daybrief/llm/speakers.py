@@ -58,7 +58,7 @@ class SpeakerModel:
         return cls(_log_shares(moves, 1), tuple(_log_shares(table, 0) for table in features))
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
-        """The role and content of each turn. Only the marker that opens a turn is taken out."""
+        """The role and content of each turn. Only its markers are taken out."""
         rows = seen.split_rows(transcript)
         lines = seen.observe(rows)
         (best,) = self.moves(lines, whole=True)
@@ -132,7 +132,7 @@ def join_segments(parts: Iterable[tuple[str | None, str]]) -> list[tuple[str, st
             turns.append((role, []))
         if turns:
             turns[-1][1].append(text)
-    return [(role, _LEADING_BLANK_LINES.sub("", "".join(texts).rstrip())) for role, texts in turns]
+    return [(role, _trimmed("".join(texts))) for role, texts in turns]
 
 
 def events(
@@ -150,6 +150,10 @@ def events(
     ]
 
 
+def _trimmed(content: str) -> str:
+    return _LEADING_BLANK_LINES.sub("", content.rstrip().removesuffix(seen.TURN_END).rstrip())
+
+
 def _log_shares(counts: np.ndarray, axis: int) -> np.ndarray:
     with np.errstate(divide="ignore"):
         logs = np.log(counts / counts.sum(axis=axis, keepdims=True))

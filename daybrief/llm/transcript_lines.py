@@ -4,6 +4,7 @@ A transcript may come in blocks. All that one block needs to know of the others
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,16 @@ ALIASES = {
     "assistant": ("assistant", "ai", "bot", "agent", "a", "answer", "assistent", "asistente"),
     "tool": ("tool", "tool result", "observation"),
 }
+# Words that lead a line like a speaker's name, but only head a part of a turn.
+_CAPTIONS = frozenset(
+    "note warning tip hint example summary source subject date title topic edit update ps step "
+    "option hinweis beispiel remarque exemple nota ejemplo".split()
+)
+# The delimiters of the ChatML format.
+TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+
+# How many unknown names may stand for the two parts, and up to which count their lines are votes.
+_CANDIDATES, _VOTES = 8, 4
 
 # The first markers name a role. Speakers with other names are told apart by order of appearance.
 FIRST_STRANGER, SECOND_STRANGER, OTHER_LABEL, UNMARKED = range(len(ROLES), len(ROLES) + 4)
@@ -29,13 +40,19 @@ CUES = (UNMARKED + 1, 3, 2)
 LENGTHS = 12
 ENDINGS = "?.:"
 
+_DATE = r"\d{1,4}[-/.]\d{1,2}[-/.]\d{1,4}"
+_CLOCK = r"\d{1,2}:\d\d(?::\d\d)?(?:Z|\s?[AaPp][Mm])?"
+_STAMP = rf"[\[(]?(?:{_DATE}(?:T|,?\ ))?{_CLOCK}[\])]?"
+_NAME = r"(?:(?:Dr|Mrs?|Ms|Prof)\.\ )?\w[\w'’-]{0,23}+(?:\ \w[\w'’-]{0,23}+)?"
+_ENCLOSED_NAME = r"\w[\w ]{0,23}"
 _MARKER = re.compile(
-    r"""\s{0,3} (?:[\[(]?\d{1,2}:\d\d(?::\d\d)?[\])]?\s)?
-    (?: \#{1,4}\s(?P<heading>\w[\w ]{0,23})(?::|$)
-      | \*\*(?P<bold>\w[\w ]{0,23})(?::\*\*|\*\*:)
-      | [\[<]\|?(?P<bracketed>\w[\w ]{0,23})\|?[\]>]:?
-      | (?P<plain>\w+(?:\ \w+)?)\ ?:
-    ) (?:\ |$)""",
+    rf"""\s{{0,3}} (?:{_STAMP}\s(?:-\ )?)?
+    (?: {re.escape(TURN_START)}(?P<delimited>\w+)
+      | \#{{1,4}}\s(?P<heading>{_ENCLOSED_NAME})(?::|$)
+      | \*\*(?P<bold>{_ENCLOSED_NAME})(?::\*\*|\*\*:)
+      | [\[<]\|?(?P<bracketed>{_ENCLOSED_NAME})\|?[\]>]:?
+      | (?P<plain>{_NAME})(?:\ {_STAMP})?\ ?[:：]
+    ) (?:\ |$|(?<=：))""",
     re.VERBOSE,
 )
 _FENCE = re.compile(r"\s*+`{3,}+(?P<language>[^`]*+)")
@@ -45,7 +62,7 @@ Openings = Mapping[int, str | None]
 
 
 class Look(NamedTuple):
-    """``is_marked`` tells that the transcript begins with a marker. If not, gaps do their work."""
+    """``is_marked`` tells that markers open the transcript's turns. If not, gaps do their work."""
 
     marker: int
     gap: int
@@ -69,7 +86,7 @@ class Line(NamedTuple):
 
 
 class Context(NamedTuple):
-    """The speakers' ``names``, and the ``gap`` and labelled ``state`` at the edge of a block."""
+    """The ``names`` that lead lines, and the ``gap`` and labelled ``state`` at a block's edge."""
 
     names: Sequence[str | None]
     gap: int = AT_TOP
@@ -85,7 +102,8 @@ def observe(rows: Sequence[str], context: Context | None = None) -> list[Line]:
     labels = list(_labels(rows))
     context = context or Context(_roll(name for _, name, _ in labels))
     markers = _markers(context.names)
-    is_marked = bool(context.names) and markers[context.names[0]] < OTHER_LABEL
+    begins_marked = bool(context.names) and markers[context.names[0]] < OTHER_LABEL
+    is_marked = begins_marked or _is_dialogue(context.names)
     lines, previous = [], {AT_TOP: None, AFTER_TEXT: -1, AFTER_BLANK: -2}[context.gap]
     for number, name, label_end in labels:
         marker = markers.get(name, OTHER_LABEL)
@@ -121,7 +139,7 @@ def outline(rows: Sequence[str], openings: Openings) -> Context:
         return Context([])
     numbers, names, _ = zip(*labels, strict=True)
     gap = AFTER_TEXT if numbers[-1] == len(rows) - 1 else AFTER_BLANK
-    return Context(_roll(names), gap, labelled_states(numbers, openings)[-1])
+    return Context(_roll(names, candidates=len(names)), gap, labelled_states(numbers, openings)[-1])
 
 
 def hand_down(outlines: Iterable[Context]) -> list[Context]:
@@ -141,25 +159,44 @@ def _labels(rows: Sequence[str]) -> Iterator[tuple[int, str | None, int]]:
     """Each filled row's number, what looks like its speaker, and where that ends."""
     for number, row in enumerate(rows):
         if match := _MARKER.match(row):
-            yield number, match[match.lastgroup].strip().lower(), match.end()
+            name = match[match.lastgroup].strip().lower()
+            unnumbered = name.rstrip(" 0123456789")
+            yield number, unnumbered if unnumbered in _CAPTIONS else name, match.end()
         elif row.strip():
             yield number, None, 0
 
 
-def _roll(names: Iterable[str | None]) -> list[str | None]:
-    """The few names that decide the markers, in order: all but the third and later strangers."""
-    distinct = dict.fromkeys(names)
-    strangers = [name for name in distinct if name and name not in _ROLE_OF_ALIAS]
-    surplus = set(strangers[2:])
-    return [name for name in distinct if name not in surplus]
-
-
-def _markers(names: Sequence[str | None]) -> dict[str | None, int]:
-    """Unknown names count as speakers only in a labelled dialogue that has a part left for them."""
-    markers = {name: _ROLE_OF_ALIAS.get(name, OTHER_LABEL) for name in names if name}
-    if len(markers) > 1 and names[0]:
+def _roll(names: Iterable[str | None], candidates: int = _CANDIDATES) -> list[str | None]:
+    """The few names that decide the markers, in order and repeated for each of their votes."""
+    roll, votes, strangers = [], Counter(), set()
+    for name in names:
+        if name not in votes and _is_stranger(name):
+            if len(strangers) == candidates:
+                continue
+            strangers.add(name)
+        if votes[name] < _VOTES:
+            votes[name] += 1
+            roll.append(name)
+    return roll
+
+
+def _markers(roll: Sequence[str | None]) -> dict[str | None, int]:
+    """In a labelled dialogue, parts that no known name has go to the strangers who speak most."""
+    markers = {name: _ROLE_OF_ALIAS.get(name, OTHER_LABEL) for name in roll if name}
+    if len(markers.keys() - _CAPTIONS) > 1 and (roll[0] or _is_dialogue(roll)):
         parts = (("user", FIRST_STRANGER), ("assistant", SECOND_STRANGER))
         vacant = [marker for role, marker in parts if ROLES.index(role) not in markers.values()]
-        strangers = [name for name, marker in markers.items() if marker == OTHER_LABEL]
-        markers.update(zip(strangers, vacant, strict=False))
+        votes = Counter(filter(_is_stranger, roll))
+        elected = dict(votes.most_common(len(vacant)))
+        markers.update(zip((name for name in votes if name in elected), vacant, strict=False))
     return {**markers, None: UNMARKED}
+
+
+def _is_dialogue(roll: Sequence[str | None]) -> bool:
+    """Two names that each lead several lines show a dialogue, whatever stands above them."""
+    votes = Counter(name for name in roll if name and name not in _CAPTIONS)
+    return sum(count > 1 for count in votes.values()) > 1
+
+
+def _is_stranger(name: str | None) -> bool:
+    return bool(name) and name not in _ROLE_OF_ALIAS and name not in _CAPTIONS

@@ -27,12 +27,33 @@ EXCHANGE = [("user", "Hi?"), ("assistant", "Hello.\nNote: it rains.")]
         "[10:01] <kim> Hi?\n[10:02] <robin> Hello.\nNote: it rains.",
         "Hi?\n\nHello.\nNote: it rains.",
         "Hi?\nBot: Hello.\nNote: it rains.",
+        "[2024-01-31 10:01:05] Kim: Hi?\n[2024-01-31 10:02:00] Robin: Hello.\nNote: it rains.",
+        "31/01/2024, 10:01 - Kim: Hi?\n31/01/2024, 10:02 - Robin: Hello.\nNote: it rains.",
+        "Kim (10:01 AM): Hi?\nDr. Robin O'Vex (10:02 AM): Hello.\nNote: it rains.",
+        "<|im_start|>user\nHi?<|im_end|>\n<|im_start|>assistant\nHello.\nNote: it rains.<|im_end|>",
+        "用户：Hi?\n助手：Hello.\nNote: it rains.",
     ],
 )
 def test_common_styles_parse_without_training(transcript):
     assert PRIOR.turns(transcript) == EXCHANGE
 
 
+@pytest.mark.parametrize("aside", ["Note: urgent.", "Step 1: a.\nStep 2: b.", "Order number: 12."])
+def test_a_caption_takes_no_part_from_a_speaker(aside):
+    found = PRIOR.turns(f"Kim: Hi?\n{aside}\nRobin: Hello.\nKim: Thanks.\nRobin: Bye.")
+    assert [role for role, _ in found] == ["user", "assistant"] * 2
+    assert [content for _, content in found] == [f"Hi?\n{aside}", "Hello.", "Thanks.", "Bye."]
+
+
+@pytest.mark.parametrize("speakers", [("Kim", "Robin"), ("Q", "A")])
+@pytest.mark.parametrize("preamble", ["Support chat", "Subject: a refund\nDate: today"])
+def test_what_stands_above_a_dialogue_is_its_context(speakers, preamble):
+    said = ["Hi?", "Hello.", "Thanks.", "Bye."]
+    lines = map(": ".join, zip(speakers * 2, said, strict=True))
+    expected = zip(["system", *["user", "assistant"] * 2], [preamble, *said], strict=True)
+    assert PRIOR.turns("\n".join([preamble, "", *lines])) == list(expected)
+
+
 def test_markers_in_code_are_content_and_a_role_can_speak_twice():
     code = "Try:\n```\nUser: root\n```"
     turns = [("system", "Be brief."), ("user", "One"), ("user", ""), ("assistant", code)]
@@ -87,16 +108,17 @@ def test_a_tool_has_its_own_turn_and_indentation_stays():
 
 def test_blocks_learn_and_decode_exactly_as_the_whole_does():
     kinds = ["", "", "Hi?", "ok.", "kim: so", "robin: no", "Note: x", "AI: yes", "```", "```sh"]
-    random = Random(3)
-    for _ in range(200):
-        blocks = [random.choices(kinds, k=3) for _ in range(4)]
+    random, crowd = Random(3), [f"guest{number}: hi" for number in range(14)]
+    for trial in range(200):
+        choices, size = (kinds, 3) if trial % 2 else (kinds + crowd, 24)
+        blocks = [random.choices(choices, k=size) for _ in range(4)]
         labels = [{0: role} for role in random.choices(["user", "assistant", None], k=4)]
         contexts = hand_down(map(outline, blocks, labels))
         offers = [PRIOR.moves(lines, whole=False) for lines in map(observe, blocks, contexts)]
         route = cheapest_route([move._asdict() for move in moves] for moves in offers)
         path = "".join(moves[number].path for moves, (number, _) in zip(offers, route, strict=True))
 
-        rows, openings = list(chain(*blocks)), {3 * n: own[0] for n, own in enumerate(labels)}
+        rows, openings = list(chain(*blocks)), {size * n: own[0] for n, own in enumerate(labels)}
         assert path == PRIOR.moves(observe(rows), whole=True)[0].path
         assert list(chain(*map(events, blocks, labels, contexts))) == events(rows, openings)
 
@@ -181,6 +203,13 @@ def test_rendering_is_canonical_and_cannot_be_forged(spark):
     )
 
 
+def test_formatting_a_canonical_chat_changes_nothing(spark):
+    rows = spark.createDataFrame([("System: So.\nQ: Hi?\n\n  More.\nA:",)], "transcript string")
+    once = format_transcripts(rows).withColumnRenamed("transcript", "raw")
+    twice = format_transcripts(once.withColumnRenamed("chat", "transcript")).first()
+    assert twice.chat == twice.transcript and len(twice.turns) == 3
+
+
 def test_odd_transcripts_lose_no_word(spark):
     transcripts = documents(spark, odd_rows()).withColumnRenamed("text", "transcript")
     rows = format_transcripts(transcripts).collect()
