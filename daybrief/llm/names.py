@@ -1,9 +1,11 @@
 """What one text tells about people's names.
 
-A text *shows* a name by a title, an introduction or a listed given name. Any other two capitalised
-words in a row may still be a full name that another text shows, which only the corpus can settle.
+A text *shows* a name by a title, an introduction, a listed given name or a mailbox made from it.
+Any other two capitalised words in a row, or one with an initial, may still be a full name that
+another text shows, which only the corpus can settle. Initials stay.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -42,6 +44,10 @@ _INTRODUCTIONS = (
     *("my name is", "mein Name ist", "ich heiße", "je m'appelle", "je m’appelle"),
     *("me llamo", "mi nombre es", "меня зовут"),
 )
+# The fields of a form that do the same.
+_FIELDS = [f"{kind} name:" for kind in "full first given customer patient contact".split()]
+# Words that end the name of a shared mailbox, not of a person.
+_DESKS = frozenset("support team service services sales office desk group admin bot".split())
 # Small words between a given and a family name. They stay.
 _PARTICLES = "van von de del den der di da du la le ter bin ibn al".split()
 # Family-name endings that show gender. They stay, and only the stem is replaced.
@@ -54,26 +60,42 @@ KINDS = LISTED, FEMALE, MALE, UNKNOWN, FAMILY = tuple(
 LISTED_NAMES = frozenset(name.lower() for names in GIVEN_NAMES.values() for name in names)
 
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
-_OPENERS = [*_INTRODUCTIONS, *(phrase[0].upper() + phrase[1:] for phrase in _INTRODUCTIONS)]
+_OPENERS = [*_INTRODUCTIONS, *_FIELDS]
+_OPENERS += [*(phrase[0].upper() + phrase[1:] for phrase in _OPENERS), *map(str.title, _FIELDS)]
 _CUES = [*_GENDER_OF_TITLE, *_OPENERS]
 
+_UPPER, _LOWERS = r"\p{Lu}\p{M}*+", r"\p{Ll}[\p{Ll}\p{M}]*+"
 _WORD = regex.compile(
-    r"\b\p{Lu}(?:['’]\p{Lu})?(?:\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+|\p{Lu}++(?:-\p{Lu}{2,}+)*+)\b"
+    rf"\b{_UPPER}(?:['’]\p{{Lu}})?"
+    rf"(?:{_LOWERS}(?:-?{_UPPER}{_LOWERS})*+|(?:{_UPPER})++(?:-(?:{_UPPER}){{2,}}+)*+)\b"
 )
+_NAME = rf"(?!\L<cues>\b){_WORD.pattern}"
+_SPACE = "[ \N{NO-BREAK SPACE}]"
+# At the end of a line, "Dr" is more often a street than a title.
+_AFTER_CUE = rf"(?:{_SPACE}|(?<!Dr\.?) ?\r?\n[ \t]{{0,4}})"
 _INFIX = rf"(?:\p{{Lu}}\. )?(?:(?:{'|'.join(_PARTICLES)}) ){{0,2}}"
 _LISTED_WORD = r"(?:\p{Lu}\p{Ll}{1,15}-)?\L<listed>(?:-\p{Lu}\p{Ll}++)?"
+_LISTED_FORMS = {form(name) for name in LISTED_NAMES for form in (str.title, str.upper)}
 _SHOWN_NAME = regex.compile(
-    rf"\b(?:(?P<cue>\L<cues>)\.?(?: (?P<cue>\L<cues>)\.?(?= )){{0,2}}+"
-    rf"(?: (?P<given>{_WORD.pattern}))? |(?:(?P<given>{_LISTED_WORD}) ){{1,3}})"
-    rf"{_INFIX}(?P<last>{_WORD.pattern})",
+    rf"\b(?:(?P<cue>\L<cues>)\.?(?:{_SPACE}(?P<cue>\L<cues>)\.?(?=\s)){{0,2}}+{_AFTER_CUE}"
+    rf"(?:(?P<given>{_NAME}){_SPACE}(?:(?P<middle>{_NAME}){_SPACE}(?={_NAME}))?)?"
+    rf"|(?:(?P<given>{_LISTED_WORD}){_SPACE}){{1,3}}){_INFIX}(?P<last>{_NAME})",
     cues=_CUES,
-    listed=sorted(form(name) for name in LISTED_NAMES for form in (str.title, str.upper)),
+    listed=sorted(_LISTED_FORMS | {unicodedata.normalize("NFD", name) for name in _LISTED_FORMS}),
+)
+_SENDER = regex.compile(
+    rf'(?P<given>{_WORD.pattern}) {_INFIX}(?P<last>{_WORD.pattern})"? [<(](?P<mailbox>[\w.+-]++)@'
+)
+_INITIAL = regex.compile(r"(?<![\w.])(?P<initial>\p{Lu}\.)")
+_INITIALLED = regex.compile(
+    rf"{_INITIAL.pattern}{_SPACE}(?P<last>{_WORD.pattern})"
+    rf"|(?P<last>{_WORD.pattern}), (?={_INITIAL.pattern})"
 )
 # A known full name may also be broken over two lines, or turned round with a comma.
 _BETWEEN = regex.compile(f"(?:(?P<turned>, )|[ \t\r\n\N{NO-BREAK SPACE}]{{1,8}}{_INFIX})")
 
-# A cheap test that every text with a shown name or two capitalised words in a row passes.
-NAME_HINT = rf"(?:\p{{Lu}}\pL+|(?:{'|'.join(_CUES)})\.?){_BETWEEN.pattern}\p{{Lu}}"
+# A cheap test that every text with a shown name or a possible full name passes.
+NAME_HINT = rf"(?:\p{{Lu}}(?:[\pL\pM]+|\.)|(?:{'|'.join(_CUES)})\.?){_BETWEEN.pattern}\p{{Lu}}"
 
 
 class Word(NamedTuple):
@@ -96,16 +118,19 @@ def find_names(text: str) -> tuple[list[Word], list[Pair]]:
     kinds, pairs = {}, {}
     for words, own_kinds in _shown_names(text):
         pairs |= dict.fromkeys(combinations(words, 2), True)
+        pairs |= {(f"{words[0][0]}.", later): True for later in words[1:]}
         for word, kind in zip(words, own_kinds, strict=True):
             kinds.setdefault(word, LISTED if word in LISTED_NAMES else kind)
 
     spans, last_word, last_end = {}, None, 0
     for match in _WORD.finditer(text):
-        word = match[0].lower()
+        word = _folded(match[0])
         spans.setdefault(word, []).append(match.span())
         if gap := last_word and _BETWEEN.fullmatch(text, last_end, match.start()):
             pairs.setdefault((word, last_word) if gap["turned"] else (last_word, word), False)
         last_word, last_end = word, match.end()
+    for match in _INITIALLED.finditer(text) if _INITIAL.search(text) else ():
+        pairs.setdefault((_folded(match["initial"]), _folded(match["last"])), False)
 
     wanted = {*kinds, *(word for pair in pairs for word in pair)}
     words = [
@@ -121,6 +146,17 @@ def _shown_names(text: str) -> Iterator[tuple[list[str], list[str]]]:
     for match in _SHOWN_NAME.finditer(text):
         genders = [_GENDER_OF_TITLE[cue] for cue in match.captures("cue") if cue not in _OPENERS]
         gender = next((gender for gender in genders if gender != "unknown"), "unknown")
-        given = match.captures("given")
-        kinds = [f"{gender}_name"] * len(given) + [FAMILY if given or genders else UNKNOWN]
-        yield [word.lower() for word in (*given, match["last"])], kinds
+        given, others = match.captures("given"), [*match.captures("middle"), match["last"]]
+        kinds = [f"{gender}_name"] * len(given)
+        kinds += [FAMILY if given or genders else UNKNOWN] * len(others)
+        yield [*map(_folded, given + others)], kinds
+    for match in _SENDER.finditer(text) if "@" in text else ():
+        given, last, mailbox = map(_folded, match.group("given", "last", "mailbox"))
+        spellings = (given, given + last, last + given, given[0] + last, given[0] + last[0])
+        if "".join(filter(str.isalpha, mailbox)) in spellings and last not in _DESKS:
+            yield [given, last], [UNKNOWN, FAMILY]
+
+
+def _folded(word: str) -> str:
+    """What a word has in common with its spellings in other case or with separate accents."""
+    return unicodedata.normalize("NFC", word).lower()

@@ -71,6 +71,7 @@ def spell_like(written: str, kind: str, surrogate: str) -> str:
         return surrogate
     if written.isupper():
         return surrogate.upper()
+    written = unicodedata.normalize("NFC", written)
     return "".join(
         char.upper() if written[place : place + 1].isupper() else char
         for place, char in enumerate(surrogate)

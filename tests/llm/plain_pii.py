@@ -24,7 +24,8 @@ def mentions(texts: list[str | None]) -> dict[str | None, list[Mention]]:
         for word in (word for word in found.words if word.kind or word.word in in_full_names):
             kind = elected(votes[word.word])
             value = word.stem if kind == FAMILY else word.word
-            own += (Mention(start, start + len(value), kind, value) for start, _ in word.spans)
+            ending = len(word.word) - len(value)
+            own += (Mention(start, end - ending, kind, value) for start, end in word.spans)
         results[text] = sorted(own)
     return results
 
