@@ -19,6 +19,7 @@ import string
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from functools import partial
 from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from daybrief.functions.rows import record
 from daybrief.llm import role_grammar as grammar
 from daybrief.llm.blocks import BLOCK_ROWS, Blocks
 from daybrief.llm.columns import let
+from daybrief.llm.role_grammar import Costs
 from daybrief.llm.routes import MOVES
 from daybrief.llm.workers import hand_over, value_function
 from daybrief.storage.scratch import Scratch
@@ -42,20 +44,25 @@ _STEPS = "array<struct<edit: string, row: int, position: int, new_role: string>>
 _LARGEST_COUNT = 2**63 - 1
 
 
-def repair_conversations(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def repair_conversations(
+    rows: DataFrame, block_rows: int = BLOCK_ROWS, costs: Costs = Costs()
+) -> DataFrame:
     """One row per ``edit``: K to keep, R to re-role, D to delete and I to insert an empty turn.
 
     ``conv_id``, ``position``, ``role`` and ``text`` are the repaired turns, gapless from 0. Deleted
     rows have no position. ``turn`` and ``fault`` are those of the input row, if there is one. Of
-    equally cheap repairs, that whose edits sort first wins.
+    repairs that ``costs`` make equally cheap, that whose edits sort first wins.
     """
     with Scratch(rows.sparkSession, "repair") as scratch:
-        edits = _repaired(rows, block_rows, scratch).all().select("conv_id", F.inline("edits"))
-        return hand_over(edits, "repaired")
+        blocks = _repaired(rows, block_rows, costs, scratch)
+        return hand_over(blocks.all().select("conv_id", F.inline("edits")), "repaired")
 
 
 def report_repairs(
-    rows: DataFrame, expected: DataFrame | None = None, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    expected: DataFrame | None = None,
+    block_rows: int = BLOCK_ROWS,
+    costs: Costs = Costs(),
 ) -> DataFrame:
     """One row per ``conv_id`` on what was wrong with it, and on its repair.
 
@@ -77,13 +84,13 @@ def report_repairs(
     )
     returns = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _REPORT.items())}>"
     with Scratch(rows.sparkSession, "repair") as scratch:
-        report = _repaired(rows, block_rows, scratch).fold(summary, _report, returns)
+        report = _repaired(rows, block_rows, costs, scratch).fold(summary, _report, returns)
         if expected is not None:
             report = _with_empty(scratch.keep(report), expected)
         return hand_over(report, "repair-report")
 
 
-def _repaired(rows: DataFrame, block_rows: int, scratch: Scratch) -> Blocks:
+def _repaired(rows: DataFrame, block_rows: int, costs: Costs, scratch: Scratch) -> Blocks:
     """Blocks with the ``faults`` of their rows, their ``move`` in the repair and its ``edits``."""
     spark = rows.sparkSession
     filled = (F.make_valid_utf8(F.coalesce(n, F.lit(" "))).alias(n) for n in ("role", "text"))
@@ -91,7 +98,7 @@ def _repaired(rows: DataFrame, block_rows: int, scratch: Scratch) -> Blocks:
     blocks = _with_originals(Blocks.of(rows, ["turn", "role", "text"], block_rows, scratch))
 
     tokens = F.array_join(F.zip_with("rows.role", "faults", _token), "")
-    parse = value_function(spark, grammar.repairs, MOVES)
+    parse = value_function(spark, partial(grammar.repairs, costs=costs), MOVES)
     steps = value_function(spark, _steps, _STEPS)
     return (
         blocks.with_columns(faults=let(F.col("originals"), _faults))

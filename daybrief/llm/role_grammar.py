@@ -11,14 +11,13 @@ audit lives on. At most five are alive at a time, and the work is linear in the
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
 from daybrief.llm.routes import END, START, Move
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"
-COSTS = {KEEP: 0, REROLE: 3, DELETE: 4, INSERT: 3}
-TRUNCATION_COST = 3
 
 # A row is one token: its role's initial or ``OTHER``, in capitals if its text is cut short, or
 # ``UNUSABLE`` if it has to go.
@@ -41,6 +40,21 @@ _ACCEPTING = (START, 4, 5)
 _BEGINNINGS = ("", "s", "u", "ua", "sua")
 
 
+@dataclass(frozen=True)
+class Costs:
+    """The price of each edit, and of a ``truncated`` row that is not deleted. Keeping is free."""
+
+    rerole: int = 3
+    delete: int = 4
+    insert: int = 3
+    truncated: int = 3
+
+    def __post_init__(self) -> None:
+        are_counts = all(isinstance(cost, int) and cost >= 0 for cost in astuple(self))
+        if not are_counts or not self.insert:
+            raise ValueError("costs are whole numbers of 0 or more, and inserting cannot be free")
+
+
 class _Node(NamedTuple):
     state: int
     below: "_Node | None"
@@ -55,7 +69,7 @@ class _Fork(NamedTuple):
 
 
 @lru_cache(maxsize=1024)
-def repairs(tokens: str, whole: bool) -> list[Move]:
+def repairs(tokens: str, whole: bool, costs: Costs = Costs()) -> list[Move]:
     """The best edits of a block between each two stack tops, or if ``whole`` from start to end.
 
     Turns are inserted only before a row or at the very end. No path that goes on is therefore the
@@ -68,37 +82,38 @@ def repairs(tokens: str, whole: bool) -> list[Move]:
             entry = _shift(entry, symbol)
         forks = {entry.state: _Fork(0, "", entry)}
         for token in tokens:
-            options = (new for fork in _with_inserts(forks).values() for new in _edits(fork, token))
-            forks = _merge(options)
-        accepted = min(fork for top, fork in _with_inserts(forks).items() if top in _ACCEPTING)
+            ready = _with_inserts(forks, costs).values()
+            forks = _merge(new for fork in ready for new in _edits(fork, token, costs))
+        completed = _with_inserts(forks, costs)
+        accepted = min(fork for top, fork in completed.items() if top in _ACCEPTING)
         for top, (cost, path, _) in {END: accepted, **({} if whole else forks)}.items():
             moves.append(Move(entry.state, path, top, cost, len(path) // 2 - path.count(DELETE)))
     return sorted(moves)
 
 
-def _edits(fork: _Fork, token: str) -> Iterator[_Fork]:
-    yield _Fork(fork.cost + COSTS[DELETE], fork.path + DELETE + UNUSABLE, fork.top)
+def _edits(fork: _Fork, token: str, costs: Costs) -> Iterator[_Fork]:
+    yield _Fork(fork.cost + costs.delete, fork.path + DELETE + UNUSABLE, fork.top)
     if token != UNUSABLE:
-        undeleted = fork._replace(cost=fork.cost + TRUNCATION_COST * token.isupper())
-        yield from _shifts(undeleted, KEEP, token.lower())
-        yield from _shifts(undeleted, REROLE, *NEW_ROLES)
+        undeleted = fork._replace(cost=fork.cost + costs.truncated * token.isupper())
+        yield from _shifts(undeleted, KEEP, 0, token.lower())
+        yield from _shifts(undeleted, REROLE, costs.rerole, *NEW_ROLES)
 
 
-def _with_inserts(forks: dict[int, _Fork]) -> dict[int, _Fork]:
+def _with_inserts(forks: dict[int, _Fork], costs: Costs) -> dict[int, _Fork]:
     """Insert turns for as long as that is the best way to some top."""
     fresh = list(forks.values())
     while fresh:
-        longer = (new for fork in fresh for new in _shifts(fork, INSERT, *NEW_ROLES))
+        longer = (new for fork in fresh for new in _shifts(fork, INSERT, costs.insert, *NEW_ROLES))
         before, forks = forks, _merge([*forks.values(), *longer])
         fresh = [fork for top, fork in forks.items() if fork is not before.get(top)]
     return forks
 
 
-def _shifts(fork: _Fork, edit: str, *symbols: str) -> Iterator[_Fork]:
+def _shifts(fork: _Fork, edit: str, cost: int, *symbols: str) -> Iterator[_Fork]:
     for symbol in symbols:
         if symbol in _NEXT[fork.top.state]:
             top = _shift(fork.top, symbol)
-            yield _Fork(fork.cost + COSTS[edit], fork.path + edit + symbol, top)
+            yield _Fork(fork.cost + cost, fork.path + edit + symbol, top)
 
 
 def _shift(top: _Node, symbol: str) -> _Node:

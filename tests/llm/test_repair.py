@@ -10,13 +10,15 @@ import pytest
 
 from daybrief.llm.blocks import Blocks
 from daybrief.llm.repair import repair_conversations, report_repairs
-from daybrief.llm.role_grammar import repairs
+from daybrief.llm.role_grammar import Costs, repairs
 from daybrief.llm.routes import cheapest_route
 from daybrief.storage.scratch import Scratch
 from tests.llm import plain_repair as plain
 from tests.llm.corpora import conversations, odd_rows
 from tests.support import tuples
 
+PRICES = [Costs(), Costs(rerole=9, delete=5, insert=1, truncated=0), Costs(0, 0, 2, 1)]
+
 
 def damaged_rows() -> list[tuple]:
     """Short conversations full of faults and ties, and one that holds over a third of the rows."""
@@ -31,35 +33,38 @@ def damaged_rows() -> list[tuple]:
     return [*rows, *rows[:5], *((200, n, "user", text) for n, (_, text) in enumerate(odd_rows()))]
 
 
-def every_repair(tokens: str):
+def every_repair(tokens: str, prices: Costs):
     """The cost and audit of every sound repair that inserts at most two turns in a place."""
-    inserts = [(3 * len(new), "I" * len(new), new) for new in ("", "u", "a", "ua", "au")]
+    new_turns = ("", "u", "a", "ua", "au")
+    inserts = [(prices.insert * len(new), "I" * len(new), new) for new in new_turns]
     choices = [inserts]
     for token in tokens:
-        extra = 3 * token.isupper()
-        kept = [(extra, "K", token.lower()), (3 + extra, "R", "u"), (3 + extra, "R", "a")]
-        choices += [[(4, "D", ""), *(kept if token != "-" else [])], inserts]
+        extra = prices.truncated * token.isupper()
+        kept = [(extra, "K", token.lower()), *((prices.rerole + extra, "R", new) for new in "ua")]
+        choices += [[(prices.delete, "D", ""), *(kept if token != "-" else [])], inserts]
     for edits in product(*choices):
         costs, audit, initials = zip(*edits, strict=True)
         if re.fullmatch("(s?(ua)+)?", "".join(initials)):
             yield sum(costs), "".join(audit)
 
 
-def test_parser_finds_the_least_of_all_repairs():
+@pytest.mark.parametrize("prices", PRICES)
+def test_parser_finds_the_least_of_all_repairs(prices):
     short = ["".join(tokens) for length in range(3) for tokens in product("suaoUA-", repeat=length)]
     for tokens in [*short, "uua", "aus", "suA", "ssu", "u-u", "AUo"]:
-        (move,) = repairs(tokens, True)
-        assert (move.cost, move.path[::2]) == min(every_repair(tokens)), tokens
+        (move,) = repairs(tokens, True, prices)
+        assert (move.cost, move.path[::2]) == min(every_repair(tokens, prices)), tokens
 
 
-def test_blocks_chain_up_to_the_repair_of_the_whole():
+@pytest.mark.parametrize("prices", PRICES)
+def test_blocks_chain_up_to_the_repair_of_the_whole(prices):
     random = Random(2)
     for _ in range(300):
         parts = ["".join(random.choices("suuaaoUA-", k=random.randint(1, 4))) for _ in range(4)]
-        offers = [repairs(part, False) for part in parts]
+        offers = [repairs(part, False, prices) for part in parts]
         route = cheapest_route([move._asdict() for move in moves] for moves in offers)
         path = "".join(moves[number].path for moves, (number, _) in zip(offers, route, strict=True))
-        assert path == repairs("".join(parts), True)[0].path
+        assert path == repairs("".join(parts), True, prices)[0].path
 
 
 def test_hand_worked_report(spark):
@@ -80,6 +85,14 @@ def test_hand_worked_report(spark):
     ]
 
 
+def test_a_high_price_keeps_words_out_of_another_speakers_mouth(spark):
+    rows = conversations(spark, [(1, 0, "user", "Hi?"), (1, 1, "user", "Anyone?")])
+    edits = repair_conversations(rows, costs=Costs(rerole=100)).orderBy("position").collect()
+    assert "".join(row.edit for row in edits) == "KIKI" and repairs("uu", True)[0].path == "KuRa"
+    with pytest.raises(ValueError, match="cannot be free"):
+        Costs(insert=0)
+
+
 @pytest.mark.parametrize("block_rows", [3, 512])
 def test_report_matches_brute_force_at_any_block_size(spark, as_if_large, block_rows):
     rows = damaged_rows()
