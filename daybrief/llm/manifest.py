@@ -6,22 +6,22 @@ at the root and follows the digits of the leaf's rank, collecting the children t
 Requests with the same digits so far travel as one row, so the root is opened once, not once per
 document. Reversed, the collected segments lead from the leaf back up to the root.
 
-Each level is one distributed step on a third of the rows of the level below.
+The records of five levels below a node are stored together, as a *page* under that node's digest.
+One distributed step builds or descends a whole layer of pages, so ten billion leaves take five.
 """
 
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
-from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.rows import record
-from daybrief.llm.columns import label_of, sortable_key
+from daybrief.llm.columns import label_of, let, sortable_key
 from daybrief.llm.ranges import sum_before
 from daybrief.llm.workers import hand_over
-from daybrief.operators.skew import HotKeys, lookup
+from daybrief.operators.skew import lookup
 from daybrief.storage import files
 from daybrief.storage.scratch import Scratch, materialize
 
@@ -30,6 +30,13 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 3
 
 _DIGEST_BYTES = 32
+_PAGE_LEVELS = 5
+_PAGE_WIDTH = FAN_OUT**_PAGE_LEVELS
+_PLACE_VALUES = [FAN_OUT**level for level in reversed(range(_PAGE_LEVELS))]
+_PAGES = (
+    "tree string, rank long, is_top boolean, depth int, digest binary, records map<binary, binary>"
+)
+_RECORDS = "array<struct<digest: binary, children: binary>>"
 _PATH = "array<struct<before: binary, after: binary>>"
 
 
@@ -91,7 +98,7 @@ class Manifest:
         Rows that share an id are paired in order of digest. No rows on either side give no rows.
         """
         with Scratch(self._spark, "audit") as scratch:
-            pairs = scratch.keep(self._pair_up(received, scratch))
+            pairs = self._pair_up(received, scratch)
             is_known = F.col("rank").isNotNull()
             folded = self._proofs(pairs.where(is_known), scratch).select(
                 *("doc_id", "leaf", "subroot", "root"),
@@ -128,14 +135,28 @@ class Manifest:
         return F.lit(self.root).cast("string").alias("root")
 
     def _pair_up(self, received: DataFrame, scratch: Scratch) -> DataFrame:
-        """The place of each stored leaf beside the leaf that was ``received`` under its id."""
+        """The place of each stored leaf beside the leaf that was ``received`` under its id.
+
+        Only the rows of ids that repeat on either side need to be sorted and numbered.
+        """
         rows = self._documents.leaves().unionByName(
             received.select("doc_id", _leaf().alias("received")), allowMissingColumns=True
         )
-        rows = rows.withColumn("namesakes", F.struct("doc_id", F.isnull("rank").alias("side")))
-        numbered = sum_before(rows, "copy", F.lit(1), "namesakes", ["digest", "received"], scratch)
-        both_sides = (F.max(name).alias(name) for name in ("tree", "rank", "received"))
-        return numbered.groupBy("doc_id", "copy").agg(*both_sides).drop("copy")
+        both_sides = [F.max(name).alias(name) for name in ("tree", "rank", "received")]
+        repeats = (F.greatest(F.count("rank"), F.count("received")) > 1).alias("repeats")
+        by_id = scratch.keep(rows.groupBy("doc_id").agg(*both_sides, repeats))
+        pairs = by_id.where("NOT repeats").drop("repeats")
+
+        # Wrapped in a struct, a null id finds its equals in a join.
+        key = F.struct("doc_id").alias("key")
+        repeated = by_id.where("repeats").select(key)
+        if repeated.isEmpty():
+            return pairs
+        rows = lookup(scratch.keep(rows.select("*", key)), repeated, "key")
+        rows = rows.withColumn("key", F.struct("doc_id", F.isnull("rank").alias("side")))
+        numbered = sum_before(rows, "copy", F.lit(1), "key", ["digest", "received"], scratch)
+        namesakes = numbered.groupBy("doc_id", "copy").agg(*both_sides).drop("copy")
+        return pairs.union(scratch.keep(namesakes))
 
     def _proofs(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
         asked_for = requests.select(F.col("tree").alias("source")).distinct()
@@ -175,9 +196,10 @@ def leaf_digest() -> Column:
 
 
 class _Forest:
-    """Trees side by side, in one table per level: ``tree``, ``rank``, ``digest``, ``children``.
+    """Trees side by side, in one table per layer of pages.
 
-    Above the top of each tree lies its entrance: a row without a digest, whose only child it is.
+    A page has the ``records`` of ``depth`` levels, from its ``digest`` down. Only the page that
+    ``is_top`` of its ``tree`` may have fewer than five, and over a lone node it has none.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -187,84 +209,113 @@ class _Forest:
     def grow(self, leaves: DataFrame, order: Sequence[str]) -> None:
         with Scratch(self._spark, "ranks") as scratch:
             ranked = sum_before(leaves, "rank", F.lit(1), "tree", order, scratch)
-            level = materialize(ranked, f"{self._folder}/leaves")
-        last_rank = level.agg(F.max("rank")).first()[0] or 0
-
-        run = F.sort_array(F.collect_list(F.struct("rank", "digest")))["digest"]
-        children = F.aggregate(run, F.lit(b""), lambda so_far, child: F.concat(so_far, child))
-        # Ranks have no gaps, so a first run of one node is all that is left of its tree.
-        is_entrance = (F.col("rank") == 0) & (F.length("children") == _DIGEST_BYTES)
-        digest = F.when(~is_entrance, F.unhex(F.sha2(_hex(F.col("children")), 256)))
-        for height in count():
-            above = (
-                level.where(F.col("digest").isNotNull())
-                .groupBy("tree", _ancestor(1).alias("parent"))
-                .agg(children.alias("children"))
-                .withColumnRenamed("parent", "rank")
-            )
-            level = materialize(above.withColumn("digest", digest), self._level_path(height))
-            if last_rank < FAN_OUT**height:
+            nodes = materialize(ranked, f"{self._folder}/leaves")
+        last_rank, height = nodes.agg(F.max("rank")).first()[0] or 0, 0
+        while True:
+            nodes = materialize(_pages_over(nodes), self._layer_path(height)).where("NOT is_top")
+            if last_rank + 1 < _PAGE_WIDTH:
                 return
+            last_rank, height = last_rank // _PAGE_WIDTH, height + 1
 
     def leaves(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/leaves")
 
     def tops(self) -> DataFrame:
-        entrances = reduce(DataFrame.union, self._levels).where(F.col("digest").isNull())
-        return entrances.select("tree", F.col("children").alias("digest"))
+        return reduce(DataFrame.union, self._layers).where("is_top").select("tree", "digest")
 
     def descend(self, requests: DataFrame, arrivals: DataFrame, scratch: Scratch) -> DataFrame:
         """Give each request (``tree``, ``rank``) its ``digest``, ``path`` and tree's ``top``.
 
         ``arrivals`` has the ``path`` that has led to each requested ``tree``.
         """
-        is_entrance = F.col("digest").isNull()
-        # Masses of identical rows give many nodes the same digest.
-        hot = HotKeys.find(reduce(DataFrame.union, self._levels), "digest")
         reached = None
-        for height, level in reversed(list(enumerate(self._levels))):
-            opened = level.where(is_entrance).join(arrivals, "tree")
-            opened = opened.withColumn("top", F.col("children"))
+        for height, layer in reversed(list(enumerate(self._layers))):
+            opened = layer.where("is_top").drop("is_top").join(arrivals, "tree")
+            opened = opened.withColumn("top", F.col("digest"))
             if reached is not None:
-                records = level.select("digest", "children").dropna().dropDuplicates(["digest"])
-                opened = opened.unionByName(hot.join(scratch.keep(reached), records, "digest"))
+                # Masses of identical rows give many pages the same digest.
+                pages = layer.select("digest", "depth", "records").dropDuplicates(["digest"])
+                opened = opened.unionByName(lookup(scratch.keep(reached), pages, "digest"))
             on_the_way = requests.select("tree", _ancestor(height).alias("rank")).distinct()
             reached = _step_down(on_the_way if height else requests, opened)
         return reached
 
     @cached_property
-    def _levels(self) -> list[DataFrame]:
-        reader = self._spark.read.schema("tree string, rank long, digest binary, children binary")
-        heights = range(len(files.children(self._spark, f"{self._folder}/levels")))
-        return [reader.parquet(self._level_path(height)) for height in heights]
+    def _layers(self) -> list[DataFrame]:
+        heights = range(len(files.children(self._spark, f"{self._folder}/pages")))
+        reader = self._spark.read.schema(_PAGES)
+        return [reader.parquet(self._layer_path(height)) for height in heights]
 
-    def _level_path(self, height: int) -> str:
-        return f"{self._folder}/levels/{height}"
+    def _layer_path(self, height: int) -> str:
+        return f"{self._folder}/pages/{height}"
 
 
 def _forests(spark: SparkSession, folder: str) -> tuple[_Forest, _Forest]:
     return _Forest(spark, f"{folder}/documents"), _Forest(spark, f"{folder}/sources")
 
 
-def _step_down(wanted: DataFrame, opened: DataFrame) -> DataFrame:
-    """Pick each wanted node from its opened parent by the last digit of its rank."""
-    children, path = F.col("children"), F.col("path")
-    skipped = (F.col("rank") % FAN_OUT * _DIGEST_BYTES).cast("int")
-    passed_by = record(
-        before=F.substring(children, 1, skipped),
-        after=F.substr(children, skipped + _DIGEST_BYTES + 1),
+def _pages_over(nodes: DataFrame) -> DataFrame:
+    """The next layer: one page for every 243 consecutive ``nodes`` of a tree."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "digest")))["digest"]
+    runs = nodes.groupBy("tree", _ancestor(1).alias("page")).agg(in_order.alias("nodes"))
+
+    # Ranks have no gaps, so a first page that is not full holds all that is left of its tree.
+    width = F.size("nodes")
+    is_top = (F.col("page") == 0) & (width < _PAGE_WIDTH)
+    levels = F.filter(F.lit(_PLACE_VALUES), lambda place_value: ~is_top | (place_value < width))
+    bottom = record(nodes=F.col("nodes"), records=F.array().cast(_RECORDS))
+    return runs.withColumn("grown", F.aggregate(levels, bottom, _one_level_up)).select(
+        *("tree", F.col("page").alias("rank"), is_top.alias("is_top")),
+        F.size(levels).alias("depth"),
+        F.col("grown.nodes")[0].alias("digest"),
+        F.map_from_entries(F.array_distinct("grown.records")).alias("records"),
     )
-    longer = F.when(F.col("digest").isNull(), path).otherwise(F.array_append(path, passed_by))
-    child = F.substring(children, skipped + 1, _DIGEST_BYTES)
+
+
+def _one_level_up(page: Column, _: Column) -> Column:
+    def parent(first: Column) -> Column:
+        run = F.slice(page["nodes"], first, FAN_OUT)
+        children = F.aggregate(run, F.lit(b""), lambda so_far, child: F.concat(so_far, child))
+        return record(digest=F.unhex(F.sha2(_hex(children), 256)), children=children)
+
+    def on_top(parents: Column) -> Column:
+        return record(nodes=parents["digest"], records=F.concat(parents, page["records"]))
+
+    firsts = F.sequence(F.lit(1), F.size(page["nodes"]), F.lit(FAN_OUT))
+    return let(F.transform(firsts, parent), on_top)
+
+
+def _step_down(wanted: DataFrame, opened: DataFrame) -> DataFrame:
+    """Walk through the opened page above each wanted node, by the last digits of its rank."""
+    depth = F.col("depth")
+    place_values = F.slice(F.lit(_PLACE_VALUES), _PAGE_LEVELS + 1 - depth, depth)
+    walked = F.aggregate(place_values, F.struct("digest", "path"), _follow_digit)
     return (
-        wanted.withColumn("parent", _ancestor(1))
-        .join(opened.withColumnRenamed("rank", "parent"), ["tree", "parent"])
-        .select(*wanted.columns, child.alias("digest"), longer.alias("path"), "top")
+        wanted.withColumn("page", _ancestor(1))
+        .join(opened.withColumnRenamed("rank", "page"), ["tree", "page"])
+        .select(*wanted.columns, walked.alias("walked"), "top")
+        .select(*wanted.columns, "walked.*", "top")
     )
 
 
+def _follow_digit(node: Column, place_value: Column) -> Column:
+    """Look up a node's children, go to one, and add the others to the path."""
+    digit = F.call_function("div", F.col("rank"), place_value) % FAN_OUT
+    skipped = digit.cast("int") * _DIGEST_BYTES
+
+    def choose(children: Column) -> Column:
+        passed_by = record(
+            before=F.substring(children, 1, skipped),
+            after=F.substr(children, skipped + _DIGEST_BYTES + 1),
+        )
+        child = F.substring(children, skipped + 1, _DIGEST_BYTES)
+        return record(digest=child, path=F.array_append(node["path"], passed_by))
+
+    return let(F.col("records")[node["digest"]], choose)
+
+
 def _ancestor(height: int) -> Column:
-    return F.expr(f"rank div {FAN_OUT**height}")
+    return F.expr(f"rank div {_PAGE_WIDTH**height}")
 
 
 def _leaf() -> Column:

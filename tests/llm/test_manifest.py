@@ -80,6 +80,24 @@ def test_odd_rows_and_masses_of_identical_ones_match_brute_force(spark, as_if_la
     assert Counter(tuples(found)) == Counter(plain.audit(rows))
 
 
+def test_trees_that_end_at_the_edges_of_pages_match_brute_force(spark, tmp_path):
+    sizes = (81, 82, 242, 243, 244, 487, 243**2 + 1)
+    rows = [(size * 10**5 + n, str(size), "en", 0, "") for size in sizes for n in range(size)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    found = Manifest.build(docs, str(tmp_path)).audit(docs)
+    assert Counter(tuples(found)) == Counter(plain.audit(rows))
+    assert len(list((tmp_path / "documents" / "pages").iterdir())) == 3
+
+
+def test_equal_pages_and_a_surplus_copy_of_their_row(spark, as_if_large, settings, tmp_path):
+    settings({"spark.daybrief.hotKeyRows": "2"})
+    rows = [(1, "web", "en", 4, "same")] * (3 * 243 + 1) + [(2, "web", "en", 5, "other")]
+    manifest = Manifest.build(table(spark, rows), str(tmp_path))
+    surplus = (1, None, None, manifest.root, None, None, False)
+    found = manifest.audit(table(spark, [rows[0], *rows]))
+    assert Counter(tuples(found)) == Counter([*plain.audit(rows), surplus])
+
+
 def test_a_lone_document_is_its_own_root(spark, tmp_path):
     leaf = plain.digest("1:7", "-", "2:de", "1:1", "2:ß")
     manifest = Manifest.build(table(spark, [(7, None, "de", 1, "ß")]), str(tmp_path))
