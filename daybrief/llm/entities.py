@@ -106,7 +106,10 @@ class Mention(NamedTuple):
 
 
 class Findings(NamedTuple):
-    """A text's formatted entities in order, and its words that may be names. No spans overlap."""
+    """A text's formatted entities in order, and its words that may be names.
+
+    No spans overlap, but that an initial between two words may be in the pairs with both.
+    """
 
     mentions: Sequence[Mention] = ()
     words: Sequence[Word] = ()
@@ -142,6 +145,8 @@ def _findings(text: str, may_have_entities: bool, may_have_names: bool) -> Findi
     mentions = sorted(mention for mention in found if claim(mention.start, mention.end))
     words, pairs = find_names(text) if may_have_names else ((), ())
     words = [word._replace(spans=[span for span in word.spans if claim(*span)]) for word in words]
+    for pair in pairs:
+        pair.spans[:] = [(start, end) for start, end in pair.spans if not claimed[start]]
     return Findings(mentions, words, pairs)
 
 

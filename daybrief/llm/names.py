@@ -2,7 +2,8 @@
 
 A text *shows* a name by a title, an introduction, a listed given name or a mailbox made from it.
 Any other two capitalised words in a row, or one with an initial, may still be a full name that
-another text shows, which only the corpus can settle. Initials stay.
+another text shows, which only the corpus can settle. An initial is a mention of the given name
+that it stands for.
 """
 
 import unicodedata
@@ -108,21 +109,27 @@ class Word(NamedTuple):
 
 
 class Pair(NamedTuple):
+    """Two words of a possible name. An initial has its ``given`` name if shown, else ``spans``."""
+
     first: str
     second: str
     shown: bool
+    given: str | None
+    spans: list[tuple[int, int]]
 
 
 def find_names(text: str) -> tuple[list[Word], list[Pair]]:
     """The words that are or may be names, wherever the text has them, and their pairs."""
-    kinds, pairs = {}, {}
+    kinds, pairs, given_names = {}, {}, {}
     for words, own_kinds in _shown_names(text):
         pairs |= dict.fromkeys(combinations(words, 2), True)
-        pairs |= {(f"{words[0][0]}.", later): True for later in words[1:]}
+        for later in words[1:]:
+            given_names.setdefault((f"{words[0][0]}.", later), words[0])
         for word, kind in zip(words, own_kinds, strict=True):
             kinds.setdefault(word, LISTED if word in LISTED_NAMES else kind)
+    pairs |= dict.fromkeys(given_names, True)
 
-    spans, last_word, last_end = {}, None, 0
+    spans, initials, last_word, last_end = {}, {}, None, 0
     for match in _WORD.finditer(text):
         word = _folded(match[0])
         spans.setdefault(word, []).append(match.span())
@@ -130,7 +137,11 @@ def find_names(text: str) -> tuple[list[Word], list[Pair]]:
             pairs.setdefault((word, last_word) if gap["turned"] else (last_word, word), False)
         last_word, last_end = word, match.end()
     for match in _INITIALLED.finditer(text) if _INITIAL.search(text) else ():
-        pairs.setdefault((_folded(match["initial"]), _folded(match["last"])), False)
+        pair, start = (_folded(match["initial"]), _folded(match["last"])), match.start("initial")
+        if pairs.setdefault(pair, False):
+            spans.setdefault(given_names[pair], []).append((start, start + 1))
+        else:
+            initials.setdefault(pair, []).append((start, start + 1))
 
     wanted = {*kinds, *(word for pair in pairs for word in pair)}
     words = [
@@ -138,7 +149,10 @@ def find_names(text: str) -> tuple[list[Word], list[Pair]]:
         for word, own in spans.items()
         if word in wanted
     ]
-    return words, [Pair(*pair, shown) for pair, shown in pairs.items()]
+    return words, [
+        Pair(*pair, shown, given_names.get(pair), initials.get(pair, []))
+        for pair, shown in pairs.items()
+    ]
 
 
 def _shown_names(text: str) -> Iterator[tuple[list[str], list[str]]]:

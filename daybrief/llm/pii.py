@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybrief.functions.rows import record
 from daybrief.llm import names
 from daybrief.llm.entities import examine
 from daybrief.llm.surrogates import draw, spell_like
@@ -29,7 +30,9 @@ _SPAN = "start: int, end: int"
 _FINDINGS = f"""struct<
     mentions: array<struct<{_SPAN}, kind: string, value: string>>,
     words: array<struct<word: string, stem: string, kind: string, spans: array<struct<{_SPAN}>>>>,
-    pairs: array<struct<first: string, second: string, shown: boolean>>
+    pairs: array<struct<
+        first: string, second: string, shown: boolean, given: string, spans: array<struct<{_SPAN}>>
+    >>
 >"""
 _REWRITTEN = f"struct<text: string, entities: array<struct<{_SPAN}, kind: string>>>"
 
@@ -43,6 +46,9 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     null and empty included, stays as it is. Long texts are searched whole, repeated rows get the
     same surrogates, other columns are ignored, and no rows give no rows. If the votes on a name
     tie, it is a given name rather than a family name, and of no gender.
+
+    An initial becomes that of its given name's surrogate. If several names fit, it stands for the
+    one that its own text shows, else for the one that most texts do, and in a tie for the least.
     """
     rows = _rewrite_rows(docs.select("doc_id", "text"), key)
     return rows.select("row.*", "entities")
@@ -125,31 +131,43 @@ def _edits(findings: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
 
 def _name_mentions(findings: DataFrame, scratch: Scratch) -> DataFrame:
     """Every span of a word that its text shows as a name, or has in a full name shown anywhere."""
-    pairs = findings.select("identity", F.inline("pairs"))
-    pairs = pairs.select("identity", "shown", F.array("first", "second").alias("pair"))
-    full_names = pairs.where("shown").select("pair").distinct()
-    recognised = (
-        spread_join(pairs.where("NOT shown"), full_names, "pair", by="identity")
-        .groupBy("identity")
-        .agg(F.flatten(F.collect_list("pair")).alias("recognised"))
-    )
 
     def is_name(word: Column) -> Column:
         return word["kind"].isNotNull() | F.array_contains("recognised", word["word"])
 
-    known = findings.join(recognised, "identity", "left")
-    words = scratch.keep(known.select("identity", F.inline(F.filter("words", is_name))))
-    kinds = words.groupBy("word").agg(_elected_kind().alias("kind"))
+    known = findings.join(_recognised(findings), "identity", "left")
+    own_names = F.concat(F.filter("words", is_name), F.coalesce("initials", F.array()))
+    words = scratch.keep(known.select("identity", F.inline(own_names)))
+    kinds = words.groupBy("word").agg(_elected_kind().alias("kind"), F.max("stem").alias("stem"))
     value = F.when(F.col("kind") == names.FAMILY, F.col("stem")).otherwise(F.col("word"))
     ending = F.length("word") - F.length(value)
     return (
-        spread_join(words.drop("kind"), kinds, "word", by="identity")
+        spread_join(words.drop("kind", "stem"), kinds, "word", by="identity")
         .select("identity", F.inline("spans"), "kind", value.alias("value"), ending.alias("ending"))
-        .withColumn("end", F.col("end") - F.col("ending"))
+        .withColumn("end", F.greatest(F.col("end") - F.col("ending"), F.col("start") + 1))
         .drop("ending")
     )
 
 
+def _recognised(findings: DataFrame) -> DataFrame:
+    """Each text's words of full names that other texts show, and its ``initials`` in such names."""
+    pairs = findings.select("identity", F.inline("pairs"))
+    pairs = pairs.withColumn("pair", F.array("first", "second"))
+    commonest = F.mode("given", deterministic=True).alias("given")
+    full_names = pairs.where("shown").groupBy("pair").agg(commonest)
+    unsure = pairs.where("NOT shown").select("identity", "pair", "spans")
+    unknown = F.lit(None).cast("string")
+    as_word = record(word=F.col("given"), stem=unknown, kind=unknown, spans=F.col("spans"))
+    return (
+        spread_join(unsure, full_names, "pair", by="identity")
+        .groupBy("identity")
+        .agg(
+            F.flatten(F.collect_list("pair")).alias("recognised"),
+            F.collect_list(F.when(F.size("spans") > 0, as_word)).alias("initials"),
+        )
+    )
+
+
 def _elected_kind() -> Column:
     listed, female, male, unknown, family = (F.count_if(F.col("kind") == k) for k in names.KINDS)
     return (
@@ -169,6 +187,9 @@ def _rewrite_texts(result_type: pa.DataType, texts: pa.Array, edits: pa.Array) -
 def _apply_edits(text: str, edits: list[dict]) -> tuple[str, list[tuple]]:
     parts, spans, read, written = [], [], 0, 0
     for edit in edits:
+        # An initial between two known family names has an edit from each.
+        if edit["start"] < read:
+            continue
         between, original = text[read : edit["start"]], text[edit["start"] : edit["end"]]
         surrogate = spell_like(original, edit["kind"], edit["surrogate"])
         parts += (between, surrogate)

@@ -62,13 +62,15 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 
 def spell_like(written: str, kind: str, surrogate: str) -> str:
-    """Give a stand-in the separators, or the capitals, of one mention of its entity."""
+    """Give a stand-in the separators or capitals of one mention, or cut it to an initial."""
     if kind in (*NUMBERS, "iban"):
         characters = iter(surrogate)
         spelled = [next(characters) if char.isalnum() else char for char in written]
         return "".join([*spelled, *characters])
     if kind == "secret":
         return surrogate
+    if len(written) == 1:
+        return surrogate[0].upper()
     if written.isupper():
         return surrogate.upper()
     written = unicodedata.normalize("NFC", written)

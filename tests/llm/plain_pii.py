@@ -16,6 +16,10 @@ def mentions(texts: list[str | None]) -> dict[str | None, list[Mention]]:
     votes = defaultdict(Counter)
     for word in (word for found in findings for word in found.words if word.kind):
         votes[word.word][word.kind] += 1
+    stems = {word.word: word.stem for found in findings for word in found.words}
+    bearers = defaultdict(Counter)
+    for pair in (pair for found in findings for pair in found.pairs if pair.given):
+        bearers[pair[:2]][pair.given] += 1
 
     results = {}
     for text, found in zip(texts, findings, strict=True):
@@ -26,6 +30,11 @@ def mentions(texts: list[str | None]) -> dict[str | None, list[Mention]]:
             value = word.stem if kind == FAMILY else word.word
             ending = len(word.word) - len(value)
             own += (Mention(start, end - ending, kind, value) for start, end in word.spans)
+        for pair in (pair for pair in found.pairs if pair.spans and pair[:2] in shown):
+            given = max(sorted(bearers[pair[:2]]), key=bearers[pair[:2]].get)
+            kind = elected(votes[given])
+            value = stems[given] if kind == FAMILY else given
+            own += (Mention(*span, kind, value) for span in pair.spans)
         results[text] = sorted(own)
     return results
 
@@ -60,9 +69,9 @@ def pseudonymise(texts: list[str | None], key: bytes) -> list[str | None]:
     chosen = surrogates({(m.value, m.kind) for own in found.values() for m in own}, key)
 
     def rewritten(text: str | None) -> str | None:
-        for start, end, kind, value in reversed(found[text]):
-            new = spell_like(text[start:end], kind, chosen[value, kind])
-            text = text[:start] + new + text[end:]
+        offers = sorted((m[:2], (m.kind, chosen[m.value, m.kind])) for m in found[text])
+        for (start, end), edit in dict(reversed(offers)).items():
+            text = text[:start] + spell_like(text[start:end], *edit) + text[end:]
         return text
 
     return [*map(rewritten, texts)]
