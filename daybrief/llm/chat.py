@@ -26,7 +26,7 @@ from daybrief.storage.scratch import Scratch
 
 _TURNS = "array<struct<role: string, content: string>>"
 _EVENTS = "array<struct<table: int, value: int, state: int>>"
-_CONTEXT = "struct<names: array<string>, gap: int, state: int>"
+_CONTEXT = "struct<names: array<string>, gap: int, state: int, is_timed: boolean>"
 _SEGMENTS = "array<struct<role: string, text: string, as_labelled: boolean>>"
 _PARTS = f"array<struct<part: long, segments: {_SEGMENTS}>>"
 
@@ -68,8 +68,10 @@ def format_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None
     the role listed first. Repeated rows are each parsed, and no rows give no rows.
 
     A marker may carry a date and time, and ChatML is read too. Of the first eight unknown names,
-    the two that lead most lines are the speakers. Markers between code fences open no turn. A fence
-    counts only at the start of a line, and only if another closes it.
+    the two that lead most lines are the speakers, and each may speak several times in a row. If the
+    first label has a time, any number of others may join under timed labels, as the assistant.
+    Markers between code fences open no turn. A fence counts only at the start of a line, and only
+    if another closes it.
     """
     turns = parse_turns(transcripts.sparkSession, "transcript", model)
     return transcripts.withColumn("turns", turns).withColumn("chat", render_turns("turns"))

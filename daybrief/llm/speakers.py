@@ -174,6 +174,8 @@ def _prior_counts() -> list[np.ndarray]:
     by_cue *= 1e-4
     by_cue[range(len(ROLES)), :, :, opening] = 5
     by_cue[seen.FIRST_STRANGER : seen.UNMARKED] = 0.05
+    # Among marked turns a speaker's name must outweigh the habit of taking turns.
+    by_cue[seen.FIRST_STRANGER : seen.OTHER_LABEL, :, 1] = 1e-4
     by_cue[[seen.FIRST_STRANGER, seen.SECOND_STRANGER], :, 1, [user, assistant]] = 2
     by_cue[seen.OTHER_LABEL :, :, :, 1::2] = 5
     by_cue[seen.OTHER_LABEL :, : seen.AFTER_TEXT, 0] = np.tile([5, 0.5], len(ROLES))

@@ -23,7 +23,7 @@ ALIASES = {
 # Words that lead a line like a speaker's name, but only head a part of a turn.
 _CAPTIONS = frozenset(
     "note warning tip hint example summary source subject date title topic edit update ps step "
-    "option hinweis beispiel remarque exemple nota ejemplo".split()
+    "option hinweis beispiel remarque exemple nota ejemplo debug info warn error fatal".split()
 )
 # The delimiters of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -55,6 +55,7 @@ _MARKER = re.compile(
     ) (?:\ |$|(?<=：))""",
     re.VERBOSE,
 )
+_TIME = re.compile(_CLOCK)
 _FENCE = re.compile(r"\s*+`{3,}+(?P<language>[^`]*+)")
 _ROLE_OF_ALIAS = {alias: ROLES.index(role) for role, names in ALIASES.items() for alias in names}
 
@@ -86,11 +87,15 @@ class Line(NamedTuple):
 
 
 class Context(NamedTuple):
-    """The ``names`` that lead lines, and the ``gap`` and labelled ``state`` at a block's edge."""
+    """The ``names`` that lead lines, and the ``gap`` and labelled ``state`` at a block's edge.
+
+    ``is_timed`` tells whether the first speaker's label has a time, and is none until one speaks.
+    """
 
     names: Sequence[str | None]
     gap: int = AT_TOP
     state: int | None = STATES
+    is_timed: bool | None = None
 
 
 def split_rows(transcript: str) -> list[str]:
@@ -100,13 +105,17 @@ def split_rows(transcript: str) -> list[str]:
 def observe(rows: Sequence[str], context: Context | None = None) -> list[Line]:
     """The filled lines of a block, or without a context those of a whole transcript."""
     labels = list(_labels(rows))
-    context = context or Context(_roll(name for _, name, _ in labels))
-    markers = _markers(context.names)
+    if context is None:
+        context = Context(_roll(name for _, name, _ in labels), is_timed=_is_timed(rows, labels))
+    markers = _markers(context.names, context.is_timed)
     begins_marked = bool(context.names) and markers[context.names[0]] < OTHER_LABEL
     is_marked = begins_marked or _is_dialogue(context.names)
     lines, previous = [], {AT_TOP: None, AFTER_TEXT: -1, AFTER_BLANK: -2}[context.gap]
     for number, name, label_end in labels:
         marker = markers.get(name, OTHER_LABEL)
+        # Where labels have times, one with a time is a speaker's, however many others there are.
+        if marker == OTHER_LABEL and context.is_timed and len(markers.keys() - _CAPTIONS) > 2:
+            marker = SECOND_STRANGER if _is_timed(rows, [(number, name, label_end)]) else marker
         marker_end = label_end if marker < OTHER_LABEL else 0
         content = rows[number][marker_end:].rstrip()
         gap = {None: AT_TOP, number - 1: AFTER_TEXT}.get(previous, AFTER_BLANK)
@@ -139,20 +148,22 @@ def outline(rows: Sequence[str], openings: Openings) -> Context:
         return Context([])
     numbers, names, _ = zip(*labels, strict=True)
     gap = AFTER_TEXT if numbers[-1] == len(rows) - 1 else AFTER_BLANK
-    return Context(_roll(names, candidates=len(names)), gap, labelled_states(numbers, openings)[-1])
+    state = labelled_states(numbers, openings)[-1]
+    return Context(_roll(names, candidates=len(names)), gap, state, _is_timed(rows, labels))
 
 
 def hand_down(outlines: Iterable[Context]) -> list[Context]:
     """The context in which each block of a transcript begins."""
-    names, gap, state, edges = [], AT_TOP, STATES, []
+    names, gap, state, is_timed, edges = [], AT_TOP, STATES, None, []
     for block in outlines:
         edges.append((gap, state))
         names = _roll([*names, *block.names])
+        is_timed = block.is_timed if is_timed is None else is_timed
         if block.gap != AT_TOP:
             gap, state = block.gap, block.state
         elif gap != AT_TOP:
             gap = AFTER_BLANK
-    return [Context(names, *edge) for edge in edges]
+    return [Context(names, *edge, is_timed) for edge in edges]
 
 
 def _labels(rows: Sequence[str]) -> Iterator[tuple[int, str | None, int]]:
@@ -166,6 +177,14 @@ def _labels(rows: Sequence[str]) -> Iterator[tuple[int, str | None, int]]:
             yield number, None, 0
 
 
+def _is_timed(rows: Sequence[str], labels: Iterable[tuple[int, str | None, int]]) -> bool | None:
+    """Whether the first of the labels that may be a speaker's has a time, if any may be."""
+    for number, name, label_end in labels:
+        if name and name not in _CAPTIONS:
+            return bool(_TIME.search(rows[number], 0, label_end))
+    return None
+
+
 def _roll(names: Iterable[str | None], candidates: int = _CANDIDATES) -> list[str | None]:
     """The few names that decide the markers, in order and repeated for each of their votes."""
     roll, votes, strangers = [], Counter(), set()
@@ -180,13 +199,19 @@ def _roll(names: Iterable[str | None], candidates: int = _CANDIDATES) -> list[st
     return roll
 
 
-def _markers(roll: Sequence[str | None]) -> dict[str | None, int]:
-    """In a labelled dialogue, parts that no known name has go to the strangers who speak most."""
+def _markers(roll: Sequence[str | None], is_timed: bool | None) -> dict[str | None, int]:
+    """In a labelled dialogue, parts that no known name has go to the strangers who speak most.
+
+    One who opens it under a timed label is sure of a part.
+    """
     markers = {name: _ROLE_OF_ALIAS.get(name, OTHER_LABEL) for name in roll if name}
     if len(markers.keys() - _CAPTIONS) > 1 and (roll[0] or _is_dialogue(roll)):
         parts = (("user", FIRST_STRANGER), ("assistant", SECOND_STRANGER))
         vacant = [marker for role, marker in parts if ROLES.index(role) not in markers.values()]
         votes = Counter(filter(_is_stranger, roll))
+        opener = next(name for name in markers if name not in _CAPTIONS)
+        if is_timed and opener in votes:
+            votes[opener] = _VOTES
         elected = dict(votes.most_common(len(vacant)))
         markers.update(zip((name for name in votes if name in elected), vacant, strict=False))
     return {**markers, None: UNMARKED}

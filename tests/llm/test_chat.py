@@ -54,6 +54,29 @@ def test_what_stands_above_a_dialogue_is_its_context(speakers, preamble):
     assert PRIOR.turns("\n".join([preamble, "", *lines])) == list(expected)
 
 
+@pytest.mark.parametrize("label", ["{}:", "<{}>", "09:30 {}:", "**{}:**"])
+def test_named_speakers_keep_their_lines_in_any_order(label):
+    roles = {"Kim": "user", "Robin": "assistant"}
+    for later in (names for names in product(roles, repeat=5) if "Robin" in names):
+        said = [(name, f"Line {number}.") for number, name in enumerate(["Kim", *later])]
+        transcript = "\n".join(f"{label.format(name)} {line}" for name, line in said)
+        assert PRIOR.turns(transcript) == [(roles[name], line) for name, line in said]
+
+
+def test_any_number_of_helpers_answer_under_timed_labels():
+    helpers = ["Robin", "Sam"] * 3 + [f"Helper{letter}" for letter in "abcdefghijkl"]
+    asked = "It fails:\n09:12:05 ERROR: no disk\nOrder number: 12."
+    lines = [f"09:30 Kim: {asked}", *(f"09:31 {name}: Try again." for name in helpers)]
+    answers = [("assistant", "Try again.")] * len(helpers)
+    assert PRIOR.turns("\n".join(lines)) == [("user", asked), *answers]
+
+
+def test_a_timetable_in_an_untimed_chat_has_no_speakers():
+    plan = "Here:\n10:30 Coffee: in the hall\n12:00 Lunch: outside"
+    found = PRIOR.turns(f"Kim: The plan?\nRobin: {plan}")
+    assert found == [("user", "The plan?"), ("assistant", plan)]
+
+
 def test_markers_in_code_are_content_and_a_role_can_speak_twice():
     code = "Try:\n```\nUser: root\n```"
     turns = [("system", "Be brief."), ("user", "One"), ("user", ""), ("assistant", code)]
@@ -109,6 +132,7 @@ def test_a_tool_has_its_own_turn_and_indentation_stays():
 def test_blocks_learn_and_decode_exactly_as_the_whole_does():
     kinds = ["", "", "Hi?", "ok.", "kim: so", "robin: no", "Note: x", "AI: yes", "```", "```sh"]
     random, crowd = Random(3), [f"guest{number}: hi" for number in range(14)]
+    kinds += ["09:30 kim: so", "09:31 sam: well"]
     for trial in range(200):
         choices, size = (kinds, 3) if trial % 2 else (kinds + crowd, 24)
         blocks = [random.choices(choices, k=size) for _ in range(4)]
