@@ -2,14 +2,17 @@
 
 A transcript that is one value is parsed where it lies, without a shuffle. One that is spread over
 many rows, and may be too long for a task, is decoded in blocks: the speakers' names and the scores
-of all states are carried across the cuts, so it gets the same single Viterbi path. Fitting sums a
-few hundred counts.
+of all states are carried across the cuts, so it gets the same single Viterbi path. Conversations
+that fill just one block are decoded many at a time, in one call. Fitting sums a few hundred counts.
 """
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +24,24 @@ from daybrief.llm.columns import is_held_out, valid_text
 from daybrief.llm.routes import MOVES, Move
 from daybrief.llm.speakers import SpeakerModel
 from daybrief.llm.transcript_lines import TURN_END, TURN_START, Context, Openings, split_rows
-from daybrief.llm.workers import hand_over, value_function
+from daybrief.llm.workers import (
+    arrow_type,
+    column_function,
+    hand_over,
+    python_values,
+    ship_library,
+    value_function,
+)
 from daybrief.storage.scratch import Scratch
 
 _TURNS = "array<struct<role: string, content: string>>"
-_EVENTS = "array<struct<table: int, value: int, state: int>>"
+_COUNTS = "table int, value int, state int, count long"
 _CONTEXT = "struct<names: array<string>, gap: int, state: int, is_timed: boolean>"
 _SEGMENTS = "array<struct<role: string, text: string, as_labelled: boolean>>"
 _PARTS = f"array<struct<part: long, segments: {_SEGMENTS}>>"
+_CHATS = f"array<struct<part: long, turns: {_TURNS}, roles_recovered: boolean>>"
+
+_SIDE_BY_SIDE = 256
 
 
 def fit_speaker_model(labelled: DataFrame) -> SpeakerModel:
@@ -112,7 +125,12 @@ def recover_chats(
         divide = value_function(spark, partial(_divide, turns_per_row), _PARTS)
         parts = divide("transcript", "context", "openings", "move.path", "turns_before")
         decoded = blocks.along_cheapest_route(decode("transcript", "context", "whole"))
-        chats = hand_over(_gather(decoded.with_columns(parts=parts)), "chats")
+        of_cut = _gather(decoded.cut.withColumn("parts", parts))
+
+        recover = partial(_recover_whole, model, turns_per_row, arrow_type(_CHATS))
+        found = column_function(spark, recover, _CHATS)("transcript", "openings")
+        of_whole = blocks.whole.withColumn("found", found).select("conv_id", F.inline("found"))
+        chats = hand_over(of_cut.unionByName(of_whole), "chats")
     return chats.select(
         *("conv_id", "part", held_out.alias("held_out")),
         F.size("turns").cast("long").alias("n_turns"),
@@ -132,18 +150,21 @@ def _openings() -> Column:
 
 
 def _fit(labelled: DataFrame) -> SpeakerModel:
-    listed = value_function(labelled.sparkSession, _events, _EVENTS)
-    found = labelled.select(listed("transcript", "openings", "context").alias("events"))
-    counts = found.select(F.inline("events")).groupBy("table", "value", "state").count()
+    ship_library(labelled.sparkSession)
+    counts = (
+        labelled.select("transcript", "openings", "context")
+        .mapInArrow(partial(_count_events, arrow_type(_COUNTS)), _COUNTS)
+        .groupBy("table", "value", "state")
+        .sum("count")
+    )
     return SpeakerModel.from_counts({tuple(event): count for *event, count in counts.collect()})
 
 
-def _gather(blocks: Blocks) -> DataFrame:
+def _gather(blocks: DataFrame) -> DataFrame:
     """Put the segments of each ``part`` of a conversation in order, and join them into turns."""
     in_order = F.sort_array(F.collect_list(F.struct("block", "segments")))["segments"]
-    pieces = blocks.cut.select("conv_id", "block", F.inline("parts"))
-    gathered = pieces.groupBy("conv_id", "part").agg(F.flatten(in_order).alias("segments"))
-    parts = blocks.whole.select("conv_id", F.inline("parts")).union(gathered)
+    pieces = blocks.select("conv_id", "block", F.inline("parts"))
+    parts = pieces.groupBy("conv_id", "part").agg(F.flatten(in_order).alias("segments"))
     turns = value_function(parts.sparkSession, _join, _TURNS)("segments").alias("turns")
     recovered = F.forall("segments", lambda segment: segment["as_labelled"])
     return parts.select("conv_id", "part", turns, recovered.alias("roles_recovered"))
@@ -157,9 +178,33 @@ def _hand_down(outlines: Iterable[dict]) -> list[Context]:
     return seen.hand_down(Context(**outline) for outline in outlines)
 
 
-def _events(transcript: str, openings: list[dict | None] | None, context: dict | None) -> list:
-    context = context and Context(**context)
-    return speakers.events(split_rows(transcript), _roles_by_line(openings), context)
+def _count_events(
+    row_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = Counter()
+    for batch in batches:
+        labelled = _labelled_rows(batch["transcript"], batch["openings"])
+        for (rows, roles), context in zip(labelled, python_values(batch["context"]), strict=True):
+            counts.update(speakers.events(rows, roles, context and Context(**context)))
+    totals = [(*event, count) for event, count in counts.items()]
+    yield pa.RecordBatch.from_struct_array(pa.array(totals, row_type))
+
+
+def _recover_whole(
+    model: SpeakerModel, per_part: int, returns: pa.DataType, texts: pa.Array, openings: pa.Array
+) -> pa.Array:
+    """The finished parts of conversations that are one block each."""
+    labelled, chats = _labelled_rows(texts, openings), []
+    while some := list(islice(labelled, _SIDE_BY_SIDE)):
+        lines = [seen.observe(rows) for rows, _ in some]
+        for (rows, roles), own, path in zip(some, lines, model.best_paths(lines), strict=True):
+            chats.append([_finish(*part) for part in _parts(per_part, rows, own, roles, path, 0)])
+    return pa.array(chats, returns)
+
+
+def _finish(part: int, segments: list[tuple]) -> tuple:
+    roles, texts, as_labelled = zip(*segments, strict=True)
+    return part, speakers.join_segments(zip(roles, texts, strict=True)), all(as_labelled)
 
 
 def _decode(model: SpeakerModel, transcript: str, context: dict | None, whole: bool) -> list[Move]:
@@ -169,11 +214,17 @@ def _decode(model: SpeakerModel, transcript: str, context: dict | None, whole: b
 def _divide(
     per_part: int, transcript: str, context: dict | None, openings: list, path: str, before: int
 ) -> list[tuple]:
-    """A decoded block's segments, by the part of the conversation that their turns fall in."""
     rows = split_rows(transcript)
     lines = seen.observe(rows, context and Context(**context))
+    return _parts(per_part, rows, lines, _roles_by_line(openings), path, before)
+
+
+def _parts(
+    per_part: int, rows: list[str], lines: list[seen.Line], roles: Openings, path: str, before: int
+) -> list[tuple]:
+    """A decoded block's segments, by the part of the conversation that their turns fall in."""
     numbers = [line.number for line in lines]
-    labels = seen.labelled_states(numbers, _roles_by_line(openings))
+    labels = seen.labelled_states(numbers, roles)
     decoded = zip(numbers, labels, speakers.states_on(path), strict=True)
     wrong = {number for number, label, state in decoded if label not in (None, state)}
     numbered = enumerate(speakers.segments(rows, lines, path), before - 1)
@@ -187,6 +238,16 @@ def _join(segments: list[dict]) -> list[tuple[str, str]]:
     return speakers.join_segments((segment["role"], segment["text"]) for segment in segments)
 
 
+def _labelled_rows(texts: pa.Array, openings: pa.Array) -> Iterator[tuple[list[str], Openings]]:
+    """Each transcript's rows and roles by line. Fields convert far faster than structs do."""
+    fields = (pc.struct_field(openings.flatten(), name) for name in ("line", "role"))
+    turns = zip(*map(python_values, fields), strict=True)
+    sizes = pc.list_value_length(openings).fill_null(0).to_pylist()
+    for transcript, size in zip(python_values(texts), sizes, strict=True):
+        roles = {line: role for line, role in islice(turns, size) if line is not None}
+        yield split_rows(transcript), roles
+
+
 def _roles_by_line(openings: list[dict | None] | None) -> Openings:
     known = (opening for opening in openings or () if opening and opening["line"] is not None)
     return {opening["line"]: opening["role"] for opening in known}

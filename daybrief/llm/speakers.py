@@ -9,6 +9,8 @@ import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -84,6 +86,37 @@ class SpeakerModel:
         numbers = (exits[ends], ahead[entries, ends], (paths % 2).sum(axis=1))
         return sorted(map(Move, entries.tolist(), letters, *(n.tolist() for n in numbers)))
 
+    def best_paths(self, transcripts: Sequence[Sequence[Line]]) -> list[str]:
+        """The path that ``moves`` finds through each whole transcript, searching all side by side.
+
+        Each step takes the lines at one place. The longest transcripts come first, so those that
+        reach a place are always the leading ones.
+        """
+        kinds = {}
+        looks = np.array([kinds.setdefault(line.look, len(kinds)) for line in chain(*transcripts)])
+        steps = np.array([self.step_costs(look) for look in kinds])
+        bounds = np.cumsum([0, *map(len, transcripts)])
+        sizes = np.diff(bounds)
+        order = np.argsort(-sizes)
+        starts = bounds[order]
+        reaching = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0))).tolist()
+
+        ahead = np.tile(_EXIT_COSTS[:, END], (len(sizes), 1))
+        choices = np.empty((len(looks), HIDDEN_STATES), np.uint8)
+        for place in reversed(range(len(reaching))):
+            at = starts[: reaching[place]] + place
+            totals = (steps[looks[at]] + ahead[: len(at), None]).reshape(-1, HIDDEN_STATES)
+            best = totals.argmin(axis=1)
+            choices[at] = best.reshape(len(at), -1)
+            ahead[: len(at)] = totals[np.arange(len(best)), best].reshape(len(at), -1)
+
+        path, states = np.empty(len(looks), np.uint8), np.full(len(sizes), START)
+        for place, count in enumerate(reaching):
+            at = starts[:count] + place
+            path[at] = states = choices[at, states[:count]]
+        letters = (path + _FIRST_LETTER).tobytes().decode()
+        return [letters[start:end] for start, end in pairwise(bounds.tolist())]
+
     def step_costs(self, look: Look) -> np.ndarray:
         """The negative log likelihood of a line, by the hidden states before and after it."""
         if look not in self._steps:
@@ -142,16 +175,23 @@ def events(
     lines = seen.observe(rows, context)
     states = seen.labelled_states((line.number for line in lines), openings)
     sources = [context.state if context else STATES, *states]
-    return [
+    looks = [line.look for line in lines]
+    return list(chain.from_iterable(map(_line_events, sources, looks, states)))
+
+
+@lru_cache(maxsize=8192)
+def _line_events(source: int | None, look: Look, state: int | None) -> tuple[tuple, ...]:
+    return tuple(
         (table, value, state)
-        for line, source, state in zip(lines, sources, states, strict=False)
-        for table, value in enumerate([source, *line.look.features])
+        for table, value in enumerate([source, *look.features])
         if value is not None and state is not None
-    ]
+    )
 
 
 def _trimmed(content: str) -> str:
-    return _LEADING_BLANK_LINES.sub("", content.rstrip().removesuffix(seen.TURN_END).rstrip())
+    content = content.rstrip().removesuffix(seen.TURN_END).rstrip()
+    blank = _LEADING_BLANK_LINES.match(content)
+    return content[blank.end() :] if blank else content
 
 
 def _log_shares(counts: np.ndarray, axis: int) -> np.ndarray:

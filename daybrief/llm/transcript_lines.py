@@ -6,6 +6,7 @@ A transcript may come in blocks. All that one block needs to know of the others
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 ROLES = ("system", "user", "assistant", "tool")
@@ -78,6 +79,10 @@ class Look(NamedTuple):
         return cue, self.length, self.ending
 
 
+# There are only a few thousand looks, so lines share them.
+_look = cache(Look)
+
+
 class Line(NamedTuple):
     """A line that is not blank. Its content begins at ``marker_end`` if it opens a turn."""
 
@@ -107,23 +112,21 @@ def observe(rows: Sequence[str], context: Context | None = None) -> list[Line]:
     labels = list(_labels(rows))
     if context is None:
         context = Context(_roll(name for _, name, _ in labels), is_timed=_is_timed(rows, labels))
-    markers = _markers(context.names, context.is_timed)
-    begins_marked = bool(context.names) and markers[context.names[0]] < OTHER_LABEL
-    is_marked = begins_marked or _is_dialogue(context.names)
+    markers, is_marked, is_open = _conventions(tuple(context.names), context.is_timed)
     lines, previous = [], {AT_TOP: None, AFTER_TEXT: -1, AFTER_BLANK: -2}[context.gap]
     for number, name, label_end in labels:
         marker = markers.get(name, OTHER_LABEL)
         # Where labels have times, one with a time is a speaker's, however many others there are.
-        if marker == OTHER_LABEL and context.is_timed and len(markers.keys() - _CAPTIONS) > 2:
+        if marker == OTHER_LABEL and is_open:
             marker = SECOND_STRANGER if _is_timed(rows, [(number, name, label_end)]) else marker
         marker_end = label_end if marker < OTHER_LABEL else 0
         content = rows[number][marker_end:].rstrip()
-        gap = {None: AT_TOP, number - 1: AFTER_TEXT}.get(previous, AFTER_BLANK)
+        gap = AFTER_TEXT if previous == number - 1 else AT_TOP if previous is None else AFTER_BLANK
         length = min(len(content).bit_length(), LENGTHS - 1)
         ending, fence = ENDINGS.find(content[-1:] or " ") + 1, NO_FENCE
-        if match := _FENCE.fullmatch(content):
+        if "`" in content and (match := _FENCE.fullmatch(content)):
             fence = OPENING_FENCE if match["language"] or marker_end else BARE_FENCE
-        lines.append(Line(number, marker_end, Look(marker, gap, is_marked, length, ending, fence)))
+        lines.append(Line(number, marker_end, _look(marker, gap, is_marked, length, ending, fence)))
         previous = number
     return lines
 
@@ -187,18 +190,27 @@ def _is_timed(rows: Sequence[str], labels: Iterable[tuple[int, str | None, int]]
 
 def _roll(names: Iterable[str | None], candidates: int = _CANDIDATES) -> list[str | None]:
     """The few names that decide the markers, in order and repeated for each of their votes."""
-    roll, votes, strangers = [], Counter(), set()
+    roll, votes, strangers = [], {}, set()
     for name in names:
         if name not in votes and _is_stranger(name):
             if len(strangers) == candidates:
                 continue
             strangers.add(name)
-        if votes[name] < _VOTES:
-            votes[name] += 1
+        if (so_far := votes.get(name, 0)) < _VOTES:
+            votes[name] = so_far + 1
             roll.append(name)
     return roll
 
 
+@lru_cache(maxsize=8192)
+def _conventions(roll: tuple[str | None, ...], is_timed: bool | None) -> tuple[Mapping, bool, bool]:
+    """The names' markers, whether markers open the turns, and whether more speakers may join."""
+    markers = _markers(roll, is_timed)
+    begins_marked = bool(roll) and markers[roll[0]] < OTHER_LABEL
+    is_open = bool(is_timed) and len(markers.keys() - _CAPTIONS) > 2
+    return markers, begins_marked or _is_dialogue(roll), is_open
+
+
 def _markers(roll: Sequence[str | None], is_timed: bool | None) -> dict[str | None, int]:
     """In a labelled dialogue, parts that no known name has go to the strangers who speak most.
 

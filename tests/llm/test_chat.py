@@ -147,6 +147,15 @@ def test_blocks_learn_and_decode_exactly_as_the_whole_does():
         assert list(chain(*map(events, blocks, labels, contexts))) == events(rows, openings)
 
 
+def test_transcripts_searched_side_by_side_each_get_their_own_best_path():
+    kinds = ["", "Hi?", "ok.", "kim: so", "robin: no", "AI: yes", "09:30 sam: a", "```", "```sh"]
+    random = Random(4)
+    transcripts = [observe(random.choices(kinds, k=size % 30)) for size in range(200)]
+    expected = [PRIOR.moves(lines, whole=True)[0].path for lines in transcripts]
+    assert PRIOR.best_paths(transcripts) == expected
+    assert PRIOR.best_paths([[], []]) == ["", ""]
+
+
 def single_decodes(rows: list[tuple]) -> dict:
     texts = defaultdict(list)
     for conv_id, _, _, text in sorted(rows, key=lambda r: (r[1] is not None, r[1], r[3] or "")):
