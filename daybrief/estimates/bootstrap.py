@@ -85,10 +85,14 @@ def _poisson_stage(users: DataFrame, days: DataFrame, replicates: int, seed: int
 
 def _single_draws(users: DataFrame, bulk: DataFrame, seed: int) -> DataFrame:
     position = F.floor(uniform_hash(seed, "date", "replicate", "draw") * F.col("users"))
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark takes the draws to be as few as the replicates they come from, and would broadcast them.
     return (
         bulk.where(F.col("missing") > 0)
+        .repartition(tasks, "date", "replicate")
         .withColumn("draw", F.explode(F.sequence(F.lit(1), "missing")))
         .select("date", "users", "replicate", position.alias("position"))
+        .hint("merge")
         .join(users, ["date", "position"])
         .groupBy("date", "users", "replicate")
         .agg(*totals("views", "likes"))

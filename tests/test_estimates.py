@@ -12,7 +12,7 @@ from daybrief.estimates.panel import panel_events
 from daybrief.estimates.sketches import AudienceSketches, heavy_hitters, service_overlap
 from daybrief.sources.events import read_feed, read_table
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
-from tests.support import assert_rows, day, exact, feed_row, tuples, write_folder
+from tests.support import assert_rows, day, exact, feed_row, task_totals, tuples, write_folder
 
 
 def users(spark, low: int, high: int, date: str):
@@ -169,3 +169,10 @@ def test_ctr_interval_of_many_users_is_right_and_repeatable(spark, tmp_path, aut
     feed = read_feed(spark, folder)
     assert_bootstrap_percentiles(ctr_intervals(feed), folder)
     assert tuples(ctr_intervals(feed.repartition(5))) == tuples(ctr_intervals(feed))
+
+
+def test_ctr_interval_leaves_its_draws_on_the_executors(spark, tmp_path):
+    """These users need over a million single draws, several megabytes if they were broadcast."""
+    rows = [feed_row(user, f"2024-01-{24 + user % 7}") for user in range(14_000)]
+    feed = read_feed(spark, write_folder(tmp_path, feed_actions=rows))
+    assert task_totals(spark, lambda: ctr_intervals(feed), "resultSize")[0] < 2_000_000
