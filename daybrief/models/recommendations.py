@@ -16,7 +16,8 @@ from daybrief.functions.labels import is_like
 from daybrief.models.tastes import learn_tastes
 from daybrief.operators.interactions import post_events
 from daybrief.operators.ranking import first_free_positions, with_position
-from daybrief.operators.skew import HotKeys, lookup
+from daybrief.operators.sizing import tasks_sized_for
+from daybrief.operators.skew import SALTS, HotKeys, lookup
 from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 SUGGESTIONS = 10
@@ -29,6 +30,9 @@ _PRECISION = 1e6
 # In a post's momentum, a user who liked it counts for this many who only saw it.
 _LIKE_WEIGHT = 5
 
+# Most users are served from this many leading posts of a ranking. It changes no suggestion.
+_LEADING = 2048
+
 
 def recommend_posts(feed: DataFrame, cutoff: date, count: int = SUGGESTIONS) -> DataFrame:
     """Ranked suggestions, from events before ``cutoff``, for each user who has liked something.
@@ -37,17 +41,17 @@ def recommend_posts(feed: DataFrame, cutoff: date, count: int = SUGGESTIONS) ->
     """
     spark = feed.sparkSession
     with Scratch(spark, "recommendations") as scratch:
-        pairs = scratch.keep(_encounters(feed, cutoff))
+        with tasks_sized_for(feed):
+            pairs = scratch.keep(_encounters(feed, cutoff))
         hot_users, hot_posts = HotKeys.find(pairs, "user_id"), HotKeys.find(pairs, "post_id")
-        grouped, appeal, _ = learn_tastes(pairs, hot_users, hot_posts, scratch)
+        users, appeal, _ = learn_tastes(pairs, hot_users, hot_posts, scratch)
         rankings = scratch.keep(_rank_candidates(pairs, appeal, scratch))
 
-        likers = pairs.where("liked").select("user_id").distinct()
-        met = hot_users.join(grouped.select("user_id", "taste", "post_id"), likers, "user_id")
-        places = rankings.groupBy("post_id").agg(_by_taste("position").alias("places"))
-        taken = hot_posts.join(met, places, "post_id").withColumn(
-            "position", F.col("places")[F.col("taste")]
-        )
+        # Whoever has met n posts finds enough others among the first n + ``count`` of a ranking.
+        reach = F.when(F.bool_or("liked"), F.count("*") + count).alias("reach")
+        likers = pairs.groupBy("user_id").agg(reach).dropna()
+        likers = scratch.keep(likers.join(users.hint("merge"), "user_id"))
+        taken = _taken_positions(pairs, likers, rankings, hot_users, hot_posts)
         offered = scratch.keep(first_free_positions(taken, ["user_id", "taste"], count))
 
         posts = rankings.groupBy("position").agg(_by_taste("post_id").alias("posts"))
@@ -104,6 +108,36 @@ def _rank_candidates(pairs: DataFrame, appeal: DataFrame, scratch: Scratch) -> D
     return with_position(scored, "taste", best_first, scratch).drop("likers", "score")
 
 
+def _taken_positions(
+    pairs: DataFrame, likers: DataFrame, rankings: DataFrame, hot_users: HotKeys, hot_posts: HotKeys
+) -> DataFrame:
+    """The positions within each liker's ``reach`` that they have met, and the first beyond it.
+
+    Only two kinds of pairs can lie within reach, and so are shuffled: those of a leading post, and
+    those of a user who reaches beyond the leading posts.
+    """
+    # The broadcast holds a fixed number of posts per taste.
+    leading = rankings.where(F.col("position") < _LEADING).groupBy("post_id").count()
+    near = (
+        HotKeys.above(likers, "user_id", "reach", _LEADING)
+        .with_salts(pairs, "user_id")
+        .join(F.broadcast(leading), "post_id", "left")
+        .where(F.col("count").isNotNull() | (F.col(SALTS) > 1))
+        .select("user_id", "post_id")
+    )
+    met = hot_users.spread(near, "user_id").shuffled().join(likers)
+    places = rankings.groupBy("post_id").agg(_by_taste("position").alias("places"))
+    return (
+        hot_posts.spread(met, "post_id")
+        .shuffled()
+        .join(places)
+        .withColumn("position", F.col("places")[F.col("taste")])
+        .where(F.col("position") < F.col("reach"))
+        .select("user_id", "taste", "position")
+        .union(likers.select("user_id", "taste", "reach"))
+    )
+
+
 def _by_taste(column: str) -> Column:
     """Aggregate a group's rows, one per taste, into a map."""
     return F.map_from_entries(F.collect_list(F.struct("taste", column)))

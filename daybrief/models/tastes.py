@@ -4,17 +4,26 @@ Groups start at random. Then, in turn, each post learns how much more than expec
 attends to it, and each user joins the group that best explains the posts they attended to. Both
 steps are sums over the table of users' posts; users are never compared with each other.
 
-That table is bucketed by user once. Each pass labels it there and moves it into buckets by post,
-where both the posts' sums and the join back to them need no further shuffle.
+As in blocked matrix factorisation, users and posts are dealt into blocks, which cuts that table
+into *tiles*. They are stored once, by block of users. A pass shuffles no pair, only two compressed
+tables of counts for each tile: what it adds to its posts, and what those posts got in all.
 """
 
+from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.hashing import hashed_choice
-from daybrief.operators.skew import HotKeys, SaltedRows
+from daybrief.functions.rows import stack
+from daybrief.llm.workers import ship_library
+from daybrief.operators.sizing import task_count
+from daybrief.operators.skew import SALTS, HotKeys
 from daybrief.storage.scratch import Scratch
 
 TASTES = 12
@@ -28,18 +37,35 @@ _PRIOR = 2.0
 # Evidence is summed in whole millionths, so that the order of summation cannot change a result.
 _PRECISION = 1e6
 
+_TILE = "user_block bigint, post_block bigint, height bigint, width bigint, numbers binary"
+
 
 class Tastes(NamedTuple):
-    """``pairs`` have their user's ``taste``, and ``posts`` an array of their ``appeal`` to each.
+    """``users`` have their ``taste``, and ``posts`` an array of their ``appeal`` to each.
 
     An appeal of 1 is neutral. ``fit`` is the mean log appeal of what the users attended to.
     """
 
-    pairs: DataFrame
+    users: DataFrame
     posts: DataFrame
     fit: float
 
 
+class _Chance(NamedTuple):
+    """The tastes' ``shares`` of the attention to the posts of each of the ascending ``days``.
+
+    Were chance not judged by day, the groups would learn when people were active, not what they
+    like.
+    """
+
+    days: np.ndarray
+    shares: np.ndarray
+
+    def appeal(self, days: np.ndarray, got: np.ndarray, left_out: np.ndarray | int) -> np.ndarray:
+        due = self.shares[:, np.searchsorted(self.days, days)] * got.sum(axis=0)
+        return (got - left_out + _PRIOR) / (due + _PRIOR)
+
+
 def learn_tastes(
     pairs: DataFrame,
     hot_users: HotKeys,
@@ -47,63 +73,178 @@ def learn_tastes(
     scratch: Scratch,
     tolerance: float = TOLERANCE,
 ) -> Tastes:
-    """Learn from ``pairs`` of user and post, each with its ``date`` and ``attention``."""
+    """Learn from ``pairs`` of user and post, each with its ``date`` and whole ``attention``."""
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
-    pairs = pairs.select("user_id", "post_id", "date", "attention")
-    by_user = hot_users.spread(pairs, "user_id").bucketed(scratch)
-    attention = pairs.agg(F.sum("attention")).first()[0] or 1
-    grouped = pairs.withColumn("taste", hashed_choice(TASTES, 1, "user_id"))
-    fits = []
+    ship_library(pairs.sparkSession)
+    size, attention = pairs.agg(F.count("*"), F.sum("attention")).first()
+    blocks = task_count(pairs.sparkSession, size)
+    tiles = scratch.keep_bucketed(_tiles(pairs, hot_users, hot_posts, blocks), ["user_block"])
+
+    def in_blocks(users: DataFrame) -> DataFrame:
+        salt = F.explode(F.sequence(F.lit(0), F.least(SALTS, F.lit(blocks)) - 1))
+        copies = hot_users.with_salts(users, "user_id").withColumn("salt", salt)
+        return copies.select(_user_block(F.col("salt"), blocks), "user_id", "taste")
+
+    def with_tiles(rows: DataFrame, compute: Callable, schema: str) -> DataFrame:
+        together = tiles.groupBy("user_block").cogroup(rows.groupBy("user_block"))
+        return together.applyInArrow(lambda own, given: compute(own, given), schema)
+
+    def at_posts(members: DataFrame, compute: Callable, schema: str) -> DataFrame:
+        counts = with_tiles(members, _count_by_post, _TILE).groupBy("post_block")
+        return counts.applyInArrow(lambda own: compute(own), schema)
+
+    def chance_among(members: DataFrame) -> _Chance:
+        parts = with_tiles(members, _count_by_day, "day bigint, got array<bigint>")
+        # One row per calendar day is collected.
+        days = sorted(parts.groupBy("day").agg(_sum_by_taste("got")).collect())
+        got = np.array([row.got for row in days]).reshape(-1, TASTES).T
+        return _Chance(np.array([row.day for row in days]), got / got.sum(axis=0))
+
+    users = pairs.select("user_id").distinct()
+    users = scratch.keep(users.withColumn("taste", hashed_choice(TASTES, 1, "user_id")))
+    members, fits = in_blocks(users), []
     # Groups grow out of noise, at first by tiny steps, so a gain is judged against the fit so far.
     while len(fits) < 2 or fits[-1] - fits[-2] > tolerance * abs(fits[-1]):
-        with Scratch(pairs.sparkSession, "taste-pass") as this_pass:
-            by_post = hot_posts.spread(grouped, "post_id").bucketed(this_pass)
-            members = scratch.keep(_best_tastes(by_post.join(_audiences(by_post, this_pass))))
-        evidence = members.agg(F.sum(F.col("evidence").cast("decimal(38,0)"))).first()[0] or 0
-        fits.append(float(evidence) / _PRECISION / attention)
-        grouped = by_user.join(members.drop("evidence"))
+        given = stack(members, at_posts(members, _answer_tiles, _TILE))
+        weigh = partial(_weigh_tastes, chance_among(members))
+        scores = with_tiles(given, weigh, "user_id bigint, scores array<bigint>")
+        users = scratch.keep(_best_tastes(scores))
+        evidence = users.agg(F.sum(F.col("evidence").cast("decimal(38,0)"))).first()[0] or 0
+        fits.append(float(evidence) / _PRECISION / (attention or 1))
+        members = in_blocks(users)
+
+    rate = partial(_rate_posts, chance_among(members))
+    posts = scratch.keep(at_posts(members, rate, "post_id bigint, appeal array<double>"))
+    return Tastes(users.drop("evidence"), posts, fits[-1])
+
+
+def _tiles(pairs: DataFrame, hot_users: HotKeys, hot_posts: HotKeys, blocks: int) -> DataFrame:
+    """Each pair gets its post's first ``day``. A hot user's pairs are dealt over several blocks."""
+    first_days = pairs.groupBy("post_id").agg(F.unix_date(F.min("date")).alias("day"))
+    by_post = hot_posts.spread(pairs.select("user_id", "post_id", "attention"), "post_id")
+    dated = hot_users.with_salts(by_post.shuffled().join(first_days), "user_id")
+    dealt = dated.select(
+        _user_block(hashed_choice(F.col(SALTS), 2, "post_id"), blocks),
+        hashed_choice(blocks, 3, "post_id").alias("post_block"),
+        *("post_id", "day", "user_id", "attention"),
+    )
+    by_block = dealt.repartition(4 * blocks, "user_block").groupBy("user_block")
+    return by_block.applyInArrow(_cut_into_tiles, _TILE)
 
-    by_post = hot_posts.spread(grouped, "post_id").bucketed(scratch)
-    appeal = F.array(*(_appeal(taste, F.lit(0)) for taste in range(TASTES))).alias("appeal")
-    posts = _audiences(by_post, scratch).select("post_id", appeal)
-    return Tastes(by_post.rows.select(*grouped.columns), posts, fits[-1])
 
+def _user_block(salt: Column, blocks: int) -> Column:
+    first = hashed_choice(blocks, 4, F.col("user_id").cast("bigint"))
+    return ((first + salt) % blocks).cast("bigint").alias("user_block")
 
-def _audiences(by_post: SaltedRows, scratch: Scratch) -> DataFrame:
-    """Per post and taste, the attention that it ``got`` and that it was ``due`` by chance.
-
-    Chance is the tastes' shares among the posts of the same day. Otherwise the groups would
-    learn when people were active, not what they like.
-    """
-    attention, own_taste = F.col("attention"), F.col("taste")
-    got = (F.sum(F.when(own_taste == taste, attention).otherwise(0)) for taste in range(TASTES))
-    first_day = F.min("date").alias("date")
-    parts = by_post.rows.groupBy(*by_post.columns).agg(
-        first_day, F.sum(attention).alias("total"), F.array(*got).alias("got")
-    )
-    whole = F.array(*(F.sum(F.col("got")[taste]) for taste in range(TASTES)))
-    posts = scratch.keep(
-        parts.groupBy("post_id").agg(first_day, F.sum("total").alias("total"), whole.alias("got"))
-    )
-    shares = (F.sum(F.col("got")[taste]) / F.sum("total") for taste in range(TASTES))
-    # The broadcast holds one row per calendar day.
-    days = F.broadcast(posts.groupBy("date").agg(F.array(*shares).alias("shares")))
-    due = F.transform("shares", lambda share: share * F.col("total"))
-    return posts.join(days, "date").select("post_id", "got", due.alias("due"))
 
+def _sum_by_taste(name: str) -> Column:
+    return F.array(*(F.sum(F.col(name)[taste]) for taste in range(TASTES))).alias(name)
 
-def _best_tastes(pairs: DataFrame) -> DataFrame:
-    def evidence(taste: int) -> Column:
-        # A user's own attention is left out, or everyone would stay in their random first group.
-        own = F.when(F.col("taste") == taste, F.col("attention")).otherwise(0)
-        return F.sum((F.col("attention") * F.log(_appeal(taste, own)) * _PRECISION).cast("long"))
 
-    scores = pairs.groupBy("user_id").agg(F.array(*map(evidence, range(TASTES))).alias("scores"))
+def _best_tastes(parts: DataFrame) -> DataFrame:
+    scores = parts.groupBy("user_id").agg(_sum_by_taste("scores"))
     best = F.array_max("scores")
     taste = F.array_position("scores", best).cast("int") - 1
     return scores.select("user_id", taste.alias("taste"), best.alias("evidence"))
 
 
-def _appeal(taste: int, left_out: Column) -> Column:
-    return (F.col("got")[taste] - left_out + _PRIOR) / (F.col("due")[taste] + _PRIOR)
+def _cut_into_tiles(pairs: pa.Table) -> pa.Table:
+    """The tiles of a block of users. Their numbers are posts, days, users and attention."""
+    pairs = pairs.sort_by([("post_block", "ascending"), ("post_id", "ascending")])
+    names = ("post_id", "day", "user_id", "attention")
+    numbers = np.array([pairs[name].to_numpy() for name in names], np.int64)
+    starts = np.unique(pairs["post_block"].to_numpy(), return_index=True)[1]
+    return _pack(pairs.take(starts), np.split(numbers, starts[1:], axis=1))
+
+
+def _count_by_day(tiles: pa.Table, members: pa.Table) -> pa.Table:
+    ids, tastes = _roster(members)
+    _, days, users, attention = np.hstack([np.empty((4, 0), np.int64), *_unpack(tiles)])
+    days, places = np.unique(days, return_inverse=True)
+    got = _tally(tastes[np.searchsorted(ids, users)], places, attention, len(days))
+    return pa.table({"day": days, "got": _lists(got)})
+
+
+def _count_by_post(tiles: pa.Table, members: pa.Table) -> pa.Table:
+    """For each tile its posts in order, their days and what they got from each taste."""
+    (ids, tastes), counts = _roster(members), []
+    for posts, days, users, attention in _unpack(tiles):
+        posts, firsts, places = np.unique(posts, return_index=True, return_inverse=True)
+        got = _tally(tastes[np.searchsorted(ids, users)], places, attention, len(posts))
+        counts.append(np.vstack([posts, days[firsts], got]))
+    return _pack(tiles, counts)
+
+
+def _answer_tiles(counts: pa.Table) -> pa.Table:
+    """For each tile of a block of posts, what its posts got from all tiles together."""
+    _, _, got, places = _sum_tiles(counts)
+    return _pack(counts, [got[:, own] for own in places])
+
+
+def _rate_posts(chance: _Chance, counts: pa.Table) -> pa.Table:
+    posts, days, got, _ = _sum_tiles(counts)
+    return pa.table({"post_id": posts, "appeal": _lists(chance.appeal(days, got, 0))})
+
+
+def _weigh_tastes(chance: _Chance, tiles: pa.Table, given: pa.Table) -> pa.Table:
+    """Each user's evidence for each taste, ``given`` the members and the answers to the tiles."""
+    ids, tastes = _roster(given.filter(given["numbers"].is_null()))
+    answers = given.filter(given["numbers"].is_valid())
+    scores = np.zeros((TASTES, len(ids)), np.int64)
+    matched = zip(*(_unpack(side.sort_by("post_block")) for side in (tiles, answers)), strict=True)
+    for (posts, days, users, attention), got in matched:
+        seats, places = np.searchsorted(ids, users), np.unique(posts, return_inverse=True)[1]
+        # A user's own attention is left out, or everyone would stay in their random first group.
+        own = attention * (tastes[seats] == np.arange(TASTES)[:, None])
+        evidence = attention * np.log(chance.appeal(days, got[:, places], own)) * _PRECISION
+        for sums, terms in zip(scores, evidence.astype(np.int64), strict=True):
+            np.add.at(sums, seats, terms)
+    return pa.table({"user_id": ids, "scores": _lists(scores)})
+
+
+def _sum_tiles(counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A block's posts, their days, what they got, and the places of each tile's posts in these."""
+    tiles = _unpack(counts)
+    posts, days = np.hstack([tile[:2] for tile in tiles])
+    posts, firsts, places = np.unique(posts, return_index=True, return_inverse=True)
+    bounds = np.cumsum([0, *(tile.shape[1] for tile in tiles)])
+    places = [places[start:end] for start, end in pairwise(bounds)]
+    got = np.zeros((TASTES, len(posts)), np.int64)
+    for own, tile in zip(places, tiles, strict=True):
+        got[:, own] += tile[2:]
+    return posts, days[firsts], got, places
+
+
+def _roster(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    members = members.sort_by("user_id")
+    return members["user_id"].to_numpy(), members["taste"].to_numpy()
+
+
+def _tally(tastes: np.ndarray, places: np.ndarray, attention: np.ndarray, size: int) -> np.ndarray:
+    got = np.zeros(TASTES * size, np.int64)
+    np.add.at(got, tastes.astype(np.int64) * size + places, attention)
+    return got.reshape(TASTES, size)
+
+
+def _lists(by_taste: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, by_taste.size + 1, TASTES, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, by_taste.T.ravel())
+
+
+def _pack(tiles: pa.Table, matrices: list[np.ndarray]) -> pa.Table:
+    """The tiles with new numbers. With like bytes side by side, a small count takes a few bits."""
+    planes = (matrix.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T for matrix in matrices)
+    packed = [pa.compress(own.tobytes(), "zstd", asbytes=True) for own in planes]
+    heights, widths = np.array([matrix.shape for matrix in matrices], np.int64).reshape(-1, 2).T
+    names = {name: tiles[name].cast(pa.int64()) for name in ("user_block", "post_block")}
+    numbers = pa.array(packed, pa.binary())
+    return pa.table({**names, "height": heights, "width": widths, "numbers": numbers})
+
+
+def _unpack(tiles: pa.Table) -> list[np.ndarray]:
+    def matrix(height: int, width: int, numbers: bytes) -> np.ndarray:
+        planes = np.frombuffer(pa.decompress(numbers, 8 * height * width, "zstd"), np.uint8)
+        return np.stack(planes.reshape(8, -1), axis=1).view("<i8").reshape(height, width)
+
+    return [matrix(**tile) for tile in tiles.select(["height", "width", "numbers"]).to_pylist()]

@@ -87,6 +87,10 @@ class SaltedRows:
     def columns(self) -> list[str]:
         return [self.key, _SALT] if self.hot else [self.key]
 
+    def shuffled(self) -> Self:
+        """The same rows, for a join that broadcasts neither side, however small its files look."""
+        return replace(self, rows=self.rows.hint("merge"))
+
     def bucketed(self, scratch: Scratch) -> Self:
         """The same rows, stored so that no join, and no grouping by ``columns``, shuffles them."""
         return replace(self, rows=scratch.keep_bucketed(self.rows, self.columns))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief.functions.dates import midnight
-from daybrief.models import queries
+from daybrief.models import queries, recommendations
 from daybrief.models.campaign import Campaign, find_campaign
 from daybrief.models.churn import churn_risk
 from daybrief.models.forecast import forecast_week
@@ -24,7 +24,15 @@ from daybrief.models.tastes import learn_tastes
 from daybrief.operators.skew import HotKeys
 from daybrief.sources.events import read_feed, read_services
 from daybrief.storage.scratch import Scratch
-from tests.support import assert_rows, exact, feed_row, message_row, tuples, write_folder
+from tests.support import (
+    assert_rows,
+    exact,
+    feed_row,
+    message_row,
+    task_totals,
+    tuples,
+    write_folder,
+)
 
 CUTOFF = date(2024, 1, 24)
 
@@ -294,6 +302,24 @@ def test_more_passes_add_nothing_material_to_the_tastes(spark, sample_dir):
         assert learn_tastes(pairs, *hot, scratch).fit > 0.93 * patient.fit
 
 
+def test_learning_tastes_does_not_shuffle_the_pairs_in_every_pass(spark):
+    pairs = spark.range(100_000).selectExpr(
+        *("id div 100 AS user_id", "id * 7 % 401 AS post_id"),
+        *("DATE '2024-01-01' AS date", "1 AS attention"),
+    )
+    hot = HotKeys.find(pairs, "user_id"), HotKeys.find(pairs, "post_id")
+    with Scratch(spark, "tastes") as scratch:
+        cost = task_totals(spark, lambda: learn_tastes(pairs, *hot, scratch), "shuffleWriteRecords")
+    assert cost[0] < 3 * pairs.count()
+
+
+def test_users_who_met_all_leading_posts_get_the_same_suggestions(spark, tmp_path, monkeypatch):
+    feed = read_feed(spark, two_circles(tmp_path, "2024-01-20"))
+    expected = tuples(recommend_posts(feed, CUTOFF, 2))
+    monkeypatch.setattr(recommendations, "_LEADING", 1)
+    assert_rows(recommend_posts(feed, CUTOFF, 2), expected)
+
+
 def test_a_few_examples_of_each_outcome_give_varying_probabilities(spark):
     examples = spark.range(6)
     probability = fit_logistic(examples, [F.col("id")], F.col("id").isin(2, 4, 5))
