@@ -109,7 +109,11 @@ class KeyedLog:
 
 def write_by_cell(rows: DataFrame, cell: Column, *then_by: str) -> DataFrameWriter:
     """A writer of small pages in order of ``cell``. ``then_by`` deals a crowded cell over tasks."""
-    ordered = rows.withColumn("cell", cell).orderBy("cell", *then_by)
+    return in_small_pages(rows.withColumn("cell", cell).orderBy("cell", *then_by))
+
+
+def in_small_pages(ordered: DataFrame) -> DataFrameWriter:
+    """A writer of small pages, for rows that each task already has in order of ``cell``."""
     return ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
 
 

@@ -23,7 +23,9 @@ from daybrief.streaming.live_job import LiveJob, Stream, read_stream
 _IN_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    # Counting the state's rows, for the progress report alone, costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -55,24 +57,54 @@ class JournalJob(LiveJob):
         """Append changed sightings to the journal, reading them once. ``is_new`` flags new keys."""
         changes.select(*self.journal.types).write.mode("append").parquet(self.journal_path)
 
+    def start_recording(self, sightings: DataFrame, interval: str | None) -> list[StreamingQuery]:
+        """Start what fills the journal."""
+        writer = EarliestRecorder(self.spark, f"{self.folder}/earliest", self.record, self.key)
+        return writer.start(sightings, interval=interval)
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         claim(self.spark, self.journal_path, "journal")
-        writer = _JournalWriter(self.spark, f"{self.folder}/earliest", self.key, self.record)
-        (first,) = writer.start(self.sightings(*streams), interval=interval)
-        if not interval:
-            first.awaitTermination()
+        recording = self.start_recording(self.sightings(*streams), interval)
         changes = read_stream(self.spark, self.folder, self.journal)
-        return [first, *super().start(changes, interval=interval)]
+        return [*recording, *super().start(changes, interval=interval)]
+
 
+class Recorder(Stream):
+    """Hands each batch to ``record``, for another stream to read what that writes."""
+
+    def __init__(self, spark: SparkSession, folder: str, record: Callable):
+        super().__init__(spark, folder)
+        self._record = record
+
+    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        """Without an ``interval`` this waits, so that the next stream finds all there is."""
+        (query,) = super().start(*streams, interval=interval)
+        if not interval:
+            query.awaitTermination()
+        return [query]
+
+    def prepare(self, sightings: DataFrame) -> DataFrame:
+        return sightings
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        recorded = f"{self.folder}/recorded/{load}"
+        if files.exists(self.spark, recorded):
+            # Reading the batch is what commits the state, so even a repeated one must be read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._record(batch, load)
+            files.mark(self.spark, recorded)
+
+
+class EarliestRecorder(Recorder):
+    """Records only the sightings that are the earliest of their ``key`` so far."""
 
-class _JournalWriter(Stream):
     output_mode = "update"
     settings = _IN_ROCKSDB
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], record: Callable):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, record: Callable, key: Sequence[str]):
+        super().__init__(spark, folder, record)
         self._key = key
-        self._record = record
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
         (moment,) = sightings.drop(*self._key).columns
@@ -85,12 +117,3 @@ class _JournalWriter(Stream):
             .where(F.col("earliest.batch") == this_batch())
             .select(*self._key, f"earliest.{moment}", "is_new")
         )
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        recorded = f"{self.folder}/recorded/{load}"
-        if files.exists(self.spark, recorded):
-            # Reading the batch is what commits the state, so even a repeated one must be read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._record(batch, load)
-            files.mark(self.spark, recorded)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybrief.functions.dates import seconds_between, time_literal
@@ -11,14 +12,17 @@ from daybrief.functions.hashing import hashed_choice
 from daybrief.functions.labels import is_view
 from daybrief.functions.rows import record, stack
 from daybrief.operators.interactions import post_events
-from daybrief.operators.skew import HotKeys, lookup
+from daybrief.operators.sizing import task_count
+from daybrief.operators.skew import HOT_KEY_ROWS, HotKeys, lookup
 from daybrief.operators.timelines import running_count
-from daybrief.sources.events import feed_events
+from daybrief.sources.events import feed_events, table_path
 from daybrief.sources.schemas import FEED_ACTIONS, TableSchema
-from daybrief.storage.keyed_log import KeyedLog, in_cells, write_by_cell
+from daybrief.storage.keyed_log import KeyedLog, in_cells, in_small_pages, write_by_cell
+from daybrief.storage.ownership import claim
 from daybrief.storage.scratch import Scratch
 from daybrief.storage.tables import read_or_empty
-from daybrief.streaming.journal import JournalJob, this_batch
+from daybrief.streaming.journal import EarliestRecorder, JournalJob, Recorder, this_batch
+from daybrief.streaming.live_job import read_stream
 
 # Every power of ten that a bigint can hold, from ten up.
 _MILESTONES = [10**power for power in range(1, 19)]
@@ -26,13 +30,11 @@ _MILESTONES = [10**power for power in range(1, 19)]
 _VIEWER = ("post_id", "user_id")
 _POST_CELLS = 1 << 16
 _REACHED = "post_id bigint, milestone bigint, reached_at timestamp_ntz"
-_FIRST_VIEWS = TableSchema(
-    "first_views",
-    {
-        **dict.fromkeys((*_VIEWER, "cell", "second"), "bigint"),
-        "time": "timestamp_ntz",
-        **dict.fromkeys(("is_new", "is_listed"), "boolean"),
-    },
+_VIEW = {**dict.fromkeys(_VIEWER, "bigint"), "time": "timestamp_ntz"}
+_FIRST_VIEWS = TableSchema("first_views", {**_VIEW, "cell": "bigint"})
+_LARGE_VIEWS = TableSchema("large_views", _VIEW)
+_LARGE_FIRST_VIEWS = TableSchema(
+    "large_first_views", {**_VIEW, "cell": "bigint", "second": "bigint", "is_new": "boolean"}
 )
 
 
@@ -55,9 +57,11 @@ class LivePostMilestones(JournalJob):
     The state of a post lists its first views, so its milestones take one lookup. Only those that
     have changed are written, and they merge by key: a milestone can only come earlier.
 
-    A list stops growing at about ``listed_views``. From then on the post is *large*, and only has
-    its viewers counted. If it passes a milestone, or a late view precedes its last one, the journal
-    is read for its first views since the earliest that changed.
+    A list takes each viewer's first view in each batch, until it has about ``listed_views``. From
+    then on the post is *large*: all its views go on to a state with a key for each viewer, which
+    costs far more than a place in a list, and its viewers are only counted. If it passes a
+    milestone, or a late view precedes its last one, its first views since the earliest that changed
+    are read.
     """
 
     inputs = (FEED_ACTIONS,)
@@ -68,6 +72,9 @@ class LivePostMilestones(JournalJob):
         super().__init__(spark, folder)
         self._listed_views = listed_views
         self._full_lists = f"{folder}/full_lists"
+        self._unlisted = f"{folder}/unlisted"
+        self._large_views = table_path(folder, _LARGE_VIEWS)
+        self._large_journal = table_path(folder, _LARGE_FIRST_VIEWS)
         self.milestones = KeyedLog(spark, f"{folder}/milestones", _REACHED, _cell(), _merged)
         # A large post has a row for each milestone, and one without any for its viewers.
         ddl = f"{_REACHED}, viewers bigint"
@@ -76,26 +83,45 @@ class LivePostMilestones(JournalJob):
     def sightings(self, rows: DataFrame) -> DataFrame:
         return post_events(feed_events(rows)).where(is_view()).select(*_VIEWER, "time")
 
-    def record(self, changes: DataFrame, load: str) -> None:
+    def start_recording(self, sightings: DataFrame, interval: str | None) -> list[StreamingQuery]:
+        spark, folder = self.spark, self.folder
+        claim(spark, f"{folder}/earliest", "large-post-viewers")
+        claim(spark, self._large_views, "journal")
+        router = Recorder(spark, f"{folder}/arrivals", self.record)
+        counter = EarliestRecorder(spark, f"{folder}/earliest", self._count_large, self.key)
+        return [
+            *router.start(sightings, interval=interval),
+            *counter.start(read_stream(spark, folder, _LARGE_VIEWS), interval=interval),
+        ]
+
+    def record(self, views: DataFrame, load: str) -> None:
+        """Pass on the views of large posts, and journal the batch's first views of the others."""
         with Scratch(self.spark, load) as scratch:
-            changes = scratch.keep(changes)
-            large = scratch.keep(self._large_posts_in(changes))
-            if not (self.large_posts.ends_with(load) or large.isEmpty()):
-                self.large_posts.add(load, scratch.keep(self._recount(large, changes, scratch)))
-            counted = self.large_posts.read().where(F.col("milestone").isNull())
-            unlisted = counted.select("post_id", F.lit(False).alias("is_listed"))
-            views = lookup(changes, unlisted, "post_id", "left").fillna(True, "is_listed")
-            views = views.withColumn("second", _second("time"))
-            writer = write_by_cell(views, _cell(), "is_new", "second", "user_id")
-            writer.mode("append").parquet(self.journal_path)
+            gains = scratch.keep(views.groupBy("post_id").count())
+            large = scratch.keep(self._large_among(gains))
+            if not large.isEmpty():
+                target = int(self.spark.conf.get(*HOT_KEY_ROWS))
+                hot = HotKeys.above(large, "post_id", "count", target)
+                views = hot.join(views, large, "post_id", "left")
+                is_listed = F.col("was_large").isNull()
+                self._pass_on(views.where(~is_listed), large.where("NOT was_large"))
+                views = views.where(is_listed)
+            tasks = task_count(self.spark, gains.agg(F.sum("count")).first()[0] or 0)
+            first_views = (
+                views.withColumn("cell", _cell())
+                .repartition(tasks, "cell")
+                .groupBy("cell", *_VIEWER)
+                .agg(F.min("time").alias("time"))
+                .sortWithinPartitions("cell")
+            )
+            in_small_pages(first_views).mode("append").parquet(self.journal_path)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         views = F.sort_array(F.collect_list(F.struct("user_id", "time", "batch")))
         known = F.filter("views", lambda view: view["batch"] != F.col("batch"))
         changed = F.array_except(_listed_milestones("views"), _listed_milestones("known"))
         return (
-            changes.where("is_listed")
-            .withColumn("batch", this_batch())
+            changes.withColumn("batch", this_batch())
             .groupBy("post_id")
             .agg(views.alias("views"))
             .withColumns({"batch": this_batch(), "is_full": F.size("views") >= self._listed_views})
@@ -116,23 +142,49 @@ class LivePostMilestones(JournalJob):
         of_large_posts = self.large_posts.read().drop("viewers").dropna()
         return _merged(self.milestones.read().union(of_large_posts))
 
+    def _large_among(self, gains: DataFrame) -> DataFrame:
+        """The posts whose lists take no more views, and whether each ``was_large`` already."""
+        full = self._read(self._full_lists, "post_id bigint, is_full boolean").distinct()
+        unlisted = self._read(self._unlisted, "post_id bigint, was_large boolean").distinct()
+        return (
+            gains.join(full, "post_id", "left")
+            .join(unlisted, "post_id", "left")
+            .where((F.col("count") > self._listed_views) | F.col("is_full") | F.col("was_large"))
+            .select("post_id", "count", F.col("was_large").isNotNull().alias("was_large"))
+        )
+
+    def _pass_on(self, views: DataFrame, newcomers: DataFrame) -> None:
+        """Newcomers bring their listed views along, and count as large only once they have."""
+        views.select(*_VIEW).write.mode("append").parquet(self._large_views)
+        if newcomers.isEmpty():
+            return
+        nearby = self._read(self.journal_path, self.journal.ddl).where(in_cells(newcomers, _cell()))
+        listed = nearby.join(newcomers, "post_id", "left_semi")
+        listed.select(*_VIEW).write.mode("append").parquet(self._large_views)
+        noted = newcomers.select("post_id", F.lit(True).alias("was_large"))
+        noted.write.mode("append").parquet(self._unlisted)
+
+    def _count_large(self, changes: DataFrame, load: str) -> None:
+        with Scratch(self.spark, load) as scratch:
+            changes = scratch.keep(changes)
+            large = scratch.keep(self._large_posts_in(changes))
+            if not (self.large_posts.ends_with(load) or large.isEmpty()):
+                self.large_posts.add(load, scratch.keep(self._recount(large, changes, scratch)))
+            views = changes.withColumn("second", _second("time"))
+            writer = write_by_cell(views, _cell(), "is_new", "second", "user_id")
+            writer.mode("append").parquet(self._large_journal)
+
     def _large_posts_in(self, changes: DataFrame) -> DataFrame:
         """Each with its ``viewers`` now, if it was large before, and whether a recount is due."""
         gains = changes.groupBy("post_id").agg(
-            (F.count("*") > self._listed_views).alias("is_flooded"),
-            F.count_if("is_new").alias("gained"),
-            F.min("time").alias("since"),
+            F.count_if("is_new").alias("gained"), F.min("time").alias("since")
         )
         so_far = F.max("viewers").alias("before"), F.max("reached_at").alias("last_reached")
         known = self.large_posts.read().groupBy("post_id").agg(*so_far)
-        full = self._read(self._full_lists, "post_id bigint, is_full boolean").distinct()
         before, after = F.col("before"), F.col("before") + F.col("gained")
         is_due = (F.size(_passed(before, after)) > 0) | (F.col("since") < F.col("last_reached"))
-        return (
-            gains.join(known, "post_id", "left")
-            .join(full, "post_id", "left")
-            .where("is_flooded OR is_full OR before IS NOT NULL")
-            .select("post_id", "since", after.alias("viewers"), is_due.alias("is_due"))
+        return gains.join(known, "post_id", "left").select(
+            "post_id", "since", after.alias("viewers"), is_due.alias("is_due")
         )
 
     def _recount(self, large: DataFrame, changes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -142,8 +194,7 @@ class LivePostMilestones(JournalJob):
         # The few corrections are all read, as any of them may have moved a recent view back.
         is_needed = (F.col("second") >= since) | ~F.col("is_new")
         of_due = in_cells(large.where("is_due"), _cell()) & is_needed
-        journal = self._read(self.journal_path, self.journal.ddl)
-        earlier = journal.where(of_due | in_cells(large.where(is_newcomer), _cell()))
+        earlier = self._read(self._large_journal, _LARGE_FIRST_VIEWS.ddl).where(of_due)
 
         chosen = large.where(F.col("is_due") | is_newcomer).select("post_id", "viewers")
         views = scratch.keep(

@@ -12,7 +12,7 @@ from daybrief import plain_sql
 from daybrief.storage.tables import DayTable
 from daybrief.streaming import activity, daily
 from daybrief.streaming.ingest import LiveFeedIngest
-from daybrief.streaming.live_job import LiveJob
+from daybrief.streaming.live_job import LiveJob, read_stream
 from daybrief.streaming.milestones import LivePostMilestones
 from daybrief.streaming.replay import replay
 from tests.awkward_data import awkward_tables
@@ -266,3 +266,21 @@ def test_late_views_bring_milestones_forward(spark, tmp_path, listed_views):
         [(1, 10, at("2024-01-15 08:00"))],
         [(1, 10, at("2024-01-01")), (1, 100, at("2024-01-01"))],
     ]
+
+
+def test_ordinary_posts_keep_no_state_row_per_viewer(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), LivePostMilestones(spark, str(tmp_path / "job"))
+    deliver_views(spark.range(1000), inbox, "id div 20", "2024-01-01 00:00:00")
+    queries = job.start(read_stream(spark, inbox, job.inputs[0]))
+    queries[-1].awaitTermination()
+    batches = [batch for query in queries for batch in query.recentProgress]
+    updated = sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+    assert updated == job.result().count() == 50
+
+
+def test_viewers_who_return_until_a_list_is_full_count_once(spark, tmp_path):
+    job_type = partial(LivePostMilestones, listed_views=12)
+    audiences = {"2024-01-01": range(9), "2024-01-02": range(9), "2024-01-03": range(7, 10)}
+    deliveries = ([feed_row(user, time) for user in users] for time, users in audiences.items())
+    results = results_after_each(spark, job_type, tmp_path, *deliveries)
+    assert results == [[], [], [(1, 10, at("2024-01-03"))]]
