@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybrief.functions import bits
 from daybrief.functions.dates import time_literal
 from daybrief.operators.skew import HotKeys
 from daybrief.sources.schemas import TableSchema
@@ -17,6 +18,9 @@ _USERS = TableSchema("users to erase", {"user_id": "bigint"})
 # The columns that name a user, and the flag that each gets if that user is erased.
 _FLAGS = {"user_id": "is_own", "receiver_id": "is_addressed"}
 
+# The size of the bitmap of erased ids, in words of 64 bits. It changes no result.
+_BITMAP_WORDS = 1 << 19
+
 
 class ErasureRecord:
     """Each erased ``user_id`` with its ``cutoff``, which covers all earlier and all null times."""
@@ -37,16 +41,40 @@ class ErasureRecord:
 
     def covered(self, rows: DataFrame) -> DataFrame:
         """The rows that ``scrub`` would drop or change."""
-        return self._flagged(rows).where("is_own OR is_addressed").select(*rows.columns)
+        suspects, _ = self._sift(rows)
+        return self._flagged(suspects).where("is_own OR is_addressed").select(*rows.columns)
 
     def scrub(self, rows: DataFrame) -> DataFrame:
         """Drop the erased users' own covered rows, and strike them out as recipients of others."""
         if not files.exists(self._spark, self._path):
             return rows
-        kept = self._flagged(rows).where("NOT is_own")
+        suspects, others = self._sift(rows)
+        kept = self._flagged(suspects).where("NOT is_own")
         if "receiver_id" in rows.columns:
             kept = kept.withColumn("receiver_id", F.expr("if(is_addressed, null, receiver_id)"))
-        return kept.select(*rows.columns)
+        return kept.select(*rows.columns).unionByName(others)
+
+    def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may be covered, and the others, which need no shuffle to meet the record.
+
+        Each erased id sets one bit of a broadcast bitmap, whose size is fixed.
+        """
+        word, offset = _bitmap_place("user_id")
+        marks = F.bit_or(bits.bit(offset)).alias("_bits"), F.max("cutoff").alias("_until")
+        bitmap = F.broadcast(self.read().groupBy(word.alias("_word")).agg(*marks))
+        sifted = rows.withColumn("_is_suspect", F.lit(False))
+        for column in (name for name in _FLAGS if name in rows.columns):
+            word, offset = _bitmap_place(column)
+            is_marked = F.col(column).isNotNull() & F.getbit("_bits", offset).eqNullSafe(1)
+            is_early = F.coalesce(F.col("time") < F.col("_until"), F.lit(True))
+            sifted = (
+                sifted.withColumn("_word", word)
+                .join(bitmap, "_word", "left")
+                .withColumn("_is_suspect", F.col("_is_suspect") | (is_marked & is_early))
+                .drop("_word", "_bits", "_until")
+            )
+        suspects, others = sifted.where("_is_suspect"), sifted.where("NOT _is_suspect")
+        return suspects.select(*rows.columns), others.select(*rows.columns)
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         erased = self.read().withColumnRenamed("user_id", "named")
@@ -57,8 +85,16 @@ class ErasureRecord:
             keyed = flagged.withColumn("named", F.coalesce(column, F.xxhash64("user_id", "time")))
             flagged = (
                 HotKeys.find(keyed, "named")
-                .join(keyed, erased, "named", "left")
+                .spread(keyed, "named")
+                .shuffled()
+                .join(erased, "left")
                 .withColumn(_FLAGS[column], F.col(column).isNotNull() & is_covered)
                 .drop("named", "cutoff")
             )
         return flagged
+
+
+def _bitmap_place(user: str) -> tuple[Column, Column]:
+    """The word of a user's bit, and its offset there."""
+    hashed = F.xxhash64(F.col(user).cast("bigint"))
+    return bits.shift_down(hashed, 6) % _BITMAP_WORDS, bits.below(hashed, 6).cast("int")

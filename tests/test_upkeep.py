@@ -13,7 +13,16 @@ from daybrief.storage.parts import PartTable
 from daybrief.upkeep.erasure import erase_users, lapsed_users
 from daybrief.upkeep.expiry import daily_history, expire_events
 from daybrief.upkeep.store import Delivery, LastingStore
-from tests.support import arrow_table, at, data_files, day, feed_row, message_row, tuples
+from tests.support import (
+    arrow_table,
+    at,
+    data_files,
+    day,
+    feed_row,
+    message_row,
+    task_totals,
+    tuples,
+)
 
 AS_OF = date(2024, 1, 31)
 CUTOFF = at("2024-01-24")
@@ -124,3 +133,18 @@ def test_erasure_reaches_the_summaries_of_expired_days(spark, store, tmp_path, t
     assert main(["history", "--store", str(tmp_path), "--output", metrics]) == 0
     audience = spark.read.parquet(metrics).select("date", "feed_dau", "new_users")
     assert sorted(tuples(audience)) == [(day("2024-01-10"), 2, 2), (day("2024-01-24"), 1, 0)]
+
+
+def test_scrubbing_shuffles_only_rows_that_may_be_covered(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    record = LastingStore(spark, str(tmp_path)).erasures
+    record.add(spark.range(100).toDF("user_id"), CUTOFF)
+    rows = spark.range(20_000).selectExpr(
+        "id AS user_id", "19999 - id AS receiver_id", "TIMESTAMP_NTZ '2024-01-01' AS time"
+    )
+
+    def scrub() -> None:
+        counts = record.scrub(rows).selectExpr("count(*)", "count(receiver_id)")
+        assert tuples(counts) == [(19_900, 19_800)]
+
+    assert task_totals(spark, scrub, "shuffleWriteRecords")[0] < 5000
