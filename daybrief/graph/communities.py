@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.hashing import uniform_hash
 from daybrief.graph.contacts import both_ways, merge_nodes, name_groups, regroup
-from daybrief.operators.skew import HotKeys, lookup
+from daybrief.operators.sizing import task_count
+from daybrief.operators.skew import SALTS, HotKeys, SaltedRows, lookup
 from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 # Sweeps, and levels, go on for as long as each raises the modularity by this much.
@@ -62,11 +63,13 @@ def _optimise(
     strengths = groups.select(F.col("node").alias("src"), "strength")
     loops = strengths.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
     between = network.where(F.col("src") != F.col("dst"))
-    options = scratch.keep(hubs.join(between, strengths, "src").unionByName(loops))
+    links = hubs.join(between, strengths, "src").unionByName(loops)
+    options = hubs.spread(links, "dst").bucketed(scratch)
+    tasks = task_count(network.sparkSession, options.rows.count())
 
     best, scores, stalls = groups, [], 0
     while stalls < _PATIENCE:
-        moved = scratch.keep(_sweep(options, groups, hubs, total, next(seeds)))
+        moved = scratch.keep(_sweep(options, groups, tasks, total, next(seeds)))
         # Up to a constant, what the nodes gain by staying adds up to the modularity of ``groups``.
         sums = moved.agg(*(F.sum(F.col(name).cast(_EXACT)) for name in ("staying", "moving")))
         score, hoped = (float(value or 0) / total for value in sums.first())
@@ -79,19 +82,22 @@ def _optimise(
     return best, max(scores) - scores[0]
 
 
-def _sweep(
-    options: DataFrame, groups: DataFrame, hubs: HotKeys, total: int, seed: int
-) -> DataFrame:
+def _sweep(options: SaltedRows, groups: DataFrame, tasks: int, total: int, seed: int) -> DataFrame:
     """Let some nodes move to the group where they add the most modularity; a tie means stay.
 
     Each node also tells what ``staying`` and what ``moving`` to its best option was worth.
+    The links learn their far end's group where they are stored, and are shuffled once, to their
+    near end. A hub's links are dealt over several tasks, by group.
     """
     volumes = groups.groupBy("group").agg(F.sum("strength").alias("volume"))
     neighbours = lookup(groups.select(F.col("node").alias("dst"), "group"), volumes, "group")
     offers = (
-        hubs.join(options, neighbours, "dst")
-        .groupBy(F.col("src").alias("node"), "strength", "group", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("src") == F.col("dst")).alias("own"))
+        options.hot.with_salts(options.shuffled().join(neighbours), "src")
+        .withColumn("salt", F.pmod(F.xxhash64("group"), SALTS))
+        .withColumn("own", F.col("src") == F.col("dst"))
+        .repartition(tasks, "src", "salt")
+        .groupBy(F.col("src").alias("node"), "salt", "strength", "group", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
     )
     own, strength = F.col("own"), F.col("strength")
     others = F.col("volume") - F.when(own, strength).otherwise(0)

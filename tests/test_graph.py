@@ -10,6 +10,7 @@ from daybrief.graph import queries
 from daybrief.graph.communities import communities
 from daybrief.graph.components import connected_components
 from daybrief.graph.influence import influence
+from daybrief.storage.scratch import Scratch
 from tests.support import assert_rows, exact, tuples
 
 LINKS = "SELECT user_id, receiver_id, count(*) FROM {{message_events}} WHERE user_id <> receiver_id"
@@ -129,3 +130,22 @@ def test_a_tighter_tolerance_adds_no_material_modularity(spark, sample_dir):
         return sum(row.sent_inside for row in found) / total - by_chance
 
     assert modularity(tolerance=1e-6) - modularity() < 0.005
+
+
+def kept_plans(monkeypatch, column: str) -> list[str]:
+    """A list that fills with the plans of the working tables that have this column."""
+    plans, keep = [], Scratch.keep
+
+    def noting_keep(scratch, rows):
+        if column in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", noting_keep)
+    return plans
+
+
+def test_a_sweep_joins_the_links_where_they_are_stored(spark, monkeypatch):
+    sweeps = kept_plans(monkeypatch, "staying")
+    communities(network(spark, [(1, 2, 5), (3, 4, 5), (2, 3, 1)]))
+    assert sweeps and all("Bucketed: true" in plan for plan in sweeps)
