@@ -12,6 +12,7 @@ from daybrief.ingest.conform import EventStore
 from daybrief.ingest.duplicates import distinct_events, inflation
 from daybrief.ingest.loading import LineLoader
 from daybrief.ingest.parsing import FEED_JSON, MESSAGE_TSV, LineFormat
+from daybrief.operators.sizing import tasks_sized_for
 from daybrief.sources.events import DISTINCT_EVENTS, read_feed, read_table, table_path
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from daybrief.storage import files
@@ -60,7 +61,9 @@ def duplicate_impact(
     path = table_path(_other_folder(spark, data_dir, output_dir, "distinct-events"), FEED_ACTIONS)
     claim(spark, path, DISTINCT_EVENTS)
     table = DayTable(spark, path, f"{FEED_ACTIONS.ddl}, copies bigint, date date")
-    table.replace_days(distinct_events(read_feed(spark, data_dir, need=["loaded_at"])))
+    feed = read_feed(spark, data_dir, need=["loaded_at"])
+    with tasks_sized_for(feed):
+        table.replace_days(distinct_events(feed))
     return inflation(table.read())
 
 

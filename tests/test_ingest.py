@@ -10,7 +10,7 @@ from daybrief.ingest.parsing import FEED_JSON, MESSAGE_TSV, parse_lines
 from daybrief.plans.queries import feed_report
 from daybrief.sources.events import read_table
 from daybrief.sources.schemas import FEED_ACTIONS, FEED_LINES
-from tests.support import assert_rows, feed_row, tuples, write_folder
+from tests.support import assert_rows, feed_row, task_totals, tuples, write_folder
 
 NOON = datetime(2024, 1, 25, 12)
 TIME = '"time": "2024-01-25 12:00:00"'
@@ -157,3 +157,14 @@ def test_distinct_events_keep_their_earliest_arrival(spark, tmp_path):
     queries.duplicate_impact(spark, folder, str(tmp_path / "out"))
     stored = spark.read.parquet(str(tmp_path / "out" / "feed_actions.parquet"))
     assert tuples(stored) == [(*rows[1], 3, date(2024, 1, 25))]
+
+
+def test_distinct_events_take_as_many_tasks_as_their_rows_need(spark, settings, tmp_path):
+    settings({"spark.daybrief.taskRows": "10"})
+    folder = write_folder(tmp_path, feed_actions=[feed_row(n % 900, NOON) for n in range(1500)])
+
+    def run() -> None:
+        impact = queries.duplicate_impact(spark, folder)
+        assert tuples(impact.select("removed", "unique_views")) == [(600, 900)]
+
+    assert task_totals(spark, run, "numCompleteTasks")[0] >= 150
