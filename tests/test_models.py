@@ -195,6 +195,17 @@ def test_smoothed_rates_count_distinct_viewers_and_likers(spark, any_dir):
     assert sorted(row[:3] for row in rows) == sorted(exact(any_dir, POST_AUDIENCES))
 
 
+def test_smoothed_rates_take_as_many_tasks_as_their_rows_need(spark, settings, tmp_path):
+    settings({"spark.daybrief.taskRows": "10"})
+    rows = [feed_row(user, "2024-01-01", post=user % 2) for user in range(1500)]
+    folder = write_folder(tmp_path, feed_actions=rows)
+
+    def run() -> None:
+        assert_rows(queries.smoothed_post_ctr(spark, folder), [(0, 750, 0, 0.0), (1, 750, 0, 0.0)])
+
+    assert task_totals(spark, run, "numCompleteTasks")[0] >= 150
+
+
 def test_smoothed_rates_use_the_most_likely_prior(spark, sample_dir):
     rows = tuples(queries.smoothed_post_ctr(spark, sample_dir))
     a, b = fixed_point_prior([row[1:3] for row in rows])
