@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.dates import slot_start
 from daybrief.operators.daily import totals
-from daybrief.operators.skew import SALTS, HotKeys
+from daybrief.operators.sizing import task_count
+from daybrief.operators.skew import HOT_KEY_ROWS, SALTS, HotKeys
 from daybrief.storage.scratch import Scratch, materialize, new_folder
 
 _SLOT_MINUTES = 60
 
+# Timelines are measured in this many hash cells, which is much cheaper than one by one.
+_CELLS = 1 << 18
+
 
 def running_count(events: DataFrame, key: str, counted: Column, hot: HotKeys) -> DataFrame:
     """Each key's timeline in steps, counting the events for which ``counted`` holds.
@@ -61,13 +65,17 @@ def summarize_with_previous(
     """
     spark, order, slot_keys = rows.sparkSession, ["time", tiebreak], [*keys, "slot"]
     in_one_window = {"copies": F.lit(1).cast("long"), "previous": _before(value, keys, order)}
-    # A timeline can only be long if its first key is hot, which is much cheaper to find out.
-    hot = HotKeys.find(rows, keys[0])
-    if not hot:
-        return summarize(rows.withColumns(in_one_window))
-
+    keyed = rows.withColumn("_timeline", F.pmod(F.xxhash64(*keys), F.lit(_CELLS)))
     with Scratch(spark, "timelines") as scratch:
-        ordinary, slotted = _split(scratch.keep(hot.with_salts(rows, keys[0])))
+        lengths = scratch.keep(keyed.groupBy("_timeline").count())
+        hot = HotKeys.above(lengths, "_timeline", "count", int(spark.conf.get(*HOT_KEY_ROWS)))
+        tasks = task_count(spark, lengths.agg(F.sum("count")).first()[0] or 0)
+        if not hot:
+            return summarize(rows.repartition(tasks, *keys).withColumns(in_one_window))
+
+        salted = scratch.keep(hot.with_salts(keyed, "_timeline").drop("_timeline"))
+        ordinary, slotted = _split(salted)
+        ordinary = ordinary.repartition(tasks, *keys)
         carried = (
             slotted.groupBy(*slot_keys)
             .agg(F.max(value).alias("last"))

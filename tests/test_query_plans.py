@@ -93,6 +93,14 @@ def test_like_attribution_without_hot_users_takes_one_shuffle(spark, sample_dir)
     assert plan(analytics.like_attribution(spark, sample_dir)).count("Exchange") == 1
 
 
+def test_a_busy_user_with_short_timelines_takes_one_shuffle_too(spark, settings, tmp_path):
+    settings({"spark.daybrief.hotKeyRows": "50"})
+    rows = [feed_row(1, "2024-01-01", ("view", "like")[n % 2], post=n // 2) for n in range(200)]
+    likes = analytics.like_attribution(spark, write_folder(tmp_path, feed_actions=rows))
+    assert plan(likes).count("Exchange") == 1
+    assert [row.delay_seconds for row in likes.collect()] == [0] * 100
+
+
 @pytest.mark.parametrize(
     "query", [analytics.post_lifecycle, analytics.like_attribution, analytics.reply_times]
 )
