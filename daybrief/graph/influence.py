@@ -3,6 +3,9 @@
 Random jumps and the score of users who never send both go to everyone equally, so they only
 scale the answer. It is enough to solve ``mass = 1 + damping * inflow(mass)`` and to normalise
 once at the end, which spares every step a global sum.
+
+Tables with a row per user compress so well that Spark would broadcast them, anew at every step.
+The joins rule that out.
 """
 
 import math
@@ -37,8 +40,8 @@ def influence(
         users = scratch.keep(_message_totals(links))
         senders = users.select(F.col("node").alias("src"), "sent")
         share = (damping * F.col("weight") / F.col("sent")).alias("share")
-        shares = hubs.join(links, senders, "src").select("src", "dst", share)
-        flows = hubs.spread(shares, "src").bucketed(scratch)
+        shares = hubs.spread(links, "src").shuffled().join(senders).select("src", "dst", share)
+        flows = hubs.spread(shares, "src").bucketed(scratch).shuffled()
 
         state = users.select("node", F.lit(1.0).alias("mass"), F.lit(1.0).alias("gain"))
         error = math.inf
@@ -46,7 +49,7 @@ def influence(
             state = scratch.keep(_advance(state, flows))
             error, mean = state.agg(_error_bound(damping), F.avg("mass")).first()
 
-        scores = users.join(state, "node").select(
+        scores = users.join(state.hint("merge"), "node").select(
             F.col("node").alias("user_id"), "received", (F.col("mass") / mean).alias("score")
         )
         return materialize(scores, new_folder(spark, "influence"))
@@ -60,7 +63,7 @@ def _advance(state: DataFrame, flows: SaltedRows) -> DataFrame:
     for _ in range(_STEPS_PER_PASS):
         inflow = flows.join(masses).select(*passed_on)
         masses = inflow.unionByName(own).groupBy("src").agg(*totals("mass"))
-    return state.join(masses.toDF("node", "new_mass"), "node").select(
+    return state.hint("merge").join(masses.toDF("node", "new_mass"), "node").select(
         "node",
         F.col("new_mass").alias("mass"),
         (F.col("new_mass") - F.col("mass")).alias("gain"),

@@ -149,3 +149,9 @@ def test_a_sweep_joins_the_links_where_they_are_stored(spark, monkeypatch):
     sweeps = kept_plans(monkeypatch, "staying")
     communities(network(spark, [(1, 2, 5), (3, 4, 5), (2, 3, 1)]))
     assert sweeps and all("Bucketed: true" in plan for plan in sweeps)
+
+
+def test_influence_broadcasts_no_table_of_users(spark, monkeypatch):
+    passes = kept_plans(monkeypatch, "mass")
+    influence(network(spark, [(1, 2, 1), (2, 3, 1)]))
+    assert passes and not any("Broadcast" in plan for plan in passes)
