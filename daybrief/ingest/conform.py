user_erasure_job: stop searching the same rows for erased users

Symptom: The job read 187.3 million rows for 9.9 million rows of input (0.11 GB).
Evidence: Counting, rewriting and verifying a table each scanned it again for hot keys, once per user column. A delivery after an erasure was scanned six or seven times. First-seen days were recounted from days that had just been emptied of these users.
Fix: Hot keys are found once per table. A delivery's possibly covered and unusable rows are set aside in one scan, cached on disk and used for both writes. The recount starts at the earliest cutoff's day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1906 -> 1813 s, shuffle 6.22 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 10.99 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7488 -> 7371 s, shuffle 40.04 -> 36.77 GB, spill 0.00 -> 0.00 GB, read 96.86 -> 65.45 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 738 -> 722 MB; with hot keys, at 1 GB of input CPU 2272 -> 1753 s, shuffle 6.26 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 16.01 -> 10.80 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -51,10 +51,10 @@ class EventStore:
         files.mark(self._spark, f"{digests}/{digest}")
 
         labels = {"date": event_date(), "delivery": F.lit(delivery)}
-        dated = self._erasures.scrub(rows).withColumns(labels)
         reason = F.when(F.col("user_id").isNull(), "null_user").otherwise("null_time")
-        self.quarantine.put(dated.where(~is_attributable()).withColumn("reason", reason))
-        self.table.put(dated.where(is_attributable()))
+        with self._erasures.scrub_and_split(rows, is_attributable()) as (events, unusable):
+            self.quarantine.put(unusable.withColumns({**labels, "reason": reason}))
+            self.table.put(events.withColumns(labels))
         files.mark(self._spark, f"{self.table.path}/_deliveries/{delivery}")
 
     def deliveries(self) -> list[str]:

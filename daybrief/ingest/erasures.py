@@ -1,16 +1,19 @@
 """The record of erased users, which keeps late deliveries from bringing their history back."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybrief.functions import bits
-from daybrief.functions.dates import time_literal
+from daybrief.functions.dates import event_date, time_literal
 from daybrief.operators.skew import HotKeys
 from daybrief.sources.schemas import TableSchema
 from daybrief.storage import files
+from daybrief.storage.scratch import cached_on_disk
 from daybrief.storage.tables import read_or_empty
 
 _USERS = TableSchema("users to erase", {"user_id": "bigint"})
@@ -35,34 +38,63 @@ class ErasureRecord:
         entries.subtract(self.read()).write.mode("append").parquet(self._path)
 
     def read(self) -> DataFrame:
-        schema = StructType.fromDDL("user_id bigint, cutoff timestamp_ntz")
-        entries = read_or_empty(self._spark, self._path, schema)
-        return entries.groupBy("user_id").agg(F.max("cutoff").alias("cutoff"))
+        return self._entries().groupBy("user_id").agg(F.max("cutoff").alias("cutoff"))
+
+    def first_cutoff_day(self) -> date:
+        """All that any erased user did before this day is covered."""
+        return self._entries().agg(F.min(event_date("cutoff"))).first()[0] or date.max
+
+    def hot_users(self, rows: DataFrame) -> HotKeys:
+        """Those named by too many rows that may be covered. They serve for any part of ``rows``."""
+        suspects, _ = self._sift(rows)
+        return _hot_users(suspects)
 
-    def covered(self, rows: DataFrame) -> DataFrame:
+    def covered(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The rows that ``scrub`` would drop or change."""
         suspects, _ = self._sift(rows)
-        return self._flagged(suspects).where("is_own OR is_addressed").select(*rows.columns)
+        return self._flagged(suspects, hot).where("is_own OR is_addressed").select(*rows.columns)
 
-    def scrub(self, rows: DataFrame) -> DataFrame:
+    def scrub(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Drop the erased users' own covered rows, and strike them out as recipients of others."""
         if not files.exists(self._spark, self._path):
             return rows
         suspects, others = self._sift(rows)
-        kept = self._flagged(suspects).where("NOT is_own")
+        kept = self._flagged(suspects, hot).where("NOT is_own")
         if "receiver_id" in rows.columns:
             kept = kept.withColumn("receiver_id", F.expr("if(is_addressed, null, receiver_id)"))
         return kept.select(*rows.columns).unionByName(others)
 
-    def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    @contextmanager
+    def scrub_and_split(
+        self, rows: DataFrame, is_usual: Column
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The scrubbed rows where ``is_usual`` is true, and where it is false, for one scan each.
+
+        One scan sets aside the unusual rows together with all that may be covered. These are
+        cached, as a working table would leave erased users' rows behind after a failure.
+        """
+        if not files.exists(self._spark, self._path):
+            yield rows.where(is_usual), rows.where(~is_usual)
+            return
+        set_aside, others = self._sift(rows, also=~is_usual)
+        with cached_on_disk(set_aside):
+            kept = self.scrub(set_aside)
+            yield kept.where(is_usual).unionByName(others), kept.where(~is_usual)
+
+    def _entries(self) -> DataFrame:
+        schema = StructType.fromDDL("user_id bigint, cutoff timestamp_ntz")
+        return read_or_empty(self._spark, self._path, schema)
+
+    def _sift(self, rows: DataFrame, also: Column | bool = False) -> tuple[DataFrame, DataFrame]:
         """The rows that may be covered, and the others, which need no shuffle to meet the record.
 
-        Each erased id sets one bit of a broadcast bitmap, whose size is fixed.
+        Each erased id sets one bit of a broadcast bitmap, whose size is fixed. Rows that meet
+        ``also`` come with the first, whoever they name.
         """
         word, offset = _bitmap_place("user_id")
         marks = F.bit_or(bits.bit(offset)).alias("_bits"), F.max("cutoff").alias("_until")
-        bitmap = F.broadcast(self.read().groupBy(word.alias("_word")).agg(*marks))
-        sifted = rows.withColumn("_is_suspect", F.lit(False))
+        bitmap = F.broadcast(self._entries().groupBy(word.alias("_word")).agg(*marks))
+        sifted = rows.withColumn("_is_suspect", F.lit(also))
         for column in (name for name in _FLAGS if name in rows.columns):
             word, offset = _bitmap_place(column)
             is_marked = F.col(column).isNotNull() & F.getbit("_bits", offset).eqNullSafe(1)
@@ -76,16 +108,14 @@ class ErasureRecord:
         suspects, others = sifted.where("_is_suspect"), sifted.where("NOT _is_suspect")
         return suspects.select(*rows.columns), others.select(*rows.columns)
 
-    def _flagged(self, rows: DataFrame) -> DataFrame:
+    def _flagged(self, rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+        hot = _hot_users(rows) if hot is None else hot
         erased = self.read().withColumnRenamed("user_id", "named")
         is_covered = F.coalesce(F.col("time") < F.col("cutoff"), F.col("cutoff").isNotNull())
         flagged = rows.withColumn("is_addressed", F.lit(False))
         for column in (name for name in _FLAGS if name in rows.columns):
-            # Rows that name nobody get a made-up key, or they would all meet in one task.
-            keyed = flagged.withColumn("named", F.coalesce(column, F.xxhash64("user_id", "time")))
             flagged = (
-                HotKeys.find(keyed, "named")
-                .spread(keyed, "named")
+                hot.spread(flagged.withColumn("named", _named(column)), "named")
                 .shuffled()
                 .join(erased, "left")
                 .withColumn(_FLAGS[column], F.col(column).isNotNull() & is_covered)
@@ -94,6 +124,17 @@ class ErasureRecord:
         return flagged
 
 
+def _named(column: str) -> Column:
+    """Rows that name nobody get a made-up key, or they would all meet in one task."""
+    return F.coalesce(column, F.xxhash64("user_id", "time"))
+
+
+def _hot_users(rows: DataFrame) -> HotKeys:
+    """Senders and recipients are counted together, in one scan."""
+    names = F.array(*(_named(column) for column in _FLAGS if column in rows.columns))
+    return HotKeys.find(rows.select(F.explode(names).alias("named")), "named")
+
+
 def _bitmap_place(user: str) -> tuple[Column, Column]:
     """The word of a user's bit, and its offset there."""
     hashed = F.xxhash64(F.col(user).cast("bigint"))

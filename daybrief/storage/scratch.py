@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.storage import files
@@ -63,6 +64,19 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` once for all their uses in a ``with`` block, without a working folder.
+
+    Like shuffle files, the blocks lie on the executors' disks and are computed again if lost.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist(blocking=True)
+
+
 class Scratch:
     """A private folder for intermediate tables, removed when its ``with`` block succeeds.
 

@@ -29,14 +29,18 @@ def erase_users(store: LastingStore, users: DataFrame, cutoff: datetime) -> None
     record.add(users, cutoff)
     for table in _tables_with_users(store):
         with Scratch(store.spark, "erasure") as scratch:
-            counts = scratch.keep(table.count_by_part(record.covered(table.read())))
+            rows = table.read()
+            hot = record.hot_users(rows)
+            counts = scratch.keep(table.count_by_part(record.covered(rows, hot)))
             if counts.isEmpty():
                 continue
-            table.rewrite(counts, remaining=record.scrub(table.read_parts(counts)))
-            _require_none(record.covered(table.read_parts(counts)), table.path)
+            table.rewrite(counts, remaining=record.scrub(table.read_parts(counts), hot))
+            _require_none(record.covered(table.read_parts(counts), hot), table.path)
 
     remaining = stack(store.feed.events(), store.readers.read())
-    store.first_seen.recount(record.read(), remaining)
+    # Earlier days have just been found to hold nothing of these users.
+    recent = remaining.where(F.col("date") >= record.first_cutoff_day())
+    store.first_seen.recount(record.read(), recent)
     pairs = store.first_seen.start_dates().join(record.read(), "user_id")
     _require_none(pairs.where(F.col("start_date") < event_date("cutoff")), "the first-seen days")
 

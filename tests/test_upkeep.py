@@ -15,13 +15,16 @@ from daybrief.upkeep.expiry import daily_history, expire_events
 from daybrief.upkeep.store import Delivery, LastingStore
 from tests.support import (
     arrow_table,
+    assert_rows,
     at,
     data_files,
     day,
     feed_row,
     message_row,
+    records_read,
     task_totals,
     tuples,
+    write_folder,
 )
 
 AS_OF = date(2024, 1, 31)
@@ -35,6 +38,12 @@ def delivery(spark, name: str, feed=(), messages=()) -> Delivery:
     return Delivery(name, *frames)
 
 
+def delivery_in_files(spark, folder, feed=(), messages=()) -> Delivery:
+    inbox = write_folder(folder, feed_actions=feed, message_actions=messages)
+    tables = (read_table(spark, inbox, schema) for schema in (FEED_ACTIONS, MESSAGE_ACTIONS))
+    return Delivery(folder.name, *tables)
+
+
 def values_on_disk(folder, *columns: str) -> set:
     """What any Parquet file under a folder holds in these columns, whether it is live or not."""
     rows = (row for path in data_files(folder) for row in pq.ParquetFile(path).read().to_pylist())
@@ -148,3 +157,49 @@ def test_scrubbing_shuffles_only_rows_that_may_be_covered(spark, settings, tmp_p
         assert tuples(counts) == [(19_900, 19_800)]
 
     assert task_totals(spark, scrub, "shuffleWriteRecords")[0] < 5000
+
+
+def test_erasure_and_later_deliveries_scan_their_rows_few_times(spark, tmp_path):
+    size, store = 5000, LastingStore(spark, str(tmp_path / "store"))
+    messages = [message_row(n % 50, "2024-01-10", n % 49) for n in range(size)]
+    first, late = (delivery_in_files(spark, tmp_path / name, [], messages) for name in "ab")
+    store.receive(first)
+    users = spark.range(1).toDF("user_id")
+    assert records_read(spark, lambda: erase_users(store, users, CUTOFF)) < 5.5 * size
+    assert records_read(spark, lambda: store.receive(late)) < 3.5 * size
+    assert store.messages.events().count() == 2 * (size - size // 50)
+
+
+@pytest.mark.parametrize("is_late", [False, True])
+def test_erasure_treats_null_and_repeated_rows_alike_whenever_they_come(
+    spark, as_if_large, tmp_path, is_late
+):
+    store, people = LastingStore(spark, str(tmp_path)), (GONE, STAYING, None)
+    times = at("2024-01-23 23:59:59"), CUTOFF, None
+    sent = [(user, time, to) for user in people for time in times for to in people] * 2
+    steps = [
+        lambda: store.receive(delivery(spark, "odd", [], [message_row(*row) for row in sent])),
+        lambda: erase_users(store, spark.createDataFrame([(GONE,)], "user_id long"), CUTOFF),
+    ]
+    for step in reversed(steps) if is_late else steps:
+        step()
+
+    left = [
+        (user, time, None if to == GONE and time != CUTOFF else to)
+        for user, time, to in sent
+        if user != GONE or time == CUTOFF
+    ]
+    for table, is_event in ((store.messages.table, True), (store.messages.quarantine, False)):
+        stored = table.read().select("user_id", "time", "receiver_id")
+        assert_rows(stored, [row for row in left if (None not in row[:2]) == is_event])
+
+
+def test_first_days_are_found_anew_from_each_users_own_cutoff(spark, tmp_path):
+    store, times = LastingStore(spark, str(tmp_path)), ("01-05", "01-10 13:00", "01-25")
+    feed = [feed_row(user, f"2024-{time}") for user in (GONE, RETURNING) for time in times]
+    store.receive(delivery(spark, "first", feed))
+    noon = at("2024-01-10 12:00")
+    store.erasures.add(spark.createDataFrame([(RETURNING,)], "user_id long"), noon)
+    erase_users(store, spark.createDataFrame([(GONE,)], "user_id long"), CUTOFF)
+    expected = [(GONE, "ads", day("2024-01-25")), (RETURNING, "ads", day("2024-01-10"))]
+    assert_rows(store.first_seen.start_dates(), expected)
