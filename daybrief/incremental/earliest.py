@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.dates import event_date
@@ -89,12 +89,17 @@ class FirstSeenTable:
         self._spark = spark
         self._path = path
 
-    def merge(self, feed: DataFrame, load: str | None = None) -> None:
-        """Take in the feed events of one load. Events seen before change nothing."""
+    def merge(
+        self, feed: DataFrame, load: str | None = None, latest: Sequence[str | None] = ()
+    ) -> None:
+        """Take in the feed events of one load. Events seen before change nothing.
+
+        A caller that knows the ``latest`` value of each of their ``feed_clocks`` saves a scan.
+        """
         load = check_name(load or uuid4().hex, "load")
         if load not in self.loads():
             # The notes count only once the load is complete, and are there whenever it is.
-            for clock, moment in _reach(feed).items():
+            for clock, moment in _reach(feed, latest).items():
                 files.mark(self._spark, f"{self._path}/_reach/{clock}/{moment}+{load}")
         self._table.merge(first_seen(feed), load)
 
@@ -133,13 +138,19 @@ class FirstSeenTable:
         return self._table.read().select(*PAIR, "start_date", change.alias("change"))
 
 
-def _reach(feed: DataFrame) -> dict[str, str]:
-    """The latest event and arrival, as text that sorts by time and can name a file.
+def feed_clocks(feed: DataFrame) -> dict[str, Column]:
+    """When each event happened, and when it arrived.
 
     A device's clock can run ahead, so no event is taken to be later than its own arrival.
     """
     arrival = "loaded_at" if "loaded_at" in feed.columns else "time"
-    clocks = {"events": F.least("time", arrival), "arrivals": F.col(arrival)}
-    latest = feed.agg(*(F.max(clock).cast("string") for clock in clocks.values())).first()
+    return {"events": F.least("time", arrival), "arrivals": F.col(arrival)}
+
+
+def _reach(feed: DataFrame, latest: Sequence[str | None] = ()) -> dict[str, str]:
+    """The latest event and arrival, as text that sorts by time and can name a file."""
+    clocks = feed_clocks(feed)
+    if not latest:
+        latest = feed.agg(*(F.max(clock).cast("string") for clock in clocks.values())).first()
     names = ((moment or "").replace(" ", "T").replace(":", "") for moment in latest)
     return dict(zip(clocks, names, strict=True))

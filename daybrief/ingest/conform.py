@@ -1,6 +1,8 @@
 """Storing raw events by day, so that a report reads only the days it covers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.dates import event_date
@@ -31,15 +33,19 @@ class EventStore:
         set_aside = table_path(f"{folder}/quarantine", schema)
         self.quarantine = PartTable(spark, set_aside, f"{ddl}, reason string", _QUARANTINE_PARTS)
 
-    def add(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def add(
+        self, rows: DataFrame, delivery: str | None = None, clocks: Sequence[Column] = ()
+    ) -> list[str | None]:
         """Store a delivery's rows, or quarantine those that lack a user or a time.
 
         Rows are unchanged, unless they are covered by an erasure. A delivery that is already stored
         adds nothing, and one that broke off is completed. Other rows under a name that is taken
         are refused. Without a name a delivery is known by a digest of its rows.
+
+        Returns the latest value of each of ``clocks`` among the events as delivered, as text.
         """
         rows = self._schema.conform(rows)
-        digest = _digest(rows)
+        digest, latest = _digest(rows, clocks)
         delivery = check_name(delivery or digest, "delivery")
         for table in (self.table, self.quarantine):
             claim(self._spark, table.path, DELIVERED_EVENTS)
@@ -47,7 +53,7 @@ class EventStore:
         if files.children(self._spark, digests) not in ([], [digest]):
             raise ValueError(f"other {self._schema.name} came as {delivery} before; use a new name")
         if delivery in self.deliveries():
-            return
+            return latest
         files.mark(self._spark, f"{digests}/{digest}")
 
         labels = {"date": event_date(), "delivery": F.lit(delivery)}
@@ -56,6 +62,7 @@ class EventStore:
             self.quarantine.put(unusable.withColumns({**labels, "reason": reason}))
             self.table.put(events.withColumns(labels))
         files.mark(self._spark, f"{self.table.path}/_deliveries/{delivery}")
+        return latest
 
     def deliveries(self) -> list[str]:
         return files.children(self._spark, f"{self.table.path}/_deliveries")
@@ -85,8 +92,13 @@ class EventStore:
         )
 
 
-def _digest(rows: DataFrame) -> str:
-    """A name that depends on the rows, but not on their order or their files."""
+def _digest(rows: DataFrame, clocks: Sequence[Column]) -> tuple[str, list[str | None]]:
+    """A name that depends on the rows, but not on their order or their files.
+
+    The same scan finds the latest value of each of ``clocks`` among the events.
+    """
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"rows-{count}-{int(total or 0) % 2**64:016x}"
+    sums = F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))
+    maxima = (F.max(F.when(is_attributable(), clock)).cast("string") for clock in clocks)
+    count, total, *latest = rows.agg(*sums, *maxima).first()
+    return f"rows-{count}-{int(total or 0) % 2**64:016x}", latest

@@ -37,6 +37,9 @@ class ErasureRecord:
         entries = _USERS.conform(users).dropna().withColumn("cutoff", time_literal(cutoff))
         entries.subtract(self.read()).write.mode("append").parquet(self._path)
 
+    def exists(self) -> bool:
+        return files.exists(self._spark, self._path)
+
     def read(self) -> DataFrame:
         return self._entries().groupBy("user_id").agg(F.max("cutoff").alias("cutoff"))
 
@@ -56,7 +59,7 @@ class ErasureRecord:
 
     def scrub(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Drop the erased users' own covered rows, and strike them out as recipients of others."""
-        if not files.exists(self._spark, self._path):
+        if not self.exists():
             return rows
         suspects, others = self._sift(rows)
         kept = self._flagged(suspects, hot).where("NOT is_own")
@@ -73,7 +76,7 @@ class ErasureRecord:
         One scan sets aside the unusual rows together with all that may be covered. These are
         cached, as a working table would leave erased users' rows behind after a failure.
         """
-        if not files.exists(self._spark, self._path):
+        if not self.exists():
             yield rows.where(is_usual), rows.where(~is_usual)
             return
         set_aside, others = self._sift(rows, also=~is_usual)

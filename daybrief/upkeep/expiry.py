@@ -31,11 +31,9 @@ class _Summary(NamedTuple):
     raw: PartTable
     summarise: Callable[[DataFrame], DataFrame]
 
-    def of_all_days(self) -> DataFrame:
+    def of_all_days(self, events: DataFrame, raw_parts: DataFrame) -> DataFrame:
         """A part that is still raw counts by its events, even if a stopped run summarised it."""
-        events = self.raw.read()
-        raw_parts = F.broadcast(events.select(*_PART).distinct())
-        expired = self.table.read().join(raw_parts, _PART, "left_anti")
+        expired = self.table.read().join(F.broadcast(raw_parts), _PART, "left_anti")
         return expired.unionByName(self.summarise(events))
 
 
@@ -47,12 +45,11 @@ def expire_events(store: LastingStore, as_of: date, raw_days: int = WINDOW_DAYS)
     """
     store.require_first_seen()
     horizon, _ = window_bounds(as_of, raw_days)
-    summaries = _summaries(store)
-    expiring = {raw: raw.read().where(F.col("date") < horizon) for _, raw, _ in summaries}
+    expiring = {raw: rows.where(F.col("date") < horizon) for raw, rows in _raw(store).items()}
     with Scratch(store.spark, "expiry") as scratch:
         counts = {raw: scratch.keep(raw.count_by_part(rows)) for raw, rows in expiring.items()}
         counts = {raw: own for raw, own in counts.items() if not own.isEmpty()}
-        for table, raw, summarise in summaries:
+        for table, raw, summarise in _summaries(store):
             if raw in counts:
                 table.put(summarise(expiring[raw]))
                 _require_accounted(table, counts[raw])
@@ -63,7 +60,16 @@ def expire_events(store: LastingStore, as_of: date, raw_days: int = WINDOW_DAYS)
 
 def daily_history(store: LastingStore) -> DataFrame:
     """Every day's exact metrics from the store alone, and how many of its rows are still raw."""
-    readers, senders, posts = (summary.of_all_days() for summary in _summaries(store))
+    events = _raw(store)
+    # One row per day and delivery, which tells both which parts are raw and how many rows.
+    counts = {
+        raw: store.spark.createDataFrame(raw.count_by_part(rows).toArrow())
+        for raw, rows in events.items()
+    }
+    readers, senders, posts = (
+        summary.of_all_days(events[summary.raw], counts[summary.raw])
+        for summary in _summaries(store)
+    )
     activity = stack(
         readers.withColumnRenamed("events", "feed_rows"),
         senders.withColumnRenamed("events", "messages").drop("os"),
@@ -81,8 +87,7 @@ def daily_history(store: LastingStore) -> DataFrame:
             *platform_counts(),
         )
     )
-    raw = stack(store.feed.events(), store.messages.events())
-    raw_rows = raw.groupBy("date").agg(F.count("*").alias("raw_rows"))
+    raw_rows = stack(*counts.values()).groupBy("date").agg(F.sum("count").alias("raw_rows"))
     arrivals = count_arrivals(store.first_seen.start_dates())
     seen_posts = daily_distinct(posts, "post_id", "posts")
     days = join_daily(audience, raw_rows, seen_posts, arrivals, how="left")
@@ -92,6 +97,11 @@ def daily_history(store: LastingStore) -> DataFrame:
     )
 
 
+def _raw(store: LastingStore) -> dict[PartTable, DataFrame]:
+    """Each event table's rows. Every ``read`` lists all its folders, so the summaries share one."""
+    return {raw: raw.read() for raw in (store.feed.table, store.messages.table)}
+
+
 def _summaries(store: LastingStore) -> list[_Summary]:
     events, first = F.count("*").alias("events"), F.min("time").alias("time")
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybrief.incremental.earliest import FirstSeenTable
+from daybrief.incremental.earliest import FirstSeenTable, feed_clocks
 from daybrief.ingest.conform import EventStore
 from daybrief.ingest.erasures import ErasureRecord
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -50,10 +50,13 @@ class LastingStore:
         # Both tables are checked before either is written.
         feed_rows = FEED_ACTIONS.conform(delivery.feed_rows)
         message_rows = MESSAGE_ACTIONS.conform(delivery.message_rows)
-        self.feed.add(feed_rows, delivery.name)
+        # Events that are stored just as they came need not be read back for their latest times.
+        is_unchanged = "loaded_at" in feed_rows.columns and not self.erasures.exists()
+        clocks = list(feed_clocks(feed_rows).values()) if is_unchanged else []
+        latest = self.feed.add(feed_rows, delivery.name, clocks)
         self.messages.add(message_rows, delivery.name)
         if delivery.name not in self.first_seen.loads():
-            self.first_seen.merge(self.feed.events(delivery.name), delivery.name)
+            self.first_seen.merge(self.feed.events(delivery.name), delivery.name, latest)
 
     def require_first_seen(self) -> None:
         if missed := sorted(set(self.feed.deliveries()) - set(self.first_seen.loads())):

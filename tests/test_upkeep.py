@@ -203,3 +203,25 @@ def test_first_days_are_found_anew_from_each_users_own_cutoff(spark, tmp_path):
     erase_users(store, spark.createDataFrame([(GONE,)], "user_id long"), CUTOFF)
     expected = [(GONE, "ads", day("2024-01-25")), (RETURNING, "ads", day("2024-01-10"))]
     assert_rows(store.first_seen.start_dates(), expected)
+
+
+def test_a_delivery_and_the_history_scan_the_events_few_times(spark, tmp_path):
+    size, store = 5000, LastingStore(spark, str(tmp_path / "store"))
+    assert history(store) == {}
+    feed = [feed_row(n % 10, "2024-01-10", post=None, source=None) for n in range(size)]
+    first = delivery_in_files(spark, tmp_path / "first", feed)
+    assert records_read(spark, lambda: store.receive(first)) < 4.5 * size
+    assert records_read(spark, lambda: history(store)) < 3.5 * size
+    assert history(store) == {"2024-01-10": (size, 10, 0, size, 0, 10, 0, 10, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("user", [None, GONE])
+def test_rows_that_are_not_stored_do_not_make_first_days_look_current(spark, tmp_path, user):
+    store = LastingStore(spark, str(tmp_path))
+    if user:
+        store.erasures.add(spark.createDataFrame([(user,)], "user_id long"), CUTOFF)
+    feed = [feed_row(STAYING, "2024-01-10"), feed_row(user, "2024-01-20")]
+    store.receive(first := delivery(spark, "first", feed))
+    store.first_seen.require_current(store.feed.events())
+    with pytest.raises(ValueError, match="is behind"):
+        store.first_seen.require_current(first.feed_rows)
