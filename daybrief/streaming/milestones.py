@@ -19,7 +19,7 @@ from daybrief.sources.events import feed_events, table_path
 from daybrief.sources.schemas import FEED_ACTIONS, TableSchema
 from daybrief.storage.keyed_log import KeyedLog, in_cells, in_small_pages, write_by_cell
 from daybrief.storage.ownership import claim
-from daybrief.storage.scratch import Scratch
+from daybrief.storage.scratch import Scratch, cached_on_disk
 from daybrief.storage.tables import read_or_empty
 from daybrief.streaming.journal import EarliestRecorder, JournalJob, Recorder, this_batch
 from daybrief.streaming.live_job import read_stream
@@ -54,8 +54,9 @@ def milestones_reached(latest_views: DataFrame, audiences: DataFrame) -> DataFra
 class LivePostMilestones(JournalJob):
     """Keeps each viewer's first view of each post, and the milestones that these add up to.
 
-    The state of a post lists its first views, so its milestones take one lookup. Only those that
-    have changed are written, and they merge by key: a milestone can only come earlier.
+    The state of a post lists its first views, so its milestones take one lookup. Only those since
+    its earliest view in a batch are written, as no other can have changed. They merge by key: a
+    milestone can only come earlier.
 
     A list takes each viewer's first view in each batch, until it has about ``listed_views``. From
     then on the post is *large*: all its views go on to a state with a key for each viewer, which
@@ -96,7 +97,7 @@ class LivePostMilestones(JournalJob):
 
     def record(self, views: DataFrame, load: str) -> None:
         """Pass on the views of large posts, and journal the batch's first views of the others."""
-        with Scratch(self.spark, load) as scratch:
+        with Scratch(self.spark, load) as scratch, cached_on_disk(views):
             gains = scratch.keep(views.groupBy("post_id").count())
             large = scratch.keep(self._large_among(gains))
             if not large.isEmpty():
@@ -118,15 +119,15 @@ class LivePostMilestones(JournalJob):
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         views = F.sort_array(F.collect_list(F.struct("user_id", "time", "batch")))
-        known = F.filter("views", lambda view: view["batch"] != F.col("batch"))
-        changed = F.array_except(_listed_milestones("views"), _listed_milestones("known"))
+        arrived = F.filter("views", lambda view: view["batch"] == F.col("batch"))
+        reached = _listed_milestones("views")
+        changed = F.filter(reached, lambda milestone: milestone["reached_at"] >= F.col("since"))
         return (
             changes.withColumn("batch", this_batch())
             .groupBy("post_id")
             .agg(views.alias("views"))
             .withColumns({"batch": this_batch(), "is_full": F.size("views") >= self._listed_views})
-            .withColumn("known", known)
-            .withColumns({name: _first_times(name) for name in ("views", "known")})
+            .withColumns({"since": F.array_min(arrived["time"]), "views": _first_times("views")})
             .select("post_id", "is_full", changed.alias("changed"))
         )
 

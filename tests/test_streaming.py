@@ -284,3 +284,21 @@ def test_viewers_who_return_until_a_list_is_full_count_once(spark, tmp_path):
     deliveries = ([feed_row(user, time) for user in users] for time, users in audiences.items())
     results = results_after_each(spark, job_type, tmp_path, *deliveries)
     assert results == [[], [], [(1, 10, at("2024-01-03"))]]
+
+
+def test_a_batch_is_read_once_for_both_large_and_ordinary_posts(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", LivePostMilestones(spark, str(tmp_path / "job"), 50)
+    audiences = (1, 10), (2, 99), (None, 10)
+    views = [feed_row(n, "2024-01-01", post=post) for post, size in audiences for n in range(size)]
+    unusable = [feed_row(None, "2023-12-31"), feed_row(99, None, post=2)]
+    rows = [*views, *unusable] * 2 + [feed_row(1, "2023-12-31", "like")] * 10_000
+    deliver(inbox, "feed_actions", rows)
+    assert records_read(spark, lambda: job.follow(str(inbox))) < 1.5 * len(rows)
+    assert sorted(tuples(job.result())) == [(1, 10, at("2024-01-01")), (2, 10, at("2024-01-01"))]
+
+
+def test_a_late_view_by_an_earlier_viewer_moves_no_milestone(spark, tmp_path):
+    trickle = [feed_row(user, f"2024-01-15 {user:02}:00") for user in range(10)]
+    again = [feed_row(0, "2024-01-15 05:00"), trickle[-1]]
+    results = results_after_each(spark, LivePostMilestones, tmp_path, trickle, again)
+    assert results == [[(1, 10, at("2024-01-15 09:00"))]] * 2
